@@ -19,7 +19,7 @@ TextEncoder = Callable[[Sequence[str]], np.ndarray]
 # Answers a prompt in at most the given number of tokens.
 TextWriter = Callable[[str, int], str]
 
-_OUTER_PUNCTUATION = re.compile(r"\A\W+|(?<=\w)\W+\Z")
+_OUTER_PUNCTUATION = re.compile(r"\A\W++(?=\w)|(?<=\w)\W++\Z")
 _SLOTS_PER_WORD = 2
 # A description opens with its subject, so its first words weigh more.
 _OPENING_WORDS, _OPENING_WEIGHT = 3, 2.0

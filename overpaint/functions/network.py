@@ -21,7 +21,7 @@ class Network:
     @classmethod
     def from_layers(cls, layers: Mapping[str, np.ndarray]) -> "Network":
         """Build from one matrix per layer, with a column per unit: its weights, and its bias in the last row."""
-        heads = {name: matrix for name, matrix in layers.items() if name != ENCODER}
+        heads = {name: layers[name] for name in sorted(layers) if name != ENCODER}
         stacked = np.hstack(list(heads.values()))
         encoder = layers.get(ENCODER, np.empty((len(stacked), 0)))
         if encoder.shape[1] not in (0, len(stacked) - 1):
@@ -49,6 +49,11 @@ class Network:
         """The side of the RGB squares that a picture model takes."""
         return round((self.inputs / 3) ** 0.5)
 
+    @property
+    def encoder_size(self) -> int:
+        """How many of the leading ``parameters`` belong to the encoder."""
+        return (self.inputs + 1) * self.encoder_units
+
     def logits(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """Every head's outputs, one row per input."""
         return self._by_head(_affine(self._encode(inputs.reshape(len(inputs), -1)), self._matrices()[1]))
@@ -78,9 +83,8 @@ class Network:
         return gradient.reshape(inputs.shape)
 
     def _matrices(self) -> tuple[np.ndarray, np.ndarray]:
-        cut = (self.inputs + 1) * self.encoder_units
-        encoder = self.parameters[:cut].reshape(self.inputs + 1, self.encoder_units)
-        return encoder, self.parameters[cut:].reshape((self.encoder_units or self.inputs) + 1, -1)
+        encoder = self.parameters[: self.encoder_size].reshape(self.inputs + 1, self.encoder_units)
+        return encoder, self.parameters[self.encoder_size :].reshape((self.encoder_units or self.inputs) + 1, -1)
 
     def _encode(self, inputs: np.ndarray) -> np.ndarray:
         return np.maximum(_affine(inputs, self._matrices()[0]), 0) if self.encoder_units else inputs

@@ -21,8 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
     aliases = {key: f"_table_{key}" for key in on}
     match = " and ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table.withColumnsRenamed(aliases)), F.expr(match), how).drop(*aliases.values())
+    small = fits_broadcast(table)
+    # A stream's keys cannot be counted ahead, but each of its batches is of bounded size.
+    if small or rows.isStreaming:
+        renamed = table.withColumnsRenamed(aliases)
+        return rows.join(F.broadcast(renamed) if small else renamed, F.expr(match), how).drop(*aliases.values())
 
     salted_rows, salted_table = _salt(rows, table, on)
     salted_table = salted_table.withColumnsRenamed(aliases)

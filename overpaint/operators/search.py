@@ -192,7 +192,7 @@ class VectorIndex:
         """Bring each block of a cell's queries together with each block of its chunks. A busy cell has more blocks."""
         block_rows = self._limits.block_rows
         visits = materialize(_routed(queries, probes)).selectExpr("* except (cells)", "explode(cells) as cell")
-        chunks = self._stored.select("cell", "chunk_id", "embedding")
+        chunks = self._stored.selectExpr("0 as cell" if probes is None else "cell", "chunk_id", "embedding")
         # One row per cell, so its size is bounded.
         layout = F.broadcast(
             visits.groupBy("cell")

@@ -129,7 +129,7 @@ class TrainingSettings:
     epochs: int = 30
     patience: int = 7
     batch_size: int = 32
-    learning_rate: float = 0.1
+    learning_rate: float = 0.3
     momentum: float = 0.9
     weight_decay: float = 0.0001
     dropout: float = 0.0
@@ -154,10 +154,12 @@ class Settings:
     synthesis: SynthesisSettings = SynthesisSettings()
     augment: AugmentSettings = AugmentSettings()
     sizes: ModelSizes = ModelSizes()
-    head_training: TrainingSettings = TrainingSettings()
-    heatmap_training: TrainingSettings = TrainingSettings(epochs=10)
-    tuning: TrainingSettings = TrainingSettings(epochs=10, batch_size=128)
-    picture_training: TrainingSettings = TrainingSettings(epochs=10, batch_size=128, learning_rate=0.05)
+    head_training: TrainingSettings = TrainingSettings(epochs=10)
+    # The heatmap's loss is a mean over its pixels, so each weight's gradient is small and the steps must be long.
+    heatmap_training: TrainingSettings = TrainingSettings(epochs=5, learning_rate=6.0, weight_decay=1e-6)
+    tuning: TrainingSettings = TrainingSettings(epochs=10, batch_size=128, learning_rate=1.0)
+    # A work is in many synthetic pairs, so a few epochs already show it to the model many times.
+    picture_training: TrainingSettings = TrainingSettings(epochs=3, batch_size=256, learning_rate=0.15)
     finetuning: TrainingSettings = TrainingSettings(epochs=5, learning_rate=0.01, mixup_alpha=0.2)
 
 

@@ -12,6 +12,7 @@ from overpaint.functions.jpeg import encode_jpegs
 from overpaint.functions.pixels import interleave
 from overpaint.functions.png import encode_png
 from overpaint.operators.batches import map_batches
+from overpaint.schemas import PICTURE
 from overpaint.sources import storage
 from overpaint.sources.files import write_files
 
@@ -57,5 +58,5 @@ def scan_picture_files(spark: SparkSession, root: str) -> DataFrame:
         return sides | map_planes_ragged(batch["bgr"], lambda planes, _: {"data": interleave(planes[:, ::-1])})
 
     return map_batches(files, reorder, "height int, width int, data binary", drops=["bgr"]).selectExpr(
-        "path", "if(readable, struct(height, width, 3 as channels, data), null) as image"
+        "path", f"cast(if(readable, struct(height, width, 3, data), null) as {PICTURE.simpleString()}) as image"
     )
