@@ -46,6 +46,8 @@ def map_planes(pictures: pa.StructArray, routine: PlaneRoutine) -> np.ndarray:
     results = None
     for rows, planes in _stacks(pictures):
         part = routine(planes, rows)
+        if len(rows) == len(pictures):
+            return part
         if results is None:
             results = np.empty((len(pictures), *part.shape[1:]), part.dtype)
         results[rows] = part

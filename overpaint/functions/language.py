@@ -3,14 +3,11 @@
 Both kinds of function are pickled to the executors. One that wraps a model should load it on first use.
 """
 
-import hashlib
 import re
 import textwrap
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from overpaint.schemas import EMBEDDING_SIZE
 
@@ -19,8 +16,9 @@ TextEncoder = Callable[[Sequence[str]], np.ndarray]
 # Answers a prompt in at most the given number of tokens.
 TextWriter = Callable[[str, int], str]
 
-_OUTER_PUNCTUATION = re.compile(r"\A\W++(?=\w)|(?<=\w)\W++\Z")
-_SLOTS_PER_WORD = 2
+# Keeps letters, digits and all bytes beyond ASCII, and turns what separates words into zero.
+_WORD_BYTES = bytes(value if value > 127 or chr(value).isalnum() else 0 for value in range(256))
+_HASH_BASE = 0x9E3779B97F4A7C15
 # A description opens with its subject, so its first words weigh more.
 _OPENING_WORDS, _OPENING_WEIGHT = 3, 2.0
 
@@ -32,33 +30,34 @@ _CHARACTERS_PER_TOKEN = 2
 
 def hashed_words(texts: Sequence[str]) -> np.ndarray:
     """Embed texts as unit-length hashed bags of their lower-cased words. It matches words, not meanings."""
-    tokens = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
-    text_of = pc.list_parent_indices(tokens).to_numpy()
-    spellings = tokens.flatten().dictionary_encode()
-    words = pa.array([_OUTER_PUNCTUATION.sub("", token.lower()) for token in spellings.dictionary.to_pylist()], pa.string())
-    words = words.dictionary_encode()
-    word_of = words.indices.to_numpy()[spellings.indices.to_numpy()]
-    slots, signs = _word_slots(words.dictionary.to_pylist())
+    text_of, hashes = _word_hashes(texts)
+    uses = text_of << 32 | hashes
+    distinct, counts = np.unique(uses, return_counts=True)
+    first_words = np.searchsorted(text_of, np.arange(len(texts)))
+    opening = uses[np.arange(len(uses)) - first_words[text_of] < _OPENING_WORDS]
+    entries = np.concatenate([distinct, opening])
+    weights = np.concatenate([1 + np.log(counts), np.full(len(opening), _OPENING_WEIGHT)])
 
-    def summed(text: np.ndarray, word: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
-        cells = text * EMBEDDING_SIZE + slots[:, word]
-        return np.bincount(cells.ravel(), (signs[:, word] * weight).ravel(), len(texts) * EMBEDDING_SIZE)
-
-    uses, counts = np.unique(text_of << 32 | word_of, return_counts=True)
-    # Blank tokens come from outer spaces, which must not push a word out of the opening.
-    real = np.flatnonzero(signs[0, word_of])
-    opening = real[np.arange(len(real)) - np.searchsorted(text_of[real], np.arange(len(texts)))[text_of[real]] < _OPENING_WORDS]
-    vectors = summed(uses >> 32, uses & 0xFFFFFFFF, 1 + np.log(counts)) + summed(text_of[opening], word_of[opening], _OPENING_WEIGHT)
-    vectors = vectors.reshape(len(texts), EMBEDDING_SIZE)
+    # Each half of a word's hash picks a position and a sign, so that few words collide entirely.
+    vectors = np.zeros((len(texts), EMBEDDING_SIZE))
+    for half in (entries & 0xFFFF, entries >> 16 & 0xFFFF):
+        cells = (entries >> 32) * EMBEDDING_SIZE + (half * EMBEDDING_SIZE >> 16)
+        vectors += np.bincount(cells, np.where(half & 1, weights, -weights), vectors.size).reshape(vectors.shape)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
 
-def _word_slots(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The positions that each word adds to and the signs that it adds with; sign 0 for the empty word."""
-    digests = b"".join(hashlib.blake2b(word.encode(), digest_size=4 * _SLOTS_PER_WORD).digest() for word in words)
-    hashes = np.frombuffer(digests, "<u4").reshape(-1, _SLOTS_PER_WORD).T.astype(np.int64)
-    return (hashes >> 1) % EMBEDDING_SIZE, (1 - 2 * (hashes & 1)) * np.array([bool(word) for word in words], np.int64)
+def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of the texts, in order: the number of its text, and a 32-bit polynomial hash of its bytes."""
+    encoded = [b" " + text.lower().encode() for text in texts]
+    letters = np.frombuffer(b"".join(encoded).translate(_WORD_BYTES), np.uint8)
+    starts = np.flatnonzero((letters[1:] > 0) & (letters[:-1] == 0)) + 1
+    powers, inverse_powers = (np.full(len(letters), pow(_HASH_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    # Bytes are weighted by their place in the whole batch, and then each word's own offset is divided out.
+    hashes = np.add.reduceat(letters * powers, starts) * inverse_powers[starts]
+    for _ in range(2):
+        hashes = (hashes ^ hashes >> 29) * _HASH_BASE
+    return np.searchsorted(np.cumsum([len(text) for text in encoded]), starts, side="right"), (hashes >> 32).astype(np.int64)
 
 
 def restate_findings(prompt: str, max_tokens: int) -> str:

@@ -98,4 +98,5 @@ class Network:
 
 
 def _affine(inputs: np.ndarray, layer: np.ndarray) -> np.ndarray:
-    return inputs @ layer[:-1] + layer[-1]
+    # Laid out unit by unit, which keeps each head contiguous and makes sums over its few classes fast.
+    return (layer[:-1].T @ inputs.T + layer[-1][:, None]).T

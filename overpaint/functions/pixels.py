@@ -30,7 +30,9 @@ def interleave(planes: np.ndarray) -> np.ndarray:
 
 
 def normalize(planes: np.ndarray) -> np.ndarray:
-    return (planes / 255 - CHANNEL_MEAN) / CHANNEL_STD
+    tensors = planes * (1 / (255 * CHANNEL_STD))
+    tensors -= CHANNEL_MEAN / CHANNEL_STD
+    return tensors
 
 
 def denormalize(tensors: np.ndarray) -> np.ndarray:

@@ -47,6 +47,8 @@ def to_bytes(values: np.ndarray) -> np.ndarray:
 
 def stretch(planes: np.ndarray, side: int) -> np.ndarray:
     """Antialiased bilinear resize to a square, left unrounded."""
+    if planes.shape[2:] == (side, side):
+        return planes.astype(np.float64, order="C")
     down, across = (_axis_weights(_triangle, old, side, side) for old in planes.shape[2:])
     return down @ _across(planes, across)
 

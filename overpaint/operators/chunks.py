@@ -92,14 +92,14 @@ def write_precedence() -> list[Column]:
     return [F.desc("written_at"), F.desc("write_id")]
 
 
-def accepted_records(writes: DataFrame) -> DataFrame:
-    """The writes with a usable embedding, as index records."""
-    return writes.where(is_usable("embedding")).selectExpr("*", "metadata.*").selectExpr(*INDEX_RECORDS.names)
+def as_records(writes: DataFrame) -> DataFrame:
+    """Writes as index records, in which the metadata fields are columns."""
+    return writes.selectExpr("*", "metadata.*").selectExpr(*INDEX_RECORDS.names)
 
 
 def current_records(writes: DataFrame) -> DataFrame:
-    """The index that a log of writes amounts to."""
-    return first_per_group(accepted_records(writes), ["chunk_id"], write_precedence())
+    """The index that a log of writes amounts to. Writes without a usable embedding change nothing."""
+    return first_per_group(as_records(writes.where(is_usable("embedding"))), ["chunk_id"], write_precedence())
 
 
 def stale_chunks(records: DataFrame, vocabularies: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ _ROWS_PER_SALT = 1000
 _SALTS_PER_PARTITION = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, which has one row per key. Null keys match each other.
 
     A table within the session's broadcast threshold is broadcast. Otherwise both sides are shuffled, with the rows
-    of each frequent key dealt over several tasks that each get a copy of its table row.
+    of each frequent key dealt over several tasks that each get a copy of its table row. Frequent keys are counted
+    in ``rows``, or in ``keys_from`` if that is an earlier and cheaper form of them.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
@@ -27,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         renamed = table.withColumnsRenamed(aliases)
         return rows.join(F.broadcast(renamed) if small else renamed, F.expr(match), how).drop(*aliases.values())
 
-    salted_rows, salted_table = _salt(rows, table, on)
+    salted_rows, salted_table = _salt(rows, table, on, rows if keys_from is None else keys_from)
     salted_table = salted_table.withColumnsRenamed(aliases)
     if has_payload(table):
         salted_table = salted_table.hint("merge")
@@ -35,13 +38,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop("_salt", "_table_salt", *aliases.values())
 
 
-def _salt(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt(rows: DataFrame, table: DataFrame, on: Sequence[str], counted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each row one salt and each table row all the salts of its key. Ordinary keys have only salt 0."""
     key_hash = f"xxhash64({', '.join(on)})"
     most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # The limit bounds the broadcast. A key beyond it holds less than a quarter of an average partition's rows.
     frequent = F.broadcast(
-        rows.groupBy(F.expr(f"{key_hash} as _frequent"))
+        counted.groupBy(F.expr(f"{key_hash} as _frequent"))
         .count()
         .where(f"count > {_ROWS_PER_SALT}")
         .orderBy(F.desc("count"), "_frequent")

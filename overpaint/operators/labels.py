@@ -31,10 +31,11 @@ def build_vocabularies(works: DataFrame, min_artist_works: int = GoldSettings.mi
 
 def encode_labels(works: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Add the three class indexes under vocabularies that list each label once; -1 for an unlisted label."""
+    encoded = works
     for task, column in LABEL_COLUMNS.items():
         entries = vocabularies.where(f"task = '{task}'").selectExpr(f"label as {column}", f"idx as {task}_idx")
-        works = lookup(works, entries, [column])
-    return works.fillna(UNMAPPED_INDEX, [f"{task}_idx" for task in CLASS_TASKS])
+        encoded = lookup(encoded, entries, [column], keys_from=works)
+    return encoded.fillna(UNMAPPED_INDEX, [f"{task}_idx" for task in CLASS_TASKS])
 
 
 def encode_with_exported(works: DataFrame, vocabularies: DataFrame) -> DataFrame:
@@ -51,10 +52,11 @@ def decode_labels(
 ) -> DataFrame:
     """For each task, add the label of ``<task>_idx``: 'unknown' without an entry, and null for a null index."""
     label = display_name() if display else F.col("label")
+    named = frame
     for task in tasks:
         entries = vocabularies.where(f"task = '{task}'").select(F.expr(f"idx as {task}_idx"), label.alias(task))
-        frame = lookup(frame, entries, [f"{task}_idx"])
-    return frame.withColumns(
+        named = lookup(named, entries, [f"{task}_idx"], keys_from=frame)
+    return named.withColumns(
         {task: F.expr(f"nvl2({task}_idx, coalesce({task}, '{UNKNOWN_LABEL}'), null)") for task in tasks}
     )
 

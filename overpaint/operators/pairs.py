@@ -1,6 +1,7 @@
 """Training pairs: two works of one split, one laid over the other. Pairs are drawn on keys; pixels join last."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,13 @@ from overpaint.operators.batches import map_batches
 from overpaint.operators.joins import lookup
 from overpaint.operators.pictures import center_crops
 from overpaint.operators.ranking import with_random_position
-from overpaint.runtime import materialize
+from overpaint.runtime import broadcast_threshold, materialize
 from overpaint.schemas import CLASS_TASKS, MANIFEST, SPLITS
 from overpaint.settings import DEFAULT_SEED, BlendSettings, SplitShares, SynthesisSettings
 
 SIDES = ("top", "hidden")
 _INDEXES = tuple(f"{task}_idx" for task in CLASS_TASKS)
-_SLOTS_PER_TASK = 2_000_000
+_BYTES_PER_TASK = 128 << 20
 
 
 def class_targets() -> list[Column]:
@@ -67,53 +68,72 @@ def picture_coverage(works: DataFrame, store: DataFrame, settings: SynthesisSett
     )
 
 
-def pair_pool(works: DataFrame, usable: DataFrame, seed: int) -> DataFrame:
-    """The works whose filename is a ``path`` of ``usable``, numbered without gaps within each split."""
-    listed = works.where(f"split in {SPLITS}").select("split", "phash", "filename", *_INDEXES)
-    pool = lookup(listed, usable.selectExpr("path as filename"), ["filename"], "inner")
-    numbered = with_random_position(pool, ["split"], ["phash", "filename", *_INDEXES], seed, "pool")
-    return materialize(numbered.select("split", "position", "filename", *_INDEXES))
+@dataclass(frozen=True)
+class Pool:
+    """The works that pairs are drawn from, numbered without gaps in each split, with their measured sizes."""
+
+    works: DataFrame
+    sizes: Mapping[str, int]
+    total_bytes: int
+
 
+def pair_pool(works: DataFrame, usable: DataFrame, seed: int) -> Pool:
+    """The works whose filename is a ``path`` of ``usable``, with its ``pixels`` if it has any.
 
-def pool_sizes(pool: DataFrame) -> dict[str, int]:
-    """The number of works in each split's pool. Fails unless every split can form a pair."""
-    sizes = pool.selectExpr(*(f"count_if(split = '{split}') as {split}" for split in SPLITS)).first().asDict()
-    if min(sizes.values()) < 2:
+    Fails unless every split can form a pair.
+    """
+    listed = works.where(f"split in {SPLITS}").select("split", "phash", "filename", *_INDEXES)
+    matched = lookup(listed, usable.withColumnRenamed("path", "filename"), ["filename"], "inner")
+    numbered = with_random_position(matched, ["split"], ["phash", "filename", *_INDEXES], seed, "pool")
+    stored = materialize(numbered.drop("phash", "group_rows"))
+    lengths = (f"octet_length({name})" for name, kind in stored.dtypes if kind in ("string", "binary"))
+    total_bytes, *counts = stored.selectExpr(
+        f"sum({8 * len(stored.columns)} + {' + '.join(lengths)})", *(f"count_if(split = '{split}')" for split in SPLITS)
+    ).first()
+    sizes = dict(zip(SPLITS, counts))
+    if min(counts) < 2:
         raise ValueError(f"Every split needs two works with a readable picture, but they have {sizes}")
-    return sizes
+    return Pool(stored, sizes, total_bytes)
 
 
-def draw_pairs(pool: DataFrame, sizes: Mapping[str, int], pairs: int, settings: SynthesisSettings) -> DataFrame:
-    """The manifest of ``pairs`` independent pairs, with each one's unrounded alpha as ``opacity``.
+def draw_pairs(pool: Pool, pairs: int, settings: SynthesisSettings) -> DataFrame:
+    """``pairs`` independent pairs: their manifest, the unrounded alpha as ``opacity``, and the pool's pixels if any.
 
     A pair draws two different positions in its split's pool, so both joins are on evenly used keys.
     """
-    spark, seed = pool.sparkSession, settings.seed
+    spark, seed = pool.works.sparkSession, settings.seed
     budgets = split_budgets(pairs, settings.shares)
 
-    def by_split(values: Mapping[str, str]) -> str:
-        return "case " + " ".join(f"when id < {budgets[split].stop} then {values[split]}" for split in SPLITS) + " end"
+    def by_split(values: Mapping[str, str]) -> Column:
+        branches = (f"when id < {budgets[split].stop} then {values[split]}" for split in SPLITS)
+        return F.expr(f"case {' '.join(branches)} end")
 
-    tasks = max(spark.sparkContext.defaultParallelism, pairs // _SLOTS_PER_TASK)
+    pair_bytes = 2 * pool.total_bytes // sum(pool.sizes.values())
+    tasks = max(spark.sparkContext.defaultParallelism, pairs * pair_bytes // _BYTES_PER_TASK)
     slots = (
         spark.range(0, pairs, numPartitions=tasks)
         .select(
             "id",
-            F.expr(by_split({split: f"'{split}'" for split in SPLITS})).alias("split"),
-            F.expr(by_split({split: f"{sizes[split]}L" for split in SPLITS})).alias("works"),
+            by_split({split: f"'{split}'" for split in SPLITS}).alias("split"),
+            by_split({split: f"{size}L" for split, size in pool.sizes.items()}).alias("works"),
             *(uniform(seed, f"pair {side}", "id").alias(f"{side}_draw") for side in SIDES),
             uniform(seed, "pair opacity", "id", low=settings.alpha_min, high=settings.alpha_max).alias("opacity"),
         )
         .selectExpr("*", "floor(top_draw * works) as top_position")
         .selectExpr("*", "pmod(top_position + 1 + floor(hidden_draw * (works - 1)), works) as hidden_position")
     )
+    works = pool.works.withColumnRenamed("filename", "source")
+    strategy = "broadcast" if pool.total_bytes <= broadcast_threshold(spark) else "merge"
     for side in SIDES:
-        columns = (f"{name} as {side}_{name}" for name in ("position", *_INDEXES))
-        slots = slots.join(pool.selectExpr("split", f"filename as {side}_source", *columns), ["split", f"{side}_position"])
+        own = works.withColumnsRenamed({name: f"{side}_{name}" for name in works.columns if name != "split"})
+        slots = slots.join(own.hint(strategy), ["split", f"{side}_position"])
     named = slots.selectExpr(
-        "*", "format_string('%06d.jpg', id) as filename", "format_string('%06d.png', id) as mask", "round(opacity, 4) as alpha"
+        "*",
+        "format_string('%06d.jpg', id) as filename",
+        "format_string('%06d.png', id) as mask",
+        "rint(opacity * 10000) / 10000 as alpha",
     )
-    return named.selectExpr(*MANIFEST.names, "opacity")
+    return named.selectExpr(*MANIFEST.names, "opacity", *(name for name in named.columns if name.endswith("_pixels")))
 
 
 def source_squares(store: DataFrame, wanted: DataFrame, side: int) -> DataFrame:
@@ -122,12 +142,13 @@ def source_squares(store: DataFrame, wanted: DataFrame, side: int) -> DataFrame:
     return materialize(center_crops(needed, side).select("path", "pixels"))
 
 
-def attach_squares(pairs: DataFrame, squares: DataFrame) -> DataFrame:
-    """Replace both sources' names with ``top_pixels`` and ``hidden_pixels``, dropping pairs that lack either."""
+def join_sources(pairs: DataFrame, by_path: DataFrame, column: str, how: str) -> DataFrame:
+    """Replace both sources' names with ``<side>_<column>``, looked up in a table with one row per ``path``."""
+    joined = pairs
     for side in SIDES:
-        pictures = squares.selectExpr(f"path as {side}_source", f"pixels as {side}_pixels")
-        pairs = lookup(pairs, pictures, [f"{side}_source"], "inner").drop(f"{side}_source")
-    return pairs
+        table = by_path.selectExpr(f"path as {side}_source", f"{column} as {side}_{column}")
+        joined = lookup(joined, table, [f"{side}_source"], how, keys_from=pairs).drop(f"{side}_source")
+    return joined
 
 
 def render(pairs: DataFrame, side: int, blend: BlendSettings, seed: int = DEFAULT_SEED, *, keep_sources: bool = True) -> DataFrame:
@@ -155,8 +176,9 @@ def leakage_audit(pairs: DataFrame, works: DataFrame) -> DataFrame:
     per_split = listings.groupBy("source", "split").agg(F.expr("count(*) as in_split"))
     per_source = per_split.groupBy("source").agg(F.expr("sum(in_split) as listings"))
     labelled = listings.selectExpr("source", *_INDEXES, "true as labels_match").dropna().distinct()
-    checked = lookup(sides.where("source is not null"), per_source, ["source"])
-    checked = lookup(lookup(checked, per_split, ["source", "split"]), labelled, ["source", *_INDEXES])
+    checked = present = sides.where("source is not null")
+    for facts, key in ((per_source, ()), (per_split, ("split",)), (labelled, _INDEXES)):
+        checked = lookup(checked, facts, ["source", *key], keys_from=present)
     issue = """case when listings is null then 'unknown_source' when in_split is null then 'wrong_split'
                     when in_split < listings then 'shared_source' when labels_match is null then 'stale_labels' end"""
     found = checked.selectExpr("id", "side", "split", "source", f"{issue} as issue", "coalesce(listings, 0) as listings")

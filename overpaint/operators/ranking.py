@@ -41,7 +41,8 @@ def with_random_position(
     """
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
     drawn = frame.withColumn("_draw", uniform(seed, purpose, *key))
-    bucketed = drawn.selectExpr("*", f"int(_draw * {buckets}) as _bucket")
+    # A nullable join key would push a filter into only one of the frame's two uses, which then share no shuffle.
+    bucketed = drawn.selectExpr("*", f"coalesce(int(_draw * {buckets}), 0) as _bucket")
     return _number_buckets(bucketed, by, ["_draw", *key], first).drop("_draw")
 
 

@@ -30,12 +30,12 @@ def rejected_writes(spark: SparkSession, index_location: str) -> KeyedTable:
 def apply_writes(writes: DataFrame, index_location: str) -> int:
     """Upsert writes into an index, creating it if it is absent, and return how many were accepted."""
     spark = writes.sparkSession
-    with cached(writes) as held:
-        verdicts = held.select("write_id", "chunk_id", is_usable("embedding").alias("usable")).distinct()
+    with cached(writes.withColumn("usable", is_usable("embedding"))) as checked:
+        verdicts = checked.select("write_id", "chunk_id", "usable").distinct()
         counts = verdicts.selectExpr("count_if(usable) as accepted_writes", "count_if(not usable) as rejected_writes").first()
-        upserts = [lambda: index_table(spark, index_location).upsert(chunks.accepted_records(held))]
+        upserts = [lambda: index_table(spark, index_location).upsert(chunks.as_records(checked.where("usable")))]
         if counts.rejected_writes:
-            upserts.append(lambda: rejected_writes(spark, index_location).upsert(held.where(~is_usable("embedding"))))
+            upserts.append(lambda: rejected_writes(spark, index_location).upsert(checked.where("not usable")))
         run_together(spark, *upserts)
     publish_report(spark, index_location, "index upsert", counts.asDict())
     return counts.accepted_writes

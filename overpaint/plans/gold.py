@@ -49,10 +49,11 @@ def load_release(spark: SparkSession, location: str) -> DataFrame:
     """The train, val and test works of a CSV release, each with its vocabularies' labels for its three indexes."""
     works = exports.read_published_works(spark, location).where(f"split in {SPLITS}")
     vocabularies = exports.read_published_vocabularies(spark, location)
+    labelled = works
     for task in CLASS_TASKS:
         entries = vocabularies.where(f"task = '{task}'").selectExpr(f"idx as {task}_idx", f"label as {task}_label")
-        works = lookup(works, entries, [f"{task}_idx"])
-    return works
+        labelled = lookup(labelled, entries, [f"{task}_idx"], keys_from=works)
+    return labelled
 
 
 def read_works(spark: SparkSession, location: str) -> DataFrame:

@@ -12,7 +12,7 @@ from overpaint.operators.pictures import distinct_uploads
 from overpaint.operators.scoring import answer_uploads
 from overpaint.plans.context_index import open_index
 from overpaint.plans.gold import read_vocabularies
-from overpaint.runtime import materialize, run_together
+from overpaint.runtime import materialize, run_together, spread
 from overpaint.schemas import UPLOADS
 from overpaint.sources import exports
 from overpaint.sources.models import load_model
@@ -59,7 +59,7 @@ def explain_uploads(
     found = materialize(index.nearest(embedded, "query_text", prompts.HITS_PER_REQUEST))
 
     searched = answered & F.isnull("failure")
-    prompted = lookup(stored, found, ["query_text"]).select(
+    prompted = lookup(spread(stored, "request_id"), found, ["query_text"], keys_from=stored).select(
         *(name for name in stored.columns if name != "hidden_probability"),
         F.expr("hits.chunk_id as chunk_ids"),
         F.expr("hits.score as scores"),

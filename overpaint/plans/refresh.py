@@ -3,7 +3,7 @@
 Every stage reads only what earlier stages stored in the lake, so any of them can also be run alone.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from overpaint.operators import releases, scoring
 from overpaint.operators.labels import decode_labels
 from overpaint.operators.training import picture_examples
 from overpaint.plans import bronze, evaluation, gold, silver, synthesis, training
+from overpaint.plans.reports import read_report
 from overpaint.plans.stages import Stage, run_stages
 from overpaint.schemas import CATALOG, CLASS_TASKS, GOLD, PICTURE_STORE
 from overpaint.settings import CleaningRules, Settings
@@ -80,7 +81,8 @@ def _train_on_pixels(spark: SparkSession, lake: Lake, settings: Settings) -> Non
     heads |= {"hidden": 1, "heatmap": sizes.heatmap_side**2}
     start = Network.untrained(3 * side**2, heads, sizes.encoder, settings.picture_training.seed)
     examples = picture_examples(synthesis.read_training_set(spark, lake.synthetic, splits=["train", "val"]), side, sizes.heatmap_side)
-    training.train(examples, start, lake.training, settings.picture_training)
+    counted = replace(examples, train_rows=read_report(spark, lake.synthetic)["pairs"]["train"])
+    training.train(counted, start, lake.training, settings.picture_training)
 
 
 def refresh_catalog(

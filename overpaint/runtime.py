@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from overpaint.sources import storage
 
@@ -76,10 +77,15 @@ def has_payload(frame: DataFrame) -> bool:
     return any("binary" in kind or "array" in kind for _, kind in frame.dtypes)
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame stays within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) * (_PAYLOAD_EXPANSION if has_payload(frame) else 1) <= threshold
+    """Whether a frame's estimated size stays within the session's broadcast threshold."""
+    size = estimated_bytes(frame) * (_PAYLOAD_EXPANSION if has_payload(frame) else 1)
+    return size <= broadcast_threshold(frame.sparkSession)
 
 
 def spread(frame: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
@@ -90,7 +96,8 @@ def spread(frame: DataFrame, *keys: str, like: DataFrame | None = None) -> DataF
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if frame.isStreaming or estimated_bytes(frame if like is None else like) > cores * _SPREAD_BYTES_PER_CORE:
         return frame
-    return frame.repartition(cores, *keys)
+    # On the bare keys, Spark would fold this into a preceding shuffle by them and then merge its small partitions.
+    return frame.repartition(cores, F.xxhash64(*keys))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

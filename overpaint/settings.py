@@ -124,11 +124,16 @@ class ModelSizes:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """One training run. Without ``shards``, the number of model replicas follows the data and the cluster."""
+    """One training run.
+
+    Without ``shards``, the number of model replicas follows the data and the cluster. In a large shard, batches grow
+    beyond ``batch_size`` so that a replica takes about ``max_steps`` steps between two averagings.
+    """
 
     epochs: int = 30
     patience: int = 7
     batch_size: int = 32
+    max_steps: int = 40
     learning_rate: float = 0.3
     momentum: float = 0.9
     weight_decay: float = 0.0001
@@ -136,13 +141,14 @@ class TrainingSettings:
     mixup_alpha: float = 0.0
     max_gradient_norm: float = 1.0
     freeze_encoder: bool = False
+    measure_train_loss: bool = True
     loss: LossSettings = LossSettings()
     shards: int | None = None
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.patience, self.batch_size) < 1 or not 0 <= self.dropout < 1:
-            raise ValueError(f"Epochs, patience and batch size start at 1, and dropout lies in [0, 1): {self}")
+        if min(self.epochs, self.patience, self.batch_size, self.max_steps) < 1 or not 0 <= self.dropout < 1:
+            raise ValueError(f"Epochs, patience, batch size and steps start at 1, and dropout lies in [0, 1): {self}")
 
 
 @dataclass(frozen=True)
@@ -157,9 +163,11 @@ class Settings:
     head_training: TrainingSettings = TrainingSettings(epochs=10)
     # The heatmap's loss is a mean over its pixels, so each weight's gradient is small and the steps must be long.
     heatmap_training: TrainingSettings = TrainingSettings(epochs=5, learning_rate=6.0, weight_decay=1e-6)
-    tuning: TrainingSettings = TrainingSettings(epochs=10, batch_size=128, learning_rate=1.0)
+    tuning: TrainingSettings = TrainingSettings(epochs=6, batch_size=64, max_steps=20, learning_rate=0.7)
     # A work is in many synthetic pairs, so a few epochs already show it to the model many times.
-    picture_training: TrainingSettings = TrainingSettings(epochs=3, batch_size=256, learning_rate=0.15)
+    picture_training: TrainingSettings = TrainingSettings(
+        epochs=3, max_steps=80, learning_rate=0.15, measure_train_loss=False
+    )
     finetuning: TrainingSettings = TrainingSettings(epochs=5, learning_rate=0.01, mixup_alpha=0.2)
 
 

@@ -12,11 +12,13 @@ from overpaint.functions.jpeg import encode_jpegs
 from overpaint.functions.pixels import interleave
 from overpaint.functions.png import encode_png
 from overpaint.operators.batches import map_batches
+from overpaint.runtime import estimated_bytes
 from overpaint.schemas import PICTURE
 from overpaint.sources import storage
 from overpaint.sources.files import write_files
 
 JPEG_QUALITY = 95
+_FILE_BYTES_PER_TASK = 16 << 20
 
 
 def write_picture_files(pictures: DataFrame, root: str, quality: int = JPEG_QUALITY) -> DataFrame:
@@ -43,7 +45,10 @@ def scan_picture_files(spark: SparkSession, root: str) -> DataFrame:
     folder = unquote(urlsplit(storage.qualified_uri(spark, root)).path).rstrip("/") + "/"
     # An origin is a URI, in which a plus sign is itself and not a space.
     absolute = F.expr(r"url_decode(replace(regexp_replace(image.origin, r'\A\w+:(//[^/]*)?', ''), '+', '%2B'))")
-    files = spark.read.load(root, format="image", recursiveFileLookup=True).select(
+    scans = spark.read.load(root, format="image", recursiveFileLookup=True)
+    # Spark gives a task a few dozen files however small they are, so the tasks are resized by bytes.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scans) // _FILE_BYTES_PER_TASK)
+    files = scans.coalesce(tasks).select(
         F.substr(absolute, F.lit(len(folder) + 1)).alias("path"),
         F.expr("image.mode != -1 as readable"),
         F.expr(
