@@ -12,10 +12,6 @@ def _bits(seed: int, purpose: str, keys: tuple[str, ...]) -> str:
     return f"xxhash64({int(seed)}L, '{purpose}', {', '.join(keys)})"
 
 
-def _between(bits: str, low: float, high: float) -> str:
-    return f"{float(low)!r}D + {float(high - low)!r}D * (shiftrightunsigned({bits}, 11) / {2**53}D)"
-
-
 def row_seed(seed: int, purpose: str, *keys: str) -> Column:
     """A non-negative 63-bit number, to seed a generator for the row."""
     return F.expr(f"shiftrightunsigned({_bits(seed, purpose, keys)}, 1)")
@@ -23,10 +19,10 @@ def row_seed(seed: int, purpose: str, *keys: str) -> Column:
 
 def uniform(seed: int, purpose: str, *keys: str, low: float = 0.0, high: float = 1.0) -> Column:
     """A number drawn uniformly from ``low`` up to, but not including, ``high``."""
-    return F.expr(_between(_bits(seed, purpose, keys), low, high))
+    return F.expr(uniform_sql(seed, purpose, *keys, low=low, high=high))
 
 
-def uniforms(seed: int, purpose: str, *keys: str, count: int, low: float = 0.0, high: float = 1.0) -> Column:
-    """A list of ``count`` independent :func:`uniform` draws."""
-    draw = _between(_bits(seed, purpose, (*keys, "attempt")), low, high)
-    return F.expr(f"transform(sequence(1, {count}), attempt -> {draw})")
+def uniform_sql(seed: int, purpose: str, *keys: str, low: float = 0.0, high: float = 1.0) -> str:
+    """:func:`uniform` as text, for use inside a larger SQL expression."""
+    share = f"shiftrightunsigned({_bits(seed, purpose, keys)}, 11) / {2**53}D"
+    return f"({float(low)!r}D + {float(high - low)!r}D * ({share}))"

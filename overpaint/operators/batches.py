@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -16,7 +15,8 @@ from overpaint.runtime import ship_package
 
 # Numbers that a routine handles at once. This bounds a task's memory whatever the size of the pictures.
 _SLICE_VALUES = 2 << 20
-_FAN_IN = 32
+# The most vectors, and the most numbers in all, that one process adds up.
+_MAX_FAN_IN, _MAX_GATHERED_VALUES = 32, 32 << 20
 
 BatchRoutine = Callable[[pa.RecordBatch], Mapping[str, np.ndarray | pa.Array]]
 
@@ -27,12 +27,12 @@ def map_batches(
     adds: str | StructType,
     *,
     drops: Sequence[str] = (),
-    values_per_row: int = 0,
+    values_per_row: int | str = 0,
 ) -> DataFrame:
     """Add the columns ``adds``, computed from each Arrow batch, and remove the inputs named in ``drops``.
 
-    Catalyst cannot prune columns through this step, so select what is needed first. ``values_per_row`` says how
-    many numbers the routine makes for a row, where that can exceed the size of its input.
+    Catalyst cannot prune columns through this step, so select what is needed first. ``values_per_row``, a number or
+    a column, says how many values the routine makes for a row, where that can exceed the size of its input.
     """
     spark = frame.sparkSession
     ship_package(spark)
@@ -52,24 +52,26 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
-def sliced(batches: Iterator[pa.RecordBatch], values_per_row: int = 0) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], values_per_row: int | str = 0) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches small enough to hold as floating-point arrays."""
     for batch in batches:
         if batch.num_rows:
-            parts = math.ceil(max(batch.nbytes, batch.num_rows * values_per_row, 1) / _SLICE_VALUES)
+            each = int(batch[values_per_row].to_numpy().max()) if isinstance(values_per_row, str) else values_per_row
+            parts = math.ceil(max(batch.nbytes, batch.num_rows * each, 1) / _SLICE_VALUES)
             step = math.ceil(batch.num_rows / parts)
             yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
 
 
 def sum_partitions(
-    frame: DataFrame, partitions: int, routine: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+    frame: DataFrame, partitions: int, length: int, routine: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 ) -> np.ndarray:
-    """Add up the equally long vectors that a routine makes of each of a frame's ``partitions`` partitions.
+    """Add up the vectors of ``length`` numbers that a routine makes of each of a frame's ``partitions`` partitions.
 
     They are added in a tree and in a fixed order, so no process holds more than a few and the sum is repeatable.
     """
     ship_package(frame.sparkSession)
     schema = "part int, total binary"
+    fan_in = max(2, min(_MAX_FAN_IN, _MAX_GATHERED_VALUES // length))
 
     def as_row(part: int, total: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"part": pa.array([part], pa.int32()), "total": [total.astype(np.float64).tobytes()]})
@@ -81,10 +83,10 @@ def sum_partitions(
         yield as_row(TaskContext.get().partitionId(), routine(batches))
 
     def combine(parts: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_row(parts["part"][0].as_py() // _FAN_IN, add(parts))])
+        return pa.Table.from_batches([as_row(parts["part"][0].as_py() // fan_in, add(parts))])
 
     totals = frame.mapInArrow(run, schema)
-    while partitions > _FAN_IN:
-        partitions = math.ceil(partitions / _FAN_IN)
-        totals = totals.withColumn("branch", F.expr(f"part div {_FAN_IN}")).groupBy("branch").applyInArrow(combine, schema)
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
+        totals = totals.selectExpr("*", f"part div {fan_in} as branch").groupBy("branch").applyInArrow(combine, schema)
     return add(totals.toArrow())

@@ -61,8 +61,9 @@ def fit_linear_head(
     with cached(train.repartition(tasks, "id").drop("id")) as held:
 
         def evaluate(weights: np.ndarray) -> _Point:
-            means = sum_partitions(held, tasks, lambda batches: _sums(batches, task, weights, smoothing)) / examples
-            loss, gradient, curvature = np.split(means, [1, 1 + weights.size])
+            length = 1 + weights.size * (1 + width)
+            sums = sum_partitions(held, tasks, length, lambda batches: _sums(batches, task, weights, smoothing))
+            loss, gradient, curvature = np.split(sums / examples, [1, 1 + weights.size])
             return _Point(
                 weights,
                 loss.item() + weight_decay / 2 * np.vdot(weights, weights),

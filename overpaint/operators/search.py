@@ -272,7 +272,7 @@ def _cluster(records: DataFrame, size: int, limits: SearchLimits) -> Directions:
     centroids = _directions(seeds["embedding"])
     tasks = math.ceil(size / (4 * limits.block_rows))
     for _ in range(_CLUSTERING_PASSES):
-        sums = sum_partitions(records.select("embedding").coalesce(tasks), tasks, _member_sums(centroids))
+        sums = sum_partitions(records.select("embedding").coalesce(tasks), tasks, centroids.values.size, _member_sums(centroids))
         centroids = Directions.of(sums.reshape(cells, EMBEDDING_SIZE))
     return centroids
 

@@ -10,7 +10,7 @@ from overpaint.plans.synthesis import read_pairs
 from overpaint.runtime import materialize, run_together, spread
 from overpaint.schemas import CLASS_TASKS
 from overpaint.sources import exports
-from overpaint.sources.models import load_model
+from overpaint.sources.models import load_picture_model
 
 
 def evaluate(spark: SparkSession, model_location: str, pairs_location: str, report_location: str) -> DataFrame:
@@ -18,7 +18,7 @@ def evaluate(spark: SparkSession, model_location: str, pairs_location: str, repo
 
     Without a saved model the job stops before it writes anything.
     """
-    model = load_model(spark, model_location)
+    model = load_picture_model(spark, model_location)
     test = read_pairs(spark, pairs_location, ["composite"], ["test"]).select("id", "composite", *class_targets())
     scored = scoring.score_pictures(spread(test, "id"), "composite", model, [*CLASS_TASKS, "hidden"])
     outcomes, skipped = run_together(

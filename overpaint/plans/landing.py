@@ -12,7 +12,7 @@ from overpaint.sources.keyed_table import KeyedTable
 
 
 def ledger(spark: SparkSession, raw_location: str) -> KeyedTable:
-    """All deliveries that a raw area has seen, superseded and ``missing`` ones included."""
+    """All deliveries that a raw area has seen, superseded ones included. A missing file has no size."""
     return KeyedTable(spark, f"{raw_location}/ledger", DELIVERY_LEDGER, ["delivery_id"])
 
 
@@ -24,14 +24,15 @@ def land_files(deliveries: DataFrame, raw_location: str) -> None:
     """
     spark = deliveries.sparkSession
     seen = ledger(spark, raw_location)
-    with cached(deliveries.selectExpr("delivery_id", "path", "delivered_at", "content is null as missing")) as offered:
-        newest = latest_per_path(offered.unionByName(seen.read()).where("not missing")).select("delivery_id")
+    entries = deliveries.selectExpr("delivery_id", "path", "delivered_at", "bigint(octet_length(content)) as size_bytes")
+    with cached(entries) as offered:
+        newest = latest_per_path(offered.unionByName(seen.read()).where("size_bytes is not null")).select("delivery_id")
         due = deliveries.join(newest, "delivery_id", "left_semi").selectExpr("path", "binary(content) as content")
         written = write_files(spread(due, "path"), f"{raw_location}/files")
         landed, delivered = run_together(
             spark,
             written.selectExpr("count(*) as files_written", "coalesce(sum(size_bytes), 0) as bytes_written").first,
-            offered.selectExpr("count(*) as deliveries", "count_if(missing) as missing_files").first,
+            offered.selectExpr("count(*) as deliveries", "count_if(size_bytes is null) as missing_files").first,
         )
         seen.upsert(offered)
     if delivered.missing_files:
@@ -44,9 +45,9 @@ def read_landed(spark: SparkSession, raw_location: str) -> DataFrame:
     current = (
         ledger(spark, raw_location)
         .read()
-        .where("not missing")
+        .where("size_bytes is not null")
         .groupBy("path")
-        .agg(F.expr("max(struct(delivered_at, delivery_id)) as newest"), F.expr("count(*) - 1 as replaced"))
+        .agg(F.expr("max(struct(delivered_at, delivery_id, size_bytes)) as newest"), F.expr("count(*) - 1 as replaced"))
         .select("path", "newest.*", "replaced")
     )
     # The ledger's size says nothing about the files', so the paths are always dealt over the whole cluster.

@@ -1,27 +1,40 @@
-"""Answering uploaded pictures, with or without a narrative."""
+"""Putting a saved model to work: on the picture store, and on uploads with or without a narrative."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overpaint.functions.language import TextEncoder, TextWriter, hashed_words, restate_findings
+from overpaint.functions.pictures import is_readable
 from overpaint.functions.vectors import is_usable
 from overpaint.operators import prompts
 from overpaint.operators.chunks import with_embeddings
 from overpaint.operators.joins import lookup
 from overpaint.operators.pictures import distinct_uploads
-from overpaint.operators.scoring import answer_uploads
+from overpaint.operators.scoring import answer_uploads, score_pictures
 from overpaint.plans.context_index import open_index
 from overpaint.plans.gold import read_vocabularies
+from overpaint.plans.reports import report_skipped
 from overpaint.runtime import materialize, run_together, spread
-from overpaint.schemas import UPLOADS
+from overpaint.schemas import PICTURE_STORE, UPLOADS
 from overpaint.sources import exports
-from overpaint.sources.models import load_model
+from overpaint.sources.models import load_picture_model
 from overpaint.sources.tables import read_parquet
 
 
+def score_store(spark: SparkSession, store_location: str, model_location: str) -> DataFrame:
+    """The logits of all five heads for every readable picture in the store. The others are reported."""
+    store = read_parquet(spark, store_location, PICTURE_STORE)
+    model, _ = run_together(
+        spark,
+        lambda: load_picture_model(spark, model_location),
+        lambda: report_skipped(store, is_readable("image"), "path", "pictures as unreadable"),
+    )
+    return score_pictures(spread(store, "path"), "image", model)
+
+
 def _answers(spark: SparkSession, uploads_location: str, model_location: str, vocabulary_location: str) -> DataFrame:
     files = distinct_uploads(read_parquet(spark, uploads_location, UPLOADS))
-    return answer_uploads(files, load_model(spark, model_location), read_vocabularies(spark, vocabulary_location))
+    return answer_uploads(files, load_picture_model(spark, model_location), read_vocabularies(spark, vocabulary_location))
 
 
 def predict_uploads(

@@ -14,6 +14,7 @@ from overpaint.operators.training import picture_examples
 from overpaint.plans import bronze, evaluation, gold, silver, synthesis, training
 from overpaint.plans.reports import read_report
 from overpaint.plans.stages import Stage, run_stages
+from overpaint.runtime import spread
 from overpaint.schemas import CATALOG, CLASS_TASKS, GOLD, PICTURE_STORE
 from overpaint.settings import CleaningRules, Settings
 from overpaint.sources import exports
@@ -50,8 +51,11 @@ class Lake:
 
 
 def catalog_stages(spark: SparkSession, catalog_location: str, lake: Lake, settings: Settings) -> list[Stage]:
+    def land() -> None:
+        exports.write_csv(spread(read_parquet(spark, catalog_location, CATALOG), "filename"), lake.raw)
+
     return [
-        Stage("raw", lambda: exports.write_csv(read_parquet(spark, catalog_location, CATALOG), lake.raw), catalog_location),
+        Stage("raw", land, catalog_location),
         Stage("bronze", lambda: bronze.ingest_csv(spark, lake.raw, lake.bronze)),
         Stage("silver", lambda: silver.build_silver(spark, lake.bronze, lake.silver, settings.cleaning), settings.cleaning),
         Stage("gold", lambda: gold.build_gold(spark, lake.silver, lake.gold, settings.gold), settings.gold),

@@ -4,3 +4,22 @@ Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those
 fresh scratch folder; use :mod:`overpaint.plans` and :mod:`overpaint.streaming` to choose the locations yourself.
 The ``*_sql`` modules state the same results in DuckDB's SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = ("catalog", "datasets", "pictures", "models", "metrics", "retrieval", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from overpaint.functions.logits import predicted_class, probabilities, probability
 from overpaint.functions.network import Network
-from overpaint.functions.pictures import is_readable
 from overpaint.operators import scoring
 from overpaint.operators.linear_heads import fit_linear_head
 from overpaint.plans import evaluation, predictions, refresh, training
-from overpaint.plans.reports import report_skipped
-from overpaint.runtime import scratch_location, spread
+from overpaint.runtime import scratch_location
 from overpaint.schemas import CLASS_TASKS, GOLD, TASKS
 from overpaint.settings import ModelSizes, Settings, SynthesisSettings
 from overpaint.sources.models import load_model
-from overpaint.sources.tables import THUMBNAIL_SIDE, read_parquet, read_table, table_location
+from overpaint.sources.tables import THUMBNAIL_SIDE, read_parquet, read_table, table_location, table_locations
 
 _PROGRESS = ("epoch", "train_total as train_loss", "val_total as val_loss", "improved", "stale_epochs", "is_best")
 
@@ -80,9 +78,7 @@ def finetune_image_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the logits of all five heads for every readable picture in the store."""
-    store = read_table(spark, data_dir, "artwork_images")
-    report_skipped(store, is_readable("image"), "path", "unreadable pictures")
-    return scoring.score_pictures(spread(store, "path"), "image", _saved_model(spark, data_dir))
+    return predictions.score_store(spark, *table_locations(data_dir, "artwork_images", "model_weights"))
 
 
 def screen_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +89,13 @@ def screen_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every uploaded file with the saved model, and store the responses as JSON."""
-    inputs = (table_location(data_dir, name) for name in ("uploads", "model_weights", "label_maps"))
+    inputs = table_locations(data_dir, "uploads", "model_weights", "label_maps")
     return predictions.predict_uploads(spark, *inputs, scratch_location(spark, "responses"))
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved model on the test pairs, and store the report as JSON."""
-    inputs = (table_location(data_dir, name) for name in ("model_weights", "training_pairs"))
+    inputs = table_locations(data_dir, "model_weights", "training_pairs")
     return evaluation.evaluate(spark, *inputs, scratch_location(spark, "evaluation"))
 
 
@@ -111,7 +107,7 @@ def saliency_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw catalog to a published model, and give its answers for the new test pairs."""
     lake = refresh.Lake.at(scratch_location(spark, "lake"))
-    inputs = (table_location(data_dir, name) for name in ("artworks", "artwork_images"))
+    inputs = table_locations(data_dir, "artworks", "artwork_images")
     refresh.refresh_everything(spark, *inputs, lake, Settings(synthesis=SynthesisSettings(picture_side=THUMBNAIL_SIDE)))
     gold_rows = F.lit(read_parquet(spark, lake.gold, GOLD).count()).cast("long").alias("gold_rows")
     answers = (F.col(task).alias(f"predicted_{task}") for task in CLASS_TASKS)

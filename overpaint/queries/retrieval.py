@@ -11,7 +11,7 @@ from overpaint.plans import context_index, predictions
 from overpaint.runtime import scratch_location, spread
 from overpaint.schemas import CLASS_TASKS
 from overpaint.sources import exports
-from overpaint.sources.tables import read_table, table_location
+from overpaint.sources.tables import read_table, table_location, table_locations
 
 _HIT_FIELDS = ("text", "artist", "style", "genre")
 
@@ -82,6 +82,12 @@ def approx_retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.hit_rows(found, "request_id")
 
 
+def search_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the release's own index by text, for each distinct query that the findings give rise to."""
+    index = _build_index(spark, data_dir, scratch_location(spark, "index"))
+    return context_index.search_texts(index, retrieval_queries(spark, data_dir))
+
+
 def context_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request's nearest chunks as one block of text."""
     found = _with_hits(spark, data_dir, ["text"])
@@ -105,5 +111,5 @@ def grounded_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the context index, and take every upload through prediction and search to a narrative."""
     folder = scratch_location(spark, "grounded")
     _build_index(spark, data_dir, f"{folder}/index")
-    inputs = (table_location(data_dir, name) for name in ("uploads", "model_weights", "label_maps"))
+    inputs = table_locations(data_dir, "uploads", "model_weights", "label_maps")
     return predictions.explain_uploads(spark, *inputs, f"{folder}/index", f"{folder}/responses").drop("heatmap")

@@ -25,7 +25,7 @@ PICTURE = _layout(height=_INT, width=_INT, channels=_INT, data=_BYTES)
 PICTURE_STORE = _layout(path=_TEXT, image=PICTURE)
 
 DELIVERIES = _layout(delivery_id=_LONG, path=_TEXT, delivered_at=_INSTANT, content=_TEXT)
-DELIVERY_LEDGER = _layout(delivery_id=_LONG, path=_TEXT, delivered_at=_INSTANT, missing=_FLAG)
+DELIVERY_LEDGER = _layout(delivery_id=_LONG, path=_TEXT, delivered_at=_INSTANT, size_bytes=_LONG)
 CATALOG = _layout(
     filename=_TEXT,
     artist=_TEXT,

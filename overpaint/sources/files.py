@@ -6,6 +6,7 @@ The root may be a shared mount or any store that ``pyarrow.fs`` knows: HDFS, S3,
 import hashlib
 import posixpath
 import re
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -40,6 +41,11 @@ def _root_uri(files: DataFrame, root: str) -> str:
     return re.sub(r"\As3a:", "s3:", storage.qualified_uri(files.sparkSession, root))
 
 
+@cache
+def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri)
+
+
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to its ``path`` below ``root``, replacing what is there.
 
@@ -49,7 +55,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     uri = _root_uri(files, root)
 
     def write(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        store, base = fs.FileSystem.from_uri(uri)
+        store, base = _open_root(uri)
         targets = [f"{base}/{stored_path(path)}" for path in batch["path"].to_pylist()]
         for folder in {posixpath.dirname(target) for target in targets}:
             store.create_dir(folder)
@@ -63,15 +69,18 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each row's ``path`` below ``root``. The tree is never listed."""
+    """Add the ``content`` of each row's ``path`` below ``root``. The tree is never listed.
+
+    The rows' ``size_bytes`` decide how many files a task holds at once.
+    """
     uri = _root_uri(files, root)
 
     def read(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        store, base = fs.FileSystem.from_uri(uri)
+        store, base = _open_root(uri)
         contents = []
         for path in batch["path"].to_pylist():
             with store.open_input_stream(f"{base}/{stored_path(path)}", compression=None) as file:
                 contents.append(file.readall())
         return {"content": pa.array(contents, pa.binary())}
 
-    return map_batches(files, read, "content binary", values_per_row=1 << 17)
+    return map_batches(files, read, "content binary", values_per_row="size_bytes")

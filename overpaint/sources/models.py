@@ -13,16 +13,32 @@ from overpaint.functions.network import Network
 from overpaint.runtime import estimated_bytes
 from overpaint.schemas import MODEL_WEIGHTS
 from overpaint.sources import storage
+from overpaint.sources.onnx_models import OnnxModel
 from overpaint.sources.tables import read_parquet
 
 # Every task holds a copy of the model, so none may be larger than this.
 MAX_MODEL_BYTES = 256 << 20
 
 
-def load_model(spark: SparkSession, location: str) -> Network:
-    """Read a saved model. Fails with a plain message if there is none."""
+def _require(spark: SparkSession, location: str) -> None:
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"There is no saved model at {location}; train one first")
+
+
+def load_picture_model(spark: SparkSession, location: str) -> Network | OnnxModel:
+    """A model to score pictures with: one of this library's, or any network in a file named ``*.onnx``."""
+    if location.endswith(".onnx"):
+        _require(spark, location)
+        return OnnxModel.load(spark, location)
+    network = load_model(spark, location)
+    if network.inputs != 3 * network.side**2:
+        raise ValueError(f"The model at {location} takes {network.inputs} features, not a square RGB picture")
+    return network
+
+
+def load_model(spark: SparkSession, location: str) -> Network:
+    """Read a saved model. Fails with a plain message if there is none."""
+    _require(spark, location)
     stored = read_parquet(spark, location, MODEL_WEIGHTS)
     if estimated_bytes(stored) > MAX_MODEL_BYTES:
         raise ValueError(f"The model at {location} exceeds the {MAX_MODEL_BYTES} bytes that can be sent to every task")

@@ -29,6 +29,10 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_locations(data_dir: str, *names: str) -> list[str]:
+    return [table_location(data_dir, name) for name in names]
+
+
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 

@@ -11,7 +11,7 @@ from overpaint.queries import catalog, catalog_sql, models
 from overpaint.schemas import EVALUATION
 from overpaint.settings import GoldSettings, Settings, SynthesisSettings, TrainingSettings
 from overpaint.sources import exports
-from overpaint.sources.tables import table_location
+from overpaint.sources.tables import table_location, table_locations
 from tests.support import assert_same_rows, keyed, rows_of, run_sql, stored_rows, write_table
 
 
@@ -82,7 +82,7 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(spark, odd_dir, tmp_path, m
 
 def test_a_model_is_published_only_after_its_evaluation(spark, data_dir, tmp_path, monkeypatch):
     lake = refresh.Lake.at(str(tmp_path))
-    inputs = [table_location(data_dir, name) for name in ("artworks", "artwork_images")]
+    inputs = table_locations(data_dir, "artworks", "artwork_images")
     settings = Settings(synthesis=SynthesisSettings(pairs=300, picture_side=8), picture_training=TrainingSettings(epochs=2))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(exports, "store_json", Flaky(2))

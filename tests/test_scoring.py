@@ -10,7 +10,7 @@ from overpaint.operators import scoring
 from overpaint.plans.evaluation import evaluate
 from overpaint.plans.predictions import predict_uploads
 from overpaint.queries import models
-from overpaint.sources.tables import read_table, table_location
+from overpaint.sources.tables import read_table, table_location, table_locations
 from tests import brute_force, odd_tables
 from tests.brute_force import SavedModel, rgb, sigmoid, unpack
 from tests.support import keyed, rows_of, stored_rows
@@ -64,7 +64,7 @@ def test_screening(spark, any_dir, model):
 
 
 def test_each_upload_gets_its_own_answer_or_error_as_json(spark, odd_dir, model, tmp_path):
-    inputs = (table_location(odd_dir, name) for name in ("uploads", "model_weights", "label_maps"))
+    inputs = table_locations(odd_dir, "uploads", "model_weights", "label_maps")
     rows, labels = keyed(predict_uploads(spark, *inputs, str(tmp_path)), "request_id"), labels_of(odd_dir)
     stored = [json.loads(line) for part in tmp_path.glob("*.json") for line in part.open()]
     assert {row["request_id"]: row for row in stored} == rows
