@@ -77,7 +77,7 @@ def sum_partitions(
         return pa.record_batch({"part": pa.array([part], pa.int32()), "total": [total.astype(np.float64).tobytes()]})
 
     def add(parts: pa.Table) -> np.ndarray:
-        return sum(np.frombuffer(total.as_buffer()) for total in parts.sort_by("part")["total"])
+        return sum((np.frombuffer(total.as_buffer()) for total in parts.sort_by("part")["total"]), np.zeros(length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_row(TaskContext.get().partitionId(), routine(batches))
