@@ -25,6 +25,7 @@ from overpaint.plans import (
 )
 from overpaint.schemas import DELIVERIES, PICTURE_STORE
 from overpaint.settings import Settings, load_settings
+from overpaint.sources.files import folder_as_deliveries
 from overpaint.sources.models import load_picture_model
 from overpaint.sources.tables import read_parquet
 from overpaint.streaming import catalog, monitoring, serving
@@ -42,9 +43,9 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def land(spark: SparkSession, _: Settings, deliveries: str, raw: str) -> None:
-    """Land a table of delivered files in a raw area."""
-    landing.land_files(read_parquet(spark, deliveries, DELIVERIES), raw)
+def land(spark: SparkSession, _: Settings, source: str, raw: str, folder: bool = False) -> None:
+    """Land a table of delivered files, or a folder of files, in a raw area."""
+    landing.land_files(folder_as_deliveries(spark, source) if folder else read_parquet(spark, source, DELIVERIES), raw)
 
 
 @_command
@@ -162,7 +163,7 @@ def explain(
 def refresh_lake(
     spark: SparkSession, settings: Settings, source: str, lake: str, store: str = "", only: str = "", anew: bool = False
 ) -> None:
-    """Run or resume the chain from a catalog table to gold, and with a picture store on to a published model."""
+    """Run or resume the chain from a catalog to gold, and with a picture store on to a published model."""
     options = {"lake": refresh.Lake.at(lake), "settings": settings, "only": only or None, "resume": not anew}
     if store:
         refresh.refresh_everything(spark, source, store, **options)

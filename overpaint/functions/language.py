@@ -38,10 +38,10 @@ def hashed_words(texts: Sequence[str]) -> np.ndarray:
     entries = np.concatenate([distinct, opening])
     weights = np.concatenate([1 + np.log(counts), np.full(len(opening), _OPENING_WEIGHT)])
 
-    # Each half of a word's hash picks a position and a sign, so that few words collide entirely.
+    # Each half of a word's hash picks a position and a sign in one half of the vector, so few words collide entirely.
     vectors = np.zeros((len(texts), EMBEDDING_SIZE))
-    for half in (entries & 0xFFFF, entries >> 16 & 0xFFFF):
-        cells = (entries >> 32) * EMBEDDING_SIZE + (half * EMBEDDING_SIZE >> 16)
+    for part, half in enumerate((entries & 0xFFFF, entries >> 16 & 0xFFFF)):
+        cells = (entries >> 32) * EMBEDDING_SIZE + ((part << 16 | half) * EMBEDDING_SIZE >> 17)
         vectors += np.bincount(cells, np.where(half & 1, weights, -weights), vectors.size).reshape(vectors.shape)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
@@ -52,12 +52,14 @@ def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     encoded = [b" " + text.lower().encode() for text in texts]
     letters = np.frombuffer(b"".join(encoded).translate(_WORD_BYTES), np.uint8)
     starts = np.flatnonzero((letters[1:] > 0) & (letters[:-1] == 0)) + 1
-    powers, inverse_powers = (np.full(len(letters), pow(_HASH_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    powers = np.full(len(letters), _HASH_BASE, np.uint64).cumprod()
+    inverse_powers = np.full(len(letters), pow(_HASH_BASE, -1, 2**64), np.uint64).cumprod()
     # Bytes are weighted by their place in the whole batch, and then each word's own offset is divided out.
     hashes = np.add.reduceat(letters * powers, starts) * inverse_powers[starts]
     for _ in range(2):
         hashes = (hashes ^ hashes >> 29) * _HASH_BASE
-    return np.searchsorted(np.cumsum([len(text) for text in encoded]), starts, side="right"), (hashes >> 32).astype(np.int64)
+    text_ends = np.cumsum([len(text) for text in encoded])
+    return np.searchsorted(text_ends, starts, side="right"), (hashes >> 32).astype(np.int64)
 
 
 def restate_findings(prompt: str, max_tokens: int) -> str:
@@ -65,10 +67,11 @@ def restate_findings(prompt: str, max_tokens: int) -> str:
     findings = dict(reversed(_FINDING.findall(prompt)))
     style, artist, genre = (findings[name] or "unknown" for name in ("Style", "Artist", "Genre"))
     context = _BEST_CONTEXT.search(prompt)
+    records = f": {context[1]}" if context and context[1] else " nothing."
     sentences = (
         f"The model reads this painting's style as {style} and its genre as {genre}.",
         f"It gives the artist as {artist}.",
         f"{findings['Hidden layer'].capitalize()}, with the chance of one put at {findings['Confidence']}.",
-        f"The collection's records add: {context[1]}" if context and context[1] else "The collection's records add nothing.",
+        f"The collection's records add{records}",
     )
     return textwrap.shorten(" ".join(sentences), max_tokens * _CHARACTERS_PER_TOKEN, placeholder=" ...")

@@ -27,7 +27,8 @@ class Network:
         if encoder.shape[1] not in (0, len(stacked) - 1):
             raise ValueError(f"The heads take {len(stacked) - 1} inputs, but the encoder has {encoder.shape[1]} units")
         parameters = np.concatenate([encoder.ravel(), stacked.ravel()]).astype(np.float32)
-        return cls(len(encoder) - 1, encoder.shape[1], {name: head.shape[1] for name, head in heads.items()}, parameters)
+        units = {name: head.shape[1] for name, head in heads.items()}
+        return cls(len(encoder) - 1, encoder.shape[1], units, parameters)
 
     @classmethod
     def untrained(cls, inputs: int, heads: Mapping[str, int], encoder_units: int = 0, seed: int = 0) -> "Network":

@@ -46,7 +46,7 @@ def model_inputs(pictures: pa.StructArray, side: int) -> np.ndarray:
 
 def mask_targets(masks: pa.StructArray, side: int) -> np.ndarray:
     """Readable masks as squares of booleans, true where they are white."""
-    return map_planes(masks, lambda planes, _: resampling.nearest(planes[:, 0], side) >= MASK_WHITE_FROM)
+    return map_planes(masks, lambda planes, _: resampling.nearest(planes[:, 0], side, side) >= MASK_WHITE_FROM)
 
 
 def add_grain(planes: np.ndarray, generators: Sequence[np.random.Generator], strength: float) -> np.ndarray:
@@ -116,7 +116,7 @@ def _turn_hue(values: np.ndarray, turn: np.ndarray) -> np.ndarray:
     red, green, blue = np.split(values, 3, axis=1)
     peak = values.max(axis=1, keepdims=True)
     chroma = peak - values.min(axis=1, keepdims=True)
-    lead = np.where(peak == red, green - blue, np.where(peak == green, blue - red + 2 * chroma, red - green + 4 * chroma))
+    lead = np.select([peak == red, peak == green], [green - blue, blue - red + 2 * chroma], red - green + 4 * chroma)
     sixths = lead / np.where(chroma > 0, chroma, 1) + 6 * turn + np.float32([5, 3, 1])[:, None, None]
     sixths -= 6 * np.floor(sixths / 6)
     return peak - chroma * np.minimum(sixths, 4 - sixths).clip(0, 1)

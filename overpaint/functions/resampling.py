@@ -68,9 +68,10 @@ def center_crop(planes: np.ndarray, side: int) -> np.ndarray:
     return to_bytes(down @ to_bytes(_across(planes, across)))
 
 
-def nearest(planes: np.ndarray, side: int) -> np.ndarray:
-    """Nearest-neighbour resize to a square."""
-    rows, columns = ((2 * np.arange(side) + 1) * old // (2 * side) for old in planes.shape[-2:])
+def nearest(planes: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Nearest-neighbour resize."""
+    sizes = zip(planes.shape[-2:], (height, width))
+    rows, columns = ((2 * np.arange(new) + 1) * old // (2 * new) for old, new in sizes)
     return planes[..., rows[:, None], columns]
 
 

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from overpaint.functions.arrow import to_numpy
 from overpaint.schemas import EMBEDDING_SIZE
 
 _GRID_BITS = 26
@@ -37,9 +39,18 @@ class Directions:
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Directions":
         vectors = vectors.astype(np.float64)
-        values = np.rint(vectors * np.ldexp(1.0, _GRID_BITS - np.frexp(np.sqrt(np.vecdot(vectors, vectors)))[1])[:, None])
+        _, exponents = np.frexp(np.sqrt(np.vecdot(vectors, vectors)))
+        values = np.rint(vectors * np.ldexp(1.0, _GRID_BITS - exponents)[:, None])
         return cls(values, np.maximum(np.sqrt(np.vecdot(values, values)), 1))
 
+    @classmethod
+    def from_arrow(cls, embeddings: pa.Array | pa.ChunkedArray) -> "Directions":
+        """From a column of float lists, or of the same floats packed as bytes."""
+        return cls.of(to_numpy(embeddings).view(np.float32) if len(embeddings) else np.empty((0, EMBEDDING_SIZE)))
+
+    def __len__(self) -> int:
+        return len(self.values)
+
     def __getitem__(self, rows: np.ndarray | slice) -> "Directions":
         return Directions(self.values[rows], self.lengths[rows])
 

@@ -152,6 +152,7 @@ def per_style_and_total(rows: DataFrame, measures: Sequence[Column]) -> DataFram
     A rollup of nothing has no total, so one placeholder row joins the total. Measures count the rows that are
     ``present``; the placeholder is null in every other column.
     """
-    both = rows.selectExpr("* except (style)", "true as present", "stack(2, false, style, true, null) as (is_total, style)")
+    twice = "stack(2, false, style, true, null) as (is_total, style)"
+    both = rows.selectExpr("* except (style)", "true as present", twice)
     placeholder = rows.sparkSession.sql("select true as is_total, false as present")
     return both.unionByName(placeholder, allowMissingColumns=True).groupBy("is_total", "style").agg(*measures)

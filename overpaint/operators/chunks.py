@@ -38,11 +38,18 @@ def _entries(vocabularies: DataFrame) -> DataFrame:
 
 def build_chunks(works: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """One descriptive text, with its metadata, for every vocabulary entry of a release."""
-    artists = artist_profiles(works, vocabularies).selectExpr("'artist' as task", "artist as label", "works", "styles", "genres")
-    styles = works.groupBy(F.expr("'style' as task"), F.expr("coalesce(style, '') as label")).agg(F.expr("count(*) as works"))
-    facts = _entries(vocabularies).join(artists.unionByName(styles, allowMissingColumns=True), ["task", "label"], "left")
+    artists = artist_profiles(works, vocabularies).selectExpr(
+        "'artist' as task", "artist as label", "works", "styles", "genres"
+    )
+    per_style = works.fillna("", ["style"]).groupBy("style").count()
+    styles = per_style.selectExpr("'style' as task", "style as label", "count as works")
+    profiles = artists.unionByName(styles, allowMissingColumns=True)
+    facts = _entries(vocabularies).join(profiles, ["task", "label"], "left")
     values = {"name": "name", "works": F.expr("coalesce(works, 0)"), "styles": "styles", "genres": "genres"}
-    texts = (F.when(F.expr(f"task = '{kind}'"), fill_template(template, **values)) for kind, template in CHUNK_TEMPLATES.items())
+    texts = (
+        F.when(F.expr(f"task = '{kind}'"), fill_template(template, **values))
+        for kind, template in CHUNK_TEMPLATES.items()
+    )
     return facts.withColumn("text", F.coalesce(*texts)).selectExpr(
         "chunk_id",
         "task as kind",
@@ -54,7 +61,12 @@ def build_chunks(works: DataFrame, vocabularies: DataFrame) -> DataFrame:
 
 
 def with_embeddings(
-    frame: DataFrame, text: str, encoder: TextEncoder = hashed_words, *, keep_text: bool = True, failures: str | None = None
+    frame: DataFrame,
+    text: str,
+    encoder: TextEncoder = hashed_words,
+    *,
+    keep_text: bool = True,
+    failures: str | None = None,
 ) -> DataFrame:
     """Add the ``embedding`` of each whole text; null for null. A batch's equal texts are encoded once.
 
@@ -78,10 +90,11 @@ def with_embeddings(
 
     def embed(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         distinct = batch[text].dictionary_encode()
+        texts, rows = distinct.dictionary.to_pylist(), distinct.indices
         if not failures:
-            return {"embedding": encode(distinct.dictionary.to_pylist()).take(distinct.indices)}
-        vectors, reasons = encode_or_blame(distinct.dictionary.to_pylist())
-        return {"embedding": vectors.take(distinct.indices), failures: pa.array(reasons, pa.string()).take(distinct.indices)}
+            return {"embedding": encode(texts).take(rows)}
+        vectors, reasons = encode_or_blame(texts)
+        return {"embedding": vectors.take(rows), failures: pa.array(reasons, pa.string()).take(rows)}
 
     adds = "embedding array<float>" + (f", {failures} string" if failures else "")
     return map_batches(frame, embed, adds, drops=[] if keep_text else [text], values_per_row=EMBEDDING_SIZE)
@@ -109,5 +122,8 @@ def stale_chunks(records: DataFrame, vocabularies: DataFrame) -> DataFrame:
     indexed = records.selectExpr("chunk_id", f"{name} as indexed_name", "true as stored")
     issue = """case when listed is null then 'orphan' when stored is null then 'missing'
                     when (indexed_name = expected_name) is not true then 'renamed' end"""
-    compared = expected.join(indexed, "chunk_id", "full")
-    return compared.selectExpr("chunk_id", f"{issue} as issue", "expected_name", "indexed_name").where("issue is not null")
+    return (
+        expected.join(indexed, "chunk_id", "full")
+        .selectExpr("chunk_id", f"{issue} as issue", "expected_name", "indexed_name")
+        .where("issue is not null")
+    )

@@ -1,0 +1,86 @@
+"""Approximate nearest chunks: the index is clustered into cells, and a query meets only the cells nearest to it."""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from overpaint.functions.arrow import to_numpy
+from overpaint.functions.vectors import Directions, is_usable
+from overpaint.operators.batches import sliced, sum_partitions
+from overpaint.operators.search import Probes, SearchLimits, VectorIndex
+from overpaint.runtime import materialize, run_together
+from overpaint.schemas import EMBEDDING_SIZE
+
+_MAX_CELLS = 4096
+_CLUSTERING_PASSES = 2
+_CALIBRATION_QUERIES = 1000
+
+
+def approximate_nearest(
+    queries: DataFrame,
+    records: DataFrame,
+    key: str,
+    count: int,
+    recall: float = 0.96,
+    limits: SearchLimits = SearchLimits(),
+) -> DataFrame:
+    """Like :meth:`VectorIndex.nearest`, with true scores, but finding only about the share ``recall`` of the best hits.
+
+    How many cells that takes depends on the data, so it is measured by searching a fixed number of queries exactly.
+    """
+    searchable = queries.where(is_usable("embedding")).select(key, "embedding")
+    stored, trial = run_together(
+        queries.sparkSession,
+        lambda: materialize(records.select("chunk_id", "embedding")),
+        lambda: materialize(_random_rows(searchable, key, _CALIBRATION_QUERIES)),
+    )
+    size = stored.count()
+    if not size:
+        return VectorIndex(stored, limits=limits).nearest(queries, count)
+    centroids = _cluster(stored, size, limits)
+    index = VectorIndex(stored, limits=limits, centroids=centroids)
+    exact = index.nearest(trial.selectExpr("*", "embedding as asked"), count).select("asked", "hits.cell")
+    sizes = np.array([index.cell_sizes.get(cell, 0) for cell in range(len(centroids))])
+    probes = Probes(centroids, sizes, _cells_needed(exact.toArrow(), centroids, recall), count)
+    return index.nearest(queries, count, probes)
+
+
+def _random_rows(frame: DataFrame, key: str, count: int) -> DataFrame:
+    return frame.orderBy(F.xxhash64(key), key).limit(count)
+
+
+def _cells_needed(exact: pa.Table, centroids: Directions, recall: float) -> int:
+    """How many of its nearest cells a query must visit, for the share ``recall`` of the exact hits to lie in them."""
+    if not len(exact):
+        return 1
+    order = np.argsort(-Directions.from_arrow(exact["asked"]).cosines(centroids), axis=1, kind="stable")
+    depths = np.take_along_axis(np.argsort(order, axis=1), to_numpy(exact["cell"]), axis=1)
+    return 1 + int(np.quantile(depths, recall, method="higher"))
+
+
+def _cluster(records: DataFrame, size: int, limits: SearchLimits) -> Directions:
+    """Spherical k-means centroids, about the square root of the index's size of them."""
+    cells = min(math.isqrt(size), _MAX_CELLS)
+    seeds = _random_rows(records, "chunk_id", cells).toArrow().sort_by("chunk_id")
+    centroids = Directions.from_arrow(seeds["embedding"])
+    tasks = math.ceil(size / (4 * limits.block_rows))
+    vectors = records.select("embedding").coalesce(tasks)
+    for _ in range(_CLUSTERING_PASSES):
+        sums = sum_partitions(vectors, tasks, cells * EMBEDDING_SIZE, partial(_member_sums, centroids))
+        centroids = Directions.of(sums.reshape(cells, EMBEDDING_SIZE))
+    return centroids
+
+
+def _member_sums(centroids: Directions, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    sums = np.zeros_like(centroids.values)
+    for batch in sliced(batches, len(centroids)):
+        vectors = Directions.from_arrow(batch["embedding"])
+        # Whole numbers add up to the same sum in any order.
+        equally_long = np.rint(vectors.values / vectors.lengths[:, None] * 2**16)
+        np.add.at(sums, vectors.cosines(centroids).argmax(axis=1), equally_long)
+    return sums.ravel()

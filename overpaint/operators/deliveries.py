@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from overpaint.functions.text import csv_fields, strict_int
 from overpaint.operators.ranking import first_per_group
-from overpaint.runtime import spread
+from overpaint.runtime import fits_broadcast, spread
 from overpaint.schemas import CATALOG, CATALOG_INTEGERS, CATALOG_REQUIRED
 
 _FIRST_LINE = "\\A\ufeff?([^\\n]*?)(\\r?\\n|\\z)"
@@ -105,7 +105,12 @@ def malformed_records(lines: DataFrame) -> DataFrame:
 def unseen_rows(offered: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows of ``offered`` that equal no row of ``known``, with null equal to null.
 
-    This is ``subtract`` as one aggregate, so that copies on either side collapse before the shuffle.
+    This is ``subtract`` as one aggregate, so that copies on either side collapse before the shuffle. When little is
+    offered, only the known rows with a matching hash are shuffled at all.
     """
+    if fits_broadcast(offered):
+        row_hash = f"xxhash64({', '.join(offered.columns)})"
+        hashes = F.broadcast(offered.selectExpr(f"{row_hash} as _offered"))
+        known = known.join(hashes, F.expr(f"{row_hash} = _offered"), "left_semi")
     both = offered.selectExpr("*", "false as _known").unionByName(known.selectExpr("*", "true as _known"))
     return both.groupBy(*offered.columns).agg(F.expr("any(_known) as _known")).where("not _known").drop("_known")

@@ -28,37 +28,45 @@ def _whole(pairs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _with_tensors(
-    rows: DataFrame, inputs: Callable[[pa.RecordBatch], np.ndarray], side: int, used_up: Sequence[str] = ()
+    rows: DataFrame,
+    prepare: Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    side: int,
+    used_up: Sequence[str] = (),
 ) -> DataFrame:
-    def prepare(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        heatmaps = pixels.mask_targets(batch["mask_image"], side)
-        return {"tensor": inputs(batch).astype(np.float32, copy=False), "heatmap_target": heatmaps.astype(np.float32)}
+    """Replace the pictures with the inputs and heatmap targets that ``prepare`` makes of a batch and its masks."""
+
+    def convert(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        inputs, masks = prepare(batch, pixels.mask_targets(batch["mask_image"], side))
+        return {"tensor": inputs.astype(np.float32, copy=False), "heatmap_target": masks.astype(np.float32)}
 
     adds = "tensor array<float>, heatmap_target array<float>"
-    return map_batches(rows, prepare, adds, drops=["composite", "mask_image", *used_up], values_per_row=4 * side**2)
+    return map_batches(rows, convert, adds, drops=["composite", "mask_image", *used_up], values_per_row=4 * side**2)
 
 
 def evaluation_examples(pairs: DataFrame, side: int) -> DataFrame:
     """Each pair with both pictures readable, stretched to the model's input and otherwise unchanged."""
     rows = _whole(pairs, "id", "split", "filename")
-    examples = _with_tensors(rows, lambda batch: pixels.model_inputs(batch["composite"], side), side)
+    examples = _with_tensors(rows, lambda batch, masks: (pixels.model_inputs(batch["composite"], side), masks), side)
     return examples.selectExpr("id", "split", "filename", "tensor", *_TARGETS)
 
 
 def training_examples(
-    pairs: DataFrame, side: int, epoch: int = 1, settings: AugmentSettings = AugmentSettings()
+    pairs: DataFrame, side: int, epoch: int = 1, settings: AugmentSettings = AugmentSettings(), move_masks: bool = False
 ) -> DataFrame:
     """Each pair with both pictures readable after one epoch's augmentation, with its ``draws`` as JSON.
 
-    The mask is only resized. It does not follow the composite's crop, flip or turn.
+    The mask is only resized, unless ``move_masks`` makes it follow the composite's crop, flip and turn.
     """
+
+    def prepare(batch: pa.RecordBatch, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return augment.augmented_inputs(batch, side), augment.moved_masks(batch, masks, side) if move_masks else masks
+
     steps = augment.training_chain(side)
     drawn = [name for step in steps for name in step.columns]
     rows = augment.with_draws(_whole(pairs, "id", "filename"), steps, epoch, settings).selectExpr(
         "*", f"to_json(struct({', '.join(drawn)}), map('ignoreNullFields', 'false')) as draws"
     )
-    examples = _with_tensors(rows, lambda batch: augment.augmented_inputs(batch, side), side, drawn)
-    return examples.selectExpr("id", "filename", "draws", "tensor", *_TARGETS)
+    return _with_tensors(rows, prepare, side, drawn).selectExpr("id", "filename", "draws", "tensor", *_TARGETS)
 
 
 def mixed_batches(
@@ -73,28 +81,31 @@ def mixed_batches(
         "id", F.lit(epoch).alias("epoch"), F.struct("id", "composite", *class_targets()).alias("example")
     )
     # Two independent orders of a batch, laid side by side, are a random permutation. It needs no join.
+    side_by_side = "inline(arrays_zip(sort_array(members.example), sort_array(members).example)) as (a, b)"
     matched = (
         with_random_position(rows, ["epoch"], ["epoch", "id"], seed, "batches")
-        .select(F.expr(f"position div {batch_size} as batch_no"), row_seed(seed, "partner", "epoch", "id").alias("lot"), "example")
-        .groupBy("batch_no")
+        .withColumn("lot", row_seed(seed, "partner", "epoch", "id"))
+        .groupBy(F.expr(f"position div {batch_size} as batch_no"))
         .agg(F.expr("collect_list(struct(lot, example)) as members"))
-        .selectExpr("batch_no", "inline(arrays_zip(sort_array(members.example), sort_array(members).example)) as (a, b)")
+        .selectExpr("batch_no", side_by_side)
     )
-    targets = [f"{task}_{role}" for role in "ab" for task in (*CLASS_TASKS, "hidden")]
+    targets = {f"{task}_{role}": f"{role}.{task}_target" for role in "ab" for task in (*CLASS_TASKS, "hidden")}
     flat = matched.selectExpr(
         "a.id",
         "batch_no",
         "b.id as partner_id",
         "a.composite as own",
         "b.composite as partner",
-        *(f"{name[-1]}.{name[:-2]}_target as {name}" for name in targets),
+        *(f"{source} as {name}" for name, source in targets.items()),
     ).withColumn("seed", row_seed(seed, "mix", str(epoch), "batch_no"))
 
     def mix(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         seeds, batch_of = np.unique(to_numpy(batch["seed"]), return_inverse=True)
-        share = np.array([np.random.default_rng(value).beta(alpha, alpha) if alpha > 0 else 1.0 for value in seeds])[batch_of]
+        drawn = [np.random.default_rng(value).beta(alpha, alpha) if alpha > 0 else 1.0 for value in seeds]
+        shares = np.array(drawn)[batch_of]
         own, partner = (pixels.model_inputs(batch[name], side) for name in ("own", "partner"))
-        return {"mix_lambda": share, "tensor": (partner + share[:, None, None, None] * (own - partner)).astype(np.float32)}
+        blended = partner + shares[:, None, None, None] * (own - partner)
+        return {"mix_lambda": shares, "tensor": blended.astype(np.float32)}
 
     adds = "mix_lambda double, tensor array<float>"
     mixed = map_batches(flat, mix, adds, drops=["own", "partner", "seed"], values_per_row=6 * side**2)

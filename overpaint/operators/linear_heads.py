@@ -57,7 +57,8 @@ def fit_linear_head(
     if not examples:
         return spark.createDataFrame([], schema)
 
-    tasks = max(1, min(examples // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism), examples // _MAX_ROWS_PER_TASK)
+    busy_cores = min(examples // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(1, busy_cores, examples // _MAX_ROWS_PER_TASK)
     with cached(train.repartition(tasks, "id").drop("id")) as held:
 
         def evaluate(weights: np.ndarray) -> _Point:

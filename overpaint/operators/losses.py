@@ -14,7 +14,6 @@ from overpaint.functions import losses
 from overpaint.functions.arrow import to_numpy
 from overpaint.operators.batches import map_batches
 from overpaint.operators.joins import lookup
-from overpaint.runtime import spread
 from overpaint.schemas import LOGITS, TASKS
 from overpaint.settings import LossSettings
 
@@ -23,23 +22,25 @@ _TARGETS = tuple(f"{task}_target" for task in TASKS)
 
 
 def _per_example(
-    scored: DataFrame, keys: Sequence[str], settings: LossSettings, prefixes: Sequence[str] = ("",), with_dice: bool = False
+    scored: DataFrame,
+    keys: Sequence[str],
+    settings: LossSettings,
+    prefixes: Sequence[str] = ("",),
+    with_dice: bool = False,
 ) -> DataFrame:
     """One row per distinct ``keys`` with a ``<prefix><task>_loss`` against each ``<prefix><task>_target``."""
     inputs = [*LOGITS.names, *(prefix + target for prefix in prefixes for target in _TARGETS)]
     outputs = [f"{prefix}{task}_loss" for prefix in prefixes for task in TASKS] + (["dice"] if with_dice else [])
 
     def measure(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        logits = {task: to_numpy(batch[name]).astype(np.float64).reshape(len(batch), -1) for task, name in zip(TASKS, LOGITS.names)}
-        results = {
-            f"{prefix}{task}_loss": losses.example_losses(
-                task, logits[task], to_numpy(batch[f"{prefix}{task}_target"]), settings.label_smoothing
-            )
-            for prefix in prefixes
-            for task in TASKS
-        }
-        if with_dice:
-            results["dice"] = losses.dice(logits["heatmap"], to_numpy(batch["heatmap_target"]))
+        results = {}
+        for task, column in zip(TASKS, LOGITS.names):
+            logits = to_numpy(batch[column]).astype(np.float64).reshape(len(batch), -1)
+            for prefix in prefixes:
+                targets = to_numpy(batch[f"{prefix}{task}_target"])
+                results[f"{prefix}{task}_loss"] = losses.example_losses(task, logits, targets, settings.label_smoothing)
+            if task == "heatmap" and with_dice:
+                results["dice"] = losses.dice(logits, to_numpy(batch["heatmap_target"]))
         return {name: pa.array(values, mask=np.isnan(values)) for name, values in results.items()}
 
     adds = ", ".join(f"{name} double" for name in outputs)
@@ -48,18 +49,19 @@ def _per_example(
 
 
 def _total(settings: LossSettings) -> str:
-    return " + ".join(f"{float(settings.weight(task))}D * coalesce({task}_loss, 0)" for task in TASKS) + " as total_loss"
+    terms = (f"{float(settings.weight(task))}D * coalesce({task}_loss, 0)" for task in TASKS)
+    return f"{' + '.join(terms)} as total_loss"
 
 
 def example_losses(scored: DataFrame, settings: LossSettings = LossSettings()) -> DataFrame:
     """Each example's five losses against its own targets, and its heatmap's overlap with the mask."""
-    return _per_example(spread(scored, "score_id"), ["score_id"], settings, with_dice=True)
+    return _per_example(scored, ["score_id"], settings, with_dice=True)
 
 
 def batch_losses(scored: DataFrame, settings: LossSettings = LossSettings()) -> DataFrame:
     """Each batch's mean losses and their weighted total. A loss without examples is null and adds nothing."""
     means = (F.expr(f"avg({task}_loss) as {task}_loss") for task in TASKS)
-    examples = _per_example(spread(scored, "score_id"), [*BATCH, "score_id"], settings)
+    examples = _per_example(scored, [*BATCH, "score_id"], settings)
     return examples.groupBy(*BATCH).agg(F.expr("count(*) as examples"), *means).selectExpr("*", _total(settings))
 
 
@@ -70,7 +72,7 @@ def mixup_losses(scored: DataFrame, settings: LossSettings = LossSettings()) ->
     """
     partner_key = [*BATCH, "partner_id"]
     partners = scored.selectExpr(*BATCH, "score_id as partner_id", *(f"{name} as partner_{name}" for name in _TARGETS))
-    matched = lookup(spread(scored, "score_id"), partners.dropDuplicates(partner_key), partner_key).withColumns(
+    matched = lookup(scored, partners.dropDuplicates(partner_key), partner_key).withColumns(
         {f"partner_{name}": F.expr(f"coalesce(partner_{name}, {name})") for name in _TARGETS}
     )
 

@@ -149,7 +149,10 @@ def approximate_auc(rows: DataFrame, by: Sequence[str], points: int = 500) -> Da
     ).selectExpr("* except (quantiles)", "explode(quantiles) as hidden_logit")
     groups = [*by, "all_positives", "all_negatives"]
     return _rank_sum(_tied_levels(stand_ins, groups), groups, "hidden_logit").selectExpr(
-        *by, "all_positives as positives", "all_negatives as negatives", "try_divide(wins, positives * negatives) as auc"
+        *by,
+        "all_positives as positives",
+        "all_negatives as negatives",
+        "try_divide(wins, positives * negatives) as auc",
     )
 
 
@@ -158,7 +161,8 @@ def evaluation_report(rows: DataFrame) -> DataFrame:
     classes = task_metrics(rows, []).selectExpr(
         "stack(2, task || '_accuracy', accuracy, task || '_f1', weighted_f1) as (metric, metric_value)", "examples"
     )
-    hidden = detection_metrics(rows.selectExpr("'hidden' as task", "hidden_logit", "hidden_target"), ["task"]).selectExpr(
+    verdicts = rows.selectExpr("'hidden' as task", "hidden_logit", "hidden_target")
+    hidden = detection_metrics(verdicts, ["task"]).selectExpr(
         "stack(2, 'hidden_accuracy', accuracy, 'hidden_auc', auc) as (metric, metric_value)",
         "positives + negatives as examples",
     )
@@ -167,29 +171,25 @@ def evaluation_report(rows: DataFrame) -> DataFrame:
 
 def accuracies(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of examples and all four accuracies side by side, in one aggregate that also runs on a stream."""
-    classes = (
-        F.expr(f"avg(int({task}_idx = nullif({task}_target, {UNMAPPED_INDEX}))) as {task}_accuracy") for task in CLASS_TASKS
-    )
-    hidden = F.expr(f"avg(int({_DETECTION_IS_RIGHT})) as hidden_accuracy")
-    return rows.groupBy(*by).agg(F.expr("count(*) as examples"), *classes, hidden)
+    is_right = {task: f"{task}_idx = nullif({task}_target, {UNMAPPED_INDEX})" for task in CLASS_TASKS}
+    is_right["hidden"] = _DETECTION_IS_RIGHT
+    shares = (F.expr(f"avg(int({hit})) as {task}_accuracy") for task, hit in is_right.items())
+    return rows.groupBy(*by).agg(F.expr("count(*) as examples"), *shares)
 
 
 def accuracy_by_opacity(scored: DataFrame, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per band of the top layer's opacity: how often the model named its style, the hidden one's, or saw a layer."""
-    guesses = (
-        scored.select(
-            "score_id", *by, "pair_id", "style_target", predicted_class("style_logits").alias("style_idx"), F.expr("hidden_logit > 0 as detected")
-        )
-        .distinct()
-    )
+    style = predicted_class("style_logits").alias("style_idx")
+    guesses = scored.select("score_id", *by, "pair_id", "style_target", style, "hidden_logit").distinct()
+    named_hidden = "style_idx != style_target and style_idx = hidden_style_idx"
     layers = pairs.select(F.expr("id as pair_id"), opacity_band("alpha").alias("alpha_band"), "hidden_style_idx")
     return (
-        lookup(guesses, layers, ["pair_id"], "inner")
+        lookup(guesses, layers, ["pair_id"], "inner", keys_from=scored)
         .groupBy(*by, "alpha_band")
         .agg(
             F.expr("count(*) as examples"),
             F.expr("count_if(style_idx = style_target) / count(*) as style_accuracy"),
-            F.expr("count_if(style_idx != style_target and style_idx = hidden_style_idx) / count(*) as hidden_style_share"),
-            F.expr("count_if(detected) / count(*) as detected_share"),
+            F.expr(f"count_if({named_hidden}) / count(*) as hidden_style_share"),
+            F.expr("count_if(hidden_logit > 0) / count(*) as detected_share"),
         )
     )

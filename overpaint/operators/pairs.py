@@ -33,7 +33,10 @@ def class_targets() -> list[Column]:
 
 def file_paths() -> list[Column]:
     """Where a pair's composite and mask lie in an exported training set."""
-    return [F.expr("split || '/composite/' || filename as composite_path"), F.expr("split || '/mask/' || mask as mask_path")]
+    return [
+        F.expr("split || '/composite/' || filename as composite_path"),
+        F.expr("split || '/mask/' || mask as mask_path"),
+    ]
 
 
 def pair_count(works: DataFrame, settings: SynthesisSettings) -> int:
@@ -151,11 +154,14 @@ def join_sources(pairs: DataFrame, by_path: DataFrame, column: str, how: str) ->
     return joined
 
 
-def render(pairs: DataFrame, side: int, blend: BlendSettings, seed: int = DEFAULT_SEED, *, keep_sources: bool = True) -> DataFrame:
+def render(
+    pairs: DataFrame, side: int, blend: BlendSettings, seed: int = DEFAULT_SEED, *, keep_sources: bool = True
+) -> DataFrame:
     """Add ``composite_pixels`` and ``mask_pixels`` to pairs that have both squares and an ``opacity``."""
 
     def paint(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        top, hidden = (to_numpy(batch[f"{name}_pixels"]).reshape(-1, side, side, 3).transpose(0, 3, 1, 2) for name in SIDES)
+        squares = (to_numpy(batch[f"{name}_pixels"]).reshape(-1, side, side, 3) for name in SIDES)
+        top, hidden = (square.transpose(0, 3, 1, 2) for square in squares)
         seeds = to_numpy(batch["seed"]) if blend.unevenness or blend.grain else ()
         generators = [np.random.default_rng(value) for value in seeds]
         composites, masks = pixels.overpaint(top, hidden, to_numpy(batch["opacity"]), generators, blend)
@@ -168,7 +174,7 @@ def render(pairs: DataFrame, side: int, blend: BlendSettings, seed: int = DEFAUL
 
 def leakage_audit(pairs: DataFrame, works: DataFrame) -> DataFrame:
     """The sides of pairs whose source the release no longer lists in that split alone and with those labels."""
-    columns = ", ".join(f"'{side}', {side}_source, " + ", ".join(f"{side}_{name}" for name in _INDEXES) for side in SIDES)
+    columns = ", ".join(f"'{side}', {side}_source, " + ", ".join(f"{side}_{idx}" for idx in _INDEXES) for side in SIDES)
     sides = pairs.selectExpr("id", "split", f"stack(2, {columns}) as (side, source, {', '.join(_INDEXES)})")
     listings = works.selectExpr("filename as source", "split", *_INDEXES)
 
@@ -181,5 +187,7 @@ def leakage_audit(pairs: DataFrame, works: DataFrame) -> DataFrame:
         checked = lookup(checked, facts, ["source", *key], keys_from=present)
     issue = """case when listings is null then 'unknown_source' when in_split is null then 'wrong_split'
                     when in_split < listings then 'shared_source' when labels_match is null then 'stale_labels' end"""
-    found = checked.selectExpr("id", "side", "split", "source", f"{issue} as issue", "coalesce(listings, 0) as listings")
+    found = checked.selectExpr(
+        "id", "side", "split", "source", f"{issue} as issue", "coalesce(listings, 0) as listings"
+    )
     return found.where("issue is not null")

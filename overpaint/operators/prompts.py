@@ -33,22 +33,24 @@ FAILED_NARRATIVE = "Narrative generation failed: "
 
 def query_text() -> Column:
     """What to search for, from a finding's ``artist``, ``style`` and ``genre``. An unknown artist is left out."""
-    return F.expr(f"concat_ws(' ', if(artist in ('', '{UNKNOWN_LABEL}'), null, artist), nullif(style, ''), nullif(genre, ''))")
+    artist = f"if(artist in ('', '{UNKNOWN_LABEL}'), null, artist)"
+    return F.expr(f"concat_ws(' ', {artist}, nullif(style, ''), nullif(genre, ''))")
 
 
 def hit_rows(found: DataFrame, key: str, fields: Sequence[str] = ()) -> DataFrame:
     """One row per entry of ``hits``, with its ``hit_rank`` from 1, and with null ``fields`` as empty text."""
-    return found.selectExpr(key, "posexplode(hits) as (place, hit)").selectExpr(
-        key, "place + 1 as hit_rank", "hit.chunk_id", "hit.score", *(f"coalesce(hit.{name}, '') as {name}" for name in fields)
-    )
+    texts = (f"coalesce(hit.{name}, '') as {name}" for name in fields)
+    hits = found.selectExpr(key, "posexplode(hits) as (place, hit)")
+    return hits.selectExpr(key, "place + 1 as hit_rank", "hit.chunk_id", "hit.score", *texts)
 
 
 def context_block() -> Column:
     """A row's ``hits`` as one line each, or a sentence saying that there are none."""
-    lines = F.transform(
-        "hits", lambda hit: fill_template(CONTEXT_LINE, text=F.coalesce(hit["text"], F.lit("")), score=fixed_point(hit["score"], 2))
-    )
-    return F.when(F.expr("size(hits) > 0"), F.array_join(lines, "\n")).otherwise(NO_CONTEXT)
+
+    def line(hit: Column) -> Column:
+        return fill_template(CONTEXT_LINE, text=F.coalesce(hit["text"], F.lit("")), score=fixed_point(hit["score"], 2))
+
+    return F.when(F.expr("size(hits) > 0"), F.array_join(F.transform("hits", line), "\n")).otherwise(NO_CONTEXT)
 
 
 def prompt(detected: str, confidence: str) -> Column:

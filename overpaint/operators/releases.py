@@ -1,5 +1,7 @@
 """Summaries of a release, that is, of a gold table that has been handed on."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +59,10 @@ def style_funnel(bronze: DataFrame, silver: DataFrame, gold: DataFrame, rules: C
         silver.selectExpr("style", "true as silver"),
         gold.selectExpr("style", "true as gold", "style_idx", "split"),
     ]
-    rows = steps[0]
-    for step in steps[1:]:
-        rows = rows.unionByName(step, allowMissingColumns=True)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), steps)
+    counted = ("bronze", "certain", "deduplicated", "silver", "gold")
     return rows.groupBy("style").agg(
-        *(F.expr(f"count_if({step}) as {step}_rows") for step in ("bronze", "certain", "deduplicated", "silver", "gold")),
+        *(F.expr(f"count_if({step}) as {step}_rows") for step in counted),
         F.expr("min(style_idx) as style_idx"),
         *(F.expr(f"count_if(split = '{split}') as {split}_rows") for split in SPLITS),
     )

@@ -23,7 +23,9 @@ def validation_losses(log: DataFrame, run: Sequence[str] = ("run_id",)) -> DataF
     return first_per_group(logged, [*run, "epoch"], log_precedence())
 
 
-def early_stopping(losses: DataFrame, run: Sequence[str] = ("run_id",), patience: int = TrainingSettings.patience) -> DataFrame:
+def early_stopping(
+    losses: DataFrame, run: Sequence[str] = ("run_id",), patience: int = TrainingSettings.patience
+) -> DataFrame:
     """From :func:`validation_losses`, each run's best epoch and where it ends under early stopping.
 
     An epoch improves if its loss is strictly below all earlier ones. A run stops at the ``patience``-th epoch in a
@@ -61,10 +63,7 @@ def best_trials(log: DataFrame, patience: int = TrainingSettings.patience) -> Da
 
     metrics = tuple(f"param_{name}" for name in TRIAL_SETTINGS)
     latest = "min(struct(-unix_micros(logged_at), metric_value))"
-    settings = (
-        studied.where(f"metric in {metrics}")
-        .groupBy(*trial)
-        .agg(*(F.expr(f"({latest} filter (where metric = 'param_{name}')).metric_value as {name}") for name in TRIAL_SETTINGS))
-    )
+    values = (f"({latest} filter (where metric = 'param_{name}')).metric_value as {name}" for name in TRIAL_SETTINGS)
+    settings = studied.where(f"metric in {metrics}").groupBy(*trial).agg(*map(F.expr, values))
     report = winners.join(sizes, "study_id").join(settings, trial, "left")
     return report.selectExpr(*trial, "trials", "best_loss", "best_epoch", *TRIAL_SETTINGS)

@@ -65,8 +65,8 @@ def score_features(frame: DataFrame, model: Network) -> DataFrame:
     def score(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         return _logit_columns(model, to_numpy(batch["features"]).astype(np.float64), tasks)
 
-    outputs = sum(model.heads.values())
-    return map_batches(frame.where("features is not null"), score, _logit_schema(tasks), drops=["features"], values_per_row=outputs)
+    present, outputs = frame.where("features is not null"), sum(model.heads.values())
+    return map_batches(present, score, _logit_schema(tasks), drops=["features"], values_per_row=outputs)
 
 
 def with_predicted_classes(scored: DataFrame, tasks: Sequence[str] = CLASS_TASKS) -> DataFrame:
@@ -120,14 +120,16 @@ def screen_collection(
 ) -> DataFrame:
     """Each style's works that most likely hide a layer, with how many of its works were screened and detected."""
     listed = works.select("style", "filename").distinct()
-    pictures = store.selectExpr("path as filename", "image").join(works.select("filename").distinct(), "filename", "left_semi")
+    wanted = works.select("filename").distinct()
+    pictures = store.selectExpr("path as filename", "image").join(wanted, "filename", "left_semi")
     scores = score_pictures(spread(pictures, "filename"), "image", model, ["style", "hidden"])
     # Both the ranking and the counts need the scores, and the model should see each picture once.
     screened = lookup(listed, materialize(with_predicted_classes(scores, ["style"])), ["filename"], "inner")
     counts = screened.groupBy("style").agg(
         F.expr("count(*) as style_screened"), F.expr("count_if(hidden_logit > 0) as style_detected")
     )
-    best = top_per_group(screened.where("hidden_logit > 0"), ["style"], [F.desc("hidden_logit"), "filename"], per_style, "place")
+    likeliest_first = [F.desc("hidden_logit"), "filename"]
+    best = top_per_group(screened.where("hidden_logit > 0"), ["style"], likeliest_first, per_style, "place")
     report = best.join(counts, "style").withColumnRenamed("style", "listed_style")
     return decode_labels(report, vocabularies, ["style"], display=False).select(
         F.expr("listed_style as style"),

@@ -1,11 +1,10 @@
-"""Nearest chunks by cosine, exactly or through clusters.
+"""Nearest chunks by cosine.
 
 An index that is measured to be small is broadcast, and the queries never move. A larger one is cut into blocks, as
 are the queries; a task multiplies one block by another and passes on only each query's best few.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,17 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overpaint.functions.arrow import to_arrow, to_numpy
+from overpaint.functions.arrow import to_arrow, to_numpy, with_gaps
 from overpaint.functions.vectors import Directions, is_usable, take_best
-from overpaint.operators.batches import map_batches, sliced, sum_partitions
+from overpaint.operators.batches import map_batches, sliced
 from overpaint.operators.joins import lookup
 from overpaint.operators.ranking import top_per_group
 from overpaint.runtime import cached, materialize
 from overpaint.schemas import EMBEDDING_SIZE
 
-_MAX_CELLS = 4096
-_CLUSTERING_PASSES = 2
-_CALIBRATION_QUERIES = 1000
 _BLOCK_KEY = ("cell", "query_block", "chunk_block")
 
 
@@ -49,15 +45,11 @@ class Probes:
         order = np.argsort(-queries.cosines(self.centroids), axis=1, kind="stable")
         chunks_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
         visited = np.empty(order.shape, bool)
-        np.put_along_axis(visited, order, (np.arange(len(self.sizes)) < self.nearest) | (chunks_before < self.min_chunks), axis=1)
+        wanted = (np.arange(len(self.sizes)) < self.nearest) | (chunks_before < self.min_chunks)
+        np.put_along_axis(visited, order, wanted, axis=1)
         return visited
 
 
-def _directions(column: pa.Array | pa.ChunkedArray) -> Directions:
-    """Embeddings, whether they are lists or the packed bytes that shuffles carry."""
-    return Directions.of(to_numpy(column).view(np.float32) if len(column) else np.empty((0, EMBEDDING_SIZE)))
-
-
 class _Block:
     """Chunks in one task's memory, in the order of their ids."""
 
@@ -66,7 +58,7 @@ class _Block:
 
     @cached_property
     def vectors(self) -> Directions:
-        return _directions(self.chunks["embedding"])
+        return Directions.from_arrow(self.chunks["embedding"])
 
     def best(self, queries: Directions, count: int, probes: Probes | None = None) -> tuple[pa.Table, int]:
         """The best chunks of one query after another, with their ``score``, and how many each query has."""
@@ -77,13 +69,14 @@ class _Block:
 
     def ahead_of_own(self, batch: pa.RecordBatch) -> np.ndarray:
         """For each query, how many of these chunks outrank the query's own chunk."""
-        queries = _directions(batch["embedding"])
-        scores, own = queries.cosines(self.vectors), queries.paired_cosines(_directions(batch["own_embedding"]))[:, None]
+        queries = Directions.from_arrow(batch["embedding"])
+        scores = queries.cosines(self.vectors)
+        own = queries.paired_cosines(Directions.from_arrow(batch["own_embedding"]))[:, None]
         smaller_ids = np.searchsorted(to_numpy(self.chunks["chunk_id"]), to_numpy(batch["own_id"]))[:, None]
         return np.where(np.arange(len(self.chunks)) < smaller_ids, scores >= own, scores > own).sum(axis=1)
 
     def _probed_cosines(self, queries: Directions, probes: Probes) -> np.ndarray:
-        scores = np.full((len(queries.lengths), len(self.chunks)), -np.inf)
+        scores = np.full((len(queries), len(self.chunks)), -np.inf)
         cells = to_numpy(self.chunks["cell"])
         for cell, visitors in enumerate(probes.visited(queries).T):
             rows, columns = np.flatnonzero(visitors), np.flatnonzero(cells == cell)
@@ -111,7 +104,9 @@ class VectorIndex:
         text_bytes = f"octet_length(concat_ws('', {', '.join(['chunk_id', *fields])}))"
         with cached(chunks if centroids is None else _packed(chunks, centroids)) as held:
             sizes = held.groupBy(F.expr("int(0)" if centroids is None else "cell").alias("cell")).agg(
-                F.expr("count(*) as chunks"), F.expr(f"sum({text_bytes}) as text"), F.expr(f"max({text_bytes}) as longest")
+                F.expr("count(*) as chunks"),
+                F.expr(f"sum({text_bytes}) as text"),
+                F.expr(f"max({text_bytes}) as longest"),
             )
             cells = sizes.collect()
             self.cell_sizes = {cell.cell: cell.chunks for cell in cells}
@@ -123,23 +118,21 @@ class VectorIndex:
             else:
                 self._stored = materialize(_packed(held, None) if centroids is None else held)
 
-    def nearest(self, queries: DataFrame, key: str, count: int, probes: Probes | None = None) -> DataFrame:
+    def nearest(self, queries: DataFrame, count: int, probes: Probes | None = None) -> DataFrame:
         """Replace each query's ``embedding`` with ``hits``: its nearest chunks, best first, ties to the smaller id.
 
-        ``key`` identifies a query. One without a usable embedding gets no hits. Without ``probes``, every query is
-        compared with the whole index.
+        A query without a usable embedding gets no hits. Without ``probes``, each is compared with the whole index.
         """
         queries = queries.withColumn("embedding", F.when(is_usable("embedding"), F.col("embedding")))
         hit = {"chunk_id": "string", "score": "double"} | self._extras
         if self._broadcast is None:
-            return self._nearest_in_blocks(queries, key, count, probes, list(hit))
+            return self._nearest_in_blocks(queries, count, probes, list(hit))
         shared = self._broadcast
 
         def search(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            hits, each = shared.value.best(_directions(batch["embedding"].drop_null()), count, probes)
-            offsets = np.concatenate([[0], np.cumsum(to_numpy(batch["embedding"].is_valid())) * each]).astype(np.int32)
+            hits, each = shared.value.best(Directions.from_arrow(batch["embedding"].drop_null()), count, probes)
             fields = pa.StructArray.from_arrays([hits[name].combine_chunks() for name in hit], list(hit))
-            return {"hits": pa.ListArray.from_arrays(offsets, fields)}
+            return {"hits": _lists(fields, to_numpy(batch["embedding"].is_valid()) * each)}
 
         adds = f"hits array<struct<{', '.join(f'{name}: {kind}' for name, kind in hit.items())}>>"
         return map_batches(queries, search, adds, drops=["embedding"], values_per_row=self._work_per_query(count))
@@ -160,30 +153,36 @@ class VectorIndex:
         def count_ahead(block: _Block, batch: pa.RecordBatch) -> pa.Table:
             return pa.table({"own_id": batch["own_id"], "ahead": block.ahead_of_own(batch)})
 
-        counts = self._compare_blocks(queries, "own_id", None, count_ahead, "own_id string, ahead bigint")
+        routed = materialize(_routed(queries, None))
+        counts = self._compare_blocks(routed, "own_id", None, count_ahead, "own_id string, ahead bigint")
         return counts.groupBy("own_id").agg(F.expr("int(sum(ahead) + 1) as own_rank"))
 
     def _work_per_query(self, count: int) -> int:
-        return (self.size + count * self._longest_text // 8) // 2
+        """The values that one query gives rise to: a score for every chunk, and the texts of its hits."""
+        return self.size + count * self._longest_text // 8
 
-    def _nearest_in_blocks(self, queries: DataFrame, key: str, count: int, probes: Probes | None, hit: list[str]) -> DataFrame:
+    def _nearest_in_blocks(self, queries: DataFrame, count: int, probes: Probes | None, hit: list[str]) -> DataFrame:
         def search(block: _Block, batch: pa.RecordBatch) -> pa.Table:
-            hits, each = block.best(_directions(batch["embedding"]), count)
-            askers = batch[key].take(np.arange(len(batch)).repeat(each))
-            return pa.table({key: askers, "chunk_id": hits["chunk_id"], "score": hits["score"]})
-
-        searching = queries.where("embedding is not null").select(key, "embedding")
-        schema = f"{key} {dict(queries.dtypes)[key]}, chunk_id string, score double"
-        candidates = self._compare_blocks(searching, key, probes, search, schema)
-        best = top_per_group(candidates, [key], [F.desc("score"), "chunk_id"], count, "place")
+            hits, each = block.best(Directions.from_arrow(batch["embedding"]), count)
+            digests = batch["digest"].take(np.arange(len(batch)).repeat(each))
+            return pa.table({"digest": digests, "chunk_id": hits["chunk_id"], "score": hits["score"]})
+
+        # A popular query is searched once, under the digest of its embedding.
+        routed = materialize(_routed(queries, probes).selectExpr("*", "sha2(embedding, 256) as digest"))
+        distinct = routed.where("digest is not null").select("digest", "embedding", "cells").dropDuplicates(["digest"])
+        schema = "digest string, chunk_id string, score double"
+        candidates = self._compare_blocks(distinct, "digest", probes, search, schema)
+        best = top_per_group(candidates, ["digest"], [F.desc("score"), "chunk_id"], count, "place")
         if self._extras:
             best = lookup(materialize(best), self._stored.select("chunk_id", *self._extras), ["chunk_id"])
-        lists = best.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct(place, struct({', '.join(hit)}) as hit))).hit as hits"))
-        return queries.drop("embedding").join(lists, key, "left").withColumn("hits", F.expr("coalesce(hits, array())"))
+        in_order = f"sort_array(collect_list(struct(place, struct({', '.join(hit)}) as hit)))"
+        lists = best.groupBy("digest").agg(F.expr(f"{in_order}.hit as hits"))
+        answered = lookup(routed.drop("embedding", "cells"), lists, ["digest"])
+        return answered.drop("digest").withColumn("hits", F.expr("coalesce(hits, array())"))
 
     def _compare_blocks(
         self,
-        queries: DataFrame,
+        routed: DataFrame,
         key: str,
         probes: Probes | None,
         compare: Callable[[_Block, pa.RecordBatch], pa.Table],
@@ -191,7 +190,7 @@ class VectorIndex:
     ) -> DataFrame:
         """Bring each block of a cell's queries together with each block of its chunks. A busy cell has more blocks."""
         block_rows = self._limits.block_rows
-        visits = materialize(_routed(queries, probes)).selectExpr("* except (cells)", "explode(cells) as cell")
+        visits = routed.selectExpr("* except (cells)", "explode(cells) as cell")
         chunks = self._stored.selectExpr("0 as cell" if probes is None else "cell", "chunk_id", "embedding")
         # One row per cell, so its size is bounded.
         layout = F.broadcast(
@@ -209,81 +208,45 @@ class VectorIndex:
 
         def run(asking: pa.Table, held: pa.Table) -> pa.Table:
             block = _Block(held.select(["chunk_id", "embedding"]))
-            return pa.concat_tables(compare(block, batch) for batch in sliced(iter(asking.to_batches()), len(held) // 2))
+            batches = sliced(iter(asking.to_batches()), len(held))
+            return pa.concat_tables(compare(block, batch) for batch in batches)
 
         left = dealt(visits, key, "query", "chunk").groupBy(*_BLOCK_KEY)
         return left.cogroup(dealt(chunks, "chunk_id", "chunk", "query").groupBy(*_BLOCK_KEY)).applyInArrow(run, schema)
 
 
+def _lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
 def _as_bytes(embeddings: pa.Array) -> pa.Array:
     """Lists of floats as byte strings, which Spark copies whole instead of value by value."""
     return to_arrow(to_numpy(embeddings).view(np.uint8))
 
 
 def _packed(chunks: DataFrame, centroids: Directions | None) -> DataFrame:
+    """Chunks with packed embeddings and the ``cell`` that each belongs to."""
+
     def pack(batch: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
-        cells = np.zeros(len(batch), int) if centroids is None else _directions(batch["embedding"]).cosines(centroids).argmax(axis=1)
+        cells = np.zeros(len(batch), int)
+        if centroids is not None:
+            cells = Directions.from_arrow(batch["embedding"]).cosines(centroids).argmax(axis=1)
         return {"embedding": _as_bytes(batch["embedding"]), "cell": cells}
 
-    cells = 0 if centroids is None else len(centroids.lengths)
-    return map_batches(chunks, pack, "embedding binary, cell int", drops=["embedding"], values_per_row=cells)
+    width = 0 if centroids is None else len(centroids)
+    return map_batches(chunks, pack, "embedding binary, cell int", drops=["embedding"], values_per_row=width)
 
 
 def _routed(queries: DataFrame, probes: Probes | None) -> DataFrame:
-    def route(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        visited = np.ones((len(batch), 1), bool) if probes is None else probes.visited(_directions(batch["embedding"]))
-        offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))]).astype(np.int32)
-        return {"embedding": _as_bytes(batch["embedding"]), "cells": pa.ListArray.from_arrays(offsets, visited.nonzero()[1])}
+    """Queries with packed embeddings and the ``cells`` that each visits."""
 
-    cells = 0 if probes is None else len(probes.sizes)
-    return map_batches(queries, route, "embedding binary, cells array<int>", drops=["embedding"], values_per_row=cells)
-
-
-def approximate_nearest(
-    queries: DataFrame, records: DataFrame, key: str, count: int, recall: float = 0.96, limits: SearchLimits = SearchLimits()
-) -> DataFrame:
-    """Like :meth:`VectorIndex.nearest`, but a query meets only the chunks in the k-means cells nearest to it.
-
-    How many cells that takes depends on the data, so it is measured: a fixed number of queries is searched exactly,
-    and enough cells are visited to find the share ``recall`` of their hits.
-    """
-    records = materialize(records.select("chunk_id", "embedding"))
-    size = records.count()
-    if not size:
-        return VectorIndex(records, limits=limits).nearest(queries, key, count)
-    centroids = _cluster(records, size, limits)
-    index = VectorIndex(records, limits=limits, centroids=centroids)
-
-    trial = queries.where(is_usable("embedding")).select(key, "embedding").orderBy(F.xxhash64(key), key).limit(_CALIBRATION_QUERIES)
-    exact = index.nearest(trial.selectExpr("*", "embedding as asked"), key, count).selectExpr("asked", "hits.cell").toArrow()
-    cells_needed = 1
-    if len(exact):
-        order = np.argsort(-_directions(exact["asked"]).cosines(centroids), axis=1, kind="stable")
-        depths = np.take_along_axis(np.argsort(order, axis=1), to_numpy(exact["cell"]), axis=1)
-        cells_needed += int(np.quantile(depths, recall, method="higher"))
-    sizes = np.array([index.cell_sizes.get(cell, 0) for cell in range(len(centroids.lengths))])
-    return index.nearest(queries, key, count, Probes(centroids, sizes, cells_needed, count))
-
-
-def _cluster(records: DataFrame, size: int, limits: SearchLimits) -> Directions:
-    """Spherical k-means centroids, about the square root of the index's size of them."""
-    cells = min(math.isqrt(size), _MAX_CELLS)
-    seeds = records.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(cells).toArrow().sort_by("chunk_id")
-    centroids = _directions(seeds["embedding"])
-    tasks = math.ceil(size / (4 * limits.block_rows))
-    for _ in range(_CLUSTERING_PASSES):
-        sums = sum_partitions(records.select("embedding").coalesce(tasks), tasks, centroids.values.size, _member_sums(centroids))
-        centroids = Directions.of(sums.reshape(cells, EMBEDDING_SIZE))
-    return centroids
-
-
-def _member_sums(centroids: Directions) -> Callable[[Iterator[pa.RecordBatch]], np.ndarray]:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros_like(centroids.values)
-        for batch in sliced(batches, len(sums)):
-            vectors = _directions(batch["embedding"])
-            # Whole numbers add up to the same sum in any order.
-            np.add.at(sums, vectors.cosines(centroids).argmax(axis=1), np.rint(vectors.values / vectors.lengths[:, None] * 2**16))
-        return sums.ravel()
-
-    return add_up
+    def route(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        present, embeddings = to_numpy(batch["embedding"].is_valid()), batch["embedding"].drop_null()
+        if not present.any():
+            return dict.fromkeys(("embedding", "cells"), pa.nulls(len(batch)))
+        visited = probes.visited(Directions.from_arrow(embeddings)) if probes else np.ones((len(embeddings), 1), bool)
+        cells = _lists(pa.array(visited.nonzero()[1]), visited.sum(axis=1))
+        return {"embedding": with_gaps(_as_bytes(embeddings), present), "cells": with_gaps(cells, present)}
+
+    width = 0 if probes is None else len(probes.centroids)
+    return map_batches(queries, route, "embedding binary, cells array<int>", drops=["embedding"], values_per_row=width)

@@ -24,7 +24,8 @@ def index_table(spark: SparkSession, index_location: str) -> KeyedTable:
 
 def rejected_writes(spark: SparkSession, index_location: str) -> KeyedTable:
     """The writes that an index refused because their embedding was not usable."""
-    return KeyedTable(spark, f"{index_location}/rejected", CHUNK_WRITES, ["write_id", "chunk_id"], chunks.write_precedence())
+    key = ["write_id", "chunk_id"]
+    return KeyedTable(spark, f"{index_location}/rejected", CHUNK_WRITES, key, chunks.write_precedence())
 
 
 def apply_writes(writes: DataFrame, index_location: str) -> int:
@@ -32,13 +33,13 @@ def apply_writes(writes: DataFrame, index_location: str) -> int:
     spark = writes.sparkSession
     with cached(writes.withColumn("usable", is_usable("embedding"))) as checked:
         verdicts = checked.select("write_id", "chunk_id", "usable").distinct()
-        counts = verdicts.selectExpr("count_if(usable) as accepted_writes", "count_if(not usable) as rejected_writes").first()
+        accepted, rejected = verdicts.selectExpr("count_if(usable)", "count_if(not usable)").first()
         upserts = [lambda: index_table(spark, index_location).upsert(chunks.as_records(checked.where("usable")))]
-        if counts.rejected_writes:
+        if rejected:
             upserts.append(lambda: rejected_writes(spark, index_location).upsert(checked.where("not usable")))
         run_together(spark, *upserts)
-    publish_report(spark, index_location, "index upsert", counts.asDict())
-    return counts.accepted_writes
+    publish_report(spark, index_location, "index upsert", {"accepted_writes": accepted, "rejected_writes": rejected})
+    return accepted
 
 
 def build_context_index(
@@ -52,14 +53,21 @@ def build_context_index(
 
     A CSV release holds its own vocabularies; a Parquet table of works needs ``vocabulary_location``.
     """
-    described = chunks.build_chunks(read_works(spark, release_location), read_vocabularies(spark, vocabulary_location or release_location))
+    vocabularies = read_vocabularies(spark, vocabulary_location or release_location)
+    described = chunks.build_chunks(read_works(spark, release_location), vocabularies)
     writes = chunks.with_embeddings(described, "text", encoder).selectExpr(
-        "0L as write_id", "chunk_id", "now() as written_at", "text", "struct(kind, artist, style, genre) as metadata", "embedding"
+        "0L as write_id",
+        "chunk_id",
+        "now() as written_at",
+        "text",
+        "struct(kind, artist, style, genre) as metadata",
+        "embedding",
     )
     apply_writes(writes, index_location)
     index = open_index(spark, index_location)
     trial = spark.range(1, numPartitions=1).select(F.lit(_TRIAL_QUERY).alias("query_text"))
-    log.info("Nearest chunks to %r: %s", _TRIAL_QUERY, search_texts(index, trial, encoder, _TRIAL_HITS).drop("query_text").collect())
+    for hit in search_texts(index, trial, encoder, _TRIAL_HITS).collect():
+        log.info("Hit %d for %r is %s, scoring %.3f", hit.hit_rank, _TRIAL_QUERY, hit.chunk_id, hit.score)
     return index
 
 
@@ -75,12 +83,15 @@ def search_texts(
     index: VectorIndex, texts: DataFrame, encoder: TextEncoder = hashed_words, count: int = HITS_PER_REQUEST
 ) -> DataFrame:
     """One row per hit of each distinct ``query_text``. The encoder must be the one that the index was built with."""
-    found = index.nearest(chunks.with_embeddings(texts.select("query_text").distinct(), "query_text", encoder), "query_text", count)
+    queries = chunks.with_embeddings(texts.select("query_text").distinct(), "query_text", encoder)
+    found = index.nearest(queries, count)
     return hit_rows(found, "query_text", ["text"])
 
 
 def with_own_ranks(records: DataFrame, index: VectorIndex, encoder: TextEncoder = hashed_words) -> DataFrame:
     """Add to each artist's record its ``own_rank`` in a search for just the artist's name, as a test of the encoder."""
-    artists = records.where("kind = 'artist'").selectExpr("chunk_id as own_id", "embedding as own_embedding", "coalesce(artist, '') as name")
+    artists = records.where("kind = 'artist'").selectExpr(
+        "chunk_id as own_id", "embedding as own_embedding", "coalesce(artist, '') as name"
+    )
     ranks = index.own_ranks(chunks.with_embeddings(artists, "name", encoder, keep_text=False))
     return records.join(ranks.withColumnRenamed("own_id", "chunk_id"), "chunk_id", "left")

@@ -24,8 +24,8 @@ def land_files(deliveries: DataFrame, raw_location: str) -> None:
     """
     spark = deliveries.sparkSession
     seen = ledger(spark, raw_location)
-    entries = deliveries.selectExpr("delivery_id", "path", "delivered_at", "bigint(octet_length(content)) as size_bytes")
-    with cached(entries) as offered:
+    sized = deliveries.withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
+    with cached(sized.selectExpr(*DELIVERY_LEDGER.names)) as offered:
         newest = latest_per_path(offered.unionByName(seen.read()).where("size_bytes is not null")).select("delivery_id")
         due = deliveries.join(newest, "delivery_id", "left_semi").selectExpr("path", "binary(content) as content")
         written = write_files(spread(due, "path"), f"{raw_location}/files")

@@ -34,7 +34,8 @@ def score_store(spark: SparkSession, store_location: str, model_location: str) -
 
 def _answers(spark: SparkSession, uploads_location: str, model_location: str, vocabulary_location: str) -> DataFrame:
     files = distinct_uploads(read_parquet(spark, uploads_location, UPLOADS))
-    return answer_uploads(files, load_picture_model(spark, model_location), read_vocabularies(spark, vocabulary_location))
+    model = load_picture_model(spark, model_location)
+    return answer_uploads(files, model, read_vocabularies(spark, vocabulary_location))
 
 
 def predict_uploads(
@@ -69,7 +70,7 @@ def explain_uploads(
     embedded = with_embeddings(texts, "query_text", encoder, failures="failure").withColumn(
         "failure", F.coalesce("failure", F.when(~is_usable("embedding"), "the query has no usable embedding"))
     )
-    found = materialize(index.nearest(embedded, "query_text", prompts.HITS_PER_REQUEST))
+    found = materialize(index.nearest(embedded, prompts.HITS_PER_REQUEST))
 
     searched = answered & F.isnull("failure")
     prompted = lookup(spread(stored, "request_id"), found, ["query_text"], keys_from=stored).select(

@@ -15,7 +15,7 @@ from overpaint.plans import bronze, evaluation, gold, silver, synthesis, trainin
 from overpaint.plans.reports import read_report
 from overpaint.plans.stages import Stage, run_stages
 from overpaint.runtime import spread
-from overpaint.schemas import CATALOG, CLASS_TASKS, GOLD, PICTURE_STORE
+from overpaint.schemas import CATALOG, CLASS_TASKS, GOLD, LABEL_COLUMNS, PICTURE_STORE, UNMAPPED_INDEX
 from overpaint.settings import CleaningRules, Settings
 from overpaint.sources import exports
 from overpaint.sources.models import load_model, save_model
@@ -30,7 +30,6 @@ class Lake:
     bronze: str
     silver: str
     gold: str
-    labels: str
     synthetic: str
     training: str
     evaluation: str
@@ -41,28 +40,44 @@ class Lake:
     def at(cls, root: str) -> "Lake":
         """The standard layout below one folder."""
         root = root.rstrip("/")
-        folders = {name: f"{root}/{name}" for name in ("raw", "bronze", "silver", "gold", "synthetic", "training", "evaluation")}
         return cls(
-            **folders,
-            labels=gold.labels_location(folders["gold"]),
+            raw=f"{root}/raw",
+            bronze=f"{root}/bronze",
+            silver=f"{root}/silver",
+            gold=f"{root}/gold",
+            synthetic=f"{root}/synthetic",
+            training=f"{root}/training",
+            evaluation=f"{root}/evaluation",
             published_model=f"{root}/published/model.parquet",
             markers=f"{root}/stages",
         )
 
+    @property
+    def labels(self) -> str:
+        return gold.labels_location(self.gold)
+
 
 def catalog_stages(spark: SparkSession, catalog_location: str, lake: Lake, settings: Settings) -> list[Stage]:
+    """The stages from a catalog, in Parquet or in a file named ``*.csv``, to gold."""
+    rules = settings.cleaning
+
     def land() -> None:
-        exports.write_csv(spread(read_parquet(spark, catalog_location, CATALOG), "filename"), lake.raw)
+        if catalog_location.endswith(".csv"):
+            catalog = exports.read_catalog_text(spark, catalog_location)
+        else:
+            catalog = read_parquet(spark, catalog_location, CATALOG)
+        exports.write_csv(spread(catalog), lake.raw)
 
     return [
         Stage("raw", land, catalog_location),
         Stage("bronze", lambda: bronze.ingest_csv(spark, lake.raw, lake.bronze)),
-        Stage("silver", lambda: silver.build_silver(spark, lake.bronze, lake.silver, settings.cleaning), settings.cleaning),
+        Stage("silver", lambda: silver.build_silver(spark, lake.bronze, lake.silver, rules), rules),
         Stage("gold", lambda: gold.build_gold(spark, lake.silver, lake.gold, settings.gold), settings.gold),
     ]
 
 
 def model_stages(spark: SparkSession, store_location: str, lake: Lake, settings: Settings) -> list[Stage]:
+    """The stages from gold and the picture store to a published model."""
     best_model = training.model_location(lake.training)
 
     def synthesize() -> None:
@@ -80,11 +95,21 @@ def model_stages(spark: SparkSession, store_location: str, lake: Lake, settings:
 def _train_on_pixels(spark: SparkSession, lake: Lake, settings: Settings) -> None:
     """Train a new picture model whose class heads are as wide as gold's vocabularies."""
     sizes, side = settings.sizes, settings.synthesis.picture_side
-    widths = (f"greatest(max({task}_idx) + 1, 1) as {task}" for task in CLASS_TASKS)
-    heads = read_parquet(spark, lake.gold, GOLD).selectExpr(*widths).first().asDict()
+    facts = (
+        f"struct(max({task}_idx) as last, max({task}_idx) filter (where {label} is null) as unlabelled) as {task}"
+        for task, label in LABEL_COLUMNS.items()
+    )
+    classes = read_parquet(spark, lake.gold, GOLD).selectExpr(*facts).first().asDict()
+    heads = {task: max(indexes.last, 0) + 1 for task, indexes in classes.items()}
     heads |= {"hidden": 1, "heatmap": sizes.heatmap_side**2}
     start = Network.untrained(3 * side**2, heads, sizes.encoder, settings.picture_training.seed)
-    examples = picture_examples(synthesis.read_training_set(spark, lake.synthetic, splits=["train", "val"]), side, sizes.heatmap_side)
+
+    pairs = synthesis.read_training_set(spark, lake.synthetic, splits=["train", "val"])
+    # The null label has an index, but that a label is missing cannot be learned from a picture.
+    for task, indexes in classes.items():
+        if indexes.unlabelled is not None:
+            pairs = pairs.replace(indexes.unlabelled, UNMAPPED_INDEX, f"top_{task}_idx")
+    examples = picture_examples(pairs, side, sizes.heatmap_side)
     counted = replace(examples, train_rows=read_report(spark, lake.synthetic)["pairs"]["train"])
     training.train(counted, start, lake.training, settings.picture_training)
 
@@ -102,7 +127,8 @@ def refresh_catalog(
 
     Finished stages are kept; pass ``resume=False`` when the catalog has changed.
     """
-    return run_stages(spark, lake.markers, catalog_stages(spark, catalog_location, lake, settings), only=only, resume=resume)
+    stages = catalog_stages(spark, catalog_location, lake, settings)
+    return run_stages(spark, lake.markers, stages, only=only, resume=resume)
 
 
 def refresh_everything(
@@ -116,20 +142,22 @@ def refresh_everything(
     resume: bool = True,
 ) -> list[str]:
     """:func:`refresh_catalog`, then synthesize pairs from gold, and train, evaluate and publish a model."""
-    stages = catalog_stages(spark, catalog_location, lake, settings) + model_stages(spark, store_location, lake, settings)
+    stages = catalog_stages(spark, catalog_location, lake, settings)
+    stages += model_stages(spark, store_location, lake, settings)
     return run_stages(spark, lake.markers, stages, only=only, resume=resume)
 
 
 def account_for_styles(spark: SparkSession, lake: Lake, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Each style's rows at every step, counted in the stored layers."""
-    layers = read_parquet(spark, lake.bronze, CATALOG), silver.read_silver(spark, lake.silver), read_parquet(spark, lake.gold, GOLD)
-    return releases.style_funnel(*layers, rules)
+    catalog, works = read_parquet(spark, lake.bronze, CATALOG), read_parquet(spark, lake.gold, GOLD)
+    return releases.style_funnel(catalog, silver.read_silver(spark, lake.silver), works, rules)
 
 
 def predict_test_pairs(spark: SparkSession, lake: Lake) -> DataFrame:
     """The published model's style, artist and genre for each test pair, as labels of gold's vocabularies."""
     test = synthesis.read_training_set(spark, lake.synthetic, ["composite"], ["test"])
     model = load_model(spark, lake.published_model)
-    scored = scoring.score_pictures(test.select("id", "top_source", "hidden_source", "composite"), "composite", model, CLASS_TASKS)
+    composites = test.select("id", "top_source", "hidden_source", "composite")
+    scored = scoring.score_pictures(composites, "composite", model, CLASS_TASKS)
     vocabularies = exports.read_published_vocabularies(spark, lake.labels)
     return decode_labels(scoring.with_predicted_classes(scored), vocabularies, display=False)

@@ -55,17 +55,20 @@ def refresh_silver_table(
     return figures
 
 
-def _clean_and_count(bronze: DataFrame, store: Callable[[DataFrame], DataFrame], rules: CleaningRules) -> dict[str, int]:
+def _clean_and_count(
+    bronze: DataFrame, store: Callable[[DataFrame], DataFrame], rules: CleaningRules
+) -> dict[str, int]:
     # Observed in the writing stage, where Spark counts each task once even if it is retried.
     deduplicated = Observation()
     surviving = cleaning.survivors(bronze, rules).observe(deduplicated, F.expr("count(*) as deduplicated_rows"))
     stored = store(cleaning.admit(surviving, rules))
     labels = {f"{task}s": F.col(column) for task, column in LABEL_COLUMNS.items()}
+    certain_rows = F.count_if(cleaning.is_certain(rules)).alias("certain_rows")
     before, silver_rows, variety = run_together(
         bronze.sparkSession,
-        bronze.agg(F.expr("count(*) as bronze_rows"), F.count_if(cleaning.is_certain(rules)).alias("certain_rows")).first,
+        bronze.agg(F.expr("count(*) as bronze_rows"), certain_rows).first,
         stored.count,
-        lambda: audit.distinct_counts(stored, labels).first(),
+        audit.distinct_counts(stored, labels).first,
     )
     return before.asDict() | deduplicated.get | {"silver_rows": silver_rows} | variety.asDict()
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from overpaint.operators import losses, metrics, runs, scoring
-from overpaint.runtime import spread
 from overpaint.schemas import CLASS_TASKS
 from overpaint.sources.tables import read_table
 
@@ -21,7 +20,7 @@ def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each logged example's logits into names, a verdict and a heatmap."""
-    examples = spread(_scored(spark, data_dir).dropDuplicates(["score_id"]), "score_id")
+    examples = _scored(spark, data_dir).dropDuplicates(["score_id"])
     return scoring.decode_predictions(examples, read_table(spark, data_dir, "label_maps")).selectExpr(
         "score_id",
         *(f"{task}_idx" for task in CLASS_TASKS),
@@ -61,7 +60,8 @@ def approx_detection_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_opacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the thickness of the top layer changes what the model sees on the test split."""
-    return metrics.accuracy_by_opacity(_scored_test(spark, data_dir), read_table(spark, data_dir, "training_pairs"), _EPOCH)
+    pairs = read_table(spark, data_dir, "training_pairs")
+    return metrics.accuracy_by_opacity(_scored_test(spark, data_dir), pairs, _EPOCH)
 
 
 def example_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,8 @@ select score_id, style_loss, artist_loss, genre_loss, hidden_loss, heatmap_loss,
 _MEAN_LOSSES = ", ".join(f"avg({task}_loss) as {task}_loss" for task in _TASKS)
 
 BATCH_LOSSES = f"""
-select *, {_TOTAL} from (select {_BATCH}, count(*) as examples, {_MEAN_LOSSES} from {_losses_of(_EXAMPLES)} group by all)
+select *, {_TOTAL}
+from (select {_BATCH}, count(*) as examples, {_MEAN_LOSSES} from {_losses_of(_EXAMPLES)} group by all)
 """
 
 _PARTNER_TARGETS = ", ".join(f"coalesce(p.{task}_target, e.{task}_target) as {task}_target" for task in _TASKS)

@@ -46,7 +46,8 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _pairs(spark, data_dir)
     model = training.train_heads(pairs, scratch_location(spark, "run"))
     classes = (predicted_class(f"{task}_logits").alias(f"{task}_pred") for task in CLASS_TASKS)
-    return _score_held_out(pairs, model).select("id", "split", *classes, probability("hidden_logit").alias("hidden_prob"))
+    hidden = probability("hidden_logit").alias("hidden_prob")
+    return _score_held_out(pairs, model).select("id", "split", *classes, hidden)
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def finetune_image_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the saved model on augmented, mixed composites, and show each epoch's losses."""
     run_location = scratch_location(spark, "run")
     training.finetune(_pairs(spark, data_dir), table_location(data_dir, "model_weights"), run_location)
-    return training.read_epochs(spark, run_location).selectExpr(*_PROGRESS, *(f"val_{task} as val_{task}_loss" for task in TASKS))
+    per_task = (f"val_{task} as val_{task}_loss" for task in TASKS)
+    return training.read_epochs(spark, run_location).selectExpr(*_PROGRESS, *per_task)
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for each style of the release, the ten works most worth examining for a hidden layer."""
-    works, store, vocabularies = (read_table(spark, data_dir, name) for name in ("released_works", "artwork_images", "label_maps"))
+    works, store = read_table(spark, data_dir, "released_works"), read_table(spark, data_dir, "artwork_images")
+    vocabularies = read_table(spark, data_dir, "label_maps")
     return scoring.screen_collection(works, store, _saved_model(spark, data_dir), vocabularies)
 
 

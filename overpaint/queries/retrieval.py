@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overpaint.operators import chunks, prompts
-from overpaint.operators.search import VectorIndex, approximate_nearest
+from overpaint.operators.clustered_search import approximate_nearest
+from overpaint.operators.search import VectorIndex
 from overpaint.plans import context_index, predictions
 from overpaint.runtime import scratch_location, spread
 from overpaint.schemas import CLASS_TASKS
@@ -27,7 +28,7 @@ def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def _with_hits(spark: SparkSession, data_dir: str, fields: Sequence[str], *columns: str) -> DataFrame:
     index = VectorIndex(_records(spark, data_dir), fields)
-    return index.nearest(_requests(spark, data_dir, *columns), "request_id", prompts.HITS_PER_REQUEST)
+    return index.nearest(_requests(spark, data_dir, *columns), prompts.HITS_PER_REQUEST)
 
 
 def _build_index(spark: SparkSession, data_dir: str, index_location: str) -> VectorIndex:
@@ -42,7 +43,8 @@ def context_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every document, whole, with the context index's encoder."""
-    embedded = chunks.with_embeddings(spread(read_table(spark, data_dir, "documents"), "doc_id"), "text", keep_text=False)
+    documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    embedded = chunks.with_embeddings(documents, "text", keep_text=False)
     return embedded.selectExpr("doc_id", "coalesce(array_size(embedding), 0) as dims", "embedding")
 
 
@@ -68,7 +70,8 @@ def stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the search text of each finding."""
-    return read_table(spark, data_dir, "context_requests").select("request_id", prompts.query_text().alias("query_text")).distinct()
+    requests = read_table(spark, data_dir, "context_requests")
+    return requests.select("request_id", prompts.query_text().alias("query_text")).distinct()
 
 
 def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +81,8 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five near chunks for each request, comparing it with only part of the index."""
-    found = approximate_nearest(_requests(spark, data_dir), _records(spark, data_dir), "request_id", prompts.HITS_PER_REQUEST)
+    requests, records = _requests(spark, data_dir), _records(spark, data_dir)
+    found = approximate_nearest(requests, records, "request_id", prompts.HITS_PER_REQUEST)
     return prompts.hit_rows(found, "request_id")
 
 

@@ -84,8 +84,8 @@ select request_id,
            concat('- Style: ', style),
            concat('- Artist: ', artist),
            concat('- Genre: ', genre),
-           '- Hidden layer: '
-               || if(has_hidden, 'a hidden painting was detected beneath the surface', 'no hidden painting was detected'),
+           '- Hidden layer: ' || if(has_hidden, 'a hidden painting was detected beneath the surface',
+                                                'no hidden painting was detected'),
            format('- Confidence: {{:.1f}}%', 100 * confidence),
            '',
            'Retrieved art history context:',

@@ -91,13 +91,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def spread(frame: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input over all cores before heavy per-row work. A large input is returned unshuffled.
 
-    The optimizer has no useful estimate after a join, so ``like`` may name an input of about the same size.
+    Rows go by their unique ``keys``, or in turn without any. The optimizer has no useful estimate after a join, so
+    ``like`` may name an input of about the same size.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if frame.isStreaming or estimated_bytes(frame if like is None else like) > cores * _SPREAD_BYTES_PER_CORE:
         return frame
     # On the bare keys, Spark would fold this into a preceding shuffle by them and then merge its small partitions.
-    return frame.repartition(cores, F.xxhash64(*keys))
+    return frame.repartition(cores, F.xxhash64(*keys)) if keys else frame.repartition(cores)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -7,10 +7,12 @@ import hashlib
 import posixpath
 import re
 from functools import cache
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from overpaint.operators.batches import map_batches
 from overpaint.sources import storage
@@ -41,6 +43,24 @@ def _root_uri(files: DataFrame, root: str) -> str:
     return re.sub(r"\As3a:", "s3:", storage.qualified_uri(files.sparkSession, root))
 
 
+def relative_path(spark: SparkSession, uri: str, root: str) -> Column:
+    """The part below ``root`` of a column of file URIs, as Spark's file sources give them."""
+    folder = unquote(urlsplit(storage.qualified_uri(spark, root)).path).rstrip("/") + "/"
+    # In a URI's path, a plus sign is itself and not a space.
+    absolute = rf"url_decode(replace(regexp_replace({uri}, r'\A\w+:(//[^/]*)?', ''), '+', '%2B'))"
+    return F.expr(f"substr({absolute}, {len(folder) + 1})")
+
+
+def folder_as_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-empty file below a folder as a delivery. A file that changes is a new delivery of its path."""
+    return spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
+        F.expr("xxhash64(path, modificationTime, length) as delivery_id"),
+        relative_path(spark, "_metadata.file_path", root).alias("path"),
+        F.expr("modificationTime as delivered_at"),
+        F.expr("string(content) as content"),
+    )
+
+
 @cache
 def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)

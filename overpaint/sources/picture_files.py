@@ -1,21 +1,19 @@
 """Pictures as files in folders."""
 
-from urllib.parse import unquote, urlsplit
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from overpaint.functions.arrow import map_planes_ragged
+from overpaint.functions.arrow import map_planes_ragged, to_numpy, with_gaps
 from overpaint.functions.jpeg import encode_jpegs
+from overpaint.functions.pictures import is_readable
 from overpaint.functions.pixels import interleave
 from overpaint.functions.png import encode_png
 from overpaint.operators.batches import map_batches
 from overpaint.runtime import estimated_bytes
 from overpaint.schemas import PICTURE
-from overpaint.sources import storage
-from overpaint.sources.files import write_files
+from overpaint.sources.files import relative_path, write_files
 
 JPEG_QUALITY = 95
 _FILE_BYTES_PER_TASK = 16 << 20
@@ -28,12 +26,13 @@ def write_picture_files(pictures: DataFrame, root: str, quality: int = JPEG_QUAL
     """
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        is_mask = batch["is_mask"].to_numpy(zero_copy_only=False)
+        is_mask = to_numpy(batch["is_mask"])
 
         def encode_stack(planes: np.ndarray, rows: np.ndarray) -> dict[str, pa.Array]:
             masks = is_mask[rows]
             photos = iter(() if masks.all() else encode_jpegs(planes[~masks], quality))
-            return {"content": pa.array([encode_png(plane[0]) if mask else next(photos) for plane, mask in zip(planes, masks)])}
+            files = [encode_png(plane[0]) if mask else next(photos) for plane, mask in zip(planes, masks)]
+            return {"content": pa.array(files)}
 
         return map_planes_ragged(batch["picture"], encode_stack)
 
@@ -42,26 +41,22 @@ def write_picture_files(pictures: DataFrame, root: str, quality: int = JPEG_QUAL
 
 def scan_picture_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a folder, decoded by Spark: its relative ``path`` and RGB ``image``, null if unreadable."""
-    folder = unquote(urlsplit(storage.qualified_uri(spark, root)).path).rstrip("/") + "/"
-    # An origin is a URI, in which a plus sign is itself and not a space.
-    absolute = F.expr(r"url_decode(replace(regexp_replace(image.origin, r'\A\w+:(//[^/]*)?', ''), '+', '%2B'))")
     scans = spark.read.load(root, format="image", recursiveFileLookup=True)
     # Spark gives a task a few dozen files however small they are, so the tasks are resized by bytes.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scans) // _FILE_BYTES_PER_TASK)
     files = scans.coalesce(tasks).select(
-        F.substr(absolute, F.lit(len(folder) + 1)).alias("path"),
-        F.expr("image.mode != -1 as readable"),
-        F.expr(
-            """if(image.mode != -1,
-                  named_struct('height', image.height, 'width', image.width, 'channels', image.nChannels, 'data', image.data),
-                  named_struct('height', 1, 'width', 1, 'channels', 1, 'data', X'00')) as bgr"""
-        ),
+        relative_path(spark, "image.origin", root).alias("path"),
+        F.expr("struct(image.height, image.width, image.nChannels as channels, image.data) as bgr"),
     )
 
     def reorder(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        sides = {name: batch["bgr"].field(name) for name in ("height", "width")}
-        return sides | map_planes_ragged(batch["bgr"], lambda planes, _: {"data": interleave(planes[:, ::-1])})
-
-    return map_batches(files, reorder, "height int, width int, data binary", drops=["bgr"]).selectExpr(
-        "path", f"cast(if(readable, struct(height, width, 3, data), null) as {PICTURE.simpleString()}) as image"
-    )
+        readable = to_numpy(batch["readable"])
+        if not readable.any():
+            return {"image": pa.nulls(len(batch))}
+        bgr = batch["bgr"].filter(readable)
+        rgb = map_planes_ragged(bgr, lambda planes, _: {"data": interleave(planes[:, ::-1])})
+        fields = [bgr.field("height"), bgr.field("width"), pa.repeat(3, len(bgr)), rgb["data"]]
+        return {"image": with_gaps(pa.StructArray.from_arrays(fields, PICTURE.names), readable)}
+
+    checked = files.withColumn("readable", is_readable("bgr"))
+    return map_batches(checked, reorder, f"image {PICTURE.simpleString()}", drops=["bgr", "readable"])

@@ -24,4 +24,5 @@ def maintain_silver(
 
     A batch inserts, replaces or deletes by hash. The stored entries decide between rivals, so the stream has no state.
     """
-    return catalog.for_each_batch(catalog.read(spark, CATALOG), lambda batch: add_to_silver(batch, silver_location, rules))
+    rows = catalog.read(spark, CATALOG)
+    return catalog.for_each_batch(rows, lambda batch: add_to_silver(batch, silver_location, rules))

@@ -16,7 +16,9 @@ from overpaint.sources import storage
 
 # State that grows with the number of keys belongs on disk, not on the heap. A session's own choice is respected.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # By default, Spark ignores a file that is a week older than the newest one.
@@ -37,9 +39,10 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
-        source = f"{self.location[:-1]}[{self.location[-1]}]" if storage.is_file(spark, self.location) else self.location
-        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_FILE_AGE)
-        return reader.parquet(source)
+        only_itself = f"{self.location[:-1]}[{self.location[-1]}]"
+        source = only_itself if storage.is_file(spark, self.location) else self.location
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        return reader.schema(schema).parquet(source)
 
     def append_to(self, rows: DataFrame, location: str) -> StreamingQuery:
         """Start appending a stream to a Parquet table. Spark's file sink commits each batch exactly once."""
@@ -47,7 +50,8 @@ class Feed:
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start applying each batch of new or updated rows. After a stop the last batch may be applied again."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)))
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+        return self._start(rows.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

@@ -22,7 +22,8 @@ def daily_accuracy(spark: SparkSession, location: str) -> KeyedTable:
 def track_daily_accuracy(spark: SparkSession, scored: Feed, location: str) -> StreamingQuery:
     """Keep each run's accuracies per split and UTC day. An example counts once, on its own day however late it is."""
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400))) as scored_day")
-    outcomes = first_arrivals(metrics.raw_outcomes(scored.read(spark, SCORED_EXAMPLES), "run_name", "split", day), "score_id")
+    logged = metrics.raw_outcomes(scored.read(spark, SCORED_EXAMPLES), "run_name", "split", day)
+    outcomes = first_arrivals(logged, "score_id")
     return scored.for_each_batch(metrics.accuracies(outcomes, _DAY), daily_accuracy(spark, location).upsert)
 
 
@@ -44,7 +45,8 @@ def watch_early_stopping(
     def update(batch: DataFrame) -> None:
         with cached(batch) as logged:
             losses.upsert(logged)
-            run_status(spark, location).upsert(runs.early_stopping(losses.read_matching(logged, ["run_id"]), patience=patience))
+            histories = losses.read_matching(logged, ["run_id"])
+            run_status(spark, location).upsert(runs.early_stopping(histories, patience=patience))
 
     logged = log.read(spark, RUN_METRICS).where(f"metric = '{runs.VALIDATION_LOSS}'").selectExpr(*RUN_LOSSES.names)
     return log.for_each_batch(logged, update)

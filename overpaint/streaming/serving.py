@@ -39,8 +39,9 @@ def retrieve_context(spark: SparkSession, requests: Feed, index: VectorIndex, an
     """
 
     def answer(batch: DataFrame) -> None:
-        asked = batch.select("request_id", prompts.query_text().alias("query_text"), "embedding").dropDuplicates(["request_id"])
-        answers = index.nearest(spread(asked, "request_id"), "request_id", prompts.HITS_PER_REQUEST).select(
+        asked = batch.select("request_id", prompts.query_text().alias("query_text"), "embedding")
+        asked = spread(asked.dropDuplicates(["request_id"]), "request_id")
+        answers = index.nearest(asked, prompts.HITS_PER_REQUEST).select(
             "request_id",
             "query_text",
             F.expr("size(hits) as hits"),

@@ -125,7 +125,7 @@ class SavedModel:
         self.layers = {}
         for name in {unit["layer"] for unit in units}:
             layer = sorted((unit for unit in units if unit["layer"] == name), key=lambda unit: unit["unit"])
-            self.layers[name] = np.array([unit["weights"] for unit in layer]), np.array([unit["bias"] for unit in layer])
+            self.layers[name] = tuple(np.array([unit[part] for unit in layer]) for part in ("weights", "bias"))
 
     def logits(self, picture):
         weights, bias = self.layers["encoder"]

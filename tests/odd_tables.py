@@ -15,7 +15,7 @@ from overpaint.schemas import CATALOG
 from tests.brute_force import png_file
 
 STYLES = ["Pop_Art", "Pop Art", "pop_art", "Écume", "Écume", "\U0001f3a8", "Ａ", "", "A_b", "A-b"]
-ARTISTS = ["ann lee", " ann  lee ", "\tann lee", "ann lee", "ann\x0blee", "bo_b", "Bo", "", "null", None]
+ARTISTS = ["ann lee", " ann  lee ", "\tann lee", "ann\u00a0lee", "ann\x0blee", "bo_b", "Bo", "", "null", None]
 GENRES = ["['Ice Fair', 'Dada']", '["Weaver\'s Bench"]', "[]", "[  'two  ']", "[' ']", "['tail \n']", "a_b", "", None]
 DESCRIPTIONS = ['say "so", twice', "back\\slash\\", " padded ", "#hash", '"', '""', "{x} %s", "\\N", "", None]
 LINE_BREAKS = ["two\nlines", "dos\r\nlines", "lone\rreturn", "\n"]
@@ -70,7 +70,8 @@ def _values(draw):
 
 
 def _instant(draw):
-    return datetime(2025, 3, 1, tzinfo=UTC) + draw.choice([timedelta(0), timedelta(microseconds=-1), timedelta(hours=13)])
+    midnight = datetime(2025, 3, 1, tzinfo=UTC)
+    return draw.choice([midnight, midnight - timedelta(microseconds=1), midnight + timedelta(hours=13)])
 
 
 def _artwork(draw, descriptions):
@@ -90,7 +91,9 @@ def _artwork(draw, descriptions):
 
 def _delivery(draw, number, artworks):
     names = CATALOG.names
-    header = draw.choice([names] * 3 + [names[::-1], names[:6], [*names, "note", "", "width"], ["File,name", *names[1:]]])
+    header = draw.choice(
+        [names] * 3 + [names[::-1], names[:6], [*names, "note", "", "width"], ["File,name", *names[1:]]]
+    )
     text = io.StringIO()
     ending = draw.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=ending, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
@@ -104,7 +107,7 @@ def _delivery(draw, number, artworks):
             writer.writerow(draw.choice([fields] * 8 + [fields[:4], [*fields, ""], [""]]))
         text.write(draw.choice([""] * 12 + [ending, "  " + ending, "\t" + ending]))
     whole = text.getvalue()
-    content = draw.choice([whole] * 5 + ["﻿" + whole, whole.rstrip("\r\n"), ending + whole, "", None])
+    content = draw.choice([whole] * 5 + ["\ufeff" + whole, whole.rstrip("\r\n"), ending + whole, "", None])
     path = draw.choice(PATHS) if number else "never sent.csv"
     return {"delivery_id": number, "path": path, "delivered_at": _instant(draw), "content": content if number else None}
 
@@ -217,7 +220,12 @@ def upload_files():
 
 
 def _upload(draw, number, content):
-    return {"request_id": number, "received_at": _instant(draw), "file_name": draw.choice(["a.txt", None]), "content": content}
+    return {
+        "request_id": number,
+        "received_at": _instant(draw),
+        "file_name": draw.choice(["a.txt", None]),
+        "content": content,
+    }
 
 
 def _embedding(draw):
@@ -234,13 +242,18 @@ def _write(draw, number):
         "chunk_id": f"{draw.choice(['style', 'artist', 'genre', 'Style', *STYLES[5:7]])}-{draw.randrange(3)}",
         "written_at": _instant(draw),
         "text": draw.choice(DESCRIPTIONS + LINE_BREAKS),
-        "metadata": draw.choice([names | {"kind": draw.choice(["style", "artist", "genre", "note", None])}] * 5 + [None]),
+        "metadata": draw.choice(
+            [names | {"kind": draw.choice(["style", "artist", "genre", "note", None])}] * 5 + [None]
+        ),
         "embedding": _embedding(draw),
     }
 
 
 def _request(draw, number):
-    labels = {name: draw.choice(["Pop Art", "unknown", "Unknown", " ", "{context} %s", "", None]) for name in ("style", "artist", "genre")}
+    labels = {
+        name: draw.choice(["Pop Art", "unknown", "Unknown", " ", "{context} %s", "", None])
+        for name in ("style", "artist", "genre")
+    }
     return labels | {
         "request_id": number,
         "asked_at": _instant(draw),

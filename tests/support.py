@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from overpaint.sources.tables import STANDARD_TABLES, table_location
+from tests.brute_force import rgb
 
 
 def as_arrow(name, rows):
@@ -31,6 +32,18 @@ def stored_rows(data_dir, name):
     return pq.read_table(table_location(data_dir, name)).to_pylist()
 
 
+def readable_pictures(data_dir):
+    """The picture store's whole pictures as RGB arrays, by path."""
+    decoded = {row["path"]: rgb(row["image"]) for row in stored_rows(data_dir, "artwork_images")}
+    return {path: picture for path, picture in decoded.items() if picture is not None}
+
+
+def usable_pairs(data_dir, splits=("train",), pictures=("composite",)):
+    """The pairs of some splits whose named pictures are whole, by id."""
+    chosen = (pair for pair in stored_rows(data_dir, "training_pairs") if pair["split"] in splits)
+    return {pair["id"]: pair for pair in chosen if all(rgb(pair[name]) is not None for name in pictures)}
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

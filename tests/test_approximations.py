@@ -19,7 +19,8 @@ def test_catalog_profile(spark, request, tables):
     for work in groups[True, None]:
         groups[False, work["filename"] and work["filename"].split("/")[0]].append(work)
     rows = rows_of(catalog.approx_catalog_profile(spark, data_dir))
-    assert {(row["is_total"], row["style"]): row["row_count"] for row in rows} == {key: len(works) for key, works in groups.items()}
+    sizes = {key: len(works) for key, works in groups.items()}
+    assert {(row["is_total"], row["style"]): row["row_count"] for row in rows} == sizes
 
     for row in rows:
         works = groups[row["is_total"], row["style"]]
@@ -44,11 +45,17 @@ def test_detection_auc(spark, any_dir):
 
 @pytest.mark.parametrize(
     "logit",
-    ["noise + hidden_target", "5 + (noise + hidden_target) / 1e5", "if(id % 3 = 0, 0, rint(noise + hidden_target) * 1000)"],
+    [
+        "noise + hidden_target",
+        "5 + (noise + hidden_target) / 1e5",
+        "if(id % 3 = 0, 0, rint(noise + hidden_target) * 1000)",
+    ],
     ids=["spread out", "crowded", "mostly tied"],
 )
 def test_auc_of_many_logits_however_they_lie(spark, logit):
-    examples = spark.range(60_000).selectExpr("id", "'run' as run", "int(id % 7 = 0) as hidden_target", "randn(1) as noise")
+    examples = spark.range(60_000).selectExpr(
+        "id", "'run' as run", "int(id % 7 = 0) as hidden_target", "randn(1) as noise"
+    )
     rows = examples.selectExpr("run", "hidden_target", f"float({logit}) as hidden_logit")
     columns = rows.toArrow()
     expected = brute_force.auc(columns["hidden_logit"].to_numpy(), columns["hidden_target"].to_numpy())

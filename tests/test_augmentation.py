@@ -11,12 +11,7 @@ from overpaint.queries import datasets
 from overpaint.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import rgb, unpack
-from tests.support import keyed, stored_rows
-
-
-def usable_pairs(data_dir, splits=("train",), pictures=("composite",)):
-    chosen = (pair for pair in stored_rows(data_dir, "training_pairs") if pair["split"] in splits)
-    return {pair["id"]: pair for pair in chosen if all(rgb(pair[name]) is not None for name in pictures)}
+from tests.support import keyed, usable_pairs
 
 
 def results_with_composites(result, data_dir):
@@ -28,7 +23,12 @@ def results_with_composites(result, data_dir):
 
 
 def targets_of(pair):
-    return [pair["top_style_idx"], pair["top_artist_idx"], pair["top_genre_idx"], int(pair["hidden_source"] is not None)]
+    return [
+        pair["top_style_idx"],
+        pair["top_artist_idx"],
+        pair["top_genre_idx"],
+        int(pair["hidden_source"] is not None),
+    ]
 
 
 def assert_targets(row, pair):
@@ -52,7 +52,8 @@ def test_flip(spark, any_dir):
 
 def test_color(spark, any_dir):
     for row, picture in results_with_composites(datasets.augment_color(spark, any_dir), any_dir):
-        assert abs(unpack(row["pixels"], row["height"], row["width"]) - brute_force.recolored(picture, row)).max() <= 0.51
+        expected = brute_force.recolored(picture, row)
+        assert abs(unpack(row["pixels"], row["height"], row["width"]) - expected).max() <= 0.51
 
 
 def test_affine(spark, any_dir):
@@ -81,17 +82,34 @@ def test_training_examples_replay_from_their_draws(spark, any_dir):
         assert_targets(row, pairs[key])
 
 
+def test_masks_can_follow_their_composites(spark, data_dir):
+    train = read_table(spark, data_dir, "training_pairs").where("split = 'train' and composite.height = 16")
+    pairs = usable_pairs(data_dir)
+    for key, row in keyed(examples.training_examples(train, 16, move_masks=True), "id").items():
+        mask = 255.0 * (rgb(pairs[key]["mask_image"]) >= 128)
+        for step in (brute_force.cropped, brute_force.flipped, brute_force.turned):
+            mask = step(mask, json.loads(row["draws"]))
+        assert (abs(mask[..., 0].ravel() - 255 * np.array(row["heatmap_target"])) < 127.51).all()
+
+
 def test_draws_fill_their_ranges_and_are_independent(spark, large_dir):
     draws = [json.loads(row.draws) for row in datasets.training_examples(spark, large_dir).select("draws").collect()]
     column = {name: np.array([draw[name] for draw in draws]) for name in draws[0]}
-    ranges = {"brightness": (0.8, 1.2), "contrast": (0.8, 1.2), "saturation": (0.8, 1.2), "hue": (-0.05, 0.05), "angle": (-10, 10)}
+    ranges = {
+        "brightness": (0.8, 1.2),
+        "contrast": (0.8, 1.2),
+        "saturation": (0.8, 1.2),
+        "hue": (-0.05, 0.05),
+        "angle": (-10, 10),
+    }
     for name, (low, high) in ranges.items():
         counts = np.histogram(column[name], 10, (low, high))[0]
         assert counts.sum() == len(draws) and counts.min() > 0.08 * len(draws)
     erased = np.array([draw["erase_top"] is not None for draw in draws])
     assert column["flipped"].mean() == pytest.approx(0.5, abs=0.02)
     assert erased.mean() == pytest.approx(0.25, abs=0.02)
-    assert (column["erase_height"][erased] * column["erase_width"][erased]).mean() / 256 == pytest.approx(0.06, abs=0.005)
+    erased_areas = column["erase_height"][erased] * column["erase_width"][erased]
+    assert erased_areas.mean() / 256 == pytest.approx(0.06, abs=0.005)
     assert len(set(column["color_order"])) == 24
     correlations = np.corrcoef([*(column[name] for name in ranges), column["flipped"], erased, column["crop_top"]])
     assert abs(correlations - np.eye(len(correlations))).max() < 0.05
@@ -124,14 +142,17 @@ def test_skipped_pairs_are_reported(spark, odd_dir, caplog):
 def test_mixup_blends_each_row_with_one_partner_of_its_batch(spark, any_dir):
     rows, pairs = keyed(datasets.mixup_batches(spark, any_dir), "id"), usable_pairs(any_dir)
     assert rows.keys() == pairs.keys()
-    tensors = {key: brute_force.tensor(brute_force.stretch(rgb(pair["composite"]))).ravel() for key, pair in pairs.items()}
+    tensors = {
+        key: brute_force.tensor(brute_force.stretch(rgb(pair["composite"]))).ravel() for key, pair in pairs.items()
+    }
     batches = defaultdict(list)
     for key, row in rows.items():
         batches[row["batch_no"]].append(row)
         share, partner = row["mix_lambda"], row["partner_id"]
         np.testing.assert_allclose(row["tensor"], share * tensors[key] + (1 - share) * tensors[partner], atol=1e-6)
         assert list(row.values())[5:] == targets_of(pairs[key]) + targets_of(pairs[partner])
-    assert {number: len(batch) for number, batch in batches.items()} == Counter(place // 32 for place in range(len(rows)))
+    sizes = Counter(place // 32 for place in range(len(rows)))
+    assert {number: len(batch) for number, batch in batches.items()} == sizes
     for batch in batches.values():
         assert sorted(row["partner_id"] for row in batch) == sorted(row["id"] for row in batch)
         assert len({row["mix_lambda"] for row in batch}) == 1

@@ -32,7 +32,10 @@ def artwork(filename, phash, width=500, subset="train"):
 def test_landing_overwrites_older_versions_only(spark, tmp_path):
     def land(*deliveries):
         landing.land_files(frame_of(spark, "catalog_files", deliveries), str(tmp_path))
-        return [(row.delivery_id, bytes(row.content), row.replaced) for row in landing.read_landed(spark, str(tmp_path)).collect()]
+        return [
+            (row.delivery_id, bytes(row.content), row.replaced)
+            for row in landing.read_landed(spark, str(tmp_path)).collect()
+        ]
 
     first = [delivery(1, "a/b.csv", 5, "é\r\n"), delivery(2, "a/b.csv", 9, None), delivery(3, "lost.csv", 1, None)]
     assert land(*first) == land(*first) == [(1, "é\r\n".encode(), 0)]
@@ -72,8 +75,11 @@ def test_bronze_from_a_raw_area_is_audited_without_failing(spark, odd_dir, tmp_p
     assert report["record_count"] == len(records)
     assert report["data_quality"]["null_counts"] == nulls
     assert report["required_column_violations"].keys() == {"filename", "artist", "phash", "width", "height", "subset"}
-    headers = run_sql(f"from ({catalog_sql.HEADER_FINDINGS}) semi join ({catalog_sql.LANDED_FILES}) using (delivery_id)", odd_dir)
-    assert report["schema_validation"]["files_with_missing_columns"] == sum(bool(row["missing_columns"]) for row in headers) > 0
+    headers = run_sql(
+        f"from ({catalog_sql.HEADER_FINDINGS}) semi join ({catalog_sql.LANDED_FILES}) using (delivery_id)", odd_dir
+    )
+    incomplete = sum(bool(row["missing_columns"]) for row in headers)
+    assert report["schema_validation"]["files_with_missing_columns"] == incomplete > 0
 
 
 def test_bronze_from_another_tool_s_csv_reports_its_header(spark, tmp_path):
@@ -91,8 +97,10 @@ def test_bronze_from_another_tool_s_csv_reports_its_header(spark, tmp_path):
 
 def test_csv_round_trip_changes_nothing_but_empty_text(spark, odd_dir, tmp_path):
     # Made-up awkward values, each of which some CSV dialect would alter.
-    awkward = ["\r", "a\r", "\r\n", " ", "\t", "#", ",", '"', '""', 'a"', '"a', '\\"', "\\", "\x00", "﻿a", "null", " "]
-    rows = stored_rows(odd_dir, "artworks") + [dict.fromkeys(CATALOG.names) | {"filename": text, "subset": text} for text in awkward]
+    awkward = ["\r", "a\r", "\r\n", "     ", " ", "\t", "\x00", "﻿a"]
+    awkward += ["#", ",", '"', '""', 'a"', '"a', '\\"', "\\", "null"]
+    rows = [dict.fromkeys(CATALOG.names) | {"filename": text, "subset": text} for text in awkward]
+    rows += stored_rows(odd_dir, "artworks")
     exports.write_csv(frame_of(spark, "artworks", rows), str(tmp_path))
     expected = [{name: None if value == "" else value for name, value in row.items()} for row in rows]
     assert_same_rows(rows_of(exports.read_csv(spark, str(tmp_path), CATALOG)), expected)
@@ -106,7 +114,9 @@ def test_a_manifest_may_be_one_json_array(spark, odd_dir, tmp_path):
 
 def test_silver_reports_every_step_and_replaces_its_output(spark, odd_dir, data_dir, tmp_path):
     silver.build_silver(spark, table_location(data_dir, "artworks"), str(tmp_path))
-    assert_matches_sql(silver.build_silver(spark, table_location(odd_dir, "artworks"), str(tmp_path)), catalog_sql.SILVER, odd_dir)
+    assert_matches_sql(
+        silver.build_silver(spark, table_location(odd_dir, "artworks"), str(tmp_path)), catalog_sql.SILVER, odd_dir
+    )
     assert [read_report(spark, str(tmp_path))] == run_sql(catalog_sql.CLEANING_COUNTS, odd_dir)
 
 
@@ -129,7 +139,8 @@ def test_merges_insert_replace_delete_and_remember_dropped_survivors(spark, tmp_
     assert merge(*rivals) == {("a", "update"), ("m", "delete")}
     assert merge(*rivals) == set()
     assert merge(artwork("b", "3"), artwork("b", None)) == {("b", "insert")}
-    assert {(row.filename, row.phash) for row in silver.read_silver(spark, str(tmp_path)).collect()} == {("a", "1"), ("b", "3")}
+    stored = silver.read_silver(spark, str(tmp_path)).collect()
+    assert {(row.filename, row.phash) for row in stored} == {("a", "1"), ("b", "3")}
 
 
 def assert_is_gold_of_silver(rows, data_dir, cap):
@@ -139,7 +150,10 @@ def assert_is_gold_of_silver(rows, data_dir, cap):
     assert Counter(row["style"] for row in rows) == {style: min(size, cap) for style, size in sizes.items()}
     for task, column in LABEL_COLUMNS.items():
         counts = Counter(row[column] for row in rows)
-        labels = sorted((label for label in counts if task != "artist" or counts[label] >= 10), key=lambda label: (label is not None, label))
+        labels = sorted(
+            (label for label in counts if task != "artist" or counts[label] >= 10),
+            key=lambda label: (label is not None, label),
+        )
         indexes = {label: idx for idx, label in enumerate(labels)}
         assert all(row[f"{task}_idx"] == indexes.get(row[column], -1) for row in rows)
     splits = Counter((row["style"], row["split"]) for row in rows)
@@ -159,10 +173,15 @@ def test_gold_and_its_release_are_the_same_from_either_kind_of_silver(spark, odd
     rows = rows_of(gold.build_gold(spark, str(tmp_path / "rebuilt"), str(tmp_path / "gold"), settings))
     assert_is_gold_of_silver(rows, odd_dir, 12)
     assert_same_rows(rows_of(gold.build_gold(spark, str(tmp_path / "merged"), str(tmp_path / "gold"), settings)), rows)
-    assert read_report(spark, str(tmp_path / "gold"))["rows_without_artist_index"] == sum(row["artist_idx"] < 0 for row in rows)
+    report = read_report(spark, str(tmp_path / "gold"))
+    assert report["rows_without_artist_index"] == sum(row["artist_idx"] < 0 for row in rows)
 
     def exported(name):
-        return [row for part in (tmp_path / "gold_labels" / name).glob("*.csv") for row in csv.DictReader(part.open(newline=""))]
+        return [
+            row
+            for part in (tmp_path / "gold_labels" / name).glob("*.csv")
+            for row in csv.DictReader(part.open(newline=""))
+        ]
 
     as_text = [{name: "" if value is None else str(value) for name, value in row.items()} for row in rows]
     assert_same_rows(exported("works"), as_text)

@@ -19,8 +19,10 @@ def message(*fields):
     encoded = b""
     for number, value in fields:
         value = value.encode() if isinstance(value, str) else value
-        is_number = isinstance(value, int)
-        encoded += varint(number << 3) + varint(value) if is_number else varint(number << 3 | 2) + varint(len(value)) + value
+        if isinstance(value, int):
+            encoded += varint(number << 3) + varint(value)
+        else:
+            encoded += varint(number << 3 | 2) + varint(len(value)) + value
     return encoded
 
 
@@ -29,13 +31,20 @@ def as_onnx(layers):
         return 1, message(*((1, name) for name in inputs), (2, output), (4, operator))
 
     def constant(name, values):
-        return 5, message(*((1, size) for size in values.shape), (2, 1), (8, name), (9, values.astype(np.float32).tobytes()))
+        return 5, message(
+            *((1, size) for size in values.shape), (2, 1), (8, name), (9, values.astype(np.float32).tobytes())
+        )
 
     def floats(name, *sizes):
         shape = message((1, message((2, "pictures"))), *((1, message((1, size))) for size in sizes))
         return message((1, name), (2, message((1, message((1, 1), (2, shape))))))
 
-    graph = [(2, "model"), (11, floats("input", 3, 16, 16)), node("Flatten", "flat", "input"), node("Relu", "encoded", "encoder")]
+    graph = [
+        (2, "model"),
+        (11, floats("input", 3, 16, 16)),
+        node("Flatten", "flat", "input"),
+        node("Relu", "encoded", "encoder"),
+    ]
     for name, (weights, bias) in layers.items():
         graph += [constant(f"{name} weights", weights.T), constant(f"{name} bias", bias)]
         graph += [node("MatMul", f"{name} sums", "flat" if name == "encoder" else "encoded", f"{name} weights")]
@@ -47,5 +56,7 @@ def as_onnx(layers):
 def test_the_saved_model_scores_the_same_as_an_onnx_file(spark, data_dir, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "exported.onnx").write_bytes(as_onnx(SavedModel(stored_rows(data_dir, "model_weights")).layers))
-    report = evaluate(spark, str(tmp_path / "exported.onnx"), table_location(data_dir, "training_pairs"), str(tmp_path / "report"))
+    report = evaluate(
+        spark, str(tmp_path / "exported.onnx"), table_location(data_dir, "training_pairs"), str(tmp_path / "report")
+    )
     assert_same_rows(rows_of(report), rows_of(models.evaluate_model(spark, data_dir)))

@@ -17,8 +17,7 @@ from overpaint.settings import SplitShares, SynthesisSettings
 from overpaint.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import unpack
-from tests.support import keyed, stored_rows
-from tests.test_pictures import readable_pictures
+from tests.support import keyed, readable_pictures, stored_rows
 
 INDEXES = ("style_idx", "artist_idx", "genre_idx")
 SMALL = SynthesisSettings(pairs=50, picture_side=8)
@@ -35,7 +34,9 @@ def test_budgets_are_exact():
 
 def test_pairs_are_two_different_works_of_one_split_used_evenly(spark, any_dir):
     works, pictures = stored_rows(any_dir, "released_works"), readable_pictures(any_dir)
-    pool = Counter((work["split"], work["filename"], *map(work.get, INDEXES)) for work in works if work["filename"] in pictures)
+    pool = Counter(
+        (work["split"], work["filename"], *map(work.get, INDEXES)) for work in works if work["filename"] in pictures
+    )
     pairs, count = keyed(datasets.sample_pairs(spark, any_dir), "id"), 4 * len(works)
     budgets = {"train": count * 8 // 10, "val": count // 10, "test": count - count * 8 // 10 - count // 10}
     assert [pairs[key]["split"] for key in range(count)] == list(Counter(budgets).elements())
@@ -43,7 +44,9 @@ def test_pairs_are_two_different_works_of_one_split_used_evenly(spark, any_dir):
 
     uses = Counter()
     for key, pair in pairs.items():
-        top, hidden = ((pair["split"], *(pair[f"{side}_{name}"] for name in ("source", *INDEXES))) for side in ("top", "hidden"))
+        top, hidden = (
+            (pair["split"], *(pair[f"{side}_{name}"] for name in ("source", *INDEXES))) for side in ("top", "hidden")
+        )
         assert Counter([top, hidden]) <= pool
         assert (pair["filename"], pair["mask"]) == (f"{key:06d}.jpg", f"{key:06d}.png")
         assert 0.6 <= pair["alpha"] == round(pair["alpha"], 4) <= 0.9
@@ -75,12 +78,15 @@ def test_a_rerun_replaces_the_set_and_repeats_its_bytes_whatever_the_layout(spar
     synthesis.synthesize(works, store, str(tmp_path / "b"), dataclasses.replace(SMALL, pairs=80, seed=1))
     synthesis.synthesize(works.repartition(5), store.repartition(3), str(tmp_path / "b"), SMALL)
 
-    first, second = (keyed(synthesis.read_training_set(spark, str(tmp_path / name), synthesis.KINDS), "id") for name in "ab")
+    first, second = (
+        keyed(synthesis.read_training_set(spark, str(tmp_path / name), synthesis.KINDS), "id") for name in "ab"
+    )
     assert first == second and len(first) == 50
     assert len(list((tmp_path / "b" / "pictures").glob("split=*/kind=*"))) == 12
     pictures = readable_pictures(odd_dir)
     listed = [work for work in stored_rows(odd_dir, "released_works") if work["split"] in ("train", "val", "test")]
-    assert read_report(spark, str(tmp_path / "b"))["skipped_works"] == sum(work["filename"] not in pictures for work in listed)
+    skipped = sum(work["filename"] not in pictures for work in listed)
+    assert read_report(spark, str(tmp_path / "b"))["skipped_works"] == skipped
 
 
 def test_a_split_that_cannot_form_a_pair_stops_the_job_before_it_writes(spark, odd_dir, tmp_path):
@@ -103,7 +109,8 @@ def test_rerendering(spark, any_dir, caplog):
     for key, pair in wanted.items():
         top, hidden = (brute_force.center_crop(pictures[pair[f"{side}_source"]], 24) for side in ("top", "hidden"))
         opacity = min(max(pair["alpha"], 0.05), 0.95)
-        assert abs(unpack(rows[key]["composite_pixels"], 24, 24) - np.floor(opacity * top + (1 - opacity) * hidden)).max() <= 2
+        expected = np.floor(opacity * top + (1 - opacity) * hidden)
+        assert abs(unpack(rows[key]["composite_pixels"], 24, 24) - expected).max() <= 2
         assert rows[key]["mask_pixels"] == bytes([255 if opacity < 0.85 else 0]) * 576
 
 

@@ -23,7 +23,10 @@ def test_jpeg_files_keep_smooth_sparse_and_noisy_pictures(spark, tmp_path):
         "noise.jpg": (np.random.default_rng(0).integers(0, 2, (24, 24, 3)) * 255, 5),
     }
     store = [
-        {"path": path, "image": dict(zip(("height", "width", "channels"), values.shape), data=values.astype(np.uint8).tobytes())}
+        {
+            "path": path,
+            "image": dict(zip(("height", "width", "channels"), values.shape), data=values.astype(np.uint8).tobytes()),
+        }
         for path, (values, _) in pictures.items()
     ]
     files = frame_of(spark, "artwork_images", store).selectExpr("path", "image as picture", "false as is_mask")
@@ -56,7 +59,9 @@ def test_import_reads_a_tree_and_skips_what_it_cannot(spark, tmp_path):
 
 def test_export_gives_every_whole_pair_its_own_two_files(spark, odd_dir, tmp_path):
     pairs = {pair["id"]: pair for pair in stored_rows(odd_dir, "training_pairs")}
-    whole = {key for key, pair in pairs.items() if rgb(pair["composite"]) is not None and rgb(pair["mask_image"]) is not None}
+    whole = {
+        key for key, pair in pairs.items() if rgb(pair["composite"]) is not None and rgb(pair["mask_image"]) is not None
+    }
     listing = keyed(export_training_set(read_table(spark, odd_dir, "training_pairs"), str(tmp_path)), "path")
     manifest = [json.loads(line) for part in (tmp_path / "manifest").glob("part-*") for line in part.open()]
     assert {entry["id"] for entry in manifest} == whole

@@ -1,6 +1,10 @@
 """Picture jobs against one-picture-at-a-time arithmetic."""
 
+import sys
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from overpaint.functions import resampling
@@ -10,12 +14,7 @@ from overpaint.queries import pictures
 from overpaint.sources.tables import read_table
 from tests import brute_force, odd_tables
 from tests.brute_force import rgb, unpack
-from tests.support import frame_of, keyed, session_settings, stored_rows
-
-
-def readable_pictures(data_dir):
-    decoded = {row["path"]: rgb(row["image"]) for row in stored_rows(data_dir, "artwork_images")}
-    return {path: picture for path, picture in decoded.items() if picture is not None}
+from tests.support import frame_of, keyed, readable_pictures, session_settings, stored_rows
 
 
 def results_with_sources(result, data_dir):
@@ -103,6 +102,17 @@ def test_every_whole_generated_upload_is_read(spark, data_dir):
         assert (rows[upload["request_id"]]["status"] == "ok") == is_whole
 
 
+def test_other_formats_go_to_pillow_where_it_is_installed(monkeypatch):
+    # A stand-in for Pillow, and made-up files for it.
+    def open_picture(file):
+        values = {b"jpeg": np.ones((1, 2, 3), np.uint8)}[file.read()]
+        return SimpleNamespace(convert=lambda mode: values)
+
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=open_picture)))
+    decoded = operators.decode_contents(pa.array([b"jpeg", b"junk", None])).to_pylist()
+    assert decoded == [{"height": 1, "width": 2, "channels": 3, "data": bytes([1] * 6)}, None, None]
+
+
 def test_png_round_trip_and_every_cut():
     values = np.random.default_rng(1).integers(0, 256, (5, 4, 3), np.uint8)
     content = encode_png(values)

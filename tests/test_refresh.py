@@ -52,14 +52,20 @@ def test_stages_run_again_after_their_input_or_settings_change_or_a_rerun_fails(
 
 
 def test_every_style_is_accounted_for(spark, any_dir, tmp_path):
-    landed = [{name: None if value == "" else value for name, value in row.items()} for row in stored_rows(any_dir, "artworks")]
+    landed = [
+        {name: None if value == "" else value for name, value in row.items()}
+        for row in stored_rows(any_dir, "artworks")
+    ]
     write_table(tmp_path, "artworks", landed)
 
     def per_style(rows):
         return Counter(row["filename"] and row["filename"].split("/")[0] for row in rows)
 
     rejected = run_sql(catalog_sql.REJECTED_ROWS, tmp_path)
-    dropped = {reason: per_style(row for row in rejected if row["reason"] == reason) for reason in ("subset", "duplicate", "size")}
+    dropped = {
+        reason: per_style(row for row in rejected if row["reason"] == reason)
+        for reason in ("subset", "duplicate", "size")
+    }
     kept = sorted(per_style(run_sql(catalog_sql.SILVER, tmp_path)), key=lambda style: (style is not None, style))
     rows = keyed(catalog.medallion_refresh(spark, any_dir), "style")
     assert {style: row["bronze_rows"] for style, row in rows.items()} == per_style(landed)
@@ -67,7 +73,8 @@ def test_every_style_is_accounted_for(spark, any_dir, tmp_path):
         assert row["certain_rows"] == row["bronze_rows"] - dropped["subset"][style]
         assert row["deduplicated_rows"] == row["certain_rows"] - dropped["duplicate"][style]
         assert row["silver_rows"] == row["deduplicated_rows"] - dropped["size"][style]
-        assert row["gold_rows"] == min(row["silver_rows"], 3000) == row["train_rows"] + row["val_rows"] + row["test_rows"]
+        assert row["gold_rows"] == min(row["silver_rows"], 3000)
+        assert row["gold_rows"] == row["train_rows"] + row["val_rows"] + row["test_rows"]
         assert row["style_idx"] == (kept.index(style) if style in kept else None)
 
 
@@ -77,23 +84,30 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(spark, odd_dir, tmp_path, m
         patch.setattr(exports, "write_labels", Flaky(2))
         refresh.refresh_catalog(spark, source, lake)
     assert refresh.refresh_catalog(spark, source, lake) == ["gold"]
-    assert_same_rows(rows_of(refresh.account_for_styles(spark, lake)), rows_of(catalog.medallion_refresh(spark, odd_dir)))
+    assert_same_rows(
+        rows_of(refresh.account_for_styles(spark, lake)), rows_of(catalog.medallion_refresh(spark, odd_dir))
+    )
 
 
 def test_a_model_is_published_only_after_its_evaluation(spark, data_dir, tmp_path, monkeypatch):
     lake = refresh.Lake.at(str(tmp_path))
     inputs = table_locations(data_dir, "artworks", "artwork_images")
-    settings = Settings(synthesis=SynthesisSettings(pairs=300, picture_side=8), picture_training=TrainingSettings(epochs=2))
+    settings = Settings(
+        synthesis=SynthesisSettings(pairs=300, picture_side=8), picture_training=TrainingSettings(epochs=2)
+    )
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(exports, "store_json", Flaky(2))
         refresh.refresh_everything(spark, *inputs, lake, settings)
     assert not (tmp_path / "published").exists()
 
     assert refresh.refresh_everything(spark, *inputs, lake, settings) == ["evaluation", "publication"]
-    assert (tmp_path / "published" / "model.parquet").read_bytes() == (tmp_path / "training" / "model.parquet").read_bytes()
+    published, trained = (tmp_path / folder / "model.parquet" for folder in ("published", "training"))
+    assert published.read_bytes() == trained.read_bytes()
     assert keyed(exports.read_json(spark, lake.evaluation, EVALUATION), "metric")["style_accuracy"]["examples"] == 30
     test_works = {row.filename for row in gold.read_works(spark, lake.labels).where("split = 'test'").collect()}
-    assert all({row.top_source, row.hidden_source} <= test_works for row in refresh.predict_test_pairs(spark, lake).collect())
+    assert all(
+        {row.top_source, row.hidden_source} <= test_works for row in refresh.predict_test_pairs(spark, lake).collect()
+    )
 
 
 def test_the_whole_chain_learns_styles_of_unseen_works_from_pixels(spark, large_dir):

@@ -29,7 +29,8 @@ def test_the_cap_keeps_exactly_3000_of_a_large_style(spark, large_dir):
     rows, sizes = silver_styles(catalog.cap_per_style(spark, large_dir), large_dir)
     assert max(sizes.values()) > 3000
     assert all(row["style_rows"] == sizes[row["style"]] for row in rows)
-    assert Counter(row["style"] for row in rows if row["kept"]) == {style: min(size, 3000) for style, size in sizes.items()}
+    kept = Counter(row["style"] for row in rows if row["kept"])
+    assert kept == {style: min(size, 3000) for style, size in sizes.items()}
 
 
 def test_the_cap_is_fair_and_ignores_the_layout(spark, skewed):

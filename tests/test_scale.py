@@ -74,9 +74,8 @@ def test_a_lookup_broadcasts_only_what_it_has_found_to_be_small(spark, data_dir)
 
 def test_positions_equal_a_window_without_sending_a_group_to_one_task(hot_rows):
     window = Window.partitionBy("key")
-    plain = hot_rows.select(
-        "*", F.count("*").over(window).alias("group_rows"), (F.row_number().over(window.orderBy(F.desc("id"))) - 1).alias("position")
-    )
+    position = F.row_number().over(window.orderBy(F.desc("id"))) - 1
+    plain = hot_rows.withColumns({"group_rows": F.count("*").over(window), "position": position})
     numbered = with_position(hot_rows, ["key"], [F.desc("id")])
     assert_same_rows(rows_of(numbered), rows_of(plain))
     assert largest_share(numbered) < 0.4 < 0.5 < largest_share(plain)

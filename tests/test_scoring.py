@@ -13,9 +13,7 @@ from overpaint.queries import models
 from overpaint.sources.tables import read_table, table_location, table_locations
 from tests import brute_force, odd_tables
 from tests.brute_force import SavedModel, rgb, sigmoid, unpack
-from tests.support import keyed, rows_of, stored_rows
-from tests.test_augmentation import usable_pairs
-from tests.test_pictures import readable_pictures
+from tests.support import keyed, readable_pictures, rows_of, stored_rows, usable_pairs
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +22,9 @@ def model(data_dir):
 
 
 def labels_of(data_dir):
-    return defaultdict(lambda: "unknown", {(row["task"], row["idx"]): row["label"] for row in stored_rows(data_dir, "label_maps")})
+    return defaultdict(
+        lambda: "unknown", {(row["task"], row["idx"]): row["label"] for row in stored_rows(data_dir, "label_maps")}
+    )
 
 
 def test_logits(spark, any_dir, model, caplog):
@@ -33,7 +33,9 @@ def test_logits(spark, any_dir, model, caplog):
     assert f"Skipped {len(stored_rows(any_dir, 'artwork_images')) - len(pictures)} of" in caplog.text
     for path, picture in pictures.items():
         for task, logits in model.logits(picture).items():
-            np.testing.assert_allclose(rows[path]["hidden_logit" if task == "hidden" else f"{task}_logits"], logits, atol=1e-5)
+            np.testing.assert_allclose(
+                rows[path]["hidden_logit" if task == "hidden" else f"{task}_logits"], logits, atol=1e-5
+            )
 
 
 def test_the_model_can_be_replaced(spark, odd_dir):
@@ -43,7 +45,9 @@ def test_the_model_can_be_replaced(spark, odd_dir):
         def logits(self, inputs):
             return {"hidden": inputs.mean(axis=(1, 2, 3))}
 
-    rows = keyed(scoring.score_pictures(read_table(spark, odd_dir, "artwork_images"), "image", MeanValue(), ["hidden"]), "path")
+    rows = keyed(
+        scoring.score_pictures(read_table(spark, odd_dir, "artwork_images"), "image", MeanValue(), ["hidden"]), "path"
+    )
     for path, picture in readable_pictures(odd_dir).items():
         assert rows[path]["hidden_logit"] == pytest.approx(brute_force.tensor(brute_force.stretch(picture, 4)).mean())
 
@@ -55,7 +59,9 @@ def test_screening(spark, any_dir, model):
             works[work["style"]][work["filename"]] = model.logits(pictures[work["filename"]])
     expected = []
     for style, scores in sorted(works.items()):
-        detected = sorted((-np.float32(logits["hidden"][0]), name) for name, logits in scores.items() if logits["hidden"] > 0)
+        detected = sorted(
+            (-np.float32(logits["hidden"][0]), name) for name, logits in scores.items() if logits["hidden"] > 0
+        )
         for place, (negated, name) in enumerate(detected[:10], 1):
             guess = labels["style", scores[name]["style"].argmax()]
             expected.append((style, place, name, pytest.approx(sigmoid(-negated)), guess, len(scores), len(detected)))
@@ -77,7 +83,13 @@ def test_each_upload_gets_its_own_answer_or_error_as_json(spark, odd_dir, model,
         style, artist, genre = (labels[task, logits[task].argmax()] for task in ("style", "artist", "genre"))
         hidden = logits["hidden"][0]
         assert error is None
-        assert answer[:5] == [style.replace("_", " "), artist, genre.replace("_", " "), hidden > 0, round(float(sigmoid(hidden)), 4)]
+        assert answer[:5] == [
+            style.replace("_", " "),
+            artist,
+            genre.replace("_", " "),
+            hidden > 0,
+            round(float(sigmoid(hidden)), 4),
+        ]
         np.testing.assert_allclose(answer[5], sigmoid(logits["heatmap"]), atol=1e-6)
     assert not rows
 
@@ -87,11 +99,19 @@ def test_evaluation(spark, any_dir, model):
     logits = [model.logits(rgb(pair["composite"])) for pair in pairs]
     expected = {}
     for task in ("style", "artist", "genre"):
-        targets, guesses = np.array([(pair[f"top_{task}_idx"], own[task].argmax()) for pair, own in zip(pairs, logits)]).T
+        targets, guesses = np.array(
+            [(pair[f"top_{task}_idx"], own[task].argmax()) for pair, own in zip(pairs, logits)]
+        ).T
         targets, guesses = targets[targets >= 0], guesses[targets >= 0]
-        f1 = [2 * ((targets == k) & (guesses == k)).sum() / ((targets == k).sum() + (guesses == k).sum()) for k in targets]
-        expected |= {f"{task}_accuracy": (np.mean(targets == guesses), len(targets)), f"{task}_f1": (np.mean(f1), len(targets))}
-    scores, layered = np.array([own["hidden"][0] for own in logits]), [pair["hidden_source"] is not None for pair in pairs]
+        f1 = [
+            2 * ((targets == k) & (guesses == k)).sum() / ((targets == k).sum() + (guesses == k).sum()) for k in targets
+        ]
+        expected |= {
+            f"{task}_accuracy": (np.mean(targets == guesses), len(targets)),
+            f"{task}_f1": (np.mean(f1), len(targets)),
+        }
+    scores = np.array([own["hidden"][0] for own in logits])
+    layered = [pair["hidden_source"] is not None for pair in pairs]
     expected["hidden_accuracy"] = np.mean((scores > 0) == layered), len(pairs)
     expected["hidden_auc"] = brute_force.auc(scores, layered), len(pairs)
 
@@ -115,5 +135,6 @@ def test_saliency_marks_the_pixels_that_the_prediction_rests_on(spark, data_dir,
         assert abs(unpack(row["pixels"], 16, 16) - 0.6 * picture - 102 * brute_force.heat_colors(saliency)).max() <= 1
 
         ranks = saliency.ravel().argsort().argsort().reshape(16, 16, 1)
-        without_most, without_least = (np.where(blanked, 255 * brute_force.MEAN, picture) for blanked in (ranks >= 192, ranks < 64))
-        assert model.logits(without_most)["style"][row["style_idx"]] < model.logits(without_least)["style"][row["style_idx"]]
+        without_most = model.logits(np.where(ranks >= 192, 255 * brute_force.MEAN, picture))["style"]
+        without_least = model.logits(np.where(ranks < 64, 255 * brute_force.MEAN, picture))["style"]
+        assert without_most[row["style_idx"]] < without_least[row["style_idx"]]

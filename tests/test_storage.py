@@ -68,7 +68,9 @@ def test_a_cache_is_released_unless_the_caller_owns_it(spark):
 
 def test_on_a_cluster_scratch_space_is_only_ever_the_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch_location(session({"spark.checkpoint.dir": "hdfs://lake/tmp"}), "a").startswith("hdfs://lake/tmp/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

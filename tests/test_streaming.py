@@ -38,7 +38,9 @@ def feed_roughly(odd_dir, tmp_path):
         for part in (0, 1):
             pq.write_table(as_arrow(table, rows[part::4]), tmp_path / "input" / f"{part}.parquet")
         start(feed).awaitTermination()
-        commit_files = [path for path in (tmp_path / "checkpoint" / "commits").iterdir() if path.name.lstrip(".")[0] == "1"]
+        commit_files = [
+            path for path in (tmp_path / "checkpoint" / "commits").iterdir() if path.name.lstrip(".")[0] == "1"
+        ]
         assert commit_files
         for path in commit_files:
             path.unlink()
@@ -61,13 +63,16 @@ def test_silver(spark, odd_dir, feed_roughly, output):
 
 
 def test_predictions(spark, odd_dir, feed_roughly, output, nothing_is_small):
-    model, vocabularies = load_model(spark, table_location(odd_dir, "model_weights")), read_table(spark, odd_dir, "label_maps")
+    model = load_model(spark, table_location(odd_dir, "model_weights"))
+    vocabularies = read_table(spark, odd_dir, "label_maps")
     feed_roughly("uploads", lambda feed: serving.predict_uploads(spark, feed, model, vocabularies, output))
     assert_same_rows(rows_of(spark.read.parquet(output)), rows_of(models.predict_uploads(spark, odd_dir)))
 
 
 def test_predictions_over_a_whole_table(spark, data_dir):
-    assert_same_rows(rows_of(streams.stream_predict_uploads(spark, data_dir)), rows_of(models.predict_uploads(spark, data_dir)))
+    assert_same_rows(
+        rows_of(streams.stream_predict_uploads(spark, data_dir)), rows_of(models.predict_uploads(spark, data_dir))
+    )
 
 
 def test_index(spark, odd_dir, feed_roughly, output):
@@ -95,7 +100,9 @@ def test_early_stopping(spark, odd_dir, feed_roughly, output):
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, odd_dir, tmp_path, output):
     before = spark.conf.getAll
-    query = monitoring.track_daily_accuracy(spark, Feed(table_location(odd_dir, "scored_examples"), str(tmp_path / "checkpoint")), output)
+    query = monitoring.track_daily_accuracy(
+        spark, Feed(table_location(odd_dir, "scored_examples"), str(tmp_path / "checkpoint")), output
+    )
     query.awaitTermination()
     assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert spark.conf.getAll == before

@@ -28,19 +28,25 @@ def pairs_with_features(data_dir, *splits):
 
 
 def targets_of(pairs, task):
-    return np.array([int(pair["hidden_source"] is not None) if task == "hidden" else pair[f"top_{task}_idx"] for pair in pairs])
+    return np.array(
+        [int(pair["hidden_source"] is not None) if task == "hidden" else pair[f"top_{task}_idx"] for pair in pairs]
+    )
 
 
 def mean_loss(task, logits, targets):
     if task == "hidden":
         return np.mean(np.logaddexp(0, logits[:, 0]) - logits[:, 0] * targets)
     logits, targets = logits[targets >= 0], targets[targets >= 0]
-    return np.mean(np.logaddexp.reduce(logits, axis=1) - 0.9 * logits[range(len(targets)), targets] - 0.1 * logits.mean(axis=1))
+    return np.mean(
+        np.logaddexp.reduce(logits, axis=1) - 0.9 * logits[range(len(targets)), targets] - 0.1 * logits.mean(axis=1)
+    )
 
 
 def total_loss(network, pairs):
     logits = network.logits(np.array([pair["features"] for pair in pairs]))
-    return sum((2 if task == "hidden" else 1) * mean_loss(task, logits[task], targets_of(pairs, task)) for task in logits)
+    return sum(
+        (2 if task == "hidden" else 1) * mean_loss(task, logits[task], targets_of(pairs, task)) for task in logits
+    )
 
 
 @pytest.mark.parametrize("encoder_units", [0, 4])
@@ -55,7 +61,9 @@ def test_gradients_match_finite_differences(encoder_units):
         return sum(np.nanmean(losses.example_losses(task, logits[task], targets[task], 0.1)) for task in logits)
 
     network = dataclasses.replace(shape, parameters=weights)
-    gradient = network.gradient(inputs, lambda task, logits: losses.mean_loss_gradient(task, logits, targets[task], 0.1))
+    gradient = network.gradient(
+        inputs, lambda task, logits: losses.mean_loss_gradient(task, logits, targets[task], 0.1)
+    )
     slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
     np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
@@ -66,7 +74,9 @@ def test_a_model_is_loaded_as_it_was_saved(spark, data_dir, tmp_path):
     assert (load_model(spark, str(tmp_path / "model.parquet")).parameters == original.parameters).all()
 
 
-@pytest.mark.parametrize(("query", "task", "units"), [(models.fit_hidden_head, "hidden", 1), (models.fit_style_head, "style", 27)])
+@pytest.mark.parametrize(
+    ("query", "task", "units"), [(models.fit_hidden_head, "hidden", 1), (models.fit_style_head, "style", 27)]
+)
 def test_a_linear_head_reaches_the_minimum(spark, any_dir, query, task, units):
     pairs, rows = pairs_with_features(any_dir, "train"), rows_of(query(spark, any_dir))
     inputs, targets = np.array([[*pair["features"], 1] for pair in pairs]), targets_of(pairs, task)
@@ -99,7 +109,8 @@ def test_the_classifiers_beat_guessing_on_held_out_pairs(spark, request, tables)
         ((commonest, _),) = Counter(target for target in targets_of(train, task) if target >= 0).most_common(1)
         targets, guesses = targets_of(held_out, task), np.array([rows[pair["id"]][f"{task}_pred"] for pair in held_out])
         assert np.mean((guesses == targets)[targets >= 0]) >= np.mean(targets[targets >= 0] == commonest) + 0.15
-    assert brute_force.auc([rows[pair["id"]]["hidden_prob"] for pair in held_out], targets_of(held_out, "hidden")) >= 0.85
+    chances = [rows[pair["id"]]["hidden_prob"] for pair in held_out]
+    assert brute_force.auc(chances, targets_of(held_out, "hidden")) >= 0.85
 
 
 def test_neither_test_labels_nor_the_layout_change_the_model(spark, data_dir, tmp_path):
@@ -111,11 +122,15 @@ def test_neither_test_labels_nor_the_layout_change_the_model(spark, data_dir, tm
 
 
 def test_a_run_on_noise_stops_early_and_keeps_its_best_checkpoint(spark, odd_dir, tmp_path):
-    best = training.train_heads(read_table(spark, odd_dir, "training_pairs"), str(tmp_path), TrainingSettings(learning_rate=1))
+    best = training.train_heads(
+        read_table(spark, odd_dir, "training_pairs"), str(tmp_path), TrainingSettings(learning_rate=1)
+    )
     epochs = training.read_epochs(spark, str(tmp_path)).orderBy("epoch").collect()
     assert [row.epoch for row in epochs] == list(range(1, len(epochs) + 1))
     assert [row.stale_epochs for row in epochs[-8:]] == list(range(8)) and len(epochs) < 30
-    assert [row.improved for row in epochs] == [all(row.val_total < other.val_total for other in epochs[: row.epoch - 1]) for row in epochs]
+    assert [row.improved for row in epochs] == [
+        all(row.val_total < other.val_total for other in epochs[: row.epoch - 1]) for row in epochs
+    ]
     assert [row for row in epochs if row.is_best] == [epochs[-8]]
     assert epochs[-8].val_total == pytest.approx(total_loss(best, pairs_with_features(odd_dir, "val")), rel=1e-5)
     assert epochs[-8].train_total == pytest.approx(total_loss(best, pairs_with_features(odd_dir, "train")), rel=1e-5)
@@ -133,7 +148,9 @@ def test_a_search_finds_a_good_trial(spark, large_dir):
     assert len({row["weight_decay"] for row in trials.values()}) == 20
     for row in trials.values():
         assert 1e-6 <= row["weight_decay"] <= 1e-3 and isinstance(json.loads(row["other_params"]), dict)
-        assert row["val_loss"] == pytest.approx(row["style_loss"] + row["artist_loss"] + row["genre_loss"] + 2 * row["hidden_loss"])
+        assert row["val_loss"] == pytest.approx(
+            row["style_loss"] + row["artist_loss"] + row["genre_loss"] + 2 * row["hidden_loss"]
+        )
     (best,) = (row for row in trials.values() if row["is_best"])
     assert best["val_loss"] == min(row["val_loss"] for row in trials.values()) < 8
 
@@ -167,8 +184,10 @@ def test_heatmaps_find_the_masks_of_held_out_pairs(spark, request, tables):
     assert rows.keys() == {pair["id"] for pair in held_out}
     masks = {pair["id"]: mask for pair in held_out if (mask := brute_force.rgb(pair["mask_image"])) is not None}
     heatmaps = np.array([rows[key]["heatmap"] for key in masks])
-    assert heatmaps.shape[1] == 256 and 0 <= heatmaps.min() and heatmaps.max() <= 1 and np.ptp(heatmaps, axis=1).max() > 0.2
-    assert brute_force.auc(heatmaps.ravel(), np.ravel([brute_force.mask_target(mask) for mask in masks.values()])) >= 0.85
+    assert heatmaps.shape[1] == 256 and 0 <= heatmaps.min() and heatmaps.max() <= 1
+    assert np.ptp(heatmaps, axis=1).max() > 0.2
+    targets = np.ravel([brute_force.mask_target(mask) for mask in masks.values()])
+    assert brute_force.auc(heatmaps.ravel(), targets) >= 0.85
 
 
 def test_finetuning_lowers_the_validation_loss(spark, large_dir):
@@ -180,6 +199,9 @@ def test_finetuning_lowers_the_validation_loss(spark, large_dir):
 def test_finetuning_moves_every_layer_that_is_not_frozen(spark, odd_dir, tmp_path, freeze_encoder):
     pretrained = table_location(odd_dir, "model_weights")
     settings = dataclasses.replace(Settings.finetuning, epochs=1, dropout=0.2, freeze_encoder=freeze_encoder)
-    after = training.finetune(read_table(spark, odd_dir, "training_pairs"), pretrained, str(tmp_path), settings).layers()
-    unchanged = [name for name, before in load_model(spark, pretrained).layers().items() if (before == after[name]).all()]
+    pairs = read_table(spark, odd_dir, "training_pairs")
+    after = training.finetune(pairs, pretrained, str(tmp_path), settings).layers()
+    unchanged = [
+        name for name, before in load_model(spark, pretrained).layers().items() if (before == after[name]).all()
+    ]
     assert len(after) == 6 and unchanged == (["encoder"] if freeze_encoder else [])
