@@ -1,6 +1,7 @@
 """Embedding vectors: which of them count, and cosines that do not depend on how the work was divided."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from overpaint.schemas import EMBEDDING_SIZE
 _GRID_BITS = 26
 # Enough to make a vector tie with its own multiples, and far finer than the vectors themselves.
 _COSINE_DECIMALS = 13
+# No rough cosine is further than this from the exact one.
+_ROUGH_ERROR = (EMBEDDING_SIZE + 4) * 2.0**-24
+_SHORTLIST_QUERIES = 32
 
 
 def is_usable(vector: str) -> Column:
@@ -60,12 +64,40 @@ class Directions:
         products /= self.lengths[:, None] * others.lengths
         return products.round(_COSINE_DECIMALS, out=products)
 
+    def rough_cosines(self, others: "Directions") -> np.ndarray:
+        """:meth:`cosines` in single precision, which is several times faster."""
+        return self._unit @ others._unit.T
+
+    @cached_property
+    def _unit(self) -> np.ndarray:
+        return (self.values / self.lengths[:, None]).astype(np.float32)
+
     def paired_cosines(self, others: "Directions") -> np.ndarray:
         """The diagonal of :meth:`cosines`."""
         return (np.vecdot(self.values, others.values) / (self.lengths * others.lengths)).round(_COSINE_DECIMALS)
 
 
-def take_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def best_matches(
+    queries: Directions, others: Directions, rough: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and exact cosines of each query's ``count`` best ``others``, ties to the earlier one.
+
+    Only those whose ``rough`` cosine leaves them a chance are scored exactly; minus infinity rules one out.
+    """
+    shape = (len(queries), min(count, len(others)))
+    positions, cosines = np.empty(shape, np.intp), np.empty(shape)
+    for start in range(0, len(queries), _SHORTLIST_QUERIES):
+        rows = slice(start, start + _SHORTLIST_QUERIES)
+        last_place = _take_best(rough[rows].copy(), count)[1][:, -1:]
+        close = rough[rows] >= (last_place - 2 * _ROUGH_ERROR).astype(np.float32)
+        shortlist = np.flatnonzero(close.any(axis=0))
+        exact = np.where(close[:, shortlist], queries[rows].cosines(others[shortlist]), -np.inf)
+        places, cosines[rows] = _take_best(exact, count)
+        positions[rows] = shortlist[places]
+    return positions, cosines
+
+
+def _take_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's ``count`` best columns and their scores, ties to the left. This overwrites ``scores``."""
     rows = np.arange(len(scores))
     shape = (len(scores), min(count, scores.shape[1]))

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from overpaint.functions.arrow import to_numpy
+from overpaint.functions.draws import uniform
 from overpaint.functions.vectors import Directions, is_usable
 from overpaint.operators.batches import sliced, sum_partitions
 from overpaint.operators.search import Probes, SearchLimits, VectorIndex
 from overpaint.runtime import materialize, run_together
 from overpaint.schemas import EMBEDDING_SIZE
+from overpaint.settings import DEFAULT_SEED
 
 _MAX_CELLS = 4096
 _CLUSTERING_PASSES = 2
+_MEMBERS_PER_CELL, _MEMBERS_PER_TASK = 100, 5000
 _CALIBRATION_QUERIES = 1000
 
 
@@ -42,7 +45,7 @@ def approximate_nearest(
     size = stored.count()
     if not size:
         return VectorIndex(stored, limits=limits).nearest(queries, count)
-    centroids = _cluster(stored, size, limits)
+    centroids = _cluster(stored, size)
     index = VectorIndex(stored, limits=limits, centroids=centroids)
     exact = index.nearest(trial.selectExpr("*", "embedding as asked"), count).select("asked", "hits.cell")
     sizes = np.array([index.cell_sizes.get(cell, 0) for cell in range(len(centroids))])
@@ -63,13 +66,16 @@ def _cells_needed(exact: pa.Table, centroids: Directions, recall: float) -> int:
     return 1 + int(np.quantile(depths, recall, method="higher"))
 
 
-def _cluster(records: DataFrame, size: int, limits: SearchLimits) -> Directions:
+def _cluster(records: DataFrame, size: int) -> Directions:
     """Spherical k-means centroids, about the square root of the index's size of them."""
     cells = min(math.isqrt(size), _MAX_CELLS)
     seeds = _random_rows(records, "chunk_id", cells).toArrow().sort_by("chunk_id")
     centroids = Directions.from_arrow(seeds["embedding"])
-    tasks = math.ceil(size / (4 * limits.block_rows))
-    vectors = records.select("embedding").coalesce(tasks)
+    # The centroids only route queries, so a random share of a large index is enough to place them.
+    members = min(size, cells * _MEMBERS_PER_CELL)
+    tasks = math.ceil(members / _MEMBERS_PER_TASK)
+    chosen = records.where(uniform(DEFAULT_SEED, "centroids", "chunk_id") < members / size)
+    vectors = chosen.repartition(tasks, "chunk_id").select("embedding")
     for _ in range(_CLUSTERING_PASSES):
         sums = sum_partitions(vectors, tasks, cells * EMBEDDING_SIZE, partial(_member_sums, centroids))
         centroids = Directions.of(sums.reshape(cells, EMBEDDING_SIZE))

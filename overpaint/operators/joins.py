@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overpaint.runtime import fits_broadcast, has_payload, shuffle_partitions
+from overpaint.runtime import fits_broadcast, has_payload, is_payload, shuffle_partitions
 
 _ROWS_PER_SALT = 1000
 _SALTS_PER_PARTITION = 4
@@ -57,7 +57,8 @@ def _salt(rows: DataFrame, table: DataFrame, on: Sequence[str], counted: DataFra
         return marked.selectExpr("*", salt).drop("_frequent", "_salts")
 
     # The task's number parts identical rows, and the row's own values part the rows of one task.
-    identity = ["spark_partition_id()", *(f"`{name}`" for name, kind in rows.dtypes if kind in ("string", "bigint"))]
+    narrow = (f"`{name}`" for name, kind in rows.dtypes if not is_payload(kind))
+    identity = ["spark_partition_id()", *narrow]
     return (
         with_salts(rows, f"if(_salts is null, 0L, pmod(xxhash64({', '.join(identity)}), _salts)) as _salt"),
         with_salts(table, "explode(sequence(0L, coalesce(_salts, 1L) - 1)) as _table_salt"),

@@ -10,18 +10,20 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from overpaint.functions.arrow import to_arrow, to_numpy, with_gaps
-from overpaint.functions.vectors import Directions, is_usable, take_best
+from overpaint.functions.vectors import Directions, best_matches, is_usable
 from overpaint.operators.batches import map_batches, sliced
 from overpaint.operators.joins import lookup
 from overpaint.operators.ranking import top_per_group
-from overpaint.runtime import cached, materialize
+from overpaint.runtime import cached, materialize, shuffle_partitions
 from overpaint.schemas import EMBEDDING_SIZE
 
 _BLOCK_KEY = ("cell", "query_block", "chunk_block")
+# A pair of blocks is far more work than its bytes suggest, so pairs get more tasks than an ordinary shuffle.
+_TASKS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,8 @@ class _Block:
 
     def best(self, queries: Directions, count: int, probes: Probes | None = None) -> tuple[pa.Table, int]:
         """The best chunks of one query after another, with their ``score``, and how many each query has."""
-        scores = queries.cosines(self.vectors) if probes is None else self._probed_cosines(queries, probes)
-        columns, best = take_best(scores, count)
+        rough = queries.rough_cosines(self.vectors) if probes is None else self._probed_cosines(queries, probes)
+        columns, best = best_matches(queries, self.vectors, rough, count)
         hits = self.chunks.drop_columns("embedding").take(columns.ravel())
         return hits.append_column("score", pa.array(best.ravel())), columns.shape[1]
 
@@ -76,11 +78,11 @@ class _Block:
         return np.where(np.arange(len(self.chunks)) < smaller_ids, scores >= own, scores > own).sum(axis=1)
 
     def _probed_cosines(self, queries: Directions, probes: Probes) -> np.ndarray:
-        scores = np.full((len(queries), len(self.chunks)), -np.inf)
+        scores = np.full((len(queries), len(self.chunks)), -np.inf, np.float32)
         cells = to_numpy(self.chunks["cell"])
         for cell, visitors in enumerate(probes.visited(queries).T):
             rows, columns = np.flatnonzero(visitors), np.flatnonzero(cells == cell)
-            scores[rows[:, None], columns] = queries[rows].cosines(self.vectors[columns])
+            scores[rows[:, None], columns] = queries[rows].rough_cosines(self.vectors[columns])
         return scores
 
 
@@ -190,6 +192,7 @@ class VectorIndex:
     ) -> DataFrame:
         """Bring each block of a cell's queries together with each block of its chunks. A busy cell has more blocks."""
         block_rows = self._limits.block_rows
+        tasks = _TASKS_PER_PARTITION * shuffle_partitions(routed.sparkSession)
         visits = routed.selectExpr("* except (cells)", "explode(cells) as cell")
         chunks = self._stored.selectExpr("0 as cell" if probes is None else "cell", "chunk_id", "embedding")
         # One row per cell, so its size is bounded.
@@ -199,20 +202,22 @@ class VectorIndex:
             .join(chunks.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) as chunk_blocks")), "cell")
         )
 
-        def dealt(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-            return rows.join(layout, "cell").selectExpr(
+        def dealt(rows: DataFrame, name: str, own: str, other: str) -> GroupedData:
+            # The aliases give each side its own columns, although both descend from the layout.
+            copies = rows.join(layout, "cell").selectExpr(
                 *(f"{column} as {column}" for column in rows.columns),
                 f"pmod(xxhash64({name}), {own}_blocks) as {own}_block",
                 f"explode(sequence(0L, {other}_blocks - 1)) as {other}_block",
             )
+            return copies.repartition(tasks, *_BLOCK_KEY).groupBy(*_BLOCK_KEY)
 
-        def run(asking: pa.Table, held: pa.Table) -> pa.Table:
-            block = _Block(held.select(["chunk_id", "embedding"]))
-            batches = sliced(iter(asking.to_batches()), len(held))
+        def run(query_block: pa.Table, chunk_block: pa.Table) -> pa.Table:
+            block = _Block(chunk_block.select(["chunk_id", "embedding"]))
+            batches = sliced(iter(query_block.to_batches()), len(chunk_block))
             return pa.concat_tables(compare(block, batch) for batch in batches)
 
-        left = dealt(visits, key, "query", "chunk").groupBy(*_BLOCK_KEY)
-        return left.cogroup(dealt(chunks, "chunk_id", "chunk", "query").groupBy(*_BLOCK_KEY)).applyInArrow(run, schema)
+        asking, held = dealt(visits, key, "query", "chunk"), dealt(chunks, "chunk_id", "chunk", "query")
+        return asking.cogroup(held).applyInArrow(run, schema)
 
 
 def _lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -72,9 +72,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_payload(kind: str) -> bool:
+    """Whether a column type holds bytes or collections, whose size the optimizer underestimates."""
+    return any(part in kind for part in ("binary", "array<", "map<"))
+
+
 def has_payload(frame: DataFrame) -> bool:
-    """Whether a frame carries bytes or lists, whose size the optimizer underestimates."""
-    return any("binary" in kind or "array" in kind for _, kind in frame.dtypes)
+    return any(is_payload(kind) for _, kind in frame.dtypes)
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
