@@ -27,7 +27,7 @@ from overpaint.schemas import DELIVERIES, PICTURE_STORE
 from overpaint.settings import Settings, load_settings
 from overpaint.sources.files import folder_as_deliveries
 from overpaint.sources.models import load_picture_model
-from overpaint.sources.tables import read_parquet
+from overpaint.sources.tables import read_parquet, write_parquet
 from overpaint.streaming import catalog, monitoring, serving
 from overpaint.streaming.files import Feed
 
@@ -125,7 +125,7 @@ def evaluate(spark: SparkSession, _: Settings, model: str, pairs: str, report: s
 @_command
 def score(spark: SparkSession, _: Settings, store: str, model: str, output: str) -> None:
     """Store a saved model's logits for every picture in the store."""
-    predictions.score_store(spark, store, model).write.mode("overwrite").parquet(output)
+    write_parquet(predictions.score_store(spark, store, model), output)
 
 
 @_command
@@ -212,7 +212,7 @@ def query(spark: SparkSession, _: Settings, name: str, data_dir: str, output: st
         raise ValueError(f"No query named {name!r}; choose from {', '.join(available)}")
     result = available[name](spark, data_dir)
     if output:
-        result.write.mode("overwrite").parquet(output)
+        write_parquet(result, output)
     else:
         result.show()
 
@@ -235,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the current Spark session, or in a new one."""
     arguments = vars(_parser().parse_args(argv))
     command, settings_file = _COMMANDS[arguments.pop("command")], arguments.pop("settings")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

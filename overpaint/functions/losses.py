@@ -12,11 +12,13 @@ _DICE_EPSILON = 1e-6
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function. Huge logits give 0 or 1."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-logits))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
+    """Each row's class probabilities."""
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 

@@ -38,6 +38,7 @@ class Network:
         return cls.from_layers({ENCODER: encoder, **layers})
 
     def with_parameters(self, parameters: np.ndarray) -> "Network":
+        """The same shape with a copy of other weights."""
         return dataclasses.replace(self, parameters=parameters.astype(np.float32))
 
     def layers(self) -> dict[str, np.ndarray]:

@@ -30,12 +30,14 @@ def interleave(planes: np.ndarray) -> np.ndarray:
 
 
 def normalize(planes: np.ndarray) -> np.ndarray:
+    """Values from 0 to 255 as standardised tensors."""
     tensors = planes * (1 / (255 * CHANNEL_STD))
     tensors -= CHANNEL_MEAN / CHANNEL_STD
     return tensors
 
 
 def denormalize(tensors: np.ndarray) -> np.ndarray:
+    """Standardised tensors as bytes again."""
     return resampling.to_bytes((tensors * CHANNEL_STD + CHANNEL_MEAN) * 255)
 
 
@@ -90,6 +92,7 @@ def overlay_heat(planes: np.ndarray, heat: np.ndarray) -> np.ndarray:
 
 
 def mirror(planes: np.ndarray, flipped: np.ndarray) -> np.ndarray:
+    """Reverse the ``flipped`` pictures from left to right."""
     return np.where(flipped[:, None, None, None], planes[..., ::-1], planes)
 
 

@@ -42,6 +42,7 @@ class Directions:
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Directions":
+        """From a matrix with one vector per row."""
         vectors = vectors.astype(np.float64)
         _, exponents = np.frexp(np.sqrt(np.vecdot(vectors, vectors)))
         values = np.rint(vectors * np.ldexp(1.0, _GRID_BITS - exponents)[:, None])

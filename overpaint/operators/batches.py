@@ -17,6 +17,7 @@ from overpaint.runtime import ship_package
 _SLICE_VALUES = 2 << 20
 # The most vectors, and the most numbers in all, that one process adds up.
 _MAX_FAN_IN, _MAX_GATHERED_VALUES = 32, 32 << 20
+_MAX_SUM_LENGTH = 128 << 20
 
 BatchRoutine = Callable[[pa.RecordBatch], Mapping[str, np.ndarray | pa.Array]]
 
@@ -69,6 +70,8 @@ def sum_partitions(
 
     They are added in a tree and in a fixed order, so no process holds more than a few and the sum is repeatable.
     """
+    if length > _MAX_SUM_LENGTH:
+        raise ValueError(f"A sum of {length} numbers is too large to gather in one process")
     ship_package(frame.sparkSession)
     schema = "part int, total binary"
     fan_in = max(2, min(_MAX_FAN_IN, _MAX_GATHERED_VALUES // length))

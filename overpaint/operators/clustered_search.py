@@ -13,7 +13,7 @@ from overpaint.functions.arrow import to_numpy
 from overpaint.functions.draws import uniform
 from overpaint.functions.vectors import Directions, is_usable
 from overpaint.operators.batches import sliced, sum_partitions
-from overpaint.operators.search import Probes, SearchLimits, VectorIndex
+from overpaint.operators.search import Probes, SearchLimits, prepare_index
 from overpaint.runtime import materialize, run_together
 from overpaint.schemas import EMBEDDING_SIZE
 from overpaint.settings import DEFAULT_SEED
@@ -44,9 +44,9 @@ def approximate_nearest(
     )
     size = stored.count()
     if not size:
-        return VectorIndex(stored, limits=limits).nearest(queries, count)
+        return prepare_index(stored, limits=limits).nearest(queries, count)
     centroids = _cluster(stored, size)
-    index = VectorIndex(stored, limits=limits, centroids=centroids)
+    index = prepare_index(stored, limits=limits, centroids=centroids)
     exact = index.nearest(trial.selectExpr("*", "embedding as asked"), count).select("asked", "hits.cell")
     sizes = np.array([index.cell_sizes.get(cell, 0) for cell in range(len(centroids))])
     probes = Probes(centroids, sizes, _cells_needed(exact.toArrow(), centroids, recall), count)

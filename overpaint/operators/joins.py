@@ -5,26 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overpaint.runtime import fits_broadcast, has_payload, is_payload, shuffle_partitions
+from overpaint.runtime import broadcast_threshold, fits_broadcast, has_payload, is_payload, shuffle_partitions
 
 _ROWS_PER_SALT = 1000
 _SALTS_PER_PARTITION = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    keys_from: DataFrame | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, which has one row per key. Null keys match each other.
 
-    A table within the session's broadcast threshold is broadcast. Otherwise both sides are shuffled, with the rows
-    of each frequent key dealt over several tasks that each get a copy of its table row. Frequent keys are counted
-    in ``rows``, or in ``keys_from`` if that is an earlier and cheaper form of them.
+    A table whose measured ``table_bytes``, or else its estimated size, is within the session's broadcast threshold
+    is broadcast. Otherwise both sides are shuffled, with the rows of each frequent key dealt over several tasks
+    that each get a copy of its table row. Frequent keys are counted in ``rows``, or in ``keys_from`` if that is an
+    earlier and cheaper form of them.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
     aliases = {key: f"_table_{key}" for key in on}
     match = " and ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    small = fits_broadcast(table)
+    small = fits_broadcast(table) if table_bytes is None else table_bytes <= broadcast_threshold(rows.sparkSession)
     # A stream's keys cannot be counted ahead, but each of its batches is of bounded size.
     if small or rows.isStreaming:
         renamed = table.withColumnsRenamed(aliases)

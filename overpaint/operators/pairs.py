@@ -16,7 +16,7 @@ from overpaint.operators.batches import map_batches
 from overpaint.operators.joins import lookup
 from overpaint.operators.pictures import center_crops
 from overpaint.operators.ranking import with_random_position
-from overpaint.runtime import broadcast_threshold, materialize
+from overpaint.runtime import broadcast_threshold, materialize_measured
 from overpaint.schemas import CLASS_TASKS, MANIFEST, SPLITS
 from overpaint.settings import DEFAULT_SEED, BlendSettings, SplitShares, SynthesisSettings
 
@@ -40,6 +40,7 @@ def file_paths() -> list[Column]:
 
 
 def pair_count(works: DataFrame, settings: SynthesisSettings) -> int:
+    """How many pairs to draw: as many as the settings say, or else a number for each work."""
     return settings.pairs if settings.pairs is not None else settings.pairs_per_work * works.count()
 
 
@@ -80,21 +81,19 @@ class Pool:
     total_bytes: int
 
 
-def pair_pool(works: DataFrame, usable: DataFrame, seed: int) -> Pool:
+def pair_pool(works: DataFrame, usable: DataFrame, seed: int, usable_bytes: int | None = None) -> Pool:
     """The works whose filename is a ``path`` of ``usable``, with its ``pixels`` if it has any.
 
     Fails unless every split can form a pair.
     """
     listed = works.where(f"split in {SPLITS}").select("split", "phash", "filename", *_INDEXES)
-    matched = lookup(listed, usable.withColumnRenamed("path", "filename"), ["filename"], "inner")
+    by_filename = usable.withColumnRenamed("path", "filename")
+    matched = lookup(listed, by_filename, ["filename"], "inner", table_bytes=usable_bytes)
     numbered = with_random_position(matched, ["split"], ["phash", "filename", *_INDEXES], seed, "pool")
-    stored = materialize(numbered.drop("phash", "group_rows"))
-    lengths = (f"octet_length({name})" for name, kind in stored.dtypes if kind in ("string", "binary"))
-    total_bytes, *counts = stored.selectExpr(
-        f"sum({8 * len(stored.columns)} + {' + '.join(lengths)})", *(f"count_if(split = '{split}')" for split in SPLITS)
-    ).first()
-    sizes = dict(zip(SPLITS, counts))
-    if min(counts) < 2:
+    per_split = (f"count_if(split = '{split}') as {split}" for split in SPLITS)
+    stored, sizes = materialize_measured(numbered.drop("phash", "group_rows"), *per_split)
+    total_bytes = sizes.pop("total_bytes")
+    if min(sizes.values()) < 2:
         raise ValueError(f"Every split needs two works with a readable picture, but they have {sizes}")
     return Pool(stored, sizes, total_bytes)
 
@@ -139,18 +138,25 @@ def draw_pairs(pool: Pool, pairs: int, settings: SynthesisSettings) -> DataFrame
     return named.selectExpr(*MANIFEST.names, "opacity", *(name for name in named.columns if name.endswith("_pixels")))
 
 
-def source_squares(store: DataFrame, wanted: DataFrame, side: int) -> DataFrame:
-    """The central square of each readable picture whose ``path`` is wanted, resized once however often it is used."""
+def source_squares(store: DataFrame, wanted: DataFrame, side: int) -> tuple[DataFrame, int]:
+    """The central square of each readable picture whose ``path`` is wanted, and their size in bytes.
+
+    They are stored, so a picture is resized once however often it is used.
+    """
     needed = store.join(wanted.distinct(), "path", "left_semi")
-    return materialize(center_crops(needed, side).select("path", "pixels"))
+    squares, figures = materialize_measured(center_crops(needed, side).select("path", "pixels"))
+    return squares, figures["total_bytes"]
 
 
-def join_sources(pairs: DataFrame, by_path: DataFrame, column: str, how: str) -> DataFrame:
+def join_sources(
+    pairs: DataFrame, by_path: DataFrame, column: str, how: str, table_bytes: int | None = None
+) -> DataFrame:
     """Replace both sources' names with ``<side>_<column>``, looked up in a table with one row per ``path``."""
     joined = pairs
     for side in SIDES:
-        table = by_path.selectExpr(f"path as {side}_source", f"{column} as {side}_{column}")
-        joined = lookup(joined, table, [f"{side}_source"], how, keys_from=pairs).drop(f"{side}_source")
+        source = f"{side}_source"
+        table = by_path.selectExpr(f"path as {source}", f"{column} as {side}_{column}")
+        joined = lookup(joined, table, [source], how, keys_from=pairs, table_bytes=table_bytes).drop(source)
     return joined
 
 

@@ -4,12 +4,14 @@ An index that is measured to be small is broadcast, and the queries never move.
 are the queries; a task multiplies one block by another and passes on only each query's best few.
 """
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ class Probes:
     min_chunks: int
 
     def visited(self, queries: Directions) -> np.ndarray:
+        """A boolean matrix of queries by cells."""
         order = np.argsort(-queries.cosines(self.centroids), axis=1, kind="stable")
         chunks_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
         visited = np.empty(order.shape, bool)
@@ -86,72 +89,100 @@ class _Block:
         return scores
 
 
-class VectorIndex:
-    """Records with a unique ``chunk_id`` and a usable ``embedding``, made ready for any number of searches.
+class VectorIndex(ABC):
+    """Chunks that :func:`prepare_index` has made ready for any number of searches."""
 
-    Hits carry the text columns named in ``fields``. With ``centroids``, each chunk belongs to the nearest one's
-    cell, and hits carry that too.
-    """
-
-    def __init__(
-        self,
-        records: DataFrame,
-        fields: Sequence[str] = (),
-        limits: SearchLimits = SearchLimits(),
-        centroids: Directions | None = None,
-    ) -> None:
-        self._limits = limits
-        self._extras = dict.fromkeys(fields, "string") | ({} if centroids is None else {"cell": "int"})
-        chunks = records.select("chunk_id", "embedding", *fields)
-        text_bytes = f"octet_length(concat_ws('', {', '.join(['chunk_id', *fields])}))"
-        with cached(chunks if centroids is None else _packed(chunks, centroids)) as held:
-            sizes = held.groupBy(F.expr("int(0)" if centroids is None else "cell").alias("cell")).agg(
-                F.expr("count(*) as chunks"),
-                F.expr(f"sum({text_bytes}) as text"),
-                F.expr(f"max({text_bytes}) as longest"),
-            )
-            cells = sizes.collect()
-            self.cell_sizes = {cell.cell: cell.chunks for cell in cells}
-            self.size = sum(self.cell_sizes.values())
-            self._longest_text = max((cell.longest for cell in cells), default=0)
-            self._broadcast = self._stored = None
-            if sum(cell.text for cell in cells) + 4 * EMBEDDING_SIZE * self.size <= limits.broadcast_bytes:
-                self._broadcast = records.sparkSession.sparkContext.broadcast(_Block(held.toArrow()))
-            else:
-                self._stored = materialize(_packed(held, None) if centroids is None else held)
+    def __init__(self, cell_sizes: Mapping[int, int], extras: Mapping[str, str]) -> None:
+        self.cell_sizes = cell_sizes
+        self._extras = list(extras)
+        self._hit_types = {"chunk_id": "string", "score": "double", **extras}
 
     def nearest(self, queries: DataFrame, count: int, probes: Probes | None = None) -> DataFrame:
         """Replace each query's ``embedding`` with ``hits``: its nearest chunks, best first, ties to the smaller id.
 
         A query without a usable embedding gets no hits. Without ``probes``, each is compared with the whole index.
         """
-        queries = queries.withColumn("embedding", F.when(is_usable("embedding"), F.col("embedding")))
-        hit = {"chunk_id": "string", "score": "double"} | self._extras
-        if self._broadcast is None:
-            return self._nearest_in_blocks(queries, count, probes, list(hit))
-        shared = self._broadcast
+        usable_or_null = F.when(is_usable("embedding"), F.col("embedding"))
+        return self._nearest(queries.withColumn("embedding", usable_or_null), count, probes)
+
+    @abstractmethod
+    def own_ranks(self, queries: DataFrame) -> DataFrame:
+        """For rows of (own_id, own_embedding, embedding): ``own_rank``, that chunk's place from 1 under that query."""
+
+    @abstractmethod
+    def _nearest(self, queries: DataFrame, count: int, probes: Probes | None) -> DataFrame:
+        """:meth:`nearest` for embeddings that are usable or null."""
+
+
+def prepare_index(
+    records: DataFrame,
+    fields: Sequence[str] = (),
+    limits: SearchLimits = SearchLimits(),
+    centroids: Directions | None = None,
+) -> VectorIndex:
+    """Measure records that have a unique ``chunk_id`` and a usable ``embedding``, and choose how to search them.
+
+    Hits carry the text columns named in ``fields``. With ``centroids``, each chunk belongs to the nearest one's
+    ``cell``, and hits carry that too; otherwise all are in cell 0.
+    """
+    extras = dict.fromkeys(fields, "string")
+    chunks = records.select("chunk_id", "embedding", *fields)
+    if centroids is not None:
+        chunks, extras = _packed(chunks, centroids), extras | {"cell": "int"}
+    text_bytes = f"octet_length(concat_ws('', {', '.join(['chunk_id', *fields])}))"
+    with cached(chunks):
+        per_cell = chunks.groupBy(F.expr("int(0) as cell") if centroids is None else "cell")
+        cells = per_cell.agg(
+            F.expr("count(*) as chunks"),
+            F.expr(f"sum({text_bytes} + {4 * EMBEDDING_SIZE}) as total_bytes"),
+            F.expr(f"max({text_bytes}) as longest_text"),
+        ).collect()
+        sizes = {cell.cell: cell.chunks for cell in cells}
+        if sum(cell.total_bytes for cell in cells) > limits.broadcast_bytes:
+            stored = materialize(_packed(chunks, None) if centroids is None else chunks)
+            return _BlockedIndex(sizes, extras, stored, limits.block_rows)
+        shared = records.sparkSession.sparkContext.broadcast(_Block(chunks.toArrow()))
+        return _BroadcastIndex(sizes, extras, shared, max((cell.longest_text for cell in cells), default=0))
+
+
+class _BroadcastIndex(VectorIndex):
+    """A small index, which every task holds whole."""
+
+    def __init__(self, cell_sizes: Mapping[int, int], extras: Mapping[str, str], shared: Broadcast, longest_text: int):
+        super().__init__(cell_sizes, extras)
+        self._shared, self._longest_text, self._size = shared, longest_text, sum(cell_sizes.values())
+
+    def own_ranks(self, queries: DataFrame) -> DataFrame:
+        shared = self._shared
+
+        def rank(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+            return {"own_rank": shared.value.ahead_of_own(batch) + 1}
+
+        vectors = ["embedding", "own_embedding"]
+        return map_batches(queries, rank, "own_rank int", drops=vectors, values_per_row=self._size)
+
+    def _nearest(self, queries: DataFrame, count: int, probes: Probes | None) -> DataFrame:
+        shared, names = self._shared, list(self._hit_types)
 
         def search(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             hits, each = shared.value.best(Directions.from_arrow(batch["embedding"].drop_null()), count, probes)
-            fields = pa.StructArray.from_arrays([hits[name].combine_chunks() for name in hit], list(hit))
+            fields = pa.StructArray.from_arrays([hits[name].combine_chunks() for name in names], names)
             return {"hits": _lists(fields, to_numpy(batch["embedding"].is_valid()) * each)}
 
-        adds = f"hits array<struct<{', '.join(f'{name}: {kind}' for name, kind in hit.items())}>>"
-        return map_batches(queries, search, adds, drops=["embedding"], values_per_row=self._work_per_query(count))
+        adds = f"hits array<struct<{', '.join(map(' '.join, self._hit_types.items()))}>>"
+        # A query gives rise to a score for every chunk, and to the texts of its hits.
+        values = self._size + count * self._longest_text // 8
+        return map_batches(queries, search, adds, drops=["embedding"], values_per_row=values)
 
-    def own_ranks(self, queries: DataFrame) -> DataFrame:
-        """For rows of (own_id, own_embedding, embedding): ``own_rank``, that chunk's place from 1 under that query."""
-        if self._broadcast is not None:
-            shared = self._broadcast
-            ranked = map_batches(
-                queries,
-                lambda batch: {"own_rank": shared.value.ahead_of_own(batch) + 1},
-                "own_rank int",
-                drops=["embedding", "own_embedding"],
-                values_per_row=self._work_per_query(0),
-            )
-            return ranked.select("own_id", "own_rank")
 
+class _BlockedIndex(VectorIndex):
+    """A large index, stored in shared scratch space and met block by block."""
+
+    def __init__(self, cell_sizes: Mapping[int, int], extras: Mapping[str, str], stored: DataFrame, block_rows: int):
+        super().__init__(cell_sizes, extras)
+        self._stored, self._block_rows = stored, block_rows
+
+    def own_ranks(self, queries: DataFrame) -> DataFrame:
         def count_ahead(block: _Block, batch: pa.RecordBatch) -> pa.Table:
             return pa.table({"own_id": batch["own_id"], "ahead": block.ahead_of_own(batch)})
 
@@ -159,11 +190,7 @@ class VectorIndex:
         counts = self._compare_blocks(routed, "own_id", None, count_ahead, "own_id string, ahead bigint")
         return counts.groupBy("own_id").agg(F.expr("int(sum(ahead) + 1) as own_rank"))
 
-    def _work_per_query(self, count: int) -> int:
-        """The values that one query gives rise to: a score for every chunk, and the texts of its hits."""
-        return self.size + count * self._longest_text // 8
-
-    def _nearest_in_blocks(self, queries: DataFrame, count: int, probes: Probes | None, hit: list[str]) -> DataFrame:
+    def _nearest(self, queries: DataFrame, count: int, probes: Probes | None) -> DataFrame:
         def search(block: _Block, batch: pa.RecordBatch) -> pa.Table:
             hits, each = block.best(Directions.from_arrow(batch["embedding"]), count)
             digests = batch["digest"].take(np.arange(len(batch)).repeat(each))
@@ -177,7 +204,7 @@ class VectorIndex:
         best = top_per_group(candidates, ["digest"], [F.desc("score"), "chunk_id"], count, "place")
         if self._extras:
             best = lookup(materialize(best), self._stored.select("chunk_id", *self._extras), ["chunk_id"])
-        in_order = f"sort_array(collect_list(struct(place, struct({', '.join(hit)}) as hit)))"
+        in_order = f"sort_array(collect_list(struct(place, struct({', '.join(self._hit_types)}) as hit)))"
         lists = best.groupBy("digest").agg(F.expr(f"{in_order}.hit as hits"))
         answered = lookup(routed.drop("embedding", "cells"), lists, ["digest"])
         return answered.drop("digest").withColumn("hits", F.expr("coalesce(hits, array())"))
@@ -191,15 +218,14 @@ class VectorIndex:
         schema: str,
     ) -> DataFrame:
         """Bring each block of a cell's queries together with each block of its chunks. A busy cell has more blocks."""
-        block_rows = self._limits.block_rows
         tasks = _TASKS_PER_PARTITION * shuffle_partitions(routed.sparkSession)
         visits = routed.selectExpr("* except (cells)", "explode(cells) as cell")
         chunks = self._stored.selectExpr("0 as cell" if probes is None else "cell", "chunk_id", "embedding")
         # One row per cell, so its size is bounded.
         layout = F.broadcast(
             visits.groupBy("cell")
-            .agg(F.expr(f"ceil(count(*) / {block_rows}) as query_blocks"))
-            .join(chunks.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) as chunk_blocks")), "cell")
+            .agg(F.expr(f"ceil(count(*) / {self._block_rows}) as query_blocks"))
+            .join(chunks.groupBy("cell").agg(F.expr(f"ceil(count(*) / {self._block_rows}) as chunk_blocks")), "cell")
         )
 
         def dealt(rows: DataFrame, name: str, own: str, other: str) -> GroupedData:

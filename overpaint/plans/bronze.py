@@ -20,12 +20,13 @@ from overpaint.plans.reports import log
 from overpaint.runtime import cached, run_together
 from overpaint.schemas import BRONZE, CATALOG, CATALOG_INTEGERS, CATALOG_VERSION, DELIVERIES
 from overpaint.sources import exports, storage
-from overpaint.sources.tables import read_parquet
+from overpaint.sources.tables import read_parquet, write_parquet
 
 SOURCE_DATASET = "art-catalog"
 
 
 def audit_location(bronze_location: str) -> str:
+    """Where a bronze layer's audit lies: beside it."""
     return f"{bronze_location.rstrip('/')}_audit"
 
 
@@ -103,7 +104,7 @@ def _audit_and_store(catalog: DataFrame, validate: Callable[[], dict[str, Any]],
         "schema_version": CATALOG_VERSION,
         "ingestion_id": uuid.uuid4().hex[:8],
     }
-    with_lineage(catalog, lineage).write.mode("overwrite").parquet(bronze_location)
+    write_parquet(with_lineage(catalog, lineage), bronze_location)
     report = lineage | {
         "record_count": quality["record_count"],
         "schema_validation": validation,

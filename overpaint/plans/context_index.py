@@ -7,7 +7,7 @@ from overpaint.functions.language import TextEncoder, hashed_words
 from overpaint.functions.vectors import is_usable
 from overpaint.operators import chunks
 from overpaint.operators.prompts import HITS_PER_REQUEST, hit_rows
-from overpaint.operators.search import VectorIndex
+from overpaint.operators.search import VectorIndex, prepare_index
 from overpaint.plans.gold import read_vocabularies, read_works
 from overpaint.plans.reports import log, publish_report
 from overpaint.runtime import cached, run_together
@@ -76,7 +76,7 @@ def open_index(spark: SparkSession, index_location: str) -> VectorIndex:
     table = index_table(spark, index_location)
     if not table.exists():
         raise FileNotFoundError(f"There is no context index at {index_location}; build one first")
-    return VectorIndex(table.read(), ["text"])
+    return prepare_index(table.read(), ["text"])
 
 
 def search_texts(

@@ -11,7 +11,7 @@ from overpaint.runtime import materialize
 from overpaint.schemas import CLASS_TASKS, GOLD, SPLITS, UNMAPPED_INDEX, VOCABULARIES
 from overpaint.settings import GoldSettings
 from overpaint.sources import exports, storage
-from overpaint.sources.tables import read_parquet
+from overpaint.sources.tables import read_parquet, write_parquet
 
 
 def labels_location(gold_location: str) -> str:
@@ -32,12 +32,13 @@ def build_gold(
     gold = sampling.with_split(labels.encode_labels(kept, vocabularies), ["phash"], settings.shares, settings.seed)
 
     counts = Observation()
-    gold.observe(
+    observed = gold.observe(
         counts,
         *(F.expr(f"count_if(split = '{split}') as {split}_rows") for split in SPLITS),
         F.expr(f"count_if(artist_idx != {UNMAPPED_INDEX}) as rows_with_artist_index"),
         F.expr(f"count_if(artist_idx = {UNMAPPED_INDEX}) as rows_without_artist_index"),
-    ).write.parquet(gold_location, mode="overwrite", partitionBy="split")
+    )
+    write_parquet(observed, gold_location, "split")
 
     stored = read_parquet(spark, gold_location, GOLD)
     exports.write_labels(stored, vocabularies, labels_location(gold_location))

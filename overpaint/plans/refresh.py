@@ -54,6 +54,7 @@ class Lake:
 
     @property
     def labels(self) -> str:
+        """Gold's CSV release."""
         return gold.labels_location(self.gold)
 
 

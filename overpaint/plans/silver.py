@@ -12,7 +12,7 @@ from overpaint.runtime import cached, materialize, run_together
 from overpaint.schemas import CATALOG, LABEL_COLUMNS, SILVER, SILVER_ENTRIES
 from overpaint.settings import CleaningRules
 from overpaint.sources.keyed_table import KeyedTable
-from overpaint.sources.tables import read_parquet
+from overpaint.sources.tables import read_parquet, write_parquet
 
 
 def build_silver(
@@ -21,7 +21,7 @@ def build_silver(
     """Replace silver with the cleaned bronze layer, report the rows left after each step, and return it."""
 
     def store(silver: DataFrame) -> DataFrame:
-        silver.write.mode("overwrite").parquet(silver_location)
+        write_parquet(silver, silver_location)
         return read_parquet(spark, silver_location, SILVER)
 
     figures = _clean_and_count(read_parquet(spark, bronze_location, CATALOG), store, rules)

@@ -1,7 +1,6 @@
 """The catalog, from delivered files through bronze and silver to gold."""
 
-import uuid
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from overpaint.operators import audit, cleaning, deliveries, labels, releases, sampling
@@ -13,6 +12,7 @@ from overpaint.sources import exports
 from overpaint.sources.tables import read_table, row_address, table_location
 
 _PREVIEW_ROWS = 5
+_BRONZE_TABLE, _SILVER_TABLE = "overpaint_bronze", "overpaint_silver"
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,12 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the catalog from one named table into another, and return the counts that verify the refresh."""
+    """Refresh the named tables ``overpaint_bronze`` and ``overpaint_silver``, and return the counts that verify it."""
     folder = scratch_location(spark, "tables")
-    bronze_table, silver_table = (f"overpaint_{layer}_{uuid.uuid4().hex}" for layer in ("bronze", "silver"))
-    read_table(spark, data_dir, "artworks").write.saveAsTable(bronze_table, format="parquet", path=f"{folder}/bronze")
-    counts = silver.refresh_silver_table(spark, bronze_table, silver_table, f"{folder}/silver")
-    return spark.sql("select " + ", ".join(f"{count}L as {name}" for name, count in counts.items()))
+    artworks = read_table(spark, data_dir, "artworks")
+    artworks.write.saveAsTable(_BRONZE_TABLE, format="parquet", mode="overwrite", path=f"{folder}/bronze")
+    counts = silver.refresh_silver_table(spark, _BRONZE_TABLE, _SILVER_TABLE, f"{folder}/silver")
+    return spark.createDataFrame(pa.Table.from_pylist([counts]))
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from overpaint.operators import chunks, prompts
 from overpaint.operators.clustered_search import approximate_nearest
-from overpaint.operators.search import VectorIndex
+from overpaint.operators.search import VectorIndex, prepare_index
 from overpaint.plans import context_index, predictions
 from overpaint.runtime import scratch_location, spread
 from overpaint.schemas import CLASS_TASKS
@@ -27,7 +27,7 @@ def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _with_hits(spark: SparkSession, data_dir: str, fields: Sequence[str], *columns: str) -> DataFrame:
-    index = VectorIndex(_records(spark, data_dir), fields)
+    index = prepare_index(_records(spark, data_dir), fields)
     return index.nearest(_requests(spark, data_dir, *columns), prompts.HITS_PER_REQUEST)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from overpaint.operators.chunks import current_records
-from overpaint.operators.search import VectorIndex
+from overpaint.operators.search import prepare_index
 from overpaint.plans.context_index import index_table
 from overpaint.plans.silver import read_silver
 from overpaint.runtime import scratch_location
@@ -51,7 +51,7 @@ def stream_vector_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_context_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up context for each finding as it arrives."""
     requests, output = _feed_and_output(spark, data_dir, "context_requests")
-    index = VectorIndex(current_records(read_table(spark, data_dir, "chunk_writes")), ["text"])
+    index = prepare_index(current_records(read_table(spark, data_dir, "chunk_writes")), ["text"])
     serving.retrieve_context(spark, requests, index, output).awaitTermination()
     return serving.context_answers(spark, output).read()
 

@@ -13,7 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from overpaint.sources import storage
@@ -50,6 +50,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def materialize_measured(frame: DataFrame, *figures: str) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`materialize` a frame of plain columns, learning its exact ``total_bytes`` and other aggregates on the way.
+
+    They are observed in the writing stage, where Spark counts each task once even if it is retried.
+    """
+    widths = (
+        f"nvl(octet_length({name}), 0) + 8" if kind in ("string", "binary") else "8" for name, kind in frame.dtypes
+    )
+    aggregates = [f"coalesce(sum({' + '.join(widths)}), 0) as total_bytes", *figures]
+    seen = Observation()
+    return materialize(frame.observe(seen, *map(F.expr, aggregates))), seen.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Its lineage stays, so lost parts are recomputed."""
@@ -64,6 +77,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which stands for the size of the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -78,6 +92,7 @@ def is_payload(kind: str) -> bool:
 
 
 def has_payload(frame: DataFrame) -> bool:
+    """Whether any of a frame's columns :func:`is_payload`."""
     return any(is_payload(kind) for _, kind in frame.dtypes)
 
 

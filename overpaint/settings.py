@@ -90,6 +90,7 @@ class LossSettings:
     label_smoothing: float = 0.1
 
     def weight(self, task: str) -> float:
+        """A task's weight in the total loss."""
         return getattr(self, task)
 
 

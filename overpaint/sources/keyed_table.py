@@ -28,6 +28,7 @@ class KeyedTable:
     compact_after: int = 16
 
     def exists(self) -> bool:
+        """Whether any upsert has finished."""
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:

@@ -27,6 +27,7 @@ class OnnxModel:
         return cls(file_name, _session(file_name).get_inputs()[0].shape[-1])
 
     def logits(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
+        """Every output of the graph, by name."""
         session = _session(self.file_name)
         tasks = [output.name for output in session.get_outputs()]
         return dict(zip(tasks, session.run(tasks, {session.get_inputs()[0].name: inputs.astype(np.float32)})))

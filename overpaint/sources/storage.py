@@ -19,11 +19,13 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing."""
     file_system, path = _resolve(spark, location)
     return file_system.isFile(path)
 

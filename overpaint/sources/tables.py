@@ -26,17 +26,26 @@ THUMBNAIL_SIDE = 16
 
 
 def table_location(data_dir: str, name: str) -> str:
+    """Where a standard table lies in the folder that holds them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def table_locations(data_dir: str, *names: str) -> list[str]:
+    """:func:`table_location` of several tables."""
     return [table_location(data_dir, name) for name in names]
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a Parquet file or folder."""
     return spark.read.schema(schema).parquet(location)
 
 
+def write_parquet(frame: DataFrame, location: str, *partition_by: str) -> None:
+    """Replace a whole table, whatever the session says about overwriting single partitions."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(location, partitionBy=list(partition_by) or None)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables, from the folder that holds them."""
     return read_parquet(spark, table_location(data_dir, name), STANDARD_TABLES[name])

@@ -38,6 +38,7 @@ class Feed:
     every: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The files' rows as a stream."""
         # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
         only_itself = f"{self.location[:-1]}[{self.location[-1]}]"
         source = only_itself if storage.is_file(spark, self.location) else self.location

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from overpaint.operators.deliveries import delivered_lines
 from overpaint.plans import bronze, gold, landing, silver
 from overpaint.plans.reports import read_report
 from overpaint.queries import catalog, catalog_sql
@@ -53,6 +54,14 @@ def test_stored_paths_stay_below_the_root_and_never_clash(paths):
     assert not any(other.startswith(path + "/") for path in stored for other in stored)
 
 
+def test_fields_are_those_of_python_s_csv_reader_even_in_a_huge_line(spark, odd_dir):
+    huge = delivery(-1, "huge.csv", 1, 'header\nx,"' + 'a,""b"" ' * 200_000 + '",z')
+    csv.field_size_limit(len(huge["content"]))
+    lines = rows_of(delivered_lines(frame_of(spark, "catalog_files", [*stored_rows(odd_dir, "catalog_files"), huge])))
+    assert len(lines) > 500
+    assert all([line["fields"]] == list(csv.reader([line["line_text"]])) for line in lines if line["line_no"] > 1)
+
+
 def test_bronze_keeps_every_current_record_under_one_lineage(spark, any_dir):
     stored = catalog.bronze_ingest(spark, any_dir)
     assert_matches_sql(stored.select(*CATALOG.names), catalog_sql.CURRENT_RECORDS, any_dir)

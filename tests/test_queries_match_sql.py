@@ -13,7 +13,7 @@ from overpaint.queries import (
     retrieval_sql,
     streams,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 STATED_IN_SQL = {
     catalog.land_raw_files: catalog_sql.LANDED_FILES,
@@ -76,7 +76,9 @@ def test_on_generated_tables(spark, data_dir, query):
 
 @each_query
 def test_on_odd_tables_with_the_plans_for_large_data(spark, odd_dir, nothing_is_small, query):
-    assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
+    expected = run_sql(STATED_IN_SQL[query], odd_dir)
+    assert expected
+    assert_same_rows(rows_of(query(spark, odd_dir)), expected)
 
 
 @each_query

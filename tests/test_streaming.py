@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from overpaint.operators.chunks import current_records
-from overpaint.operators.search import VectorIndex
+from overpaint.operators.search import prepare_index
 from overpaint.plans.context_index import index_table, rejected_writes
 from overpaint.plans.silver import read_silver
 from overpaint.queries import catalog_sql, metrics_sql, models, retrieval_sql, streams
@@ -83,7 +83,7 @@ def test_index(spark, odd_dir, feed_roughly, output):
 
 
 def test_context(spark, odd_dir, feed_roughly, output):
-    index = VectorIndex(current_records(read_table(spark, odd_dir, "chunk_writes")), ["text"])
+    index = prepare_index(current_records(read_table(spark, odd_dir, "chunk_writes")), ["text"])
     feed_roughly("context_requests", lambda feed: serving.retrieve_context(spark, feed, index, output))
     assert_matches_sql(serving.context_answers(spark, output).read(), retrieval_sql.CONTEXT_ANSWERS, odd_dir)
 
