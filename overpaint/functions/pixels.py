@@ -1,6 +1,6 @@
 """Arithmetic on the pixels of stacked pictures. Parameters given as arrays hold one value per picture."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ _HEAT_SCALE = (
     ((0.0, 0.11, 0.34, 0.65), (0.5, 1.0, 1.0, 0.0)),
 )
 _HEAT_OPACITY = 0.4
+_GRAIN_STREAM, _UNEVENNESS_STREAM = range(2)
 MASK_WHITE_FROM = 128
 
 
@@ -51,29 +52,38 @@ def mask_targets(masks: pa.StructArray, side: int) -> np.ndarray:
     return map_planes(masks, lambda planes, _: resampling.nearest(planes[:, 0], side, side) >= MASK_WHITE_FROM)
 
 
-def add_grain(planes: np.ndarray, generators: Sequence[np.random.Generator], strength: float) -> np.ndarray:
+def _generators(seeds: np.ndarray, stream: int) -> Iterator[np.random.Generator]:
+    """One generator, restarted from each well-mixed seed in turn, which is far cheaper than making one per picture."""
+    bits = np.random.PCG64(stream)
+    generator, start = np.random.Generator(bits), bits.state
+    for seed in seeds.tolist():
+        start["state"]["state"] = seed << 64 | seed
+        bits.state = start
+        yield generator
+
+
+def add_grain(planes: np.ndarray, seeds: np.ndarray, strength: float) -> np.ndarray:
     """Add normal noise with a deviation of ``strength`` times 255, and cut the result down to bytes."""
-    noise = np.stack([generator.standard_normal(planes.shape[1:], np.float32) for generator in generators])
+    noise = np.empty(planes.shape, np.float32)
+    for own, generator in zip(noise, _generators(seeds, _GRAIN_STREAM)):
+        generator.standard_normal(dtype=np.float32, out=own)
     return (planes + noise * np.float32(strength * 255)).clip(0, 255).astype(np.uint8)
 
 
 def overpaint(
-    top: np.ndarray,
-    hidden: np.ndarray,
-    alpha: np.ndarray,
-    generators: Sequence[np.random.Generator],
-    settings: BlendSettings,
+    top: np.ndarray, hidden: np.ndarray, alpha: np.ndarray, seeds: np.ndarray, settings: BlendSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lay square pictures over others. Returns the composites and the masks of where the lower ones show."""
     side = top.shape[-1]
     opacity = alpha[:, None, None, None]
     if settings.unevenness:
+        generators = _generators(seeds, _UNEVENNESS_STREAM)
         bumps = np.stack([generator.random((1, side, side)) for generator in generators]) * 2 - 1
         opacity = opacity + settings.unevenness * resampling.blur(bumps, settings.smoothing_sigma)
     opacity = opacity.clip(settings.min_opacity, settings.max_opacity)
     composites = (hidden + opacity * (top.astype(np.int16) - hidden)).astype(np.uint8)
     if settings.grain:
-        composites = add_grain(composites, generators, settings.grain)
+        composites = add_grain(composites, seeds, settings.grain)
     shows = np.broadcast_to(opacity < settings.opaque_from, (len(top), 1, side, side))
     return composites, shows * np.uint8(255)
 

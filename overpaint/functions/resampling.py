@@ -7,6 +7,8 @@ import numpy as np
 
 # Values converted to floating point at once, so that a full-size scan never is.
 _BAND_VALUES = 4 << 20
+# A thumbnail's weights cost more than applying them, and are kept. A full-size scan's would only fill memory.
+_MAX_REMEMBERED_WEIGHTS = 4096
 
 Window = Callable[[np.ndarray], np.ndarray]
 
@@ -16,7 +18,9 @@ def _triangle(distance: np.ndarray) -> np.ndarray:
 
 
 def _lanczos3(distance: np.ndarray) -> np.ndarray:
-    return np.sinc(distance) * np.sinc(distance / 3) * (np.abs(distance) < 3)
+    weights, near = np.zeros_like(distance), np.abs(distance) < 3
+    weights[near] = np.sinc(distance[near]) * np.sinc(distance[near] / 3)
+    return weights
 
 
 def _weights(window: Window, centres: np.ndarray, old: int | np.ndarray, new: int, outputs: np.ndarray) -> np.ndarray:
@@ -27,12 +31,19 @@ def _weights(window: Window, centres: np.ndarray, old: int | np.ndarray, new: in
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-@lru_cache(maxsize=128)
 def _axis_weights(window: Window, old: int, new: int, kept: int) -> np.ndarray:
     """Weights for resizing a whole axis, of which only the ``kept`` central outputs are needed."""
+    compute = _remembered_axis_weights if old * kept <= _MAX_REMEMBERED_WEIGHTS else _new_axis_weights
+    return compute(window, old, new, kept)
+
+
+def _new_axis_weights(window: Window, old: int, new: int, kept: int) -> np.ndarray:
     return _weights(window, np.arange(old) + 0.5, old, new, (new - kept) // 2 + np.arange(kept))
 
 
+_remembered_axis_weights = lru_cache(maxsize=2048)(_new_axis_weights)
+
+
 def _across(planes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     height = planes.shape[2]
     band = max(1, _BAND_VALUES * height // planes.size)

@@ -156,15 +156,14 @@ def approximate_auc(rows: DataFrame, by: Sequence[str], points: int = 500) -> Da
     )
 
 
-def evaluation_report(rows: DataFrame) -> DataFrame:
-    """All outcomes as rows of (metric, metric_value, examples). A metric that covers no example has no row."""
-    classes = task_metrics(rows, []).selectExpr(
-        "stack(2, task || '_accuracy', accuracy, task || '_f1', weighted_f1) as (metric, metric_value)", "examples"
+def evaluation_report(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All measures as rows of (metric, metric_value, examples). A metric that covers no example has no row."""
+    named = "(metric, metric_value)"
+    classes = task_metrics(rows, by).selectExpr(
+        *by, f"stack(2, task || '_accuracy', accuracy, task || '_f1', weighted_f1) as {named}", "examples"
     )
-    verdicts = rows.selectExpr("'hidden' as task", "hidden_logit", "hidden_target")
-    hidden = detection_metrics(verdicts, ["task"]).selectExpr(
-        "stack(2, 'hidden_accuracy', accuracy, 'hidden_auc', auc) as (metric, metric_value)",
-        "positives + negatives as examples",
+    hidden = detection_metrics(rows, by).selectExpr(
+        *by, f"stack(2, 'hidden_accuracy', accuracy, 'hidden_auc', auc) as {named}", "positives + negatives as examples"
     )
     return classes.unionByName(hidden)
 

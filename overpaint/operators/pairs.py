@@ -168,9 +168,8 @@ def render(
     def paint(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         squares = (to_numpy(batch[f"{name}_pixels"]).reshape(-1, side, side, 3) for name in SIDES)
         top, hidden = (square.transpose(0, 3, 1, 2) for square in squares)
-        seeds = to_numpy(batch["seed"]) if blend.unevenness or blend.grain else ()
-        generators = [np.random.default_rng(value) for value in seeds]
-        composites, masks = pixels.overpaint(top, hidden, to_numpy(batch["opacity"]), generators, blend)
+        opacity, seeds = to_numpy(batch["opacity"]), to_numpy(batch["seed"])
+        composites, masks = pixels.overpaint(top, hidden, opacity, seeds, blend)
         return {"composite_pixels": pixels.interleave(composites), "mask_pixels": masks}
 
     used_up = ["seed", "opacity", *(() if keep_sources else (f"{name}_pixels" for name in SIDES))]

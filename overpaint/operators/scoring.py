@@ -58,6 +58,21 @@ def score_pictures(frame: DataFrame, picture: str, model: PictureModel, tasks: S
     return map_batches(readable, score, _logit_schema(tasks), drops=[picture], values_per_row=3 * model.side**2)
 
 
+def classify_pictures(frame: DataFrame, picture: str, model: PictureModel) -> DataFrame:
+    """Like :func:`score_pictures`, but giving only each ``<task>_idx`` and ``hidden_logit``.
+
+    The long lists of logits then never leave the Python worker.
+    """
+
+    def classify(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        logits = _logit_columns(model, pixels.model_inputs(batch[picture], model.side), [*CLASS_TASKS, "hidden"])
+        return logits | {f"{task}_idx": logits[f"{task}_logits"].argmax(axis=1) for task in CLASS_TASKS}
+
+    adds = "".join(f"{task}_idx int, " for task in CLASS_TASKS) + "hidden_logit float"
+    readable = frame.where(is_readable(picture))
+    return map_batches(readable, classify, adds, drops=[picture], values_per_row=3 * model.side**2)
+
+
 def score_features(frame: DataFrame, model: Network) -> DataFrame:
     """Replace ``features`` with the logits of all the model's heads. Rows without features are left out."""
     tasks = list(model.heads)
@@ -69,14 +84,9 @@ def score_features(frame: DataFrame, model: Network) -> DataFrame:
     return map_batches(present, score, _logit_schema(tasks), drops=["features"], values_per_row=outputs)
 
 
-def with_predicted_classes(scored: DataFrame, tasks: Sequence[str] = CLASS_TASKS) -> DataFrame:
-    """Replace each class task's logits with ``<task>_idx``."""
-    classes = {f"{task}_idx": predicted_class(f"{task}_logits") for task in tasks}
-    return scored.withColumns(classes).drop(*(f"{task}_logits" for task in tasks))
-
-
 def decode_predictions(scored: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Turn all five logit columns into class indexes and names, a verdict with its confidence, and a heatmap."""
+    classes = {f"{task}_idx": predicted_class(f"{task}_logits") for task in CLASS_TASKS}
     chance = probability("hidden_logit")
     verdicts = {
         "hidden_detected": F.expr("hidden_logit > 0"),
@@ -85,10 +95,10 @@ def decode_predictions(scored: DataFrame, vocabularies: DataFrame) -> DataFrame:
         "heatmap": probabilities("heatmap_logits"),
     }
     return (
-        decode_labels(with_predicted_classes(scored), vocabularies)
+        decode_labels(scored.withColumns(classes), vocabularies)
         .withColumns(verdicts)
         .selectExpr(
-            "* except (hidden_logit, heatmap_logits)",
+            f"* except ({', '.join(LOGITS.names)})",
             "if(hidden_detected, hidden_confidence, 1 - hidden_confidence) as verdict_confidence",
         )
     )
@@ -122,9 +132,9 @@ def screen_collection(
     listed = works.select("style", "filename").distinct()
     wanted = works.select("filename").distinct()
     pictures = store.selectExpr("path as filename", "image").join(wanted, "filename", "left_semi")
-    scores = score_pictures(spread(pictures, "filename"), "image", model, ["style", "hidden"])
+    scores = classify_pictures(spread(pictures, "filename"), "image", model).drop("artist_idx", "genre_idx")
     # Both the ranking and the counts need the scores, and the model should see each picture once.
-    screened = lookup(listed, materialize(with_predicted_classes(scores, ["style"])), ["filename"], "inner")
+    screened = lookup(listed, materialize(scores), ["filename"], "inner")
     counts = screened.groupBy("style").agg(
         F.expr("count(*) as style_screened"), F.expr("count_if(hidden_logit > 0) as style_detected")
     )

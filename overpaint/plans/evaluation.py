@@ -8,7 +8,6 @@ from overpaint.operators.pairs import class_targets
 from overpaint.plans.reports import publish_report, report_skipped
 from overpaint.plans.synthesis import read_pairs
 from overpaint.runtime import materialize, run_together, spread
-from overpaint.schemas import CLASS_TASKS
 from overpaint.sources import exports
 from overpaint.sources.models import load_picture_model
 
@@ -19,13 +18,14 @@ def evaluate(spark: SparkSession, model_location: str, pairs_location: str, repo
     Without a saved model the job stops before it writes anything.
     """
     model = load_picture_model(spark, model_location)
-    test = read_pairs(spark, pairs_location, ["composite"], ["test"]).select("id", "composite", *class_targets())
-    scored = scoring.score_pictures(spread(test, "id"), "composite", model, [*CLASS_TASKS, "hidden"])
+    pairs = read_pairs(spark, pairs_location, ["composite"], ["test"])
+    test = pairs.select("id", "split", "composite", *class_targets())
+    classified = scoring.classify_pictures(spread(test, "id"), "composite", model)
     outcomes, skipped = run_together(
         spark,
-        lambda: materialize(scoring.with_predicted_classes(scored)),
+        lambda: materialize(classified),
         lambda: report_skipped(test, is_readable("composite"), "id", "test pairs with an unreadable composite"),
     )
-    report = exports.store_json(metrics.evaluation_report(outcomes), report_location)
+    report = exports.store_json(metrics.evaluation_report(outcomes, ["split"]).drop("split"), report_location)
     publish_report(spark, report_location, "evaluation", {"model": model_location, "skipped_pairs": skipped})
     return report

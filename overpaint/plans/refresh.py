@@ -15,7 +15,7 @@ from overpaint.plans import bronze, evaluation, gold, silver, synthesis, trainin
 from overpaint.plans.reports import read_report
 from overpaint.plans.stages import Stage, run_stages
 from overpaint.runtime import spread
-from overpaint.schemas import CATALOG, CLASS_TASKS, GOLD, LABEL_COLUMNS, PICTURE_STORE, UNMAPPED_INDEX
+from overpaint.schemas import CATALOG, GOLD, LABEL_COLUMNS, PICTURE_STORE, UNMAPPED_INDEX
 from overpaint.settings import CleaningRules, Settings
 from overpaint.sources import exports
 from overpaint.sources.models import load_model, save_model
@@ -159,6 +159,6 @@ def predict_test_pairs(spark: SparkSession, lake: Lake) -> DataFrame:
     test = synthesis.read_training_set(spark, lake.synthetic, ["composite"], ["test"])
     model = load_model(spark, lake.published_model)
     composites = test.select("id", "top_source", "hidden_source", "composite")
-    scored = scoring.score_pictures(composites, "composite", model, CLASS_TASKS)
+    classified = scoring.classify_pictures(composites, "composite", model)
     vocabularies = exports.read_published_vocabularies(spark, lake.labels)
-    return decode_labels(scoring.with_predicted_classes(scored), vocabularies, display=False)
+    return decode_labels(classified, vocabularies, display=False)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from overpaint.runtime import session_defaults
 from overpaint.sources import storage
 
-# State that grows with the number of keys belongs on disk, not on the heap. A session's own choice is respected.
+# State that grows with the number of keys belongs on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,15 +57,9 @@ class Feed:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
         # A query copies the session's settings as it starts, so they can be put back at once.
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        try:
+        with session_defaults(spark, _STATE_ON_DISK):
             return writer.option("checkpointLocation", self.checkpoint).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:

@@ -73,7 +73,8 @@ def test_weighted_f1_and_auc_with_a_tie(spark):
            from values (0, 0.9F, 1), (0, 0.5F, 1), (0, 0.5F, 0), (1, 0F, 0)
            as outcomes(style_target, hidden_logit, hidden_target)"""
     )
-    report = {row.metric: row.metric_value for row in metrics.evaluation_report(rows).collect()}
+    measured = metrics.evaluation_report(rows.withColumn("split", F.lit("test")), ["split"])
+    report = {row.metric: row.metric_value for row in measured.collect()}
     classes = {"style_accuracy": 0.75, "style_f1": 9 / 14, "genre_accuracy": 1, "genre_f1": 1}
     assert report == pytest.approx(classes | {"hidden_accuracy": 0.75, "hidden_auc": 0.875})
 
