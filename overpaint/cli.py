@@ -23,7 +23,7 @@ from overpaint.plans import (
     synthesis,
     training,
 )
-from overpaint.schemas import DELIVERIES, PICTURE_STORE
+from overpaint.schemas import CATALOG, DELIVERIES, PICTURE_STORE
 from overpaint.settings import Settings, load_settings
 from overpaint.sources.files import folder_as_deliveries
 from overpaint.sources.models import load_picture_model
@@ -61,6 +61,12 @@ def build_silver(spark: SparkSession, settings: Settings, source: str, output: s
     job(spark, source, output, rules=settings.cleaning)
 
 
+@_command
+def start_silver(spark: SparkSession, settings: Settings, source: str, output: str) -> None:
+    """Clean bronze into an incremental silver layer, which merges and streams can then keep current."""
+    silver.add_to_silver(read_parquet(spark, source, CATALOG), output, settings.cleaning)
+
+
 @_command
 def merge_silver(spark: SparkSession, settings: Settings, raw: str, output: str) -> None:
     """Merge delivered files into an incremental silver layer, and count the changes."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from overpaint.functions.text import or_empty
 from overpaint.operators.joins import lookup
 from overpaint.operators.ranking import with_label_position
+from overpaint.runtime import fits_broadcast, materialize
 from overpaint.schemas import CLASS_TASKS, LABEL_COLUMNS, UNKNOWN_LABEL, UNMAPPED_INDEX
 from overpaint.settings import GoldSettings
 
@@ -52,6 +53,9 @@ def decode_labels(
 ) -> DataFrame:
     """For each task, add the label of ``<task>_idx``: 'unknown' without an entry, and null for a null index."""
     label = display_name() if display else F.col("label")
+    # A salted lookup reads its rows twice, and these usually come out of a model.
+    if not (frame.isStreaming or fits_broadcast(vocabularies)):
+        frame = materialize(frame)
     named = frame
     for task in tasks:
         entries = vocabularies.where(f"task = '{task}'").select(F.expr(f"idx as {task}_idx"), label.alias(task))

@@ -19,7 +19,7 @@ from overpaint.schemas import CATALOG, GOLD, LABEL_COLUMNS, PICTURE_STORE, UNMAP
 from overpaint.settings import CleaningRules, Settings
 from overpaint.sources import exports
 from overpaint.sources.models import load_model, save_model
-from overpaint.sources.tables import read_parquet
+from overpaint.sources.tables import read_parquet, write_parquet
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,7 @@ class Lake:
     training: str
     evaluation: str
     published_model: str
+    published_vocabularies: str
     markers: str
 
     @classmethod
@@ -49,6 +50,7 @@ class Lake:
             training=f"{root}/training",
             evaluation=f"{root}/evaluation",
             published_model=f"{root}/published/model.parquet",
+            published_vocabularies=f"{root}/published/vocabularies",
             markers=f"{root}/stages",
         )
 
@@ -85,11 +87,16 @@ def model_stages(spark: SparkSession, store_location: str, lake: Lake, settings:
         works, store = read_parquet(spark, lake.gold, GOLD), read_parquet(spark, store_location, PICTURE_STORE)
         synthesis.synthesize(works, store, lake.synthetic, settings.synthesis)
 
+    def publish() -> None:
+        # The next gold may number its classes differently, so the model keeps its own copy of the vocabularies.
+        write_parquet(exports.read_published_vocabularies(spark, lake.labels), lake.published_vocabularies)
+        save_model(spark, load_model(spark, best_model), lake.published_model)
+
     return [
         Stage("synthesis", synthesize, (store_location, settings.synthesis)),
         Stage("training", lambda: _train_on_pixels(spark, lake, settings), (settings.picture_training, settings.sizes)),
         Stage("evaluation", lambda: evaluation.evaluate(spark, best_model, lake.synthetic, lake.evaluation)),
-        Stage("publication", lambda: save_model(spark, load_model(spark, best_model), lake.published_model)),
+        Stage("publication", publish),
     ]
 
 
@@ -160,5 +167,5 @@ def predict_test_pairs(spark: SparkSession, lake: Lake) -> DataFrame:
     model = load_model(spark, lake.published_model)
     composites = test.select("id", "top_source", "hidden_source", "composite")
     classified = scoring.classify_pictures(composites, "composite", model)
-    vocabularies = exports.read_published_vocabularies(spark, lake.labels)
+    vocabularies = gold.read_vocabularies(spark, lake.published_vocabularies)
     return decode_labels(classified, vocabularies, display=False)

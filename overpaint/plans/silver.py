@@ -86,9 +86,18 @@ def read_silver(spark: SparkSession, silver_location: str) -> DataFrame:
     return read_parquet(spark, silver_location, SILVER)
 
 
+def _open_for_merging(spark: SparkSession, silver_location: str) -> KeyedTable:
+    if storage.exists(spark, f"{silver_location}/_SUCCESS"):
+        raise ValueError(
+            f"{silver_location} is a rebuilt silver layer, which has forgotten the survivors that it dropped; "
+            "start an incremental one from bronze and merge into that"
+        )
+    return incremental_silver(spark, silver_location)
+
+
 def add_to_silver(catalog: DataFrame, silver_location: str, rules: CleaningRules = CleaningRules()) -> None:
     """Start or extend an incremental silver layer without reading it. It then equals a rebuild from all its rows."""
-    incremental_silver(catalog.sparkSession, silver_location).upsert(cleaning.silver_entries(catalog, rules))
+    _open_for_merging(catalog.sparkSession, silver_location).upsert(cleaning.silver_entries(catalog, rules))
 
 
 def merge_into_silver(catalog: DataFrame, silver_location: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -96,7 +105,7 @@ def merge_into_silver(catalog: DataFrame, silver_location: str, rules: CleaningR
 
     All of them are applied in one write, so a stopped merge leaves the layer as it was.
     """
-    table = incremental_silver(catalog.sparkSession, silver_location)
+    table = _open_for_merging(catalog.sparkSession, silver_location)
     with cached(first_per_group(cleaning.silver_entries(catalog, rules), table.key, table.precedence)) as offered:
         displaced = materialize(cleaning.displacements(offered, table.read_matching(offered)))
     table.upsert(displaced.select("new.*"))
