@@ -71,7 +71,9 @@ def write_json(frame: DataFrame, location: str) -> None:
     frame.write.mode("overwrite").json(location, ignoreNullFields=False)
 
 
-def read_json(spark: SparkSession, location: str, schema: StructType | str, *, multi_line: bool = False) -> DataFrame:
+def read_json(
+    spark: SparkSession, location: str | list[str], schema: StructType | str, *, multi_line: bool = False
+) -> DataFrame:
     """JSON records under a schema. A broken record stops the job instead of turning into a row of nulls."""
     return spark.read.schema(schema).json(location, multiLine=multi_line, mode="FAILFAST")
 
