@@ -19,6 +19,13 @@ def square_picture(pixels: str, side: int, channels: int = 3) -> Column:
     return F.expr(f"named_struct('height', {side}, 'width', {side}, 'channels', {channels}, 'data', {pixels})")
 
 
+def declared_png_values(content: str) -> Column:
+    """How many RGB values a PNG file says it holds, which its compressed size does not show; 0 for other files."""
+    width, height = (f"double(conv(hex(substr({content}, {start}, 4)), 16, 10))" for start in (17, 21))
+    is_png = f"length({content}) >= 24 and substr({content}, 2, 3) = binary('PNG')"
+    return F.expr(f"if({is_png}, bigint(least(3 * {width} * {height}, {2**31})), 0L)")
+
+
 def opacity_band(alpha: str) -> Column:
     """An opacity of four decimals as a percentage, lowered to a multiple of 5. It is exact at the band edges."""
     return F.expr(f"int(bigint(rint({alpha} * 10000)) div 500 * 5)")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +55,14 @@ def map_batches(
 
 
 def sliced(batches: Iterator[pa.RecordBatch], values_per_row: int | str = 0) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches small enough to hold as floating-point arrays."""
-    for batch in batches:
-        if batch.num_rows:
-            each = int(batch[values_per_row].to_numpy().max()) if isinstance(values_per_row, str) else values_per_row
-            parts = math.ceil(max(batch.nbytes, batch.num_rows * each, 1) / _SLICE_VALUES)
-            step = math.ceil(batch.num_rows / parts)
-            yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+    """The same rows in non-empty batches of about equal cost, each small enough to hold as floating-point arrays."""
+    for batch in filter(len, batches):
+        made = batch[values_per_row].to_numpy() if isinstance(values_per_row, str) else values_per_row
+        costs = np.maximum(made, np.full(len(batch), batch.nbytes // len(batch) + 1))
+        total = int(costs.sum())
+        slice_of_row = (np.cumsum(costs) - costs) // math.ceil(total / math.ceil(total / _SLICE_VALUES))
+        starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
 def sum_partitions(

@@ -17,7 +17,7 @@ from overpaint.functions.pictures import is_readable
 from overpaint.operators.batches import map_batches
 from overpaint.operators.joins import lookup
 from overpaint.operators.labels import decode_labels
-from overpaint.operators.pictures import decode_contents
+from overpaint.operators.pictures import decode_contents, with_file_facts
 from overpaint.operators.ranking import top_per_group
 from overpaint.runtime import materialize, spread
 from overpaint.schemas import CLASS_TASKS, LOGITS, RESPONSES, TASKS
@@ -118,11 +118,11 @@ def answer_uploads(files: DataFrame, model: PictureModel, vocabularies: DataFram
         logits = _logit_columns(model, pixels.model_inputs(pictures.drop_null(), model.side), TASKS)
         return {name: with_gaps(values, readable) for name, values in logits.items()}
 
-    requests = files.selectExpr("request_id", "content", "content is null as missing")
-    scored = map_batches(requests, score, LOGITS, drops=["content"], values_per_row=3 * model.side**2).selectExpr(
-        "*", "case when missing then 'no image provided' when hidden_logit is null then 'unreadable image' end as error"
-    )
-    return decode_predictions(scored, vocabularies).selectExpr(*RESPONSES.names, "hidden_probability")
+    requests = with_file_facts(files.select("request_id", "content"), at_least=3 * model.side**2)
+    scored = map_batches(requests, score, LOGITS, drops=["content", "decoded_size"], values_per_row="decoded_size")
+    error = "case when missing then 'no image provided' when hidden_logit is null then 'unreadable image' end"
+    answers = decode_predictions(scored.withColumn("error", F.expr(error)), vocabularies)
+    return answers.selectExpr(*RESPONSES.names, "hidden_probability")
 
 
 def screen_collection(

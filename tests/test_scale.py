@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from overpaint.functions.png import encode_png
 from overpaint.operators import cleaning
-from overpaint.operators.batches import map_batches, sum_partitions
+from overpaint.operators.batches import map_batches, sliced, sum_partitions
 from overpaint.operators.joins import lookup
+from overpaint.operators.pictures import with_file_facts
 from overpaint.operators.ranking import with_position, with_random_position
 from overpaint.queries import catalog, datasets, metrics, retrieval
 from overpaint.runtime import spread
 from overpaint.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, frame_of, rows_of, session_settings
 
 WITHOUT_PYTHON = [
     catalog.csv_header_check,
@@ -102,6 +104,15 @@ def test_rows_with_large_results_are_handled_a_few_at_a_time(spark):
     assert sized.selectExpr("count(*)", "max(together) < 20").first() == (500, True)
 
 
+def test_small_files_of_large_pictures_are_decoded_apart(spark):
+    huge, tiny = (encode_png(np.zeros((side, side), np.uint8)) for side in (1000, 2))
+    contents = [huge, huge, tiny, tiny, huge[:20], None]
+    uploads = frame_of(spark, "uploads", [{"content": content} for content in contents])
+    (batch,) = with_file_facts(uploads).toArrow().combine_chunks().to_batches()
+    slices = [part["decoded_size"].to_pylist() for part in sliced(iter([batch]), "decoded_size")]
+    assert slices == [[3_000_000], [3_000_000], [12, 12, 0, 0]]
+
+
 def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark):
     assert "Exchange" in plan_of(spread(spark.range(10), "id"))
     assert "Exchange" not in plan_of(spread(spark.range(10**12), "id"))
