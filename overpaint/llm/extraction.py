@@ -3,15 +3,18 @@
 With the markup stripped, a page is a column of lines. Summing their lengths over a sliding window gives a curve that
 surges where prose begins and dives to nothing where it ends. The text between those points is the article. This is
 the line-block distribution function of Chen (2010); it needs no template and no second page of the same site.
+
+Comments and side columns surge as well. So the heaviest surge leads, and others count if they are set like it.
 """
 
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from overpaint.llm.html_lines import Element, Page, is_box, is_heading, is_only_header, read_page
+from overpaint.llm.html_lines import HEADINGS, Element, Page, is_box, is_only_header, read_page
 from overpaint.llm.texts import decoded, map_texts, runs
 
 
@@ -47,30 +50,36 @@ def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
     """The article of one page."""
     page = read_page(html)
     in_article = _covered(page, [element for element in page.elements if element.is_article])
-    lengths = _text_lengths(page, in_article, settings)
+    lengths, in_menu = _text_lengths(page, in_article, settings)
     if not lengths.any():
         return ""
     boxes = _boxes(page, lengths)
-    rows = _rows(page, boxes, lengths, in_article, settings.window)
+    rows = _rows(boxes, lengths, in_article, settings.window)
     blocks = np.convolve(np.bincount(rows, lengths), np.ones(settings.window))
 
     # Each stretch of the curve runs from the foot of a rise to the next dive, and holds the lines first to last.
     feet, dives = runs(blocks > 0)
     first, last = np.searchsorted(rows, feet), np.searchsorted(rows, dives - settings.window, "right")
-    declared = in_article | _covered(page, [element for element in page.elements if element.is_main])
-    headline = np.array([line.element.tag == "h1" for line in page.lines])
-    has_headline, is_declared = (_sums(marks & (lengths > 0), first, last) > 0 for marks in (headline, declared))
-    emphasis = settings.emphasis ** (has_headline.astype(int) + is_declared)
-    peaks = np.maximum.reduceat(blocks, feet)
 
-    heaviest = np.argmax(_sums(lengths, first, last) * emphasis)
+    def holds(marks: np.ndarray) -> np.ndarray:
+        return _sums(marks & (lengths > 0), first, last) > 0
+
+    has_headline = holds(_tagged(page, {"h1"}))
+    is_declared = holds(in_article | _covered(page, [element for element in page.elements if element.is_main]))
+    heaviest = np.argmax(_sums(lengths, first, last) * settings.emphasis ** (has_headline.astype(int) + is_declared))
+    peaks = np.maximum.reduceat(blocks, feet)
     surges = (peaks >= min(settings.surge, peaks[heaviest])) | has_headline
-    story = _story(page, boxes, np.flatnonzero(lengths[: last[heaviest]])[-1])
-    chosen = np.flatnonzero(surges & (last > story.first) & (first < story.last))
+
+    longest_line = first[heaviest] + np.argmax(lengths[first[heaviest] : last[heaviest]])
+    chosen = np.flatnonzero(surges & holds(_set_alike(page, boxes, in_menu, longest_line)))
     kept = range(first[chosen[0]], last[chosen[-1]])
     return " ".join(page.lines[number].text for number in kept if lengths[number])
 
 
+def _tagged(page: Page, tags: Container[str]) -> np.ndarray:
+    return np.array([line.element.tag in tags for line in page.lines], bool)
+
+
 def _covered(page: Page, elements: list[Element]) -> np.ndarray:
     """Which lines lie in any of some elements."""
     depth = np.zeros(len(page.lines) + 1, int)
@@ -89,23 +98,22 @@ def _held(values: np.ndarray, elements: list[Element]) -> np.ndarray:
     return _sums(values, [element.first for element in elements], [element.last for element in elements])
 
 
-def _text_lengths(page: Page, in_article: np.ndarray, settings: LineBlocks) -> np.ndarray:
-    """Each line's characters without white space, or 0 for a menu entry or a line of what surrounds the article."""
+def _text_lengths(page: Page, in_article: np.ndarray, settings: LineBlocks) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's characters without white space, or 0 if it only surrounds the article, and which are menu entries."""
     lengths = np.array([len(line.text) - line.text.count(" ") for line in page.lines], int)
     linked = np.array([line.linked for line in page.lines], int)
-    heading = np.array([is_heading(line) for line in page.lines], bool)
-    paragraph = np.array([line.element.tag == "p" for line in page.lines], bool)
-    headline = np.array([line.element.tag == "h1" for line in page.lines], bool)
-    menu = (linked > settings.max_link_share * lengths) & ~(in_article & (heading | paragraph))
+    heading = _tagged(page, HEADINGS)
+    in_menu = (linked > settings.max_link_share * lengths) & ~(in_article & (heading | _tagged(page, {"p"})))
 
-    # A wrapper such as "page with-sidebar", or a form around the whole body, holds the headline and most of the prose.
+    # A wrapper such as "sidebar-layout", or a form around the whole body, holds the headline and most of the prose.
     marked = [element for element in page.elements if element.furniture]
-    prose = np.where(menu | heading, 0, lengths)
-    wraps = (_held(headline, marked) > 0) & (2 * _held(prose, marked) > prose.sum()) & (_held(prose > 0, marked) > 1)
+    prose = np.where(in_menu | heading, 0, lengths)
+    holds_most = (2 * _held(prose, marked) > prose.sum()) & (_held(prose > 0, marked) > 1)
+    wraps = holds_most & (_held(_tagged(page, {"h1"}), marked) > 0)
     furniture = [element for element, is_wrapper in zip(marked, wraps) if not is_wrapper]
     in_header = _covered(page, [element for element in furniture if is_only_header(element)])
     in_other = _covered(page, [element for element in furniture if not is_only_header(element)])
-    return np.where(menu | in_other | (in_header & ~(in_article & heading)), 0, lengths)
+    return np.where(in_menu | in_other | (in_header & ~(in_article & heading)), 0, lengths), in_menu & ~in_other
 
 
 def _boxes(page: Page, lengths: np.ndarray) -> list[Element]:
@@ -120,7 +128,7 @@ def _boxes(page: Page, lengths: np.ndarray) -> list[Element]:
     return [element for element, lines in zip(page.elements, counts) if stands_apart(element, lines)]
 
 
-def _rows(page: Page, boxes: list[Element], lengths: np.ndarray, in_article: np.ndarray, gap: int) -> np.ndarray:
+def _rows(boxes: list[Element], lengths: np.ndarray, in_article: np.ndarray, gap: int) -> np.ndarray:
     """Where each line stands once the edges of boxes have become blank lines.
 
     What was taken out of an article leaves no blank, since the text goes on after it.
@@ -130,14 +138,25 @@ def _rows(page: Page, boxes: list[Element], lengths: np.ndarray, in_article: np.
     return steps.cumsum()[:-1]
 
 
-def _story(page: Page, boxes: list[Element], line: int) -> Element:
-    """The box around a line, or the one around that if the line's own box is one of a series of sections."""
-    apart = set(boxes)
-    series = Counter((box.parent, box.tag, box.classes) for box in boxes)
-    element = page.lines[line].element
-    while element.parent and element not in apart:
-        element = element.parent
-    is_section = element.tag == "section" or element.classes
-    if not element.is_article and is_section and series[element.parent, element.tag, element.classes] > 1:
-        return element.parent
-    return element
+def _set_alike(page: Page, boxes: list[Element], in_menu: np.ndarray, number: int) -> np.ndarray:
+    """Which lines lie in the same box as a given one, in a box that carries that on, or loose among those boxes."""
+    box_of = {box: box for box in boxes}
+    for element in page.elements:
+        box_of.setdefault(element, box_of.get(element.parent, element))
+    own = page.lines[number].element
+    home = box_of[own]
+    if home.is_article:
+        return np.array([box_of[line.element] is home for line in page.lines])
+
+    # The element around the box belongs to the story too, unless it is the frame of the whole page.
+    around = home.parent if home.parent and home.parent.first else None
+    paragraphs = Counter(line.element.parent for line in page.lines if line.element.tag == own.tag)
+
+    def carries_on(box: Element) -> bool:
+        same_kind = (box.parent, box.tag, box.classes) == (home.parent, home.tag, home.classes)
+        is_prose = paragraphs[box] >= (1 if box.tag == "section" else 2)
+        return (same_kind and bool(box.classes or box.tag == "section")) or (is_prose and box.parent in (home, around))
+
+    story = {home, *(box for box, links in zip(boxes, _held(in_menu, boxes)) if links < 2 and carries_on(box))}
+    loose = np.array([around is not None and line.element.parent is around for line in page.lines])
+    return np.array([box_of[line.element] in story for line in page.lines]) | (loose & _tagged(page, {"p", *HEADINGS}))

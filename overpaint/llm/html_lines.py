@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-comments" names what lies near an element, and not the element.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is not markup and is never shown as part of the text.
@@ -26,8 +28,8 @@ _RAW_ENDS = {
 }
 # Kinds of HTML elements: without an end tag, one line each, boxes of the layout, and never part of an article.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LINES = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LINES = HEADINGS | frozenset(
     "p br hr li ul ol dl dt dd pre blockquote figure figcaption caption table thead tbody tfoot tr th address "
     "details summary hgroup fieldset legend".split()
 )
@@ -91,11 +93,6 @@ def is_box(element: Element) -> bool:
     return element.tag in _BOXES
 
 
-def is_heading(line: Line) -> bool:
-    """Whether a line is a heading of any level."""
-    return line.element.tag in _HEADINGS
-
-
 def is_only_header(element: Element) -> bool:
     """Whether all that speaks against an element is that it is a header, which an article may have of its own."""
     return element.furniture == _HEADER_NAMES
@@ -129,9 +126,10 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
 def _described(tag: str, attributes: str, parent: Element, first: int) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "")
-    names = {part.lower() for part in _NAME_PARTS.findall(f"{classes} {role} {values.get('id', '')}")}
+    described = _ABOUT_OTHERS.sub("", " ".join((classes, role, values.get("id", ""))))
+    names = {part.lower() for part in _NAME_PARTS.findall(described)}
     # A heading's id repeats its words, and the classes of a whole page describe all that is on it.
-    furniture = set() if tag in _HEADINGS or tag in ("html", "body", "main") else names & _FURNITURE_NAMES
+    furniture = set() if tag in HEADINGS or tag in ("html", "body", "main") else names & _FURNITURE_NAMES
     if tag in _FURNITURE:
         furniture.add(tag)
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
