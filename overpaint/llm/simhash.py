@@ -87,27 +87,34 @@ def near_duplicate_groups(
     each other. Repeated rows are all returned. A null key is never the smallest, unless its group has no other.
     """
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
-    prints = materialize(documents.select(F.col(key).alias("doc_id"), fingerprint))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = smallest_reachable(near_links(distinct, pivots)).withColumnRenamed("node", "fingerprint")
-    joined = distinct.join(roots, "fingerprint", "left")
-    rooted = materialize(joined.withColumn("root", F.coalesce("root", "fingerprint")))
-    named = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    return lookup(prints, named.select("fingerprint", "component_id"), ["fingerprint"])
+    return _grouped(documents.select(F.col(key).alias("doc_id"), fingerprint), pivots).drop("root")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, pivots: Pivots = Pivots(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The document with the smallest key of each of the :func:`near_duplicate_groups`, with all its columns.
+    """One row, with all its columns, of each of the :func:`near_duplicate_groups`: one that has the group's own key.
 
-    Keys are taken to name documents: of rows that repeat one, null included, only that with the first text can stay.
+    Rows that repeat a key, null included, are told apart by a hash of their texts.
     """
-    groups = near_duplicate_groups(documents, shingle_words, pivots, key=key, text=text)
     # Inside a struct, nulls compare equal, and the join and the window share one shuffle.
-    keepers = groups.where("doc_id <=> component_id").select(F.struct("doc_id").alias("id"))
-    rows = packed(documents, id=F.struct(F.col(key).alias("doc_id"))).join(keepers, "id", "left_semi")
-    return unpacked(first_per_group(rows, ["id"], [F.col("row")[text]]))
+    identity = F.struct(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    fingerprint = simhash(text, shingle_words).alias("fingerprint")
+    groups = _grouped(documents.select(F.col(key).alias("doc_id"), identity.alias("id"), fingerprint), pivots)
+    keepers = first_per_group(groups.where("doc_id <=> component_id").select("root", "id"), ["root"], ["id"])
+    rows = packed(documents, id=identity).join(keepers, "id", "left_semi")
+    return unpacked(first_per_group(rows, ["id"], ["id"]))
+
+
+def _grouped(fingerprinted: DataFrame, pivots: Pivots) -> DataFrame:
+    """Add ``component_id``, and the group's smallest fingerprint as ``root``, to rows of ``doc_id, fingerprint``."""
+    prints = materialize(fingerprinted)
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = smallest_reachable(near_links(distinct, pivots)).withColumnRenamed("node", "fingerprint")
+    joined = distinct.join(roots, "fingerprint", "left")
+    rooted = materialize(joined.withColumn("root", F.coalesce("root", "fingerprint")))
+    named = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
+    return lookup(prints, named.drop("first_id"), ["fingerprint"])
 
 
 def near_links(fingerprints: DataFrame, pivots: Pivots = Pivots()) -> DataFrame:
