@@ -21,6 +21,8 @@ from overpaint.llm.texts import literal, packed, unpacked
 from overpaint.runtime import materialize_measured, shuffle_partitions
 
 _MIN_RANGES, _RANGES_PER_SHARD = 1024, 4
+# A range is too large for a task from this many times the planned size.
+_MAX_RANGE_FACTOR = 6
 _PARTS_PER_SUBDIVISION = 16
 _SAMPLES_PER_RANGE = 16
 # Records of one key are ordered by a 63-bit hash of their identity. These two lie before and after all of them.
@@ -55,15 +57,17 @@ def assign_shards(
     size: Column,
     scatter: bool = False,
     tolerance: float = 0.005,
+    key_tolerance: float = 0.04,
     max_range_size: int = 1 << 30,
     seed: int = 42,
 ) -> DataFrame:
     """Add, or replace, ``shard`` and ``slot``, a record's place from 0 in its shard.
 
     Shards and slots follow the ``key``, an integer or a string, with null first. Each shard's total ``size`` is within
-    ``tolerance`` of an equal share, give or take one record. Records of one key stay together unless that would break
-    this, and are then divided by their ``identity``. Those that agree in both are all kept, and share a shard. A size
-    that is null or below 1 counts as 1, and with fewer records than shards some stay empty.
+    ``tolerance`` of an equal share, give or take one record. It may be off by ``key_tolerance`` where that keeps the
+    records of one key together; a key that would need more is divided by their ``identity``. Records that agree in both
+    are all kept, and share a shard. A size that is null or below 1 counts as 1, and with fewer records than shards some
+    stay empty.
 
     With ``scatter``, slots are shuffled within each range, so that repeats of a record are not read in a row.
     """
@@ -78,12 +82,12 @@ def assign_shards(
     splitters: list[dict] = []
     ranges = [_Range(total, totals["records"], totals["divisible"], totals["one_key"])]
     parts = max(_MIN_RANGES, _RANGES_PER_SHARD * shards, math.ceil(2 * total / max_range_size))
-    limit = min(max_range_size, 4 * total / parts)
+    limit = min(max_range_size, _MAX_RANGE_FACTOR * total / parts)
     cuts = {0: parts} if totals["divisible"] else {}
     while cuts:
         splitters = _subdivided(points, splitters, ranges, cuts, seed)
         ranges = _measured(points, splitters)
-        cuts = dict(_overfull(ranges, total / shards, tolerance, limit))
+        cuts = dict(_overfull(ranges, total / shards, (tolerance, key_tolerance), limit))
 
     tasks = shuffle_partitions(records.sparkSession)
     places = literal(list(_places(ranges, shards, tasks)), "array<struct<shard int, before bigint, task int>>")
@@ -113,10 +117,12 @@ def _measured(points: DataFrame, splitters: list[dict]) -> list[_Range]:
     return [found.get(number, _Range()) for number in range(len(splitters) + 1)]
 
 
-def _overfull(ranges: Sequence[_Range], share: float, tolerance: float, limit: float) -> Iterator[tuple[int, int]]:
-    """Each range that needs cutting, and into how many parts."""
-    slack = tolerance * share / 2
+def _overfull(
+    ranges: Sequence[_Range], share: float, tolerances: tuple[float, float], limit: float
+) -> Iterator[tuple[int, int]]:
+    """Each range that needs cutting, and into how many parts. The second tolerance is for a range of one key."""
     for number, (each, end) in enumerate(zip(ranges, accumulate(each.size for each in ranges))):
+        slack = tolerances[each.one_key] * share / 2
         next_ideal_end = math.ceil((end - each.size + slack) / share) * share
         if each.divisible and (each.size > limit or next_ideal_end < end - slack):
             yield number, max(_PARTS_PER_SUBDIVISION, math.ceil(4 * each.size / limit))
