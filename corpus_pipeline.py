@@ -8,6 +8,7 @@ the last return the columns that they were given. An empty table passes through
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="where the shards go, one folder each")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
     write_parquet(run(spark, arguments.tables).sortWithinPartitions("shard", "slot"), arguments.output, "shard")
 

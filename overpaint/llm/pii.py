@@ -88,8 +88,8 @@ def find_personal_data(documents: DataFrame, model: PiiModel, text: str = "text"
     """Add, or replace, ``spans``: ``kind, start, end, by_pattern`` in code points, end exclusive, by start and kind.
 
     The patterns find, leftmost and without overlap within a kind, e-mail addresses, IPv4 addresses, card numbers of 12
-    to 19 digits that pass the Luhn check, and phone numbers of 9 to 15 digits after a plus. All of these stay. The model
-    adds what they do not cover already, and its addresses and numbers must pass the same checks.
+    to 19 digits that pass the Luhn check, and phone numbers of 9 to 15 digits after a plus. All of these stay. The
+    model adds what they do not cover already, and its addresses and numbers must pass the same checks.
 
     A null or empty text has no spans. Texts of any length are read whole, row by row and without a shuffle.
     """

@@ -121,3 +121,7 @@ def mix_targets(sizes, weights=(3, 1, 2), budget=Fraction(3, 2), max_epochs=2):
             return capped | shares
         capped |= {name: max_epochs * sizes[name] for name in over}
     return capped
+
+
+def runs_python(frame):
+    return bool(re.search("Python|Arrow|Pandas|ExistingRDD", frame._jdf.queryExecution().executedPlan().toString()))
