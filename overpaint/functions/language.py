@@ -4,8 +4,8 @@ Both kinds of function are pickled to the executors. One that wraps a model shou
 """
 
 import re
-import textwrap
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
 
@@ -19,24 +19,18 @@ TextWriter = Callable[[str, int], str]
 # Keeps letters, digits and all bytes beyond ASCII, and turns what separates words into zero.
 _WORD_BYTES = bytes(value if value > 127 or chr(value).isalnum() else 0 for value in range(256))
 _HASH_BASE = 0x9E3779B97F4A7C15
-# A description opens with its subject, so its first words weigh more.
-_OPENING_WORDS, _OPENING_WEIGHT = 3, 2.0
 
 _FINDING = re.compile(r"^- (Style|Artist|Genre|Hidden layer|Confidence): (.*)$", re.MULTILINE)
 _BEST_CONTEXT = re.compile(r"context:\n- (.*?) \(relevance: ", re.DOTALL)
-# Names are often rare words, which tokenizers cut into pieces this short.
-_CHARACTERS_PER_TOKEN = 2
+# The stand-in writer has no vocabulary, so each word and each mark is a token.
+_TOKEN = re.compile(r"\w+|[^\w\s]")
 
 
 def hashed_words(texts: Sequence[str]) -> np.ndarray:
     """Embed texts as unit-length hashed bags of their lower-cased words. It matches words, not meanings."""
     text_of, hashes = _word_hashes(texts)
-    uses = text_of << 32 | hashes
-    distinct, counts = np.unique(uses, return_counts=True)
-    first_words = np.searchsorted(text_of, np.arange(len(texts)))
-    opening = uses[np.arange(len(uses)) - first_words[text_of] < _OPENING_WORDS]
-    entries = np.concatenate([distinct, opening])
-    weights = np.concatenate([1 + np.log(counts), np.full(len(opening), _OPENING_WEIGHT)])
+    entries, counts = np.unique(text_of << 32 | hashes, return_counts=True)
+    weights = 1 + np.log(counts)
 
     # Each half of a word's hash picks a position and a sign in one half of the vector, so few words collide entirely.
     vectors = np.zeros((len(texts), EMBEDDING_SIZE))
@@ -63,7 +57,10 @@ def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def restate_findings(prompt: str, max_tokens: int) -> str:
-    """Write a plain narrative out of a prompt's own findings and its best piece of context. It invents nothing."""
+    """Write a plain narrative out of a prompt's own findings and its best piece of context. It invents nothing.
+
+    Like any writer it keeps to ``max_tokens``, and it does so by ending after a whole sentence.
+    """
     findings = dict(reversed(_FINDING.findall(prompt)))
     style, artist, genre = (findings[name] or "unknown" for name in ("Style", "Artist", "Genre"))
     context = _BEST_CONTEXT.search(prompt)
@@ -72,6 +69,7 @@ def restate_findings(prompt: str, max_tokens: int) -> str:
         f"The model reads this painting's style as {style} and its genre as {genre}.",
         f"It gives the artist as {artist}.",
         f"{findings['Hidden layer'].capitalize()}, with the chance of one put at {findings['Confidence']}.",
-        f"The collection's records add{records}",
+        *re.split(r"(?<=\.) ", f"The collection's records add{records}"),
     )
-    return textwrap.shorten(" ".join(sentences), max_tokens * _CHARACTERS_PER_TOKEN, placeholder=" ...")
+    used = accumulate(len(_TOKEN.findall(sentence)) for sentence in sentences)
+    return " ".join(" ".join(sentence.split()) for sentence, tokens in zip(sentences, used) if tokens <= max_tokens)

@@ -78,14 +78,12 @@ class Directions:
         return (np.vecdot(self.values, others.values) / (self.lengths * others.lengths)).round(_COSINE_DECIMALS)
 
 
-def best_matches(
-    queries: Directions, others: Directions, rough: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
+def best_matches(queries: Directions, others: Directions, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and exact cosines of each query's ``count`` best ``others``, ties to the earlier one.
 
-    Only those whose ``rough`` cosine leaves them a chance are scored exactly; minus infinity rules one out.
+    Only those whose rough cosine leaves them a chance are scored exactly.
     """
-    shape = (len(queries), min(count, len(others)))
+    rough, shape = queries.rough_cosines(others), (len(queries), min(count, len(others)))
     positions, cosines = np.empty(shape, np.intp), np.empty(shape)
     for start in range(0, len(queries), _SHORTLIST_QUERIES):
         rows = slice(start, start + _SHORTLIST_QUERIES)

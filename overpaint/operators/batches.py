@@ -54,6 +54,11 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
+def rows_per_slice(values_per_row: int) -> int:
+    """How many rows of a given cost a routine should handle at once."""
+    return _SLICE_VALUES // values_per_row
+
+
 def sliced(batches: Iterator[pa.RecordBatch], values_per_row: int | str = 0) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about equal cost, each small enough to hold as floating-point arrays."""
     for batch in filter(len, batches):
@@ -66,7 +71,11 @@ def sliced(batches: Iterator[pa.RecordBatch], values_per_row: int | str = 0) ->
 
 
 def sum_partitions(
-    frame: DataFrame, partitions: int, length: int, routine: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+    frame: DataFrame,
+    partitions: int,
+    length: int,
+    routine: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    dtype: type[np.floating] = np.float64,
 ) -> np.ndarray:
     """Add up the vectors of ``length`` numbers that a routine makes of each of a frame's ``partitions`` partitions.
 
@@ -79,10 +88,11 @@ def sum_partitions(
     fan_in = max(2, min(_MAX_FAN_IN, _MAX_GATHERED_VALUES // length))
 
     def as_row(part: int, total: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"part": pa.array([part], pa.int32()), "total": [total.astype(np.float64).tobytes()]})
+        return pa.record_batch({"part": pa.array([part], pa.int32()), "total": [total.astype(dtype).tobytes()]})
 
     def add(parts: pa.Table) -> np.ndarray:
-        return sum((np.frombuffer(total.as_buffer()) for total in parts.sort_by("part")["total"]), np.zeros(length))
+        totals = (np.frombuffer(total.as_buffer(), dtype) for total in parts.sort_by("part")["total"])
+        return sum(totals, np.zeros(length, dtype))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_row(TaskContext.get().partitionId(), routine(batches))

@@ -1,58 +1,43 @@
 """Nearest chunks by cosine.
 
-An index that is measured to be small is broadcast, and the queries never move. A larger one is cut into blocks, as
-are the queries; a task multiplies one block by another and passes on only each query's best few.
+An index that is measured to be small is broadcast, and the queries never move. A larger one is stored once, in cells.
+Queries are then sorted by their nearest cell, and each task reads only the cells that can still improve on its queries'
+hits. So a search shuffles each query once, and never the index.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from overpaint.functions.arrow import to_arrow, to_numpy, with_gaps
+from overpaint.functions.arrow import to_numpy, with_gaps
 from overpaint.functions.vectors import Directions, best_matches, is_usable
-from overpaint.operators.batches import map_batches, sliced
+from overpaint.operators.batches import map_batches, rows_per_slice
+from overpaint.operators.cells import Cells, as_bytes, read_block, store_cells
 from overpaint.operators.joins import lookup
-from overpaint.operators.ranking import top_per_group
-from overpaint.runtime import cached, materialize, shuffle_partitions
+from overpaint.runtime import cached, materialize, materialize_measured, scratch_location
 from overpaint.schemas import EMBEDDING_SIZE
+from overpaint.sources.files import file_reader
 
-_BLOCK_KEY = ("cell", "query_block", "chunk_block")
-# A pair of blocks is far more work than its bytes suggest, so pairs get more tasks than an ordinary shuffle.
-_TASKS_PER_PARTITION = 8
+_QUERIES_PER_TASK = 50_000
+# A block that has been read should serve many queries, so their bounds may take several times a slice's usual memory.
+_BOUNDS_PER_VALUE = 8
 
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """The largest index that is broadcast, and the vectors per block beyond that."""
+    """The largest index that is broadcast; beyond it, the most chunks per block and the cells, if not the default."""
 
     broadcast_bytes: int = 64 << 20
     block_rows: int = 16_384
-
-
-@dataclass(frozen=True)
-class Probes:
-    """Which cells a query visits: its ``nearest`` ones, and more if those hold fewer than ``min_chunks`` chunks."""
-
-    centroids: Directions
-    sizes: np.ndarray
-    nearest: int
-    min_chunks: int
-
-    def visited(self, queries: Directions) -> np.ndarray:
-        """A boolean matrix of queries by cells."""
-        order = np.argsort(-queries.cosines(self.centroids), axis=1, kind="stable")
-        chunks_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        visited = np.empty(order.shape, bool)
-        wanted = (np.arange(len(self.sizes)) < self.nearest) | (chunks_before < self.min_chunks)
-        np.put_along_axis(visited, order, wanted, axis=1)
-        return visited
+    cells: int | None = None
 
 
 class _Block:
@@ -65,52 +50,41 @@ class _Block:
     def vectors(self) -> Directions:
         return Directions.from_arrow(self.chunks["embedding"])
 
-    def best(self, queries: Directions, count: int, probes: Probes | None = None) -> tuple[pa.Table, int]:
+    def best(self, queries: Directions, count: int) -> tuple[pa.Table, int]:
         """The best chunks of one query after another, with their ``score``, and how many each query has."""
-        rough = queries.rough_cosines(self.vectors) if probes is None else self._probed_cosines(queries, probes)
-        columns, best = best_matches(queries, self.vectors, rough, count)
+        columns, best = best_matches(queries, self.vectors, count)
         hits = self.chunks.drop_columns("embedding").take(columns.ravel())
         return hits.append_column("score", pa.array(best.ravel())), columns.shape[1]
 
-    def ahead_of_own(self, batch: pa.RecordBatch) -> np.ndarray:
+    def ahead_of(self, queries: Directions, own_scores: np.ndarray, own_ids: np.ndarray) -> np.ndarray:
         """For each query, how many of these chunks outrank the query's own chunk."""
-        queries = Directions.from_arrow(batch["embedding"])
-        scores = queries.cosines(self.vectors)
-        own = queries.paired_cosines(Directions.from_arrow(batch["own_embedding"]))[:, None]
-        smaller_ids = np.searchsorted(to_numpy(self.chunks["chunk_id"]), to_numpy(batch["own_id"]))[:, None]
+        scores, own = queries.cosines(self.vectors), own_scores[:, None]
+        smaller_ids = np.searchsorted(to_numpy(self.chunks["chunk_id"]), own_ids)[:, None]
         return np.where(np.arange(len(self.chunks)) < smaller_ids, scores >= own, scores > own).sum(axis=1)
 
-    def _probed_cosines(self, queries: Directions, probes: Probes) -> np.ndarray:
-        scores = np.full((len(queries), len(self.chunks)), -np.inf, np.float32)
-        cells = to_numpy(self.chunks["cell"])
-        for cell, visitors in enumerate(probes.visited(queries).T):
-            rows, columns = np.flatnonzero(visitors), np.flatnonzero(cells == cell)
-            scores[rows[:, None], columns] = queries[rows].rough_cosines(self.vectors[columns])
-        return scores
-
 
 class VectorIndex(ABC):
     """Chunks that :func:`prepare_index` has made ready for any number of searches."""
 
-    def __init__(self, cell_sizes: Mapping[int, int], extras: Mapping[str, str]) -> None:
-        self.cell_sizes = cell_sizes
-        self._extras = list(extras)
-        self._hit_types = {"chunk_id": "string", "score": "double", **extras}
+    def __init__(self, fields: Sequence[str]) -> None:
+        self._hit_names = ["chunk_id", "score", *fields]
+        texts = "".join(f", {name} string" for name in fields)
+        self._hits = f"hits array<struct<chunk_id string, score double{texts}>>"
 
-    def nearest(self, queries: DataFrame, count: int, probes: Probes | None = None) -> DataFrame:
+    def nearest(self, queries: DataFrame, count: int) -> DataFrame:
         """Replace each query's ``embedding`` with ``hits``: its nearest chunks, best first, ties to the smaller id.
 
-        A query without a usable embedding gets no hits. Without ``probes``, each is compared with the whole index.
+        A query without a usable embedding gets no hits, and no query's hits depend on the other queries.
         """
         usable_or_null = F.when(is_usable("embedding"), F.col("embedding"))
-        return self._nearest(queries.withColumn("embedding", usable_or_null), count, probes)
+        return self._nearest(queries.withColumn("embedding", usable_or_null), count)
 
     @abstractmethod
     def own_ranks(self, queries: DataFrame) -> DataFrame:
         """For rows of (own_id, own_embedding, embedding): ``own_rank``, that chunk's place from 1 under that query."""
 
     @abstractmethod
-    def _nearest(self, queries: DataFrame, count: int, probes: Probes | None) -> DataFrame:
+    def _nearest(self, queries: DataFrame, count: int) -> DataFrame:
         """:meth:`nearest` for embeddings that are usable or null."""
 
 
@@ -118,166 +92,160 @@ def prepare_index(
     records: DataFrame,
     fields: Sequence[str] = (),
     limits: SearchLimits = SearchLimits(),
-    centroids: Directions | None = None,
+    location: str | None = None,
+    reach: float = 1.0,
 ) -> VectorIndex:
     """Measure records that have a unique ``chunk_id`` and a usable ``embedding``, and choose how to search them.
 
-    Hits carry the text columns named in ``fields``. With ``centroids``, each chunk belongs to the nearest one's
-    ``cell``, and hits carry that too; otherwise all are in cell 0.
+    Hits carry the text columns named in ``fields``. A large index is stored at ``location``, or else in scratch space,
+    and one that lies there already is used as it is. Searches are exact, unless ``reach`` is lowered.
     """
-    extras = dict.fromkeys(fields, "string")
-    chunks = records.select("chunk_id", "embedding", *fields)
-    if centroids is not None:
-        chunks, extras = _packed(chunks, centroids), extras | {"cell": "int"}
+    spark, chunks = records.sparkSession, records.select("chunk_id", "embedding", *fields)
+    if location and (cells := Cells.load(spark, location)):
+        return CellIndex(spark, fields, location, cells, reach)
     text_bytes = f"octet_length(concat_ws('', {', '.join(['chunk_id', *fields])}))"
     with cached(chunks):
-        per_cell = chunks.groupBy(F.expr("int(0) as cell") if centroids is None else "cell")
-        cells = per_cell.agg(
-            F.expr("count(*) as chunks"),
-            F.expr(f"sum({text_bytes} + {4 * EMBEDDING_SIZE}) as total_bytes"),
-            F.expr(f"max({text_bytes}) as longest_text"),
-        ).collect()
-        sizes = {cell.cell: cell.chunks for cell in cells}
-        if sum(cell.total_bytes for cell in cells) > limits.broadcast_bytes:
-            stored = materialize(_packed(chunks, None) if centroids is None else chunks)
-            return _BlockedIndex(sizes, extras, stored, limits.block_rows)
-        shared = records.sparkSession.sparkContext.broadcast(_Block(chunks.toArrow()))
-        return _BroadcastIndex(sizes, extras, shared, max((cell.longest_text for cell in cells), default=0))
+        size, all_text, longest = chunks.selectExpr("count(*)", f"sum({text_bytes})", f"max({text_bytes})").first()
+        if size and all_text + size * 4 * EMBEDDING_SIZE > limits.broadcast_bytes:
+            location = location or scratch_location(spark, "cells")
+            cells = store_cells(chunks, location, limits.block_rows, limits.cells)
+            return CellIndex(spark, fields, location, cells, reach)
+        return _BroadcastIndex(fields, spark.sparkContext.broadcast(_Block(chunks.toArrow())), size, longest or 0)
+
+
+def approximate_nearest(
+    queries: DataFrame, records: DataFrame, count: int, reach: float = 0.35, limits: SearchLimits = SearchLimits()
+) -> DataFrame:
+    """Like :meth:`VectorIndex.nearest`, with true scores, but also skipping cells that are unlikely to hold a hit.
+
+    A lower ``reach`` compares fewer chunks and misses more of the best hits; see :meth:`Cells.bounds`.
+    """
+    return prepare_index(records, limits=replace(limits, broadcast_bytes=-1), reach=reach).nearest(queries, count)
 
 
 class _BroadcastIndex(VectorIndex):
     """A small index, which every task holds whole."""
 
-    def __init__(self, cell_sizes: Mapping[int, int], extras: Mapping[str, str], shared: Broadcast, longest_text: int):
-        super().__init__(cell_sizes, extras)
-        self._shared, self._longest_text, self._size = shared, longest_text, sum(cell_sizes.values())
+    def __init__(self, fields: Sequence[str], shared: Broadcast, size: int, longest_text: int) -> None:
+        super().__init__(fields)
+        self._shared, self._size, self._longest_text = shared, size, longest_text
 
     def own_ranks(self, queries: DataFrame) -> DataFrame:
         shared = self._shared
 
         def rank(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-            return {"own_rank": shared.value.ahead_of_own(batch) + 1}
+            return {"own_rank": shared.value.ahead_of(*_with_own_scores(batch)) + 1}
 
         vectors = ["embedding", "own_embedding"]
         return map_batches(queries, rank, "own_rank int", drops=vectors, values_per_row=self._size)
 
-    def _nearest(self, queries: DataFrame, count: int, probes: Probes | None) -> DataFrame:
-        shared, names = self._shared, list(self._hit_types)
+    def _nearest(self, queries: DataFrame, count: int) -> DataFrame:
+        shared, names = self._shared, self._hit_names
 
         def search(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            hits, each = shared.value.best(Directions.from_arrow(batch["embedding"].drop_null()), count, probes)
-            fields = pa.StructArray.from_arrays([hits[name].combine_chunks() for name in names], names)
-            return {"hits": _lists(fields, to_numpy(batch["embedding"].is_valid()) * each)}
+            hits, each = shared.value.best(Directions.from_arrow(batch["embedding"].drop_null()), count)
+            return {"hits": _hit_lists(hits, names, to_numpy(batch["embedding"].is_valid()) * each)}
 
-        adds = f"hits array<struct<{', '.join(map(' '.join, self._hit_types.items()))}>>"
         # A query gives rise to a score for every chunk, and to the texts of its hits.
         values = self._size + count * self._longest_text // 8
-        return map_batches(queries, search, adds, drops=["embedding"], values_per_row=values)
+        return map_batches(queries, search, self._hits, drops=["embedding"], values_per_row=values)
 
 
-class _BlockedIndex(VectorIndex):
-    """A large index, stored in shared scratch space and met block by block."""
+class CellIndex(VectorIndex):
+    """A stored index. ``comparisons`` counts the pairs of a query and a chunk that its searches have scored."""
 
-    def __init__(self, cell_sizes: Mapping[int, int], extras: Mapping[str, str], stored: DataFrame, block_rows: int):
-        super().__init__(cell_sizes, extras)
-        self._stored, self._block_rows = stored, block_rows
+    def __init__(self, spark: SparkSession, fields: Sequence[str], location: str, cells: Cells, reach: float) -> None:
+        super().__init__(fields)
+        self._reach, self.comparisons = reach, spark.sparkContext.accumulator(0)
+        self._cells, self._read = spark.sparkContext.broadcast(cells), file_reader(spark, location)
+        self._cell_count = len(cells.centroids)
 
     def own_ranks(self, queries: DataFrame) -> DataFrame:
-        def count_ahead(block: _Block, batch: pa.RecordBatch) -> pa.Table:
-            return pa.table({"own_id": batch["own_id"], "ahead": block.ahead_of_own(batch)})
+        visits = self._visits()
+
+        def rank(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+            (asked, own_scores, own_ids), ranks = _with_own_scores(batch), np.ones(len(batch), int)
+            for rows, block in visits(asked, own_scores):
+                ranks[rows] += block.ahead_of(asked[rows], own_scores[rows], own_ids[rows])
+            return {"own_rank": ranks}
 
-        routed = materialize(_routed(queries, None))
-        counts = self._compare_blocks(routed, "own_id", None, count_ahead, "own_id string, ahead bigint")
-        return counts.groupBy("own_id").agg(F.expr("int(sum(ahead) + 1) as own_rank"))
+        dealt = self._by_home(self._routed(queries), "own_id")
+        vectors, values = ["embedding", "own_embedding"], self._cell_count // _BOUNDS_PER_VALUE
+        return map_batches(dealt, rank, "own_rank int", drops=vectors, values_per_row=values)
 
-    def _nearest(self, queries: DataFrame, count: int, probes: Probes | None) -> DataFrame:
-        def search(block: _Block, batch: pa.RecordBatch) -> pa.Table:
-            hits, each = block.best(Directions.from_arrow(batch["embedding"]), count)
-            digests = batch["digest"].take(np.arange(len(batch)).repeat(each))
-            return pa.table({"digest": digests, "chunk_id": hits["chunk_id"], "score": hits["score"]})
+    def _nearest(self, queries: DataFrame, count: int) -> DataFrame:
+        visits, names = self._visits(), self._hit_names
+
+        def search(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+            asked, found = Directions.from_arrow(batch["embedding"]), []
+            best = np.full((len(asked), count), -np.inf)
+            for rows, block in visits(asked, best[:, 0]):
+                hits, each = block.best(asked[rows], count)
+                scores = to_numpy(hits["score"]).reshape(-1, each)
+                best[rows] = np.sort(np.hstack([best[rows], scores]))[:, -count:]
+                in_the_running = (scores >= best[rows, :1]).ravel()
+                found.append(hits.append_column("query", [rows.repeat(each)]).filter(in_the_running))
+            order = [("query", "ascending"), ("score", "descending"), ("chunk_id", "ascending")]
+            ranked = pa.concat_tables(found).sort_by(order)
+            owners = to_numpy(ranked["query"])
+            kept = np.arange(len(owners)) - np.searchsorted(owners, owners) < count
+            return {"hits": _hit_lists(ranked.filter(kept), names, np.bincount(owners[kept], minlength=len(asked)))}
 
         # A popular query is searched once, under the digest of its embedding.
-        routed = materialize(_routed(queries, probes).selectExpr("*", "sha2(embedding, 256) as digest"))
-        distinct = routed.where("digest is not null").select("digest", "embedding", "cells").dropDuplicates(["digest"])
-        schema = "digest string, chunk_id string, score double"
-        candidates = self._compare_blocks(distinct, "digest", probes, search, schema)
-        best = top_per_group(candidates, ["digest"], [F.desc("score"), "chunk_id"], count, "place")
-        if self._extras:
-            best = lookup(materialize(best), self._stored.select("chunk_id", *self._extras), ["chunk_id"])
-        in_order = f"sort_array(collect_list(struct(place, struct({', '.join(self._hit_types)}) as hit)))"
-        lists = best.groupBy("digest").agg(F.expr(f"{in_order}.hit as hits"))
-        answered = lookup(routed.drop("embedding", "cells"), lists, ["digest"])
+        routed = materialize(self._routed(queries).selectExpr("*", "sha2(embedding, 256) as digest"))
+        distinct = routed.where("digest is not null").select("digest", "embedding", "home").distinct()
+        dealt, values = self._by_home(distinct, "digest"), self._cell_count // _BOUNDS_PER_VALUE
+        lists = materialize(map_batches(dealt, search, self._hits, drops=["embedding"], values_per_row=values))
+        answered = lookup(routed.drop("embedding", "home"), lists, ["digest"])
         return answered.drop("digest").withColumn("hits", F.expr("coalesce(hits, array())"))
 
-    def _compare_blocks(
-        self,
-        routed: DataFrame,
-        key: str,
-        probes: Probes | None,
-        compare: Callable[[_Block, pa.RecordBatch], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Bring each block of a cell's queries together with each block of its chunks. A busy cell has more blocks."""
-        tasks = _TASKS_PER_PARTITION * shuffle_partitions(routed.sparkSession)
-        visits = routed.selectExpr("* except (cells)", "explode(cells) as cell")
-        chunks = self._stored.selectExpr("0 as cell" if probes is None else "cell", "chunk_id", "embedding")
-        # One row per cell, so its size is bounded.
-        layout = F.broadcast(
-            visits.groupBy("cell")
-            .agg(F.expr(f"ceil(count(*) / {self._block_rows}) as query_blocks"))
-            .join(chunks.groupBy("cell").agg(F.expr(f"ceil(count(*) / {self._block_rows}) as chunk_blocks")), "cell")
-        )
-
-        def dealt(rows: DataFrame, name: str, own: str, other: str) -> GroupedData:
-            # The aliases give each side its own columns, although both descend from the layout.
-            copies = rows.join(layout, "cell").selectExpr(
-                *(f"{column} as {column}" for column in rows.columns),
-                f"pmod(xxhash64({name}), {own}_blocks) as {own}_block",
-                f"explode(sequence(0L, {other}_blocks - 1)) as {other}_block",
-            )
-            return copies.repartition(tasks, *_BLOCK_KEY).groupBy(*_BLOCK_KEY)
-
-        def run(query_block: pa.Table, chunk_block: pa.Table) -> pa.Table:
-            block = _Block(chunk_block.select(["chunk_id", "embedding"]))
-            batches = sliced(iter(query_block.to_batches()), len(chunk_block))
-            return pa.concat_tables(compare(block, batch) for batch in batches)
-
-        asking, held = dealt(visits, key, "query", "chunk"), dealt(chunks, "chunk_id", "chunk", "query")
-        return asking.cogroup(held).applyInArrow(run, schema)
-
-
-def _lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    def _routed(self, queries: DataFrame) -> DataFrame:
+        """Queries with packed embeddings and the cell that is nearest to each, its ``home``."""
+        cells = self._cells
+
+        def route(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+            present, embeddings = to_numpy(batch["embedding"].is_valid()), batch["embedding"].drop_null()
+            if not present.any():
+                return dict.fromkeys(("embedding", "home"), pa.nulls(len(batch)))
+            homes = Directions.from_arrow(embeddings).cosines(cells.value.centroids).argmax(axis=1)
+            return {"embedding": with_gaps(as_bytes(embeddings), present), "home": with_gaps(homes, present)}
+
+        adds = "embedding binary, home int"
+        return map_batches(queries, route, adds, drops=["embedding"], values_per_row=self._cell_count)
+
+    @staticmethod
+    def _by_home(routed: DataFrame, key: str) -> DataFrame:
+        """Neighbouring queries side by side, so that they share the blocks they read. A busy cell spans many tasks."""
+        stored, seen = materialize_measured(routed, "count(*) as queries")
+        cores = routed.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(seen["queries"] / _QUERIES_PER_TASK))
+        return stored.repartitionByRange(tasks, "home", key).sortWithinPartitions("home").drop("home")
+
+    def _visits(self) -> Callable[[Directions, np.ndarray], Iterator[tuple[np.ndarray, _Block]]]:
+        """A task's walk: the blocks, each with the queries whose bar it may reach. The caller may raise the bars."""
+        shared, read, reach, comparisons = self._cells, self._read, self._reach, self.comparisons
+
+        def visits(queries: Directions, bars: np.ndarray) -> Iterator[tuple[np.ndarray, _Block]]:
+            closeness = queries.cosines(shared.value.centroids)
+            bounds, homes = shared.value.bounds(closeness, reach), closeness.argmax(axis=1)
+            # A query's home comes first, because it sets a bar that most other cells cannot reach.
+            for at_home in (True, False):
+                for cell in np.unique(homes) if at_home else np.flatnonzero((bounds >= bars[:, None]).any(axis=0)):
+                    rows = np.flatnonzero(((homes == cell) == at_home) & (bounds[:, cell] >= bars))
+                    for path in shared.value.block_paths(cell) if len(rows) else ():
+                        block = _Block(read_block(read(path)))
+                        comparisons.add(len(rows) * len(block.chunks))
+                        step = max(1, rows_per_slice(len(block.chunks)))
+                        yield from ((rows[start : start + step], block) for start in range(0, len(rows), step))
+
+        return visits
+
+
+def _with_own_scores(batch: pa.RecordBatch) -> tuple[Directions, np.ndarray, np.ndarray]:
+    queries = Directions.from_arrow(batch["embedding"])
+    return queries, queries.paired_cosines(Directions.from_arrow(batch["own_embedding"])), to_numpy(batch["own_id"])
+
+
+def _hit_lists(hits: pa.Table, names: Sequence[str], lengths: np.ndarray) -> pa.ListArray:
+    values = pa.StructArray.from_arrays([hits[name].combine_chunks() for name in names], names)
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
-
-
-def _as_bytes(embeddings: pa.Array) -> pa.Array:
-    """Lists of floats as byte strings, which Spark copies whole instead of value by value."""
-    return to_arrow(to_numpy(embeddings).view(np.uint8))
-
-
-def _packed(chunks: DataFrame, centroids: Directions | None) -> DataFrame:
-    """Chunks with packed embeddings and the ``cell`` that each belongs to."""
-
-    def pack(batch: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
-        cells = np.zeros(len(batch), int)
-        if centroids is not None:
-            cells = Directions.from_arrow(batch["embedding"]).cosines(centroids).argmax(axis=1)
-        return {"embedding": _as_bytes(batch["embedding"]), "cell": cells}
-
-    width = 0 if centroids is None else len(centroids)
-    return map_batches(chunks, pack, "embedding binary, cell int", drops=["embedding"], values_per_row=width)
-
-
-def _routed(queries: DataFrame, probes: Probes | None) -> DataFrame:
-    """Queries with packed embeddings and the ``cells`` that each visits."""
-
-    def route(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        present, embeddings = to_numpy(batch["embedding"].is_valid()), batch["embedding"].drop_null()
-        if not present.any():
-            return dict.fromkeys(("embedding", "cells"), pa.nulls(len(batch)))
-        visited = probes.visited(Directions.from_arrow(embeddings)) if probes else np.ones((len(embeddings), 1), bool)
-        cells = _lists(pa.array(visited.nonzero()[1]), visited.sum(axis=1))
-        return {"embedding": with_gaps(_as_bytes(embeddings), present), "cells": with_gaps(cells, present)}
-
-    width = 0 if probes is None else len(probes.centroids)
-    return map_batches(queries, route, "embedding binary, cells array<int>", drops=["embedding"], values_per_row=width)

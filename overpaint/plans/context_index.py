@@ -18,7 +18,7 @@ _TRIAL_QUERY, _TRIAL_HITS = "painter of harbour views", 3
 
 
 def index_table(spark: SparkSession, index_location: str) -> KeyedTable:
-    """The records of an index. A late write never replaces a newer one, and nothing is deleted."""
+    """The records of an index. A late write never replaces a newer one, and only a rebuild drops records."""
     return KeyedTable(spark, f"{index_location}/records", INDEX_RECORDS, ["chunk_id"], chunks.write_precedence())
 
 
@@ -28,13 +28,14 @@ def rejected_writes(spark: SparkSession, index_location: str) -> KeyedTable:
     return KeyedTable(spark, f"{index_location}/rejected", CHUNK_WRITES, key, chunks.write_precedence())
 
 
-def apply_writes(writes: DataFrame, index_location: str) -> int:
+def apply_writes(writes: DataFrame, index_location: str, keep_others: bool = True) -> int:
     """Upsert writes into an index, creating it if it is absent, and return how many were accepted."""
     spark = writes.sparkSession
     with cached(writes.withColumn("usable", is_usable("embedding"))) as checked:
         verdicts = checked.select("write_id", "chunk_id", "usable").distinct()
         accepted, rejected = verdicts.selectExpr("count_if(usable)", "count_if(not usable)").first()
-        upserts = [lambda: index_table(spark, index_location).upsert(chunks.as_records(checked.where("usable")))]
+        records = chunks.as_records(checked.where("usable"))
+        upserts = [lambda: index_table(spark, index_location).upsert(records, keep_others)]
         if rejected:
             upserts.append(lambda: rejected_writes(spark, index_location).upsert(checked.where("not usable")))
         run_together(spark, *upserts)
@@ -48,10 +49,12 @@ def build_context_index(
     index_location: str,
     vocabulary_location: str | None = None,
     encoder: TextEncoder = hashed_words,
+    keep_others: bool = False,
 ) -> VectorIndex:
     """Describe, embed and upsert every vocabulary entry of a release, try one search, and return the open index.
 
-    A CSV release holds its own vocabularies; a Parquet table of works needs ``vocabulary_location``.
+    A CSV release holds its own vocabularies; a Parquet table of works needs ``vocabulary_location``. Records that
+    the release does not give are dropped, unless it is to ``keep_others``.
     """
     vocabularies = read_vocabularies(spark, vocabulary_location or release_location)
     described = chunks.build_chunks(read_works(spark, release_location), vocabularies)
@@ -63,7 +66,7 @@ def build_context_index(
         "struct(kind, artist, style, genre) as metadata",
         "embedding",
     )
-    apply_writes(writes, index_location)
+    apply_writes(writes, index_location, keep_others)
     index = open_index(spark, index_location)
     trial = spark.range(1, numPartitions=1).select(F.lit(_TRIAL_QUERY).alias("query_text"))
     for hit in search_texts(index, trial, encoder, _TRIAL_HITS).collect():
@@ -72,11 +75,11 @@ def build_context_index(
 
 
 def open_index(spark: SparkSession, index_location: str) -> VectorIndex:
-    """A stored index, ready for searches whose hits carry their text."""
+    """A stored index, ready for searches whose hits carry their text. A large one is clustered once per version."""
     table = index_table(spark, index_location)
     if not table.exists():
         raise FileNotFoundError(f"There is no context index at {index_location}; build one first")
-    return prepare_index(table.read(), ["text"])
+    return prepare_index(table.read(), ["text"], location=f"{index_location}/cells/{table.version()}")
 
 
 def search_texts(

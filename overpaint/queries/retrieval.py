@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overpaint.operators import chunks, prompts
-from overpaint.operators.clustered_search import approximate_nearest
-from overpaint.operators.search import VectorIndex, prepare_index
+from overpaint.operators.search import VectorIndex, approximate_nearest, prepare_index
 from overpaint.plans import context_index, predictions
 from overpaint.runtime import scratch_location, spread
 from overpaint.schemas import CLASS_TASKS
-from overpaint.sources import exports
 from overpaint.sources.tables import read_table, table_location, table_locations
 
 _HIT_FIELDS = ("text", "artist", "style", "genre")
@@ -82,7 +80,7 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five near chunks for each request, comparing it with only part of the index."""
     requests, records = _requests(spark, data_dir), _records(spark, data_dir)
-    found = approximate_nearest(requests, records, "request_id", prompts.HITS_PER_REQUEST)
+    found = approximate_nearest(requests, records, prompts.HITS_PER_REQUEST)
     return prompts.hit_rows(found, "request_id")
 
 
@@ -104,13 +102,6 @@ def grounded_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("request_id", prompts.prompt("has_hidden", "confidence").alias("prompt"))
 
 
-def generate_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Have the text writer answer each request's prompt, and store the narratives, marking those that failed."""
-    narrated = prompts.with_narratives(grounded_prompts(spark, data_dir))
-    failed = F.col("narrative").startswith(prompts.FAILED_NARRATIVE).alias("failed")
-    return exports.store_json(narrated.select("request_id", "narrative", failed), scratch_location(spark, "narratives"))
-
-
 def grounded_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the context index, and take every upload through prediction and search to a narrative."""
     folder = scratch_location(spark, "grounded")

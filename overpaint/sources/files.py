@@ -6,32 +6,45 @@ The root may be a shared mount or any store that ``pyarrow.fs`` knows: HDFS, S3,
 import hashlib
 import posixpath
 import re
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
+from itertools import accumulate
+from typing import TypeVar
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from overpaint.operators.batches import map_batches
+from overpaint.runtime import ship_package
 from overpaint.sources import storage
 
 # Characters that a file system or Hadoop treats specially, and a first character that would hide a file from Spark.
 _UNSAFE = re.compile(r"\A[._]|[%:\\\x00-\x1f]")
 _MAX_NAME_BYTES = 240
+# The checksums that Hadoop keeps beside the files of a local folder.
+_CHECKSUM_FILE = r"(\A|/)\.[^/]+\.crc\z"
+_LISTING = "path string, size_bytes bigint, modified_ns bigint"
+
+_Used = TypeVar("_Used")
 
 
 def stored_path(path: str) -> str:
     """Where a relative path lies below a root. Ordinary paths stay as they are.
 
-    Others are percent-escaped so that no path can leave the root, and no two can name the same file or make one
-    name both a file and a folder: only files have a dot in their name or end in a percent sign.
+    Others are percent-escaped, so that no path can leave the root or be hidden, and no two can name the same file.
     """
-    *folders, name = (_UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", part) for part in path.split("/"))
-    name = _shortened(name)
-    folders = [_shortened(folder.replace(".", "%2E")) or "%-" for folder in folders]
-    return "/".join([*folders, name if "." in name else name + "%"])
+    parts = (_UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", part) for part in path.split("/"))
+    return "/".join(_shortened(part) or "%-" for part in parts)
+
+
+def _refuge(path: str) -> str:
+    """Where a file lies instead if its name is taken by a folder, or the name of one of its folders by a file."""
+    return f"%+{hashlib.sha256(path.encode()).hexdigest()}"
 
 
 def _shortened(name: str) -> str:
@@ -39,8 +52,8 @@ def _shortened(name: str) -> str:
     return name if len(encoded) <= _MAX_NAME_BYTES else f"{name[:32]}%-{hashlib.sha256(encoded).hexdigest()}"
 
 
-def _root_uri(files: DataFrame, root: str) -> str:
-    return re.sub(r"\As3a:", "s3:", storage.qualified_uri(files.sparkSession, root))
+def _root_uri(spark: SparkSession, root: str) -> str:
+    return re.sub(r"\As3a:", "s3:", storage.qualified_uri(spark, root))
 
 
 def relative_path(spark: SparkSession, uri: str, root: str) -> Column:
@@ -51,19 +64,54 @@ def relative_path(spark: SparkSession, uri: str, root: str) -> Column:
     return F.expr(f"substr({absolute}, {len(folder) + 1})")
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The relative ``path``, ``size_bytes`` and ``modified_ns`` of every file below a folder, listed by the executors.
+
+    Spark's own listing leaves out empty files, and all that lies under a name that starts with a dot or an underscore.
+    """
+    ship_package(spark)
+    uri, layout = _root_uri(spark, root), to_arrow_schema(StructType.fromDDL(_LISTING))
+
+    def opened(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Replace each folder, which has no size, with its entries."""
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = _open_root(uri)
+            for batch in batches:
+                yield batch.filter(batch["size_bytes"].is_valid()).cast(layout)
+                for folder in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
+                    found = store.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+                    rows = ((each.path[len(base) + 1 :], each.size, each.mtime_ns) for each in found)
+                    yield pa.RecordBatch.from_pylist([dict(zip(batch.schema.names, row)) for row in rows], layout)
+
+        return expand
+
+    top = spark.range(1, numPartitions=1).selectExpr("'' as path", "bigint(null) as size_bytes", "0L as modified_ns")
+    entries = top.mapInArrow(opened(False), _LISTING).repartition(spark.sparkContext.defaultParallelism, "path")
+    files = entries.mapInArrow(opened(True), _LISTING).where("size_bytes is not null")
+    return files.where(~F.col("path").rlike(_CHECKSUM_FILE))
+
+
+def read_listed(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` to rows of :func:`list_files`, after dealing them over the whole cluster."""
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    return _with_contents(dealt, file_reader(files.sparkSession, root))
+
+
 def folder_as_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty file below a folder as a delivery. A file that changes is a new delivery of its path."""
-    return spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
-        F.expr("xxhash64(path, modificationTime, length) as delivery_id"),
-        relative_path(spark, "_metadata.file_path", root).alias("path"),
-        F.expr("modificationTime as delivered_at"),
-        F.expr("string(content) as content"),
+    """Every file below a folder as a delivery. A file that changes is a new delivery of its path."""
+    return read_listed(list_files(spark, root), root).selectExpr(
+        "xxhash64(path, modified_ns, size_bytes) as delivery_id",
+        "path",
+        "timestamp_micros(modified_ns div 1000) as delivered_at",
+        "string(content) as content",
     )
 
 
 @cache
 def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    store, base = fs.FileSystem.from_uri(uri)
+    return store, base.rstrip("/")
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
@@ -72,16 +120,18 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     The result has ``size_bytes`` in place of ``content``, and files are written when it is computed. Paths must be
     unique, so a task that runs twice writes the same bytes again.
     """
-    uri = _root_uri(files, root)
+    uri = _root_uri(files.sparkSession, root)
 
     def write(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         store, base = _open_root(uri)
-        targets = [f"{base}/{stored_path(path)}" for path in batch["path"].to_pylist()]
-        for folder in {posixpath.dirname(target) for target in targets}:
-            store.create_dir(folder)
-        sizes = []
-        for target, content in zip(targets, batch["content"]):
-            with store.open_output_stream(target, compression=None) as file:
+        make_folder, sizes = cache(store.create_dir), []
+
+        def create(target: str) -> pa.NativeFile:
+            make_folder(posixpath.dirname(target))
+            return store.open_output_stream(target, compression=None)
+
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            with _at_its_place(store, base, path, create) as file:
                 sizes.append(file.write(content.as_buffer()))
         return {"size_bytes": pa.array(sizes)}
 
@@ -89,18 +139,49 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each row's ``path`` below ``root``. The tree is never listed.
+    """Add the ``content`` that :func:`write_files` stored for each row's ``path``. The tree is never listed.
 
     The rows' ``size_bytes`` decide how many files a task holds at once.
     """
-    uri = _root_uri(files, root)
+    uri = _root_uri(files.sparkSession, root)
 
-    def read(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    def read(path: str) -> bytes:
         store, base = _open_root(uri)
-        contents = []
-        for path in batch["path"].to_pylist():
-            with store.open_input_stream(f"{base}/{stored_path(path)}", compression=None) as file:
-                contents.append(file.readall())
-        return {"content": pa.array(contents, pa.binary())}
+        return _at_its_place(store, base, path, partial(_read, store))
+
+    return _with_contents(files, read)
+
+
+def file_reader(spark: SparkSession, root: str) -> Callable[[str], bytes]:
+    """A function by which a task reads the file at an ordinary path below ``root``."""
+    uri = _root_uri(spark, root)
+
+    def read(path: str) -> bytes:
+        store, base = _open_root(uri)
+        return _read(store, f"{base}/{path}")
+
+    return read
+
+
+def _with_contents(files: DataFrame, read: Callable[[str], bytes]) -> DataFrame:
+    def read_batch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"content": pa.array(map(read, batch["path"].to_pylist()), pa.binary())}
+
+    return map_batches(files, read_batch, "content binary", values_per_row="size_bytes")
+
+
+def _read(store: fs.FileSystem, target: str) -> bytes:
+    with store.open_input_stream(target, compression=None) as file:
+        return file.readall()
+
 
-    return map_batches(files, read, "content binary", values_per_row="size_bytes")
+def _at_its_place(store: fs.FileSystem, base: str, path: str, use: Callable[[str], _Used]) -> _Used:
+    """Use a file under its own name, or in its refuge if that name is blocked. Any other failure is passed on."""
+    names = list(accumulate([base, *stored_path(path).split("/")], posixpath.join))
+    try:
+        return use(names[-1])
+    except OSError:
+        *folders, own = (found.type for found in store.get_file_info(names[1:]))
+        if own != fs.FileType.Directory and fs.FileType.File not in folders:
+            raise
+        return use(f"{base}/{_refuge(path)}")

@@ -31,6 +31,10 @@ class KeyedTable:
         """Whether any upsert has finished."""
         return bool(self._live_folders())
 
+    def version(self) -> int:
+        """A number that rises with every finished write; -1 before the first."""
+        return self._version(self._live_folders())
+
     def read(self) -> DataFrame:
         """All current rows; none if the table has not been created."""
         folders = self._live_folders()
@@ -46,14 +50,17 @@ class KeyedTable:
         """The current rows that share their key, or the part of it in ``on``, with a row of ``others``."""
         return self._winners(self._filter_by(self._scan(self._live_folders()), others, on or self.key, "left_semi"))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key, creating the table if needed. Without a precedence, keys must be unique."""
+    def upsert(self, rows: DataFrame, keep_others: bool = True) -> None:
+        """Insert or replace rows by key, creating the table if needed. Without a precedence, keys must be unique.
+
+        Unless it is to ``keep_others``, the table then holds only these rows.
+        """
         if self.precedence:
             rows = first_per_group(rows, self.key, self.precedence)
         folders = self._live_folders()
-        version = int(folders[-1].split("-")[0]) + 1 if folders else 0
-        self._write(rows, version, "changes" if folders else "full")
-        if len(folders) >= self.compact_after:
+        version = self._version(folders) + 1
+        self._write(rows, version, "changes" if folders and keep_others else "full")
+        if keep_others and len(folders) >= self.compact_after:
             self._write(self.read(), version + 1, "full")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
@@ -74,6 +81,10 @@ class KeyedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [*self.precedence, F.desc("_version")]).drop("_version")
 
+    @staticmethod
+    def _version(folders: list[str]) -> int:
+        return int(folders[-1].split("-")[0]) if folders else -1
+
     @staticmethod
     def _filter_by(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         keys = others.selectExpr(*(f"{name} as _other_{name}" for name in on)).distinct()

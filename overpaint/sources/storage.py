@@ -1,6 +1,7 @@
 """Small control files (reports, markers, checkpoints) on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -56,6 +57,26 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def replace_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Like :func:`write_bytes`, but the file is written beside its place and then renamed, so a stop harms nothing."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder or '.'}/.{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, location)
+    # Some file systems refuse a plain rename onto an existing file.
+    if not file_system.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
+def create_new(spark: SparkSession, location: str) -> bool:
+    """Create an empty file unless there is one, and say whether it was created."""
+    file_system, path = _resolve(spark, location)
+    return file_system.createNewFile(path)
+
+
 def write_document(spark: SparkSession, location: str, document: Any) -> None:
     """Create or replace one JSON document."""
     write_bytes(spark, location, (json.dumps(document, indent=2) + "\n").encode())
