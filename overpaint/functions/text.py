@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field, quoted or bare, with the comma that ends it. Possessive, so long fields need no backtracking.
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CSV_FIELD = f"({_QUOTED}|[^,]*+),"
 
 
 def top_folder(path: str) -> Column:
@@ -30,8 +31,12 @@ def or_empty(text: str) -> Column:
 
 
 def csv_fields(line: str) -> Column:
-    """The unquoted fields of one CSV line. Unlike ``from_csv``, this shows how many there were."""
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    """The fields of one CSV line. Unlike ``from_csv``, this shows how many there were.
+
+    Only a field that is quoted from end to end is unquoted. One with a stray quote keeps every character.
+    """
+    is_quoted = rf"""startswith(field, '"') and field rlike r'\A{_QUOTED}\z'"""
+    unquoted = f"""if({is_quoted}, replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(
         f"""if(contains({line}, '"'),
                transform(regexp_extract_all({line} || ',', '{_CSV_FIELD}', 1), field -> {unquoted}),

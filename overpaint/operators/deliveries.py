@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from overpaint.functions.text import csv_fields, strict_int
 from overpaint.operators.ranking import first_per_group
-from overpaint.runtime import fits_broadcast, spread
+from overpaint.runtime import fits_broadcast, materialize, spread
 from overpaint.schemas import CATALOG, CATALOG_INTEGERS, CATALOG_REQUIRED
 
 _FIRST_LINE = "\\A\ufeff?([^\\n]*?)(\\r?\\n|\\z)"
@@ -18,8 +18,16 @@ def latest_per_path(deliveries: DataFrame) -> DataFrame:
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The version of each file that counts. A delivery without content does not replace an earlier one."""
-    return latest_per_path(deliveries.where("content is not null"))
+    """The version of each file that counts. A delivery without content does not replace an earlier one.
+
+    Versions are compared without their contents, which are not shuffled while the superseded ids can be broadcast.
+    """
+    present = deliveries.where("content is not null")
+    versions = present.select("delivery_id", "path", "delivered_at")
+    superseded = versions.join(latest_per_path(versions), "delivery_id", "left_anti").select("delivery_id")
+    # Stored, they are judged by their own size and not by that of all versions.
+    superseded = superseded if fits_broadcast(superseded) else materialize(superseded)
+    return present.join(superseded, "delivery_id", "left_anti")
 
 
 def delivered_lines(deliveries: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def _per_example(
         for task, column in zip(TASKS, LOGITS.names):
             logits = to_numpy(batch[column]).astype(np.float64).reshape(len(batch), -1)
             for prefix in prefixes:
-                targets = to_numpy(batch[f"{prefix}{task}_target"])
+                targets = _targets(batch, prefix, task)
                 results[f"{prefix}{task}_loss"] = losses.example_losses(task, logits, targets, settings.label_smoothing)
             if task == "heatmap" and with_dice:
                 results["dice"] = losses.dice(logits, to_numpy(batch["heatmap_target"]))
@@ -48,6 +48,28 @@ def _per_example(
     return measured.dropDuplicates(list(keys))
 
 
+def _targets(batch: pa.RecordBatch, prefix: str, task: str) -> np.ndarray:
+    """A task's own or partner's targets. Without a partner a row's own stand in, and a partner's mask comes as bits."""
+    targets, given = to_numpy(batch[f"{task}_target"]), batch[f"{prefix}{task}_target"]
+    if prefix and given.null_count < len(given):
+        targets, found = targets.copy(), to_numpy(given.drop_null())
+        if task == "heatmap":
+            found = np.unpackbits(found, axis=1, count=targets.shape[1])
+        targets[to_numpy(given.is_valid())] = found
+    return targets
+
+
+def _partner_targets(scored: DataFrame) -> DataFrame:
+    """Each example's targets as a partner's, with the mask at one bit per pixel."""
+
+    def pack(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return {"partner_heatmap_target": np.packbits(to_numpy(batch["partner_heatmap_target"]) > 0, axis=1)}
+
+    renamed = scored.selectExpr(*BATCH, "score_id as partner_id", *(f"{name} as partner_{name}" for name in _TARGETS))
+    packed = map_batches(renamed, pack, "partner_heatmap_target binary", drops=["partner_heatmap_target"])
+    return packed.dropDuplicates([*BATCH, "partner_id"])
+
+
 def _total(settings: LossSettings) -> str:
     terms = (f"{float(settings.weight(task))}D * coalesce({task}_loss, 0)" for task in TASKS)
     return f"{' + '.join(terms)} as total_loss"
@@ -68,20 +90,20 @@ def batch_losses(scored: DataFrame, settings: LossSettings = LossSettings()) ->
 def mixup_losses(scored: DataFrame, settings: LossSettings = LossSettings()) -> DataFrame:
     """Each batch's losses against its own and its partners' targets, blended by its ``mix_lambda``.
 
-    A row whose partner is not in its batch is its own partner.
+    A row whose partner is not in its batch is its own partner. Rows that name themselves go around the join.
     """
-    partner_key = [*BATCH, "partner_id"]
-    partners = scored.selectExpr(*BATCH, "score_id as partner_id", *(f"{name} as partner_{name}" for name in _TARGETS))
-    matched = lookup(scored, partners.dropDuplicates(partner_key), partner_key).withColumns(
-        {f"partner_{name}": F.expr(f"coalesce(partner_{name}, {name})") for name in _TARGETS}
-    )
+    keys, is_alone = [*BATCH, "score_id", "mix_lambda"], F.expr("partner_id <=> score_id")
+    own_losses = {f"partner_{task}_loss": F.col(f"{task}_loss") for task in TASKS}
+    alone = _per_example(scored.where(is_alone), keys, settings).withColumns(own_losses)
+    matched = lookup(scored.where(~is_alone), _partner_targets(scored), [*BATCH, "partner_id"])
 
     def blended(task: str) -> str:
         own, other = f"avg(mix_lambda) * avg({task}_loss)", f"(1 - avg(mix_lambda)) * avg(partner_{task}_loss)"
         return f"coalesce({own} + {other}, {own}, {other}) as {task}_loss"
 
     return (
-        _per_example(matched, [*BATCH, "score_id", "mix_lambda"], settings, ("", "partner_"))
+        _per_example(matched, keys, settings, ("", "partner_"))
+        .unionByName(alone)
         .groupBy(*BATCH)
         .agg(F.expr("avg(mix_lambda) as mix_lambda"), *(F.expr(blended(task)) for task in TASKS))
         .selectExpr("*", _total(settings))

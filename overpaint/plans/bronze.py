@@ -57,9 +57,11 @@ def ingest_deliveries(spark: SparkSession, raw_location: str, bronze_location: s
         return _audit_and_store(records(lines), validate, bronze_location)
 
 
-def ingest_csv(spark: SparkSession, raw_location: str, bronze_location: str) -> DataFrame:
-    """Replace bronze with the records of one CSV export, whose values may hold line breaks, and return it."""
-    text = exports.read_catalog_text(spark, raw_location)
+def ingest_csv(
+    spark: SparkSession, raw_location: str, bronze_location: str, one_record_per_line: bool = False
+) -> DataFrame:
+    """Replace bronze with the records of one CSV export, and return it. By default, values may hold line breaks."""
+    text = exports.read_catalog_text(spark, raw_location, one_record_per_line)
     mistyped = {f"bad_{name}": F.isnotnull(name) & F.isnull(strict_int(name)) for name in CATALOG_INTEGERS}
     with cached(text.withColumns(mistyped | {name: strict_int(name) for name in CATALOG_INTEGERS})) as rows:
 

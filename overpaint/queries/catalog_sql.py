@@ -28,7 +28,7 @@ def _integer(field: str) -> str:
 def _lines_of(deliveries: str) -> str:
     return rf"""
 select *,
-       [case when field like '"%' then replace(field[2:-2], '""', '"') else field end
+       [case when regexp_full_match(field, '"(?:[^"]|"")*"') then replace(field[2:-2], '""', '"') else field end
         for field in regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] as fields
 from (select delivery_id, path, generate_subscripts(lines, 1)::integer as line_no, unnest(lines) as line_text
       from (select *, regexp_split_to_array(content, '\r?\n') as lines from {deliveries} where content is not null))

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from overpaint.functions.text import csv_fields
 from overpaint.runtime import run_together
 from overpaint.schemas import CATALOG, CLASS_TASKS, GOLD, MANIFEST
 from overpaint.sources import storage
@@ -19,6 +20,8 @@ _CSV_DIALECT = {
 }
 # A CSV file with line breaks in its values is read by one task, so none may grow large.
 _CSV_RECORDS_PER_FILE = 500_000
+# Two code points that Unicode rules out of texts, so that Spark's reader drops each file's header and splits no line.
+_NO_SEPARATOR = "\ufffe\uffff"
 
 
 def write_csv(frame: DataFrame, location: str) -> None:
@@ -36,9 +39,17 @@ def read_csv_header(spark: SparkSession, location: str) -> list[str]:
     return spark.read.options(**_CSV_DIALECT).csv(location).columns
 
 
-def read_catalog_text(spark: SparkSession, location: str) -> DataFrame:
-    """A CSV catalog with all nine columns still as text, so that bad integers can be counted."""
-    return read_csv(spark, location, StructType([StructField(name, StringType()) for name in CATALOG.names]))
+def read_catalog_text(spark: SparkSession, location: str, one_record_per_line: bool = False) -> DataFrame:
+    """A CSV catalog with all nine columns still as text, so that bad integers can be counted.
+
+    A file whose values may hold line breaks is read by one task. With ``one_record_per_line``, a large file is split
+    over many, and a stray quote can swallow nothing that follows it.
+    """
+    if not one_record_per_line:
+        return read_csv(spark, location, StructType([StructField(name, StringType()) for name in CATALOG.names]))
+    lines = spark.read.csv(location, "line string", sep=_NO_SEPARATOR, quote="", header=True)
+    fields = (f"nullif(get(fields, {at}), '') as {name}" for at, name in enumerate(CATALOG.names))
+    return lines.select(csv_fields("line").alias("fields")).selectExpr(*fields)
 
 
 def write_labels(gold: DataFrame, vocabularies: DataFrame, location: str) -> None:

@@ -13,13 +13,23 @@ from hypothesis import strategies as st
 from overpaint.operators.deliveries import delivered_lines
 from overpaint.plans import bronze, gold, landing, silver
 from overpaint.plans.reports import read_report
-from overpaint.queries import catalog, catalog_sql
+from overpaint.queries import catalog, catalog_sql, streams
 from overpaint.schemas import CATALOG, GOLD, LABEL_COLUMNS, MANIFEST
 from overpaint.settings import GoldSettings
 from overpaint.sources import exports
 from overpaint.sources.files import stored_path
 from overpaint.sources.tables import read_table, table_location
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, keyed, rows_of, run_sql, stored_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame_of,
+    keyed,
+    rows_of,
+    run_sql,
+    session_settings,
+    stored_rows,
+    write_table,
+)
 
 
 def delivery(number, path, day, content):
@@ -51,7 +61,45 @@ def test_stored_paths_stay_below_the_root_and_never_clash(paths):
     stored = [stored_path(path) for path in paths]
     assert len(set(stored)) == len(paths)
     assert all(part and part[0] not in "._" for path in stored for part in path.split("/"))
-    assert not any(other.startswith(path + "/") for path in stored for other in stored)
+
+
+def test_ordinary_paths_land_as_they_are_and_a_name_may_be_both_a_file_and_a_folder(spark, tmp_path):
+    waves = [["README", "v1.2/a.csv", "x", "x/y"], ["README/inner.csv", "v1.2"]]
+    for wave, paths in enumerate(waves):
+        deliveries = [delivery(10 * wave + place, path, 1, path) for place, path in enumerate(paths)]
+        landing.land_files(frame_of(spark, "catalog_files", deliveries), str(tmp_path))
+    landed = {row.path: bytes(row.content).decode() for row in landing.read_landed(spark, str(tmp_path)).collect()}
+    assert landed == {path: path for paths in waves for path in paths}
+    assert all((tmp_path / "files" / path).read_text() == path for path in ("README", "v1.2/a.csv"))
+
+
+def test_a_stray_quote_costs_a_field_no_character(spark, tmp_path):
+    # Made-up records with broken quoting.
+    lines = [
+        ",".join(CATALOG.names),
+        'a.jpg,bo,[],"Untitled" study,h1,500,500,0,train',
+        'b.jpg,bo,[],"open title,h2,500,500,0,train',
+        'c.jpg,bo,[],"so ""it"" is, ok",h3,"500,500,0,train',
+    ]
+    write_table(tmp_path, "catalog_files", [delivery(1, "a.csv", 1, "\n".join(lines))])
+    (tmp_path / "export.csv").write_text("\r\n".join(lines))
+    for layer in (
+        catalog.bronze_ingest(spark, str(tmp_path)),
+        streams.stream_bronze_ingest(spark, str(tmp_path)),
+        bronze.ingest_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "bronze"), one_record_per_line=True),
+    ):
+        found = [tuple(row) for row in layer.orderBy("filename").select("description", "width").collect()]
+        assert found == [('"Untitled" study', 500), ('"open title', 500), ('so "it" is, ok', None)]
+    (malformed,) = catalog.csv_malformed_records(spark, str(tmp_path)).collect()
+    assert (malformed.line_no, malformed.reason) == (4, "bad_integer")
+
+
+def test_a_large_export_with_one_record_per_line_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("header\n" + "".join(f"{number}.jpg,bo\n" for number in range(2000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = exports.read_catalog_text(spark, str(tmp_path / "export.csv"), one_record_per_line=True)
+        names, tasks = zip(*rows.selectExpr("filename", "spark_partition_id()").collect())
+    assert sorted(names) == sorted(f"{number}.jpg" for number in range(2000)) and len(set(tasks)) > 3
 
 
 def test_fields_are_those_of_python_s_csv_reader_even_in_a_huge_line(spark, odd_dir):
