@@ -26,6 +26,11 @@ def declared_png_values(content: str) -> Column:
     return F.expr(f"if({is_png}, bigint(least(3 * {width} * {height}, {2**31})), 0L)")
 
 
+def is_jpeg(content: str) -> Column:
+    """Whether a file begins as a JPEG does."""
+    return F.expr(f"substr({content}, 1, 3) <=> X'FFD8FF'")
+
+
 def opacity_band(alpha: str) -> Column:
     """An opacity of four decimals as a percentage, lowered to a multiple of 5. It is exact at the band edges."""
     return F.expr(f"int(bigint(rint({alpha} * 10000)) div 500 * 5)")

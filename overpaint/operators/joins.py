@@ -25,17 +25,15 @@ def lookup(
     A table whose measured ``table_bytes``, or else its estimated size, is within the session's broadcast threshold
     is broadcast. Otherwise both sides are shuffled, with the rows of each frequent key dealt over several tasks
     that each get a copy of its table row. Frequent keys are counted in ``rows``, or in ``keys_from`` if that is an
-    earlier and cheaper form of them.
+    earlier and cheaper form of them. So a stream is looked up one micro-batch at a time.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
     aliases = {key: f"_table_{key}" for key in on}
     match = " and ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     small = fits_broadcast(table) if table_bytes is None else table_bytes <= broadcast_threshold(rows.sparkSession)
-    # A stream's keys cannot be counted ahead, but each of its batches is of bounded size.
-    if small or rows.isStreaming:
-        renamed = table.withColumnsRenamed(aliases)
-        return rows.join(F.broadcast(renamed) if small else renamed, F.expr(match), how).drop(*aliases.values())
+    if small:
+        return rows.join(F.broadcast(table.withColumnsRenamed(aliases)), F.expr(match), how).drop(*aliases.values())
 
     salted_rows, salted_table = _salt(rows, table, on, rows if keys_from is None else keys_from)
     salted_table = salted_table.withColumnsRenamed(aliases)

@@ -54,7 +54,7 @@ def decode_labels(
     """For each task, add the label of ``<task>_idx``: 'unknown' without an entry, and null for a null index."""
     label = display_name() if display else F.col("label")
     # A salted lookup reads its rows twice, and these usually come out of a model.
-    if not (frame.isStreaming or fits_broadcast(vocabularies)):
+    if not fits_broadcast(vocabularies):
         frame = materialize(frame)
     named = frame
     for task in tasks:

@@ -1,5 +1,6 @@
 """Applying a model to tables of pictures, files and features, and reading its outputs."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
@@ -12,15 +13,16 @@ from pyspark.sql.types import StructType
 from overpaint.functions import pixels, resampling
 from overpaint.functions.arrow import to_numpy, with_gaps
 from overpaint.functions.logits import predicted_class, probabilities, probability
+from overpaint.functions.losses import sigmoid
 from overpaint.functions.network import Network
 from overpaint.functions.pictures import is_readable
 from overpaint.operators.batches import map_batches
 from overpaint.operators.joins import lookup
 from overpaint.operators.labels import decode_labels
-from overpaint.operators.pictures import decode_contents, with_file_facts
 from overpaint.operators.ranking import top_per_group
 from overpaint.runtime import materialize, spread
 from overpaint.schemas import CLASS_TASKS, LOGITS, RESPONSES, TASKS
+from overpaint.sources.picture_files import PictureRoutine, map_picture_files
 
 _LOGIT_COLUMNS = dict(zip(TASKS, LOGITS.names))
 # Saliency is smoothed over this share of the picture's side, so that it shows regions and not single pixels.
@@ -73,6 +75,20 @@ def classify_pictures(frame: DataFrame, picture: str, model: PictureModel) -> Da
     return map_batches(readable, classify, adds, drops=[picture], values_per_row=3 * model.side**2)
 
 
+def with_features(frame: DataFrame, picture: str, model: Network) -> DataFrame:
+    """Replace a picture column with the ``features`` that a model's encoder gives it; null if it is unreadable."""
+
+    def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        readable = to_numpy(batch["readable"])
+        if not readable.any():
+            return {"features": pa.nulls(len(batch))}
+        features = model.features(pixels.model_inputs(batch[picture].filter(readable), model.side))
+        return {"features": with_gaps(features.astype(np.float32), readable)}
+
+    checked, values = frame.withColumn("readable", is_readable(picture)), 3 * model.side**2
+    return map_batches(checked, encode, "features array<float>", drops=[picture, "readable"], values_per_row=values)
+
+
 def score_features(frame: DataFrame, model: Network) -> DataFrame:
     """Replace ``features`` with the logits of all the model's heads. Rows without features are left out."""
     tasks = list(model.heads)
@@ -104,25 +120,52 @@ def decode_predictions(scored: DataFrame, vocabularies: DataFrame) -> DataFrame:
     )
 
 
-def answer_uploads(files: DataFrame, model: PictureModel, vocabularies: DataFrame) -> DataFrame:
-    """A response, and the unrounded ``hidden_probability``, for each row of (request_id, content).
+def answer_uploads(uploads: DataFrame, model: PictureModel, vocabularies: DataFrame) -> DataFrame:
+    """A response, and the unrounded ``hidden_probability``, for each distinct request of (request_id, content).
 
     A missing or unreadable file gives its request an ``error`` and affects no other.
     """
 
-    def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        pictures = decode_contents(batch["content"])
-        readable = to_numpy(pictures.is_valid())
-        if not readable.any():
-            return dict.fromkeys(LOGITS.names, pa.nulls(len(batch)))
-        logits = _logit_columns(model, pixels.model_inputs(pictures.drop_null(), model.side), TASKS)
-        return {name: with_gaps(values, readable) for name, values in logits.items()}
+    def score(pictures: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+        return _logit_columns(model, pixels.normalize(_squares(pictures, model.side)), TASKS)
+
+    return _decoded_uploads(uploads, model, score, LOGITS, vocabularies).select(*RESPONSES.names, "hidden_probability")
+
 
-    requests = with_file_facts(files.select("request_id", "content"), at_least=3 * model.side**2)
-    scored = map_batches(requests, score, LOGITS, drops=["content", "decoded_size"], values_per_row="decoded_size")
+def upload_reports(uploads: DataFrame, model: PictureModel, vocabularies: DataFrame) -> DataFrame:
+    """Like :func:`answer_uploads`, for people: after a detection, the heatmap is an ``overlay`` on the picture."""
+
+    def score(pictures: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+        logits = _logit_columns(model, pixels.normalize(squares := _squares(pictures, model.side)), TASKS)
+        side = math.isqrt(logits["heatmap_logits"].shape[1])
+        heat = sigmoid(logits["heatmap_logits"].astype(np.float64)).reshape(-1, side, side)
+        under = squares if side == model.side else _squares(pictures, side)
+        height, width, _ = np.array([picture.shape for picture in pictures]).T
+        return logits | {
+            "height": height,
+            "width": width,
+            "heat_min": heat.min(axis=(1, 2)),
+            "heat_max": heat.max(axis=(1, 2)),
+            "overlay": pixels.interleave(pixels.overlay_heat(under, pixels.unit_range(heat))),
+        }
+
+    shown = StructType.fromDDL("height int, width int, heat_min double, heat_max double, overlay binary")
+    answers = _decoded_uploads(uploads, model, score, StructType([*LOGITS, *shown]), vocabularies)
+    heat = (f"if(hidden_detected, {name}, null) as {name}" for name in ("heat_min", "heat_max", "overlay"))
+    verdict = ("hidden_detected", "verdict_confidence")
+    return answers.selectExpr("request_id", "error", "height", "width", *CLASS_TASKS, *verdict, *heat)
+
+
+def _squares(pictures: Sequence[np.ndarray], side: int) -> np.ndarray:
+    return np.concatenate([resampling.stretch(picture.transpose(2, 0, 1)[None], side) for picture in pictures])
+
+
+def _decoded_uploads(
+    uploads: DataFrame, model: PictureModel, score: PictureRoutine, adds: StructType, vocabularies: DataFrame
+) -> DataFrame:
+    scored = map_picture_files(uploads, "request_id", score, adds, 3 * model.side**2)
     error = "case when missing then 'no image provided' when hidden_logit is null then 'unreadable image' end"
-    answers = decode_predictions(scored.withColumn("error", F.expr(error)), vocabularies)
-    return answers.selectExpr(*RESPONSES.names, "hidden_probability")
+    return decode_predictions(scored.withColumn("error", F.expr(error)), vocabularies)
 
 
 def screen_collection(

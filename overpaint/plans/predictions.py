@@ -9,8 +9,7 @@ from overpaint.functions.vectors import is_usable
 from overpaint.operators import prompts
 from overpaint.operators.chunks import with_embeddings
 from overpaint.operators.joins import lookup
-from overpaint.operators.pictures import distinct_uploads
-from overpaint.operators.scoring import answer_uploads, score_pictures
+from overpaint.operators.scoring import PictureModel, answer_uploads, score_pictures, upload_reports
 from overpaint.plans.context_index import open_index
 from overpaint.plans.gold import read_vocabularies
 from overpaint.plans.reports import report_skipped
@@ -18,7 +17,7 @@ from overpaint.runtime import materialize, run_together, spread
 from overpaint.schemas import PICTURE_STORE, UPLOADS
 from overpaint.sources import exports
 from overpaint.sources.models import load_picture_model
-from overpaint.sources.tables import read_parquet
+from overpaint.sources.tables import read_parquet, write_parquet
 
 
 def score_store(spark: SparkSession, store_location: str, model_location: str) -> DataFrame:
@@ -32,20 +31,30 @@ def score_store(spark: SparkSession, store_location: str, model_location: str) -
     return score_pictures(spread(store, "path"), "image", model)
 
 
-def _answers(spark: SparkSession, uploads_location: str, model_location: str, vocabulary_location: str) -> DataFrame:
-    files = distinct_uploads(read_parquet(spark, uploads_location, UPLOADS))
-    model = load_picture_model(spark, model_location)
-    return answer_uploads(files, model, read_vocabularies(spark, vocabulary_location))
+def _upload_inputs(
+    spark: SparkSession, uploads_location: str, model_location: str, vocabulary_location: str
+) -> tuple[DataFrame, PictureModel, DataFrame]:
+    model, vocabularies = load_picture_model(spark, model_location), read_vocabularies(spark, vocabulary_location)
+    return read_parquet(spark, uploads_location, UPLOADS), model, vocabularies
 
 
 def predict_uploads(
     spark: SparkSession, uploads_location: str, model_location: str, vocabulary_location: str, output_location: str
 ) -> DataFrame:
     """Answer each request once, store the responses as JSON, and return them."""
-    answers = _answers(spark, uploads_location, model_location, vocabulary_location)
+    answers = answer_uploads(*_upload_inputs(spark, uploads_location, model_location, vocabulary_location))
     return exports.store_json(answers.drop("hidden_probability"), output_location)
 
 
+def report_on_uploads(
+    spark: SparkSession, uploads_location: str, model_location: str, vocabulary_location: str, output_location: str
+) -> DataFrame:
+    """Store each request's result sheet, with its overlay picture, as Parquet, and return them."""
+    reports = upload_reports(*_upload_inputs(spark, uploads_location, model_location, vocabulary_location))
+    write_parquet(reports, output_location)
+    return read_parquet(spark, output_location, reports.schema)
+
+
 def explain_uploads(
     spark: SparkSession,
     uploads_location: str,
@@ -60,7 +69,7 @@ def explain_uploads(
 
     A request whose search or writer fails keeps its prediction, and its narrative gives the reason.
     """
-    answers = _answers(spark, uploads_location, model_location, vocabulary_location)
+    answers = answer_uploads(*_upload_inputs(spark, uploads_location, model_location, vocabulary_location))
     answered = F.isnull("error")
     asked = answers.withColumn("query_text", F.when(answered, prompts.query_text()))
     stored, index = run_together(spark, lambda: materialize(asked), lambda: open_index(spark, index_location))

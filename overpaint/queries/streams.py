@@ -7,7 +7,7 @@ from overpaint.operators.search import prepare_index
 from overpaint.plans.context_index import index_table
 from overpaint.plans.silver import read_silver
 from overpaint.runtime import scratch_location
-from overpaint.schemas import RESPONSES, STREAMED_BRONZE
+from overpaint.schemas import STREAMED_BRONZE
 from overpaint.sources.models import load_model
 from overpaint.sources.tables import read_parquet, read_table, table_location
 from overpaint.streaming import catalog, monitoring, serving
@@ -38,7 +38,7 @@ def stream_predict_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, output = _feed_and_output(spark, data_dir, "uploads")
     model = load_model(spark, table_location(data_dir, "model_weights"))
     serving.predict_uploads(spark, uploads, model, read_table(spark, data_dir, "label_maps"), output).awaitTermination()
-    return read_parquet(spark, output, RESPONSES)
+    return serving.read_responses(spark, output)
 
 
 def stream_vector_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,9 @@ MANIFEST = _layout(
     hidden_artist_idx=_INT,
     hidden_genre_idx=_INT,
 )
-PAIR_PICTURES = _layout(id=_LONG, picture=PICTURE, split=_TEXT, kind=_TEXT)
+# The column that holds each kind of a pair's pictures.
+PICTURE_COLUMNS = {"top": "top_image", "hidden": "hidden_image", "composite": "composite", "mask": "mask_image"}
+PAIR_PICTURES = _layout(*MANIFEST, **dict.fromkeys(PICTURE_COLUMNS.values(), PICTURE))
 TRAINING_PAIRS = _layout(*MANIFEST, composite=PICTURE, mask_image=PICTURE, features=_VECTOR)
 
 MODEL_WEIGHTS = _layout(layer=_TEXT, unit=_INT, bias=_FLOAT, weights=_VECTOR)

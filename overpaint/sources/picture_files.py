@@ -1,22 +1,45 @@
-"""Pictures as files in folders."""
+"""Pictures as files, in folders or in a column of bytes.
+
+JPEG files are decoded by Spark's own picture source, and PNG files by the library.
+"""
+
+import io
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from overpaint.functions.arrow import map_planes_ragged, to_numpy, with_gaps
 from overpaint.functions.jpeg import encode_jpegs
-from overpaint.functions.pictures import is_readable
-from overpaint.functions.pixels import interleave
-from overpaint.functions.png import encode_png
+from overpaint.functions.pictures import declared_png_values, is_jpeg, is_readable
+from overpaint.functions.png import PNG_SIGNATURE, decode_png, encode_png
 from overpaint.operators.batches import map_batches
-from overpaint.runtime import estimated_bytes
+from overpaint.operators.joins import lookup
+from overpaint.runtime import estimated_bytes, materialize, scratch_location, session_defaults, spread
 from overpaint.schemas import PICTURE
-from overpaint.sources.files import relative_path, write_files
+from overpaint.sources.files import list_files, read_listed, relative_path, write_files
 
 JPEG_QUALITY = 95
+# Spark's picture reader generates code anew for every file, which takes several times longer than a small file does.
+WITHOUT_CODE_GENERATION = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+IMAGE_COLUMN = StructType().add("image", PICTURE)
+
 _FILE_BYTES_PER_TASK = 16 << 20
+# The files that Spark's picture source is given, as a glob and as a pattern, and the paths that it would not list.
+_JPEG_GLOB, _JPEG_NAME = "*.[jJ][pP]{[gG],[eE][gG]}", r"(?i)\.jpe?g\z"
+_UNLISTED = r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_/"
+# Any JPEG marker but a stuffed byte, a restart and padding.
+_JPEG_MARKER = re.compile(rb"\xff[^\x00\x01\xd0-\xd7\xff]")
+# The most bytes that one value of a Spark column can hold.
+_MAX_VALUE_BYTES = 2**31 - 2**10
+
+# Takes pictures as (height, width, 3) arrays of RGB bytes, and returns named columns with a value for each.
+PictureRoutine = Callable[[Sequence[np.ndarray]], Mapping[str, np.ndarray | pa.Array]]
 
 
 def write_picture_files(pictures: DataFrame, root: str, quality: int = JPEG_QUALITY) -> DataFrame:
@@ -39,9 +62,63 @@ def write_picture_files(pictures: DataFrame, root: str, quality: int = JPEG_QUAL
     return write_files(map_batches(pictures, encode, "content binary", drops=["picture", "is_mask"]), root)
 
 
+def as_images(pictures: Sequence[np.ndarray]) -> dict[str, pa.Array]:
+    """The routine that gives each picture itself, as ``image``. One that no Spark value can hold, at 2 GB, is null."""
+    fields = [(*each.shape, np.ravel(each).data) if each.size <= _MAX_VALUE_BYTES else None for each in pictures]
+    return {"image": pa.array(fields, to_arrow_type(PICTURE))}
+
+
+def with_file_facts(files: DataFrame, at_least: int = 0) -> DataFrame:
+    """Add whether ``content`` is ``missing``, and its ``decoded_size``, which limits how many a task holds."""
+    size = F.greatest(declared_png_values("content"), F.lit(at_least))
+    return files.withColumns({"missing": F.isnull("content"), "decoded_size": size})
+
+
+def map_picture_files(
+    files: DataFrame, key: str, routine: PictureRoutine, adds: StructType, values_per_picture: int = 0
+) -> DataFrame:
+    """Per distinct ``key``: whether its ``content`` is ``missing``, and the columns that a routine gives its picture.
+
+    They are null if the file is cut off or no picture, which affects no other row. Only the bytes decide. Spark decodes
+    only files, so each distinct JPEG is written to the shared scratch folder first.
+    """
+
+    def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        contents = batch["content"].dictionary_encode()
+        results = _applied(routine, adds.names, list(map(decode_file, contents.dictionary.to_pylist())))
+        return {name: values.take(contents.indices) for name, values in results.items()}
+
+    spark, jpegs = files.sparkSession, files.where(is_jpeg("content"))
+    others = spread(files.where(~is_jpeg("content")).select(key, "content").dropDuplicates([key]), key)
+    sized = with_file_facts(others, values_per_picture)
+    decoded = map_batches(sized, decode, adds, drops=["content", "decoded_size"], values_per_row="decoded_size")
+    if jpegs.isEmpty():
+        return decoded
+
+    folder = scratch_location(spark, "jpegs")
+    named = jpegs.selectExpr(key, "sha2(content, 256) || '.jpg' as _name", "content")
+    distinct = named.selectExpr("_name as path", "content").dropDuplicates(["path"])
+    checked = map_batches(distinct, _check_jpegs, "whole boolean")
+    requests = named.selectExpr(key, "_name", "false as missing").dropDuplicates([key])
+    if write_files(checked.where("whole"), folder).count():
+        with session_defaults(spark, WITHOUT_CODE_GENERATION):
+            results = materialize(_map_jpegs(spark, folder, routine, adds, values_per_picture))
+        requests = lookup(materialize(requests), results.withColumnRenamed("path", "_name"), ["_name"])
+    return decoded.unionByName(requests.drop("_name"), allowMissingColumns=True)
+
+
 def scan_picture_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder, decoded by Spark: its relative ``path`` and RGB ``image``, null if unreadable."""
-    scans = spark.read.load(root, format="image", recursiveFileLookup=True)
+    """Every file below a folder, hidden or not: its relative ``path`` and RGB ``image``, null if unreadable."""
+    in_place = F.col("path").rlike(_JPEG_NAME) & ~F.col("path").rlike(_UNLISTED) & (F.col("size_bytes") > 0)
+    others = read_listed(materialize(list_files(spark, root).where(~in_place)), root)
+    decoded = map_picture_files(others, "path", as_images, IMAGE_COLUMN).drop("missing")
+    return _map_jpegs(spark, root, as_images, IMAGE_COLUMN).where(~F.col("path").rlike(_UNLISTED)).unionByName(decoded)
+
+
+def _map_jpegs(
+    spark: SparkSession, root: str, routine: PictureRoutine, adds: StructType, values_per_picture: int = 0
+) -> DataFrame:
+    scans = spark.read.load(root, format="image", recursiveFileLookup=True, pathGlobFilter=_JPEG_GLOB)
     # Spark gives a task a few dozen files however small they are, so the tasks are resized by bytes.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scans) // _FILE_BYTES_PER_TASK)
     files = scans.coalesce(tasks).select(
@@ -49,14 +126,49 @@ def scan_picture_files(spark: SparkSession, root: str) -> DataFrame:
         F.expr("struct(image.height, image.width, image.nChannels as channels, image.data) as bgr"),
     )
 
-    def reorder(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        readable = to_numpy(batch["readable"])
-        if not readable.any():
-            return {"image": pa.nulls(len(batch))}
-        bgr = batch["bgr"].filter(readable)
-        rgb = map_planes_ragged(bgr, lambda planes, _: {"data": interleave(planes[:, ::-1])})
-        fields = [bgr.field("height"), bgr.field("width"), pa.repeat(3, len(bgr)), rgb["data"]]
-        return {"image": with_gaps(pa.StructArray.from_arrays(fields, PICTURE.names), readable)}
-
-    checked = files.withColumn("readable", is_readable("bgr"))
-    return map_batches(checked, reorder, f"image {PICTURE.simpleString()}", drops=["bgr", "readable"])
+    def as_rgb(height: int, width: int, channels: int, data: bytes) -> np.ndarray:
+        values = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+        return np.broadcast_to(values[..., :3][..., ::-1], (height, width, 3))
+
+    def apply(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return _applied(routine, adds.names, [each and as_rgb(**each) for each in batch["bgr"].to_pylist()])
+
+    checked = files.withColumn("bgr", F.when(is_readable("bgr"), F.col("bgr")))
+    return map_batches(checked, apply, adds, drops=["bgr"], values_per_row=values_per_picture)
+
+
+def _applied(routine: PictureRoutine, names: Sequence[str], pictures: list[np.ndarray | None]) -> dict[str, pa.Array]:
+    readable = np.array([each is not None for each in pictures], bool)
+    if not readable.any():
+        return dict.fromkeys(names, pa.nulls(len(pictures)))
+    results = routine([each for each in pictures if each is not None])
+    return {name: with_gaps(results[name], readable) for name in names}
+
+
+def _check_jpegs(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {"whole": np.array([_is_whole_jpeg(content) for content in batch["content"].to_pylist()])}
+
+
+def _is_whole_jpeg(content: bytes) -> bool:
+    """Whether the segments lead to the closing marker. Spark's decoder would fill a cut-off picture with grey."""
+    position = 2
+    while marker := _JPEG_MARKER.search(content, position):
+        if marker[0] == b"\xff\xd9":
+            return True
+        position = marker.end() + int.from_bytes(content[marker.end() : marker.end() + 2])
+    return False
+
+
+def decode_file(content: bytes) -> np.ndarray | None:
+    """A PNG file's RGB values, or those of a rarer format if Pillow is installed."""
+    if content.startswith(PNG_SIGNATURE):
+        return decode_png(content)
+    try:
+        from PIL import Image
+    except ImportError:
+        return None
+    try:
+        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+    except Exception:
+        # Pillow's decoders raise errors of many types, and none of them may stop the other files.
+        return None

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from overpaint.runtime import session_defaults
+from overpaint.runtime import cached, session_defaults
 from overpaint.sources import storage
+from overpaint.sources.tables import write_parquet
 
 # State that grows with the number of keys belongs on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -50,6 +51,18 @@ class Feed:
         """Start appending a stream to a Parquet table. Spark's file sink commits each batch exactly once."""
         return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", location))
 
+    def append_each_batch(
+        self, rows: DataFrame, job: Callable[[DataFrame], DataFrame], location: str
+    ) -> StreamingQuery:
+        """Start storing what a batch job makes of each batch, in a folder of its own, which a repeat replaces."""
+
+        def store(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                write_parquet(job(batch), f"{location}/batch={number}")
+
+        storage.create_new(rows.sparkSession, f"{location}/_started")
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(store))
+
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start applying each batch of new or updated rows. After a stop the last batch may be applied again."""
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))

@@ -9,7 +9,7 @@ from overpaint.operators.scoring import PictureModel, answer_uploads
 from overpaint.operators.search import VectorIndex
 from overpaint.plans.context_index import apply_writes
 from overpaint.runtime import spread
-from overpaint.schemas import CHUNK_WRITES, CONTEXT_ANSWERS, CONTEXT_REQUESTS, UPLOADS
+from overpaint.schemas import CHUNK_WRITES, CONTEXT_ANSWERS, CONTEXT_REQUESTS, RESPONSES, UPLOADS
 from overpaint.sources.keyed_table import KeyedTable
 from overpaint.streaming.files import Feed, first_arrivals
 
@@ -17,9 +17,21 @@ from overpaint.streaming.files import Feed, first_arrivals
 def predict_uploads(
     spark: SparkSession, uploads: Feed, model: PictureModel, vocabularies: DataFrame, responses_location: str
 ) -> StreamingQuery:
-    """Append one response per request, however often the request arrives."""
+    """Append one response per request, however often the request arrives.
+
+    Each micro-batch is answered as a batch job would answer it, so JPEG files are read and frequent labels are salted.
+    """
     files = first_arrivals(uploads.read(spark, UPLOADS).select("request_id", "content"), "request_id")
-    return uploads.append_to(answer_uploads(files, model, vocabularies).drop("hidden_probability"), responses_location)
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return answer_uploads(batch, model, vocabularies).drop("hidden_probability")
+
+    return uploads.append_each_batch(files, answer, responses_location)
+
+
+def read_responses(spark: SparkSession, responses_location: str) -> DataFrame:
+    """The table that :func:`predict_uploads` fills."""
+    return spark.read.schema(RESPONSES).parquet(responses_location, recursiveFileLookup=True)
 
 
 def maintain_index(spark: SparkSession, writes: Feed, index_location: str) -> StreamingQuery:

@@ -133,18 +133,28 @@ class SavedModel:
         return {name: weights @ encoded + bias for name, (weights, bias) in self.layers.items() if name != "encoder"}
 
 
-def png_file(values, color_type, palette=None):
-    """A PNG of (height, width, samples) bytes whose lines take all five filters in turn, in two data chunks."""
+def _png_lines(values, depth):
+    """Samples packed to some bits each, as lines that take all five filters in turn."""
     height, width, samples = values.shape
+    bits = (values.astype(int)[..., None] >> np.arange(depth)[::-1]) & 1
+    values = np.packbits(bits.reshape(height, -1), axis=1).reshape(height, -1, max(1, samples * depth // 8))
     padded = np.pad(values.astype(int), ((1, 0), (1, 0), (0, 0)))
     left, up, corner = padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]
     neighbours = np.stack([left, up, corner])
     paeth = np.choose(abs(neighbours - (left + up - corner)).argmin(axis=0), neighbours)
     guesses = [0 * left, left, up, (left + up) // 2, paeth]
     methods = [(row + width) % 5 for row in range(height)]
-    lines = [bytes([method, *((values[y] - guesses[method][y]) % 256).ravel()]) for y, method in enumerate(methods)]
-    body = zlib.compress(b"".join(lines))
-    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, color_type, 0, 0, 0)]
+    return [bytes([method, *((values[y] - guesses[method][y]) % 256).ravel()]) for y, method in enumerate(methods)]
+
+
+def png_file(values, color_type, palette=None, depth=8, interlaced=False):
+    """A PNG of (height, width, samples) values, in two data chunks."""
+    height, width, _ = values.shape
+    passes = [values[::8, ::8]] if interlaced else [values]
+    for step in (8, 4, 2) if interlaced else ():
+        passes += [values[::step, step // 2 :: step], values[step // 2 :: step, :: step // 2]]
+    body = zlib.compress(b"".join(line for part in passes if part.size for line in _png_lines(part, depth)))
+    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, depth, color_type, 0, 0, interlaced)]
     chunks += [] if palette is None else [b"PLTE" + palette.tobytes(), b"tRNS\x00"]
     chunks += [b"IDAT" + body[:5], b"IDAT" + body[5:], b"IEND"]
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)

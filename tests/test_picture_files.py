@@ -3,13 +3,18 @@
 import json
 
 import numpy as np
+import pytest
 
+from overpaint.operators import pictures as operators
+from overpaint.operators.scoring import upload_reports
 from overpaint.plans.pictures import export_training_set, import_scans
 from overpaint.plans.reports import read_report
 from overpaint.queries import datasets
+from overpaint.sources.files import folder_as_deliveries
+from overpaint.sources.models import load_model
 from overpaint.sources.picture_files import scan_picture_files, write_picture_files
-from overpaint.sources.tables import read_table
-from tests.brute_force import png_file, rgb
+from overpaint.sources.tables import read_table, table_location
+from tests.brute_force import png_file, rgb, unpack
 from tests.support import frame_of, keyed, stored_rows
 
 
@@ -57,6 +62,67 @@ def test_import_reads_a_tree_and_skips_what_it_cannot(spark, tmp_path):
     assert read_report(spark, str(tmp_path / "store")) == {"files": 4, "unreadable_files": 2}
 
 
+def java_jpeg(spark, values, progressive):
+    """A JPEG file from the JVM's encoder, which shares nothing with the library's."""
+    java, imageio = spark._jvm.java, spark._jvm.javax.imageio
+    picture = imageio.ImageIO.read(java.io.ByteArrayInputStream(png_file(values, 2 if values.shape[2] == 3 else 0)))
+    content = java.io.ByteArrayOutputStream()
+    writer = spark._jvm.org.sparkproject.guava.collect.Iterators.get(imageio.ImageIO.getImageWritersBySuffix("jpg"), 0)
+    options = imageio.plugins.jpeg.JPEGImageWriteParam(None)
+    options.setProgressiveMode(int(progressive))
+    stream = imageio.stream.MemoryCacheImageOutputStream(content)
+
+    # The writer's own class is closed to reflection, so it is called through its public base class.
+    def call(name, *arguments):
+        packed = spark.sparkContext._gateway.new_array(java.lang.Object, len(arguments))
+        for place, argument in enumerate(arguments):
+            packed[place] = argument
+        methods = java.lang.Class.forName("javax.imageio.ImageWriter").getMethods()
+        named = (method for method in methods if method.getName() == name)
+        next(method for method in named if method.getParameterCount() == len(arguments)).invoke(writer, packed)
+
+    call("setOutput", stream)
+    call("write", None, imageio.IIOImage(picture, None, None), options)
+    stream.close()
+    return bytes(content.toByteArray())
+
+
+def test_uploads_in_jpeg_are_answered_like_the_same_picture_in_png(spark, data_dir, nothing_is_small):
+    rows, columns = np.indices((40, 56))
+    colored = np.stack([rows * 6, columns * 4, rows + columns], axis=2).astype(np.uint8)
+    grey, baseline = colored[..., :1], java_jpeg(spark, colored, False)
+    # The last three files are made-up damage.
+    files = [png_file(colored, 2), baseline, java_jpeg(spark, colored, True), baseline, java_jpeg(spark, grey, True)]
+    files += [baseline[:-40], baseline[:3], b"\xff\xd8\xff\xd9"]
+    assert b"\xff\xc2" in files[2]
+    uploads = frame_of(spark, "uploads", [{"request_id": key, "content": each} for key, each in enumerate(files)] * 2)
+
+    decoded = keyed(operators.decoded(uploads), "request_id")
+    assert [decoded[key]["status"] for key in range(8)] == ["ok"] * 5 + ["unreadable"] * 3
+    for key, values in enumerate([colored] * 4 + [grey]):
+        assert abs(unpack(decoded[key]["pixels"], 40, 56) - values).mean() < 3
+    model = load_model(spark, table_location(data_dir, "model_weights"))
+    reports = keyed(upload_reports(uploads, model, read_table(spark, data_dir, "label_maps")), "request_id")
+    assert [reports[key]["error"] for key in range(8)] == [None] * 5 + ["unreadable image"] * 3
+    assert reports[1] | {"request_id": 3} == reports[3]
+    for key in (1, 2):
+        assert (reports[key]["height"], reports[key]["width"], reports[key]["style"]) == (40, 56, reports[0]["style"])
+        assert reports[key]["verdict_confidence"] == pytest.approx(reports[0]["verdict_confidence"], abs=0.05)
+
+
+def test_hidden_and_empty_files_are_imported_or_reported(spark, tmp_path):
+    flat = np.full((8, 8, 3), 90, np.uint8)
+    png, jpeg = png_file(flat, 2), java_jpeg(spark, flat, False)
+    files = {"A/a.JPG": jpeg, "A/_b.png": png, "_C/c.png": png, "_C/d.jpg": jpeg, "A/.e.jpeg": jpeg, "_x=1/f.jpg": jpeg}
+    for path, content in (files | {"A/empty.jpg": b""}).items():
+        (tmp_path / "scans" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "scans" / path).write_bytes(content)
+    assert keyed(import_scans(spark, str(tmp_path / "scans"), str(tmp_path / "store")), "path").keys() == files.keys()
+    assert read_report(spark, str(tmp_path / "store")) == {"files": 7, "unreadable_files": 1}
+    delivered = folder_as_deliveries(spark, str(tmp_path / "scans")).selectExpr("path", "octet_length(content)")
+    assert dict(delivered.collect()) == {path: len(content) for path, content in files.items()} | {"A/empty.jpg": 0}
+
+
 def test_export_gives_every_whole_pair_its_own_two_files(spark, odd_dir, tmp_path):
     pairs = {pair["id"]: pair for pair in stored_rows(odd_dir, "training_pairs")}
     whole = {
@@ -67,6 +133,8 @@ def test_export_gives_every_whole_pair_its_own_two_files(spark, odd_dir, tmp_pat
     assert {entry["id"] for entry in manifest} == whole
     assert len(listing) == 2 * len(whole)
     assert read_report(spark, str(tmp_path)) == {"skipped_pairs": len(pairs) - len(whole)}
+    with pytest.raises(ValueError, match="earlier export"):
+        export_training_set(read_table(spark, odd_dir, "training_pairs"), str(tmp_path))
 
     decoded = keyed(scan_picture_files(spark, str(tmp_path)), "path")
     for entry in manifest:

@@ -1,16 +1,18 @@
 """Picture jobs against one-picture-at-a-time arithmetic."""
 
+import struct
 import sys
+import zlib
 from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from overpaint.functions import resampling
 from overpaint.functions.png import decode_png, encode_png
 from overpaint.operators import pictures as operators
 from overpaint.queries import pictures
+from overpaint.sources.picture_files import decode_file
 from overpaint.sources.tables import read_table
 from tests import brute_force, odd_tables
 from tests.brute_force import rgb, unpack
@@ -105,12 +107,36 @@ def test_every_whole_generated_upload_is_read(spark, data_dir):
 def test_other_formats_go_to_pillow_where_it_is_installed(monkeypatch):
     # A stand-in for Pillow, and made-up files for it.
     def open_picture(file):
-        values = {b"jpeg": np.ones((1, 2, 3), np.uint8)}[file.read()]
+        values = {b"tiff": np.ones((1, 2, 3), np.uint8)}[file.read()]
         return SimpleNamespace(convert=lambda mode: values)
 
     monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=open_picture)))
-    decoded = operators.decode_contents(pa.array([b"jpeg", b"junk", None])).to_pylist()
-    assert decoded == [{"height": 1, "width": 2, "channels": 3, "data": bytes([1] * 6)}, None, None]
+    assert decode_file(b"tiff").tolist() == [[[1, 1, 1], [1, 1, 1]]] and decode_file(b"junk") is None
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("size", [(1, 1), (3, 2), (9, 13), (2100, 3)])
+def test_every_kind_of_png_is_read(size, interlaced):
+    draw = np.random.default_rng(0)
+    palette = draw.integers(0, 256, (256, 3), np.uint8)
+    kinds = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
+    for color, (samples, depths) in kinds.items():
+        for depth in depths:
+            values = draw.integers(0, 2**depth, (*size, samples))
+            shown = values[..., [0, 1, 2] if samples > 2 else [0, 0, 0]] * 255 / (2**depth - 1)
+            content = brute_force.png_file(values, color, palette if color == 3 else None, depth, interlaced)
+            assert abs(decode_png(content) - (palette[values[..., 0]] if color == 3 else shown)).max() < 1
+
+
+def test_a_png_of_any_size_is_read_and_one_that_only_claims_it_is_not():
+    picture = np.zeros((11_600, 11_600), np.uint8)
+    picture[-1, -2:] = 7, 9
+    decoded = decode_png(encode_png(picture))
+    assert decoded.shape == (11_600, 11_600, 3) and decoded[-1, -3:, 1].tolist() == [0, 7, 9]
+
+    # A made-up file whose header promises far more than its data holds.
+    small, header = encode_png(picture[:2, :2]), b"IHDR" + struct.pack(">IIBBBBB", 2**20, 2**31 - 1, 8, 0, 0, 0, 0)
+    assert decode_png(small[:12] + header + zlib.crc32(header).to_bytes(4) + small[33:]) is None
 
 
 def test_png_round_trip_and_every_cut():

@@ -9,7 +9,7 @@ import pytest
 from overpaint.operators import scoring
 from overpaint.plans.evaluation import evaluate
 from overpaint.plans.predictions import predict_uploads
-from overpaint.queries import models
+from overpaint.queries import models, pictures
 from overpaint.sources.tables import read_table, table_location, table_locations
 from tests import brute_force, odd_tables
 from tests.brute_force import SavedModel, rgb, sigmoid, unpack
@@ -138,3 +138,24 @@ def test_saliency_marks_the_pixels_that_the_prediction_rests_on(spark, data_dir,
         without_most = model.logits(np.where(ranks >= 192, 255 * brute_force.MEAN, picture))["style"]
         without_least = model.logits(np.where(ranks < 64, 255 * brute_force.MEAN, picture))["style"]
         assert without_most[row["style_idx"]] < without_least[row["style_idx"]]
+
+
+def test_a_report_adds_the_picture_s_size_and_overlay_to_the_plain_answer(spark, any_dir):
+    answers = keyed(models.predict_uploads(spark, any_dir), "request_id")
+    files = keyed(pictures.decode_uploads(spark, any_dir), "request_id")
+    reports = keyed(models.upload_reports(spark, any_dir), "request_id")
+    assert reports.keys() == answers.keys() and any(report["overlay"] for report in reports.values())
+    for key, report in reports.items():
+        answer, file = answers[key], files[key]
+        assert all(report[name] == answer[name] for name in ("error", "style", "artist", "genre", "hidden_detected"))
+        assert (report["height"], report["width"]) == (file["height"], file["width"])
+        if not answer["hidden_detected"]:
+            assert (report["heat_min"], report["heat_max"], report["overlay"]) == (None, None, None)
+            assert report["verdict_confidence"] == (None if answer["error"] else 1 - answer["hidden_confidence"])
+            continue
+        heat = np.reshape(answer["heatmap"], (16, 16))
+        assert report["verdict_confidence"] == answer["hidden_confidence"]
+        assert (report["heat_min"], report["heat_max"]) == pytest.approx((heat.min(), heat.max()))
+        under = brute_force.stretch(unpack(file["pixels"], file["height"], file["width"]))
+        expected = 0.6 * under + 0.4 * 255 * brute_force.heat_colors((heat - heat.min()) / np.ptp(heat))
+        assert abs(unpack(report["overlay"], 16, 16) - expected).max() < 0.51

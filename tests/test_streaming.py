@@ -66,7 +66,7 @@ def test_predictions(spark, odd_dir, feed_roughly, output, nothing_is_small):
     model = load_model(spark, table_location(odd_dir, "model_weights"))
     vocabularies = read_table(spark, odd_dir, "label_maps")
     feed_roughly("uploads", lambda feed: serving.predict_uploads(spark, feed, model, vocabularies, output))
-    assert_same_rows(rows_of(spark.read.parquet(output)), rows_of(models.predict_uploads(spark, odd_dir)))
+    assert_same_rows(rows_of(serving.read_responses(spark, output)), rows_of(models.predict_uploads(spark, odd_dir)))
 
 
 def test_predictions_over_a_whole_table(spark, data_dir):
