@@ -1,6 +1,7 @@
 """The command line. Each command is a function below; its parameters after the first two are its arguments."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import pkgutil
@@ -22,6 +23,7 @@ from overpaint.plans import (
     silver,
     synthesis,
     training,
+    tuning,
 )
 from overpaint.schemas import CATALOG, DELIVERIES, PICTURE_STORE
 from overpaint.settings import Settings, load_settings
@@ -49,9 +51,14 @@ def land(spark: SparkSession, _: Settings, source: str, raw: str, folder: bool =
 
 
 @_command
-def build_bronze(spark: SparkSession, _: Settings, raw: str, output: str, csv_export: bool = False) -> None:
+def build_bronze(
+    spark: SparkSession, _: Settings, raw: str, output: str, csv_export: bool = False, one_record_per_line: bool = False
+) -> None:
     """Audit a raw area, a table of deliveries or one CSV export, and store it as bronze."""
-    (bronze.ingest_csv if csv_export else bronze.ingest_deliveries)(spark, raw, output)
+    if csv_export:
+        bronze.ingest_csv(spark, raw, output, one_record_per_line)
+    else:
+        bronze.ingest_deliveries(spark, raw, output)
 
 
 @_command
@@ -100,26 +107,48 @@ def export_pairs(spark: SparkSession, _: Settings, pairs: str, folder: str) -> N
 
 
 @_command
-def train(spark: SparkSession, settings: Settings, pairs: str, run: str, heatmap: bool = False) -> None:
+def extract_features(
+    spark: SparkSession, _: Settings, pairs: str, model: str, output: str, masks: bool = False
+) -> None:
+    """Store a saved encoder's features for a training set, which is what train and tune take."""
+    training.extract_features(spark, pairs, model, output, masks)
+
+
+@_command
+def train(spark: SparkSession, settings: Settings, pairs: str, run: str, heatmap: bool = False, log: str = "") -> None:
     """Train the four classifiers, or the heatmap head, on a table of pairs with stored features."""
     examples = synthesis.read_pairs(spark, pairs)
     if heatmap:
-        training.train_heatmap_head(examples, run, settings.heatmap_training, settings.sizes)
+        training.train_heatmap_head(examples, run, settings.heatmap_training, settings.sizes, log)
     else:
-        training.train_heads(examples, run, settings.head_training, settings.sizes)
+        training.train_heads(examples, run, settings.head_training, settings.sizes, log)
 
 
 @_command
-def tune(spark: SparkSession, settings: Settings, pairs: str, study: str, trials: int = 20) -> None:
-    """Start, resume or extend a search for the classifiers' training settings."""
-    results = training.tune_heads(synthesis.read_pairs(spark, pairs), study, trials, settings.tuning, settings.sizes)
-    results.orderBy("val_loss").show(truncate=False)
+def tune(
+    spark: SparkSession,
+    settings: Settings,
+    pairs: str,
+    study: str,
+    trials: int = 20,
+    epochs: int = 0,
+    model: str = "",
+    log: str = "",
+) -> None:
+    """Start, resume or extend a search for the classifiers' training settings, or for fine-tuning a saved model."""
+    examples, base = synthesis.read_pairs(spark, pairs), settings.network_tuning if model else settings.tuning
+    base = dataclasses.replace(base, epochs=epochs or base.epochs)
+    if model:
+        results = tuning.tune_network(examples, model, study, trials, base, settings.augment, log_location=log)
+    else:
+        results = tuning.tune_heads(examples, study, trials, base, settings.sizes, log_location=log)
+    results.drop("val_curve").orderBy("trial").show(trials, truncate=False)
 
 
 @_command
-def finetune(spark: SparkSession, settings: Settings, pairs: str, model: str, run: str) -> None:
+def finetune(spark: SparkSession, settings: Settings, pairs: str, model: str, run: str, log: str = "") -> None:
     """Go on training a saved picture model on augmented, mixed composites."""
-    training.finetune(synthesis.read_pairs(spark, pairs), model, run, settings.finetuning, settings.augment)
+    training.finetune(synthesis.read_pairs(spark, pairs), model, run, settings.finetuning, settings.augment, log)
 
 
 @_command
@@ -136,10 +165,16 @@ def score(spark: SparkSession, _: Settings, store: str, model: str, output: str)
 
 @_command
 def build_index(
-    spark: SparkSession, _: Settings, release: str, index: str, vocabularies: str = "", encoder: str = _ENCODER
+    spark: SparkSession,
+    _: Settings,
+    release: str,
+    index: str,
+    vocabularies: str = "",
+    encoder: str = _ENCODER,
+    keep_others: bool = False,
 ) -> None:
-    """Build or update the context index of a release."""
-    context_index.build_context_index(spark, release, index, vocabularies, pkgutil.resolve_name(encoder))
+    """Build the context index of a release anew, or upsert the release's chunks among the others."""
+    context_index.build_context_index(spark, release, index, vocabularies, pkgutil.resolve_name(encoder), keep_others)
 
 
 @_command
@@ -148,6 +183,12 @@ def predict(spark: SparkSession, _: Settings, uploads: str, model: str, vocabula
     predictions.predict_uploads(spark, uploads, model, vocabularies, output)
 
 
+@_command
+def report(spark: SparkSession, _: Settings, uploads: str, model: str, vocabularies: str, output: str) -> None:
+    """Give each uploaded picture its result sheet, with the heatmap laid over it."""
+    predictions.report_on_uploads(spark, uploads, model, vocabularies, output)
+
+
 @_command
 def explain(
     spark: SparkSession,

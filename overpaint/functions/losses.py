@@ -44,8 +44,18 @@ def example_losses(task: str, logits: np.ndarray, targets: np.ndarray, smoothing
     return entropy + 1 - dice(logits, targets) if task == "heatmap" else entropy
 
 
+def has_target(task: str, targets: np.ndarray) -> np.ndarray:
+    """Which examples have a loss."""
+    return targets != UNMAPPED_INDEX if task in CLASS_TASKS else np.ones(len(targets), bool)
+
+
+def mean_loss(task: str, logits: np.ndarray, targets: np.ndarray, smoothing: float) -> float:
+    """The mean of :func:`example_losses` over the examples that have one, of which there must be some."""
+    return float(example_losses(task, logits, targets, smoothing)[has_target(task, targets)].mean())
+
+
 def mean_loss_gradient(task: str, logits: np.ndarray, targets: np.ndarray, smoothing: float) -> np.ndarray:
-    """The gradient, by the logits, of the mean of :func:`example_losses` over the examples that have one."""
+    """The gradient, by the logits, of :func:`mean_loss`."""
     if task in CLASS_TASKS:
         known = targets != UNMAPPED_INDEX
         gradient = softmax(logits) - smoothing / logits.shape[1]

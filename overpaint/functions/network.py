@@ -56,9 +56,20 @@ class Network:
         """How many of the leading ``parameters`` belong to the encoder."""
         return (self.inputs + 1) * self.encoder_units
 
+    def trainable(self, frozen_units: int) -> np.ndarray:
+        """For each of the ``parameters``, 0 if it belongs to one of the encoder's first units and otherwise 1."""
+        marks = self.with_parameters(np.ones_like(self.parameters))
+        marks._matrices()[0][:, :frozen_units] = 0
+        return marks.parameters
+
+    def features(self, inputs: np.ndarray) -> np.ndarray:
+        """What the heads are given, one row per input: the encoder's outputs, or the inputs if there is none."""
+        inputs = inputs.reshape(len(inputs), -1)
+        return np.maximum(_affine(inputs, self._matrices()[0]), 0) if self.encoder_units else inputs
+
     def logits(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """Every head's outputs, one row per input."""
-        return self._by_head(_affine(self._encode(inputs.reshape(len(inputs), -1)), self._matrices()[1]))
+        return self._by_head(_affine(self.features(inputs), self._matrices()[1]))
 
     def gradient(
         self,
@@ -68,7 +79,7 @@ class Network:
     ) -> np.ndarray:
         """A loss's gradient by ``parameters``, given its gradient by each head's logits."""
         stacked = self._matrices()[1]
-        features = self._encode(inputs) * dropout_scale
+        features = self.features(inputs) * dropout_scale
         errors = np.hstack([loss_gradient(*head) for head in self._by_head(_affine(features, stacked)).items()])
         parts = [features.T @ errors, errors.sum(axis=0)]
         if self.encoder_units:
@@ -81,16 +92,13 @@ class Network:
         encoder, stacked = self._matrices()
         gradient = self._by_head(stacked)[head][:-1, units].T
         if self.encoder_units:
-            gradient = (gradient * (self._encode(inputs.reshape(len(inputs), -1)) > 0)) @ encoder[:-1].T
+            gradient = (gradient * (self.features(inputs) > 0)) @ encoder[:-1].T
         return gradient.reshape(inputs.shape)
 
     def _matrices(self) -> tuple[np.ndarray, np.ndarray]:
         encoder = self.parameters[: self.encoder_size].reshape(self.inputs + 1, self.encoder_units)
         return encoder, self.parameters[self.encoder_size :].reshape((self.encoder_units or self.inputs) + 1, -1)
 
-    def _encode(self, inputs: np.ndarray) -> np.ndarray:
-        return np.maximum(_affine(inputs, self._matrices()[0]), 0) if self.encoder_units else inputs
-
     def _by_head(self, columns: np.ndarray) -> dict[str, np.ndarray]:
         parts, start = {}, 0
         for name, units in self.heads.items():

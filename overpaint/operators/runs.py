@@ -10,6 +10,8 @@ from overpaint.settings import TrainingSettings
 
 VALIDATION_LOSS = "val_total"
 TRIAL_SETTINGS = ("lr", "weight_decay", "freeze_layers", "dropout", "w_hidden", "w_heatmap")
+# The order of log_precedence as an aggregate.
+_LATEST = "min(struct(-unix_micros(logged_at), metric_value))"
 
 
 def log_precedence() -> list[Column]:
@@ -17,6 +19,12 @@ def log_precedence() -> list[Column]:
     return [F.desc("logged_at"), F.asc("metric_value")]
 
 
+def logged_values(log: DataFrame) -> DataFrame:
+    """The value that counts for each run, epoch and metric, and how many ``entries`` the log has for it."""
+    counted = F.expr(f"{_LATEST}.metric_value as metric_value")
+    return log.groupBy("run_id", "epoch", "metric").agg(counted, F.expr("count(*) as entries"))
+
+
 def validation_losses(log: DataFrame, run: Sequence[str] = ("run_id",)) -> DataFrame:
     """One validation loss per run and epoch."""
     logged = log.where(f"metric = '{VALIDATION_LOSS}'").select(*run, "epoch", "metric_value", "logged_at")
@@ -62,8 +70,7 @@ def best_trials(log: DataFrame, patience: int = TrainingSettings.patience) -> Da
     sizes = studied.groupBy("study_id").agg(F.expr("count(distinct run_id) as trials"))
 
     metrics = tuple(f"param_{name}" for name in TRIAL_SETTINGS)
-    latest = "min(struct(-unix_micros(logged_at), metric_value))"
-    values = (f"({latest} filter (where metric = 'param_{name}')).metric_value as {name}" for name in TRIAL_SETTINGS)
+    values = (f"({_LATEST} filter (where metric = 'param_{name}')).metric_value as {name}" for name in TRIAL_SETTINGS)
     settings = studied.where(f"metric in {metrics}").groupBy(*trial).agg(*map(F.expr, values))
     report = winners.join(sizes, "study_id").join(settings, trial, "left")
     return report.selectExpr(*trial, "trials", "best_loss", "best_epoch", *TRIAL_SETTINGS)

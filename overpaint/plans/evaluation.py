@@ -18,7 +18,7 @@ def evaluate(spark: SparkSession, model_location: str, pairs_location: str, repo
     Without a saved model the job stops before it writes anything.
     """
     model = load_picture_model(spark, model_location)
-    pairs = read_pairs(spark, pairs_location, ["composite"], ["test"])
+    pairs = read_pairs(spark, pairs_location).where("split = 'test'")
     test = pairs.select("id", "split", "composite", *class_targets())
     classified = scoring.classify_pictures(spread(test, "id"), "composite", model)
     outcomes, skipped = run_together(

@@ -3,7 +3,7 @@
 Every stage reads only what earlier stages stored in the lake, so any of them can also be run alone.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,6 @@ from overpaint.operators import releases, scoring
 from overpaint.operators.labels import decode_labels
 from overpaint.operators.training import picture_examples
 from overpaint.plans import bronze, evaluation, gold, silver, synthesis, training
-from overpaint.plans.reports import read_report
 from overpaint.plans.stages import Stage, run_stages
 from overpaint.runtime import spread
 from overpaint.schemas import CATALOG, GOLD, LABEL_COLUMNS, PICTURE_STORE, UNMAPPED_INDEX
@@ -32,6 +31,7 @@ class Lake:
     gold: str
     synthetic: str
     training: str
+    metrics: str
     evaluation: str
     published_model: str
     published_vocabularies: str
@@ -48,6 +48,7 @@ class Lake:
             gold=f"{root}/gold",
             synthetic=f"{root}/synthetic",
             training=f"{root}/training",
+            metrics=f"{root}/metrics",
             evaluation=f"{root}/evaluation",
             published_model=f"{root}/published/model.parquet",
             published_vocabularies=f"{root}/published/vocabularies",
@@ -112,14 +113,13 @@ def _train_on_pixels(spark: SparkSession, lake: Lake, settings: Settings) -> Non
     heads |= {"hidden": 1, "heatmap": sizes.heatmap_side**2}
     start = Network.untrained(3 * side**2, heads, sizes.encoder, settings.picture_training.seed)
 
-    pairs = synthesis.read_training_set(spark, lake.synthetic, splits=["train", "val"])
+    pairs = synthesis.read_training_set(spark, lake.synthetic)
     # The null label has an index, but that a label is missing cannot be learned from a picture.
     for task, indexes in classes.items():
         if indexes.unlabelled is not None:
             pairs = pairs.replace(indexes.unlabelled, UNMAPPED_INDEX, f"top_{task}_idx")
     examples = picture_examples(pairs, side, sizes.heatmap_side)
-    counted = replace(examples, train_rows=read_report(spark, lake.synthetic)["pairs"]["train"])
-    training.train(counted, start, lake.training, settings.picture_training)
+    training.train(examples, start, lake.training, settings.picture_training, lake.metrics)
 
 
 def refresh_catalog(
@@ -163,7 +163,7 @@ def account_for_styles(spark: SparkSession, lake: Lake, rules: CleaningRules = C
 
 def predict_test_pairs(spark: SparkSession, lake: Lake) -> DataFrame:
     """The published model's style, artist and genre for each test pair, as labels of gold's vocabularies."""
-    test = synthesis.read_training_set(spark, lake.synthetic, ["composite"], ["test"])
+    test = synthesis.read_training_set(spark, lake.synthetic).where("split = 'test'")
     model = load_model(spark, lake.published_model)
     composites = test.select("id", "top_source", "hidden_source", "composite")
     classified = scoring.classify_pictures(composites, "composite", model)

@@ -44,7 +44,7 @@ def synthetic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render and store the pairs of :func:`sample_pairs`, and return each with its four pictures."""
     location = scratch_location(spark, "synthetic")
     synthesis.synthesize(*_release_and_store(spark, data_dir), location, _SYNTHESIS)
-    return synthesis.read_training_set(spark, location, synthesis.KINDS).selectExpr(
+    return synthesis.read_training_set(spark, location).selectExpr(
         *MANIFEST.names,
         "top_image.data as top_pixels",
         "hidden_image.data as hidden_pixels",

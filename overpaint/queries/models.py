@@ -1,20 +1,28 @@
 """Training models, and putting the saved one to work."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overpaint.functions.logits import predicted_class, probabilities, probability
 from overpaint.functions.network import Network
-from overpaint.operators import scoring
+from overpaint.operators import runs, scoring
 from overpaint.operators.linear_heads import fit_linear_head
-from overpaint.plans import evaluation, predictions, refresh, training
+from overpaint.operators.pairs import class_targets
+from overpaint.plans import evaluation, predictions, refresh, synthesis, training, tuning
+from overpaint.plans.reports import read_report
 from overpaint.runtime import scratch_location
-from overpaint.schemas import CLASS_TASKS, GOLD, TASKS
+from overpaint.schemas import CLASS_TASKS, GOLD, MODEL_WEIGHTS, TASKS
 from overpaint.settings import ModelSizes, Settings, SynthesisSettings
+from overpaint.sources.metric_log import MetricLog
 from overpaint.sources.models import load_model
-from overpaint.sources.tables import THUMBNAIL_SIDE, read_parquet, read_table, table_location, table_locations
+from overpaint.sources.tables import (
+    THUMBNAIL_SIDE,
+    read_parquet,
+    read_table,
+    table_location,
+    table_locations,
+    write_parquet,
+)
 
 _PROGRESS = ("epoch", "train_total as train_loss", "val_total as val_loss", "improved", "stale_epochs", "is_best")
 
@@ -53,13 +61,13 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the four classifiers for up to 30 epochs, and show how the losses went and when the run stopped."""
     run_location = scratch_location(spark, "run")
-    training.train_heads(_pairs(spark, data_dir), run_location, dataclasses.replace(Settings.head_training, epochs=30))
+    training.train_heads(_pairs(spark, data_dir), run_location)
     return training.read_epochs(spark, run_location).selectExpr(*_PROGRESS)
 
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try twenty training settings for the four classifiers, and mark the best."""
-    return training.tune_heads(_pairs(spark, data_dir), scratch_location(spark, "study"))
+    return tuning.tune_heads(_pairs(spark, data_dir), scratch_location(spark, "study"))
 
 
 def fit_heatmap_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +79,52 @@ def fit_heatmap_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finetune_image_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fine-tune the saved model on augmented, mixed composites, and show each epoch's losses."""
+    """Fine-tune the saved model on augmented, mixed composites, and show the losses from the untouched model on.
+
+    The best epoch carries the stored checkpoint: each unit's bias and weights, by layer and unit.
+    """
     run_location = scratch_location(spark, "run")
     training.finetune(_pairs(spark, data_dir), table_location(data_dir, "model_weights"), run_location)
-    per_task = (f"val_{task} as val_{task}_loss" for task in TASKS)
-    return training.read_epochs(spark, run_location).selectExpr(*_PROGRESS, *per_task)
+    units = read_parquet(spark, training.model_location(run_location), MODEL_WEIGHTS)
+    in_order = "sort_array(collect_list(struct(layer, unit, array_prepend(weights, bias) as numbers))).numbers"
+    return training.read_epochs(spark, run_location).select(
+        "epoch",
+        F.lit(read_report(spark, run_location)["examples"]["val"]).cast("long").alias("val_examples"),
+        *(F.col(f"{split}_total").alias(f"{split}_loss") for split in ("train", "val")),
+        *(F.col(f"val_{task}").alias(f"{task}_loss") for task in TASKS),
+        "is_best",
+        F.when(F.col("is_best"), units.selectExpr(f"flatten({in_order})").scalar()).alias("checkpoint"),
+    )
+
+
+def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the saved encoder's features for every pair, so that heads can learn from any training set."""
+    inputs = table_locations(data_dir, "training_pairs", "model_weights")
+    stored = training.extract_features(spark, *inputs, scratch_location(spark, "features"))
+    return stored.select("id", "split", "features", *class_targets())
+
+
+def log_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a run of the classifiers and a fine-tuning run to the log of all earlier runs, and read that log back."""
+    folder, pairs = scratch_location(spark, "runs"), _pairs(spark, data_dir)
+    shared = MetricLog(spark, f"{folder}/log")
+    write_parquet(read_table(spark, data_dir, "run_metrics"), shared.location)
+    heads, network = (f"{folder}/{job.__name__}" for job in (train_with_early_stopping, finetune_image_network))
+    training.train_heads(pairs, heads, log_location=shared.location)
+    training.finetune(pairs, table_location(data_dir, "model_weights"), network, log_location=shared.location)
+    names = {read_report(spark, run)["run_id"]: run.split("/")[-1] for run in (heads, network)}
+    jobs = (F.when(F.col("run_id") == run_id, name) for run_id, name in names.items())
+    logged = runs.logged_values(shared.read()).withColumn("job", F.coalesce(*jobs))
+    return logged.select("run_id", "epoch", "metric", "job", "metric_value", "entries")
+
+
+def tune_on_synthetic_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthesize a training set from the release, and try twenty ways of fine-tuning the saved model on it."""
+    folder = scratch_location(spark, "study")
+    works, store = read_table(spark, data_dir, "released_works"), read_table(spark, data_dir, "artwork_images")
+    synthesis.synthesize(works, store, f"{folder}/pairs", SynthesisSettings(picture_side=THUMBNAIL_SIDE))
+    pairs = synthesis.read_training_set(spark, f"{folder}/pairs")
+    return tuning.tune_network(pairs, table_location(data_dir, "model_weights"), f"{folder}/trials")
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +145,12 @@ def predict_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.predict_uploads(spark, *inputs, scratch_location(spark, "responses"))
 
 
+def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every uploaded JPEG or PNG its labels, its verdict and, after a detection, the heatmap laid over it."""
+    inputs = table_locations(data_dir, "uploads", "model_weights", "label_maps")
+    return predictions.report_on_uploads(spark, *inputs, scratch_location(spark, "reports"))
+
+
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved model on the test pairs, and store the report as JSON."""
     inputs = table_locations(data_dir, "model_weights", "training_pairs")

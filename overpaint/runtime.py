@@ -43,10 +43,10 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once into shared storage, which cuts its lineage and outlives any executor."""
     location = scratch_location(frame.sparkSession, "step")
-    frame.write.parquet(location)
+    frame.write.parquet(location, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 

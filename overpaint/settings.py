@@ -113,7 +113,7 @@ class AugmentSettings:
 
 @dataclass(frozen=True)
 class ModelSizes:
-    """The widths of a new model: stored features, encoder units, classes per task and the heatmap's side."""
+    """The widths of a new model. Features follow the stored ones, and a head grows to the classes that it meets."""
 
     features: int = 32
     encoder: int = 96
@@ -127,29 +127,36 @@ class ModelSizes:
 class TrainingSettings:
     """One training run.
 
-    Without ``shards``, the number of model replicas follows the data and the cluster. In a large shard, batches grow
-    beyond ``batch_size`` so that a replica takes about ``max_steps`` steps between two averagings.
+    ``replicas`` copies of the model learn side by side, each in its own task, and are averaged after at most
+    ``steps_per_average`` batches each. Raise the former to use a larger cluster; it is part of what decides the result.
+    With ``start_competes``, the model that the run starts from is the first best checkpoint.
     """
 
     epochs: int = 30
     patience: int = 7
     batch_size: int = 32
-    max_steps: int = 40
-    learning_rate: float = 0.3
+    replicas: int = 4
+    steps_per_average: int = 250
+    learning_rate: float = 0.05
     momentum: float = 0.9
-    weight_decay: float = 0.0001
+    weight_decay: float = 0.01
     dropout: float = 0.0
     mixup_alpha: float = 0.0
     max_gradient_norm: float = 1.0
-    freeze_encoder: bool = False
-    measure_train_loss: bool = True
+    freeze_layers: int = 0
+    start_competes: bool = False
     loss: LossSettings = LossSettings()
-    shards: int | None = None
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.patience, self.batch_size, self.max_steps) < 1 or not 0 <= self.dropout < 1:
-            raise ValueError(f"Epochs, patience, batch size and steps start at 1, and dropout lies in [0, 1): {self}")
+        counts = (self.epochs, self.patience, self.batch_size, self.replicas, self.steps_per_average)
+        if min(counts) < 1 or not 0 <= self.dropout < 1:
+            raise ValueError(f"Epochs, patience, sizes and steps start at 1, and dropout lies in [0, 1): {self}")
+
+    @property
+    def frozen_units(self) -> int:
+        """How many of the encoder's first units do not learn. Eight of them count as a layer."""
+        return 8 * self.freeze_layers
 
 
 @dataclass(frozen=True)
@@ -161,15 +168,14 @@ class Settings:
     synthesis: SynthesisSettings = SynthesisSettings()
     augment: AugmentSettings = AugmentSettings()
     sizes: ModelSizes = ModelSizes()
-    head_training: TrainingSettings = TrainingSettings(epochs=10)
-    # The heatmap's loss is a mean over its pixels, so each weight's gradient is small and the steps must be long.
-    heatmap_training: TrainingSettings = TrainingSettings(epochs=5, learning_rate=6.0, weight_decay=1e-6)
-    tuning: TrainingSettings = TrainingSettings(epochs=6, batch_size=64, max_steps=20, learning_rate=0.7)
-    # A work is in many synthetic pairs, so a few epochs already show it to the model many times.
-    picture_training: TrainingSettings = TrainingSettings(
-        epochs=3, max_steps=80, learning_rate=0.15, measure_train_loss=False
+    head_training: TrainingSettings = TrainingSettings()
+    heatmap_training: TrainingSettings = TrainingSettings()
+    tuning: TrainingSettings = TrainingSettings(epochs=10)
+    picture_training: TrainingSettings = TrainingSettings(replicas=8, learning_rate=0.003)
+    finetuning: TrainingSettings = TrainingSettings(
+        learning_rate=0.0001, dropout=0.5, mixup_alpha=0.2, freeze_layers=10, start_competes=True
     )
-    finetuning: TrainingSettings = TrainingSettings(epochs=5, learning_rate=0.01, mixup_alpha=0.2)
+    network_tuning: TrainingSettings = TrainingSettings(epochs=10, mixup_alpha=0.2)
 
 
 def load_settings(path: str | Path) -> Settings:

@@ -53,7 +53,7 @@ def load_model(spark: SparkSession, location: str) -> Network:
 
 
 def save_model(spark: SparkSession, network: Network, location: str) -> None:
-    """Create or replace a saved model, as one file."""
+    """Create or replace a saved model, as one file. The earlier one stays whole until the new one is."""
     layers = [
         pa.table(
             {
@@ -67,4 +67,4 @@ def save_model(spark: SparkSession, network: Network, location: str) -> None:
     ]
     content = io.BytesIO()
     pq.write_table(pa.concat_tables(layers), content)
-    storage.write_bytes(spark, location, content.getvalue())
+    storage.replace_bytes(spark, location, content.getvalue())

@@ -12,8 +12,9 @@ from overpaint.operators.pairs import split_budgets
 from overpaint.plans import synthesis
 from overpaint.plans.reports import read_report
 from overpaint.queries import datasets
-from overpaint.schemas import MANIFEST
+from overpaint.schemas import MANIFEST, PICTURE_COLUMNS
 from overpaint.settings import SplitShares, SynthesisSettings
+from overpaint.sources.exports import read_manifest
 from overpaint.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import unpack
@@ -64,7 +65,7 @@ def test_synthetic_pictures_are_the_blend_of_their_sources(spark, any_dir):
     manifest = {key: {name: row[name] for name in MANIFEST.names} for key, row in rows.items()}
     assert manifest == keyed(datasets.sample_pairs(spark, any_dir), "id")
     for row in rows.values():
-        top, hidden, composite, mask = (unpack(row[f"{kind}_pixels"], 16, 16) for kind in synthesis.KINDS)
+        top, hidden, composite, mask = (unpack(row[f"{kind}_pixels"], 16, 16) for kind in PICTURE_COLUMNS)
         assert abs(top - squares[row["top_source"]]).max() <= 2
         assert abs(hidden - squares[row["hidden_source"]]).max() <= 2
         assert 2 < np.sqrt(np.mean((composite - row["alpha"] * top - (1 - row["alpha"]) * hidden) ** 2)) < 5
@@ -78,11 +79,12 @@ def test_a_rerun_replaces_the_set_and_repeats_its_bytes_whatever_the_layout(spar
     synthesis.synthesize(works, store, str(tmp_path / "b"), dataclasses.replace(SMALL, pairs=80, seed=1))
     synthesis.synthesize(works.repartition(5), store.repartition(3), str(tmp_path / "b"), SMALL)
 
-    first, second = (
-        keyed(synthesis.read_training_set(spark, str(tmp_path / name), synthesis.KINDS), "id") for name in "ab"
-    )
+    first, second = (keyed(synthesis.read_training_set(spark, str(tmp_path / name)), "id") for name in "ab")
     assert first == second and len(first) == 50
-    assert len(list((tmp_path / "b" / "pictures").glob("split=*/kind=*"))) == 12
+    assert len(list((tmp_path / "b" / "pictures").glob("split=*"))) == 3
+    assert all(pair[column]["data"] for pair in second.values() for column in PICTURE_COLUMNS.values())
+    manifest = keyed(read_manifest(spark, str(tmp_path / "b" / "manifest")), "id")
+    assert manifest == {key: {name: pair[name] for name in MANIFEST.names} for key, pair in second.items()}
     pictures = readable_pictures(odd_dir)
     listed = [work for work in stored_rows(odd_dir, "released_works") if work["split"] in ("train", "val", "test")]
     skipped = sum(work["filename"] not in pictures for work in listed)

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from overpaint.functions.png import encode_png
 from overpaint.operators import cleaning
 from overpaint.operators.batches import map_batches, sliced, sum_partitions
+from overpaint.operators.deliveries import current_deliveries
 from overpaint.operators.joins import lookup
-from overpaint.operators.pictures import with_file_facts
+from overpaint.operators.labels import decode_labels
 from overpaint.operators.ranking import with_position, with_random_position
+from overpaint.plans import synthesis
 from overpaint.queries import catalog, datasets, metrics, retrieval
 from overpaint.runtime import spread
+from overpaint.settings import SynthesisSettings
+from overpaint.sources.picture_files import with_file_facts
 from overpaint.sources.tables import read_table
 from tests.support import assert_same_rows, frame_of, rows_of, session_settings
 
@@ -135,6 +139,34 @@ def test_counting_and_numbering_silver_share_one_pass_over_the_catalog(spark, da
     assert plan_of(capped).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_a_training_set_is_read_in_one_scan_of_only_the_wanted_splits_and_kinds(spark, odd_dir, tmp_path):
+    works, store = read_table(spark, odd_dir, "released_works"), read_table(spark, odd_dir, "artwork_images")
+    synthesis.synthesize(works, store, str(tmp_path), SynthesisSettings(pairs=20, picture_side=4))
+    plan = plan_of(synthesis.read_pairs(spark, str(tmp_path)).where("split = 'val'").select("alpha", "composite"))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join|top_image", plan)
+    assert re.search(r"PartitionFilters: \[.*= val", plan)
+
+
+def test_rows_that_are_their_own_partner_go_around_the_join(spark, data_dir, nothing_is_small):
+    union = metrics.mixup_losses(spark, data_dir)._jdf.queryExecution().optimizedPlan()
+    while union.nodeName() != "Union":
+        union = union.children().head()
+    matched, alone = (union.children().apply(place).toString() for place in (0, 1))
+    assert "Join" not in alone and re.search(r"Join (?s:.*)NOT \(partner_id#\d+L <=> score_id", matched)
+
+
+def test_labels_from_a_large_vocabulary_are_joined_with_salts(spark, data_dir, nothing_is_small):
+    predicted = spark.range(10).selectExpr("int(id % 2) as style_idx")
+    plan = plan_of(decode_labels(predicted, read_table(spark, data_dir, "label_maps"), ["style"]))
+    shuffles = re.findall("Exchange hashpartitioning.*style_idx.*", plan)
+    assert shuffles and all("salt" in shuffle for shuffle in shuffles)
+
+
+def test_the_current_deliveries_are_chosen_without_shuffling_their_contents(spark, data_dir):
+    above_any_exchange = plan_of(current_deliveries(read_table(spark, data_dir, "catalog_files"))).split("Exchange")[0]
+    assert "BroadcastHashJoin" in above_any_exchange and "FileScan" in above_any_exchange
+
+
 @pytest.mark.parametrize(
     ("query", "unread"),
     [

@@ -2,7 +2,11 @@
 
 import dataclasses
 import json
+import subprocess
+import sys
+import uuid
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,14 +15,17 @@ from pyspark.sql import functions as F
 from overpaint.functions import losses
 from overpaint.functions.network import Network
 from overpaint.operators import training as trainer
-from overpaint.plans import training
+from overpaint.operators.runs import best_trials
+from overpaint.plans import training, tuning
 from overpaint.plans.reports import read_report
 from overpaint.queries import models
-from overpaint.settings import Settings, TrainingSettings
+from overpaint.schemas import TASKS
+from overpaint.settings import AugmentSettings, Settings, TrainingSettings
+from overpaint.sources import storage
 from overpaint.sources.models import load_model, save_model
 from overpaint.sources.tables import read_table, table_location
 from tests import brute_force
-from tests.support import keyed, rows_of, stored_rows
+from tests.support import frame_of, keyed, rows_of, session_settings, stored_rows, usable_pairs
 
 BRIEF = TrainingSettings(epochs=2)
 
@@ -114,7 +121,7 @@ def test_the_classifiers_beat_guessing_on_held_out_pairs(spark, request, tables)
 
 
 def test_neither_test_labels_nor_the_layout_change_the_model(spark, data_dir, tmp_path):
-    pairs, settings = read_table(spark, data_dir, "training_pairs"), dataclasses.replace(BRIEF, shards=40)
+    pairs, settings = read_table(spark, data_dir, "training_pairs"), dataclasses.replace(BRIEF, replicas=40)
     relabelled = pairs.withColumn("top_style_idx", F.expr("if(split = 'test', 0, top_style_idx)")).repartition(5)
     first = training.train_heads(pairs, str(tmp_path / "a"), settings)
     second = training.train_heads(relabelled, str(tmp_path / "b"), settings)
@@ -167,10 +174,10 @@ def test_a_stopped_study_keeps_its_finished_trials(spark, data_dir, tmp_path, mo
 
     monkeypatch.setattr(trainer, "train_epochs", stop_in_the_second_wave)
     with pytest.raises(InterruptedError):
-        training.tune_heads(pairs, study, 5, BRIEF, trials_at_once=3)
-    resumed = keyed(training.tune_heads(pairs, study, 5, BRIEF), "trial")
+        tuning.tune_heads(pairs, study, 5, BRIEF, trials_at_once=3)
+    resumed = keyed(tuning.tune_heads(pairs, study, 5, BRIEF), "trial")
     assert waves == [3, 2, 2]
-    assert resumed == keyed(training.tune_heads(pairs, str(tmp_path / "unbroken"), 5, BRIEF), "trial")
+    assert resumed == keyed(tuning.tune_heads(pairs, str(tmp_path / "unbroken"), 5, BRIEF), "trial")
     assert resumed[read_report(spark, study)["best_trial"]["trial"]]["is_best"]
     for trial, row in resumed.items():
         saved = load_model(spark, f"{study}/trial-{trial}/model.parquet")
@@ -190,18 +197,178 @@ def test_heatmaps_find_the_masks_of_held_out_pairs(spark, request, tables):
     assert brute_force.auc(heatmaps.ravel(), targets) >= 0.85
 
 
-def test_finetuning_lowers_the_validation_loss(spark, large_dir):
-    epochs = models.finetune_image_network(spark, large_dir).orderBy("epoch").collect()
-    assert min(row.val_loss for row in epochs[1:]) < epochs[0].val_loss
+def batch_mean_losses(network, data_dir):
+    """Each task's mean over the validation batches, which take 32 whole pairs at a time by rising id."""
+    pairs = [pair for _, pair in sorted(usable_pairs(data_dir, ["val"], ["composite", "mask_image"]).items())]
+    per_batch = []
+    for batch in (pairs[start : start + 32] for start in range(0, len(pairs), 32)):
+        tensors = [brute_force.tensor(brute_force.stretch(brute_force.rgb(pair["composite"]))) for pair in batch]
+        masks = np.array([brute_force.mask_target(brute_force.rgb(pair["mask_image"])) for pair in batch])
+        logits = network.logits(np.array(tensors))
+        heat, chances = logits["heatmap"], 1 / (1 + np.exp(-logits["heatmap"]))
+        dice = 2 * (chances * masks).sum(axis=1) / (chances.sum(axis=1) + masks.sum(axis=1) + 1e-6)
+        heatmap = np.mean(np.logaddexp(0, heat) - heat * masks) + 1 - dice.mean()
+        per_batch.append([*(mean_loss(task, logits[task], targets_of(batch, task)) for task in TASKS[:4]), heatmap])
+    return len(pairs), np.mean(per_batch, axis=0).tolist()
 
 
-@pytest.mark.parametrize("freeze_encoder", [False, True])
-def test_finetuning_moves_every_layer_that_is_not_frozen(spark, odd_dir, tmp_path, freeze_encoder):
+def test_finetuning_beats_the_untouched_model_and_its_checkpoint_gives_its_losses(spark, large_dir):
+    epochs = models.finetune_image_network(spark, large_dir).orderBy("epoch").collect()
+    (best,) = (row for row in epochs if row.checkpoint is not None)
+    assert best.is_best and best.val_loss == min(row.val_loss for row in epochs) < epochs[0].val_loss
+    assert [row.epoch for row in epochs] == list(range(min(best.epoch + 7, 30) + 1))
+    assert [row.train_loss is None for row in epochs] == [row.epoch == 0 for row in epochs]
+
+    untouched, numbers, layers = load_model(spark, table_location(large_dir, "model_weights")), best.checkpoint, {}
+    for name, before in sorted(untouched.layers().items()):
+        units, numbers = np.reshape(numbers[: before.size], before.T.shape), numbers[before.size :]
+        layers[name] = np.roll(units, -1, axis=1).T
+        assert (layers[name] != before).any()
+    assert (layers["encoder"] == untouched.layers()["encoder"])[:, :80].all()
+    for row, network in ((epochs[0], untouched), (best, Network.from_layers(layers))):
+        examples, expected = batch_mean_losses(network, large_dir)
+        assert [row[f"{task}_loss"] for task in TASKS] == pytest.approx(expected, rel=1e-5)
+        assert row.val_examples == examples and row.val_loss == pytest.approx(np.dot(expected, [1, 1, 1, 2, 3]))
+
+
+@pytest.mark.parametrize("freeze_layers", [0, 12])
+def test_finetuning_moves_every_layer_that_is_not_frozen(spark, odd_dir, tmp_path, freeze_layers):
     pretrained = table_location(odd_dir, "model_weights")
-    settings = dataclasses.replace(Settings.finetuning, epochs=1, dropout=0.2, freeze_encoder=freeze_encoder)
+    settings = dataclasses.replace(Settings.finetuning, epochs=1, freeze_layers=freeze_layers, start_competes=False)
     pairs = read_table(spark, odd_dir, "training_pairs")
     after = training.finetune(pairs, pretrained, str(tmp_path), settings).layers()
     unchanged = [
         name for name, before in load_model(spark, pretrained).layers().items() if (before == after[name]).all()
     ]
-    assert len(after) == 6 and unchanged == (["encoder"] if freeze_encoder else [])
+    assert len(after) == 6 and unchanged == (["encoder"] if freeze_layers else [])
+
+
+def test_finetuning_that_only_does_harm_keeps_the_saved_model(spark, data_dir, tmp_path):
+    pretrained = table_location(data_dir, "model_weights")
+    reckless = dataclasses.replace(Settings.finetuning, epochs=2, learning_rate=0.5)
+    kept = training.finetune(read_table(spark, data_dir, "training_pairs"), pretrained, str(tmp_path), reckless)
+    assert (kept.parameters == load_model(spark, pretrained).parameters).all()
+
+
+def one_sided_pairs(spark, count, side=16):
+    """Train pairs whose composite and mask are white on the left and black on the right."""
+    picture = {"height": side, "width": side, "channels": 1, "data": (b"\xff" * (side // 2) + bytes(side // 2)) * side}
+    pair = {"split": "train", "composite": picture, "mask_image": picture, "hidden_source": "under.jpg"}
+    return frame_of(spark, "training_pairs", [pair | {"id": number} for number in range(count)])
+
+
+def test_the_heatmap_target_follows_its_composite_s_flip(spark):
+    examples = trainer.picture_examples(one_sided_pairs(spark, 40), 16, 16, AugmentSettings())
+    with trainer.sharded(examples, BRIEF) as shards:
+        (batch,) = examples.with_draws(shards.legs[0], 1).toArrow().combine_chunks().to_batches()
+    still = np.array([list(mask) for mask in batch["heatmap_target"].to_pylist()], np.uint8)
+    inputs, targets = examples.augmented(batch, {"heatmap": still})
+    flipped = batch["flipped"].to_pylist()
+    assert 0 < sum(flipped) < 40
+    for planes in (inputs.mean(axis=1), targets["heatmap"].reshape(-1, 16, 16)):
+        assert (planes[..., 8:].mean(axis=(1, 2)) > planes[..., :8].mean(axis=(1, 2))).tolist() == flipped
+
+
+def test_full_size_pictures_come_in_whole_batches_that_differ_between_epochs(spark, tmp_path):
+    def note_ids(batch):
+        (tmp_path / uuid.uuid4().hex).write_text(json.dumps(sorted(batch["id"].to_pylist())))
+        return np.zeros((len(batch), 3 * 224**2), np.float32)
+
+    examples = dataclasses.replace(trainer.picture_examples(one_sided_pairs(spark, 133), 224), inputs=note_ids)
+    settings = dataclasses.replace(BRIEF, replicas=2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        with trainer.sharded(examples, settings) as shards:
+            list(trainer.train_epochs(shards, Network.untrained(3 * 224**2, {"hidden": 1}), [settings]))
+    batches = [tuple(json.loads(note.read_text())) for note in tmp_path.iterdir()]
+    assert Counter(map(len, batches)) == {32: 8, 5: 2} and len(set(batches)) == 10
+    assert Counter(key for batch in batches for key in batch) == dict.fromkeys(range(133), 2)
+
+
+ON_TWO_CORES = """
+import sys
+from pyspark.sql import SparkSession
+from overpaint.plans.training import train_heads
+from overpaint.settings import TrainingSettings
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+spark.conf.set("spark.sql.shuffle.partitions", "3")
+train_heads(spark.read.parquet(sys.argv[1]), sys.argv[2], TrainingSettings(epochs=2, steps_per_average=2))
+"""
+
+
+def test_a_run_of_several_legs_per_epoch_is_the_same_on_other_cores(spark, data_dir, tmp_path, nothing_is_small):
+    pairs = table_location(data_dir, "training_pairs")
+    command = [sys.executable, "-c", ON_TWO_CORES, pairs, str(tmp_path / "there")]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    settings = TrainingSettings(epochs=2, steps_per_average=2)
+    here = training.train_heads(spark.read.parquet(pairs), str(tmp_path / "here"), settings)
+    there = load_model(spark, training.model_location(str(tmp_path / "there")))
+    assert here.parameters.any() and (here.parameters == there.parameters).all()
+
+
+def test_heads_grow_to_the_classes_that_they_meet(spark, odd_dir, tmp_path):
+    pairs = read_table(spark, odd_dir, "training_pairs").withColumn("top_artist_idx", F.lit(850))
+    assert training.train_heads(pairs, str(tmp_path), TrainingSettings(epochs=1)).heads["artist"] == 851
+
+
+def test_a_stop_while_a_checkpoint_is_written_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    location, write_bytes = str(tmp_path / "model.parquet"), storage.write_bytes
+
+    def stop_halfway(spark, target, content):
+        write_bytes(spark, target, content[: len(content) // 2])
+        raise InterruptedError
+
+    for inputs in (2, 3):
+        save_model(spark, Network.untrained(inputs, {"hidden": 1}), location)
+    monkeypatch.setattr(storage, "write_bytes", stop_halfway)
+    with pytest.raises(InterruptedError):
+        save_model(spark, Network.untrained(4, {"hidden": 1}), location)
+    assert load_model(spark, location).inputs == 3
+
+
+def test_stored_features_are_the_encoder_s_outputs(spark, any_dir):
+    encoder = load_model(spark, table_location(any_dir, "model_weights")).layers()["encoder"]
+    rows, pairs = keyed(models.extract_features(spark, any_dir), "id"), stored_rows(any_dir, "training_pairs")
+    assert len(rows) == len(pairs)
+    for pair in pairs:
+        row, picture = rows[pair["id"]], brute_force.rgb(pair["composite"])
+        assert (row["split"], row["artist_target"]) == (pair["split"], pair["top_artist_idx"])
+        if picture is None:
+            assert row["features"] is None
+        else:
+            outputs = brute_force.tensor(brute_force.stretch(picture)).ravel() @ encoder[:-1] + encoder[-1]
+            np.testing.assert_allclose(row["features"], np.maximum(outputs, 0), atol=1e-4)
+
+
+def test_new_runs_join_the_shared_log_and_leave_the_earlier_rows_alone(spark, odd_dir):
+    rows, earlier = rows_of(models.log_training_runs(spark, odd_dir)), stored_rows(odd_dir, "run_metrics")
+    kept = {(row["run_id"], row["epoch"], row["metric"]): row["entries"] for row in rows if row["job"] is None}
+    assert kept == Counter((row["run_id"], row["epoch"], row["metric"]) for row in earlier)
+    for job, tasks in (("train_with_early_stopping", TASKS[:4]), ("finetune_image_network", TASKS)):
+        own = [row for row in rows if row["job"] == job]
+        assert len({row["run_id"] for row in own}) == 1
+        assert all(row["entries"] == 1 and np.isfinite(row["metric_value"]) for row in own)
+        assert all(row["metric"].startswith("param_") == (row["epoch"] == 0) for row in own)
+        names = {"lr", *(f"{split}_{part}" for split in ("train", "val") for part in ("total", *tasks))}
+        trained = range(1, max(row["epoch"] for row in own) + 1)
+        assert len(trained) >= 7
+        assert all({row["metric"] for row in own if row["epoch"] == epoch} == names for epoch in trained)
+
+
+def test_a_network_study_varies_six_settings_and_its_log_names_the_same_winner(spark, data_dir, tmp_path):
+    pairs, pretrained = read_table(spark, data_dir, "training_pairs"), table_location(data_dir, "model_weights")
+    base = dataclasses.replace(Settings.network_tuning, epochs=3)
+    trials = keyed(tuning.tune_network(pairs, pretrained, str(tmp_path), 4, base, trials_at_once=3), "trial")
+    ranges = {"lr": (1e-5, 1e-3), "weight_decay": (1e-6, 1e-3), "freeze_layers": (4, 10), "dropout": (0.1, 0.5)}
+    for name, (low, high) in (ranges | {"w_hidden": (1, 5), "w_heatmap": (1, 6)}).items():
+        assert low <= min(row[name] for row in trials.values()) < max(row[name] for row in trials.values()) <= high
+    examples, untouched = batch_mean_losses(load_model(spark, pretrained), data_dir)
+    for trial, row in trials.items():
+        weights, parts = [1, 1, 1, row["w_hidden"], row["w_heatmap"]], [row[f"{task}_loss"] for task in TASKS]
+        assert row["val_pairs"] == examples and row["start_loss"] == pytest.approx(np.dot(weights, untouched))
+        assert row["best_loss"] == min(row["val_curve"]) == row["val_curve"][row["best_epoch"] - 1]
+        assert row["best_loss"] == pytest.approx(np.dot(weights, parts))
+        saved = load_model(spark, training.model_location(f"{tmp_path}/trial-{trial}"))
+        assert parts == pytest.approx(batch_mean_losses(saved, data_dir)[1], rel=1e-5)
+    (winner,) = best_trials(tuning.study_log(spark, str(tmp_path)).read()).collect()
+    assert [row["best_loss"] for row in trials.values() if row["is_best"]] == [winner.best_loss]
