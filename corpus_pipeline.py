@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from overpaint.llm import decontamination, queries, sharding, simhash
 from overpaint.llm.texts import packed, unpacked, word_count
-from overpaint.runtime import materialize, spread
+from overpaint.runtime import scratch_location, spread, temporary_scratch
 from overpaint.sources.tables import write_parquet
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranker rejects. Rows are judged by their text alone, a null one as empty."""
+    """Drop what the quality ranker rejects. Each row is judged by its whole text alone, a null one as empty."""
     ranker, mark, _ = queries.fit_quality_filter(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
     # Ranking the texts a second time spares the shuffle of them that a join with the stored merits would need.
     return docs.where(ranker.merit("text") >= mark.merit)
@@ -32,12 +32,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_test_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a window of a benchmark item. Null and empty texts stay."""
+    """Drop every document that holds a window of a benchmark item. Null, empty and repeated clean texts stay."""
     return decontamination.drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the standard mix takes it: twice, once or, as when it has no words, never."""
+    """Return each document as often as the standard mix takes it: twice, once or, as when it has no words, never.
+
+    A null source is a source of its own, and rows that repeat an id go together. The next stage decides the order.
+    """
     rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     return unpacked(queries.standard_mix(rows, word_count("row.text")).rows)
 
@@ -60,8 +63,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Their results are stored in the session's shared checkpoint folder."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = scratch_location(spark, name)
+        with temporary_scratch(spark):
+            write_parquet(stage(spark, docs, sf_dir), location)
+        docs = spark.read.parquet(location)
     return docs
 
 

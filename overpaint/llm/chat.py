@@ -169,7 +169,8 @@ def format_conversations(turns: DataFrame, template: Template = Template(), turn
     ``loss_spans`` are the code points, end exclusive, of the trained roles' texts. A conversation is one row, unless
     its turn numbers reach ``turns_per_part``: then it goes on in further parts, which other tasks write. Turns with
     one number are all kept, in the order of their roles and texts. Those without a number come last, in the part
-    null. A null role or text counts as empty, and a null ``conv_id`` is a conversation like any other.
+    null. A null role or text counts as empty, and a null ``conv_id`` is a conversation like any other. Texts of
+    any length stay whole, further columns are ignored, and a table without turns gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     written = turns.select(

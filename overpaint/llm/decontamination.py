@@ -41,14 +41,15 @@ def find_benchmark_overlap(
     ``items`` are the ids, as sorted strings, with a window in the text; a null id is the empty string. ``passages`` are
     the runs of hit words, as code points and as word numbers, end exclusive. Each of the ``item_texts``, such as a
     question and an answer, has windows of its own; one of fewer words is a single window, and one without words is
-    none. A null text has no words. Repeated items count once, and every document row is handled on its own.
+    none. A null text has no words. Repeated items count once, and an empty benchmark hits nothing. Every document row,
+    repeated or not and of any length, gives one row.
 
     An automaton takes about 500 times its texts' size in each Python worker. A benchmark above ``automaton_bytes`` is
     cut into parts of about that size, with one stored pass over the corpus for each and the same result.
     """
     texts = F.explode(F.array(*(F.col(name).cast("string").cast("binary") for name in item_texts)))
     names = F.coalesce(F.col(item).cast("string"), F.lit(""))
-    items = benchmark.select(names.alias("item"), texts.alias("text")).dropna()
+    items = benchmark.select(names.alias("item"), texts.alias("text")).dropna().distinct()
     size = items.agg(F.sum(F.length("item") + F.length("text"))).first()[0] or 1
     passes = math.ceil(size / automaton_bytes)
 

@@ -36,8 +36,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", settings: LineBlocks
     """Add ``text``: the blocks of each page's article, in page order and joined by one space.
 
     Character references are decoded and white space is collapsed. A null or empty page, and one that has nothing but
-    menus and the like, gives an empty text. Pages of any length are read whole, every row is handled on its own
-    without a shuffle, and an existing ``text`` column is replaced.
+    menus and the like, gives an empty text; of two equally heavy stretches, the first leads. Pages of any length are
+    read whole. Every row, repeated or not, gives one row without a shuffle, and an existing ``text`` is replaced.
     """
 
     def extract(sources: list[bytes]) -> list[str]:

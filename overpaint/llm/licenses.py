@@ -75,7 +75,7 @@ def find_notices(
     ``containment`` is the share of the notice's distinct shingles in the passages that retrieved it, each a window and
     its neighbours, and ``near_word`` the word at which the first such window starts. Case, punctuation and line breaks
     play no part. Null and empty texts match nothing, texts of any length are read whole, and rows that repeat a key
-    count as one document.
+    count as one document. Further columns are ignored, and an empty table has no matches.
     """
     wordings = _wordings(documents.sparkSession, notices, bands)
     salts = literal(random.Random(seed).sample(range(2**63 - 1), bands.count), "array<bigint>")

@@ -73,7 +73,8 @@ def mix_sources(
     the session's shuffle partitions, decides only where they go.
 
     A null source is a source, and a document whose size is null or not positive is never taken. Rows with the same
-    source and key, null included, are taken together. The three added columns replace any of the same name.
+    source and key, null included, are taken together. The three added columns replace any of the same name. A
+    document of any length is taken whole or not at all, and an empty table gives no sources and no rows.
     """
     spark = documents.sparkSession
     shards = shards or shuffle_partitions(spark)

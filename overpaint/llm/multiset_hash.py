@@ -38,7 +38,10 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def with_fingerprint(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add, or replace, ``fingerprint``. Rows are handled one by one, so repeated rows get equal fingerprints."""
+    """Add, or replace, ``fingerprint``, which is :data:`EMPTY` for a null or empty text.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, so an empty table stays empty.
+    """
     return documents.withColumn("fingerprint", fingerprint(text))
 
 

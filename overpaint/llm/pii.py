@@ -91,7 +91,8 @@ def find_personal_data(documents: DataFrame, model: PiiModel, text: str = "text"
     to 19 digits that pass the Luhn check, and phone numbers of 9 to 15 digits after a plus. All of these stay. The
     model adds what they do not cover already, and its addresses and numbers must pass the same checks.
 
-    A null or empty text has no spans. Texts of any length are read whole, row by row and without a shuffle.
+    A null or empty text has no spans. Texts of any length are read whole. Every row, repeated or not, gives one row
+    without a shuffle, so an empty table stays empty.
     """
     # The model has a few weights for each value that recurs in a training table of bounded size.
     shared = documents.sparkSession.sparkContext.broadcast(model)

@@ -38,7 +38,7 @@ class Ranker:
         return ((features - self.centres) / self.scales).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
 
     def merit(self, text: Column | str) -> Column:
-        """The merit of a whole text, which depends on nothing else. A null text has that of the empty one."""
+        """The merit of a whole text of any length, which depends on nothing else. A null text counts as empty."""
 
         def merits(texts: list[bytes]) -> np.ndarray:
             exact = (self.standardized(text_features(decoded(texts))) * self.weights).sum(axis=1)

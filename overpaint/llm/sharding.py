@@ -67,7 +67,7 @@ def assign_shards(
     ``tolerance`` of an equal share, give or take one record. It may be off by ``key_tolerance`` where that keeps the
     records of one key together; a key that would need more is divided by their ``identity``. Records that agree in both
     are all kept, and share a shard. A size that is null or below 1 counts as 1, and with fewer records than shards some
-    stay empty.
+    stay empty, as all do for an empty table.
 
     With ``scatter``, slots are shuffled within each range, so that repeats of a record are not read in a row.
     """

@@ -84,7 +84,8 @@ def near_duplicate_groups(
     """``doc_id, fingerprint, component_id`` for every row: the smallest key that a chain of near copies leads to.
 
     Equal fingerprints are searched once, so a group of copies may be of any size. Null and empty texts are copies of
-    each other. Repeated rows are all returned. A null key is never the smallest, unless its group has no other.
+    each other. Repeated rows are all returned. A null key is never the smallest, unless its group has no other. Texts
+    of any length are read whole, further columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
     return _grouped(documents.select(F.col(key).alias("doc_id"), fingerprint), pivots).drop("root")
