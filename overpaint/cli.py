@@ -51,12 +51,10 @@ def land(spark: SparkSession, _: Settings, source: str, raw: str, folder: bool =
 
 
 @_command
-def build_bronze(
-    spark: SparkSession, _: Settings, raw: str, output: str, csv_export: bool = False, one_record_per_line: bool = False
-) -> None:
+def build_bronze(spark: SparkSession, settings: Settings, raw: str, output: str, csv_export: bool = False) -> None:
     """Audit a raw area, a table of deliveries or one CSV export, and store it as bronze."""
     if csv_export:
-        bronze.ingest_csv(spark, raw, output, one_record_per_line)
+        bronze.ingest_csv(spark, raw, output, settings.one_record_per_line)
     else:
         bronze.ingest_deliveries(spark, raw, output)
 

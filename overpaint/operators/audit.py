@@ -18,6 +18,11 @@ _SKETCH_BITS = 14
 _PERCENTILES = (1, 50, 99)
 # Percentiles are off by at most one part in this many rows.
 _PERCENTILE_ACCURACY = 1000
+_SIZE_FIGURES = {
+    f"{name}_{side}": figure.format(side)
+    for side in ("width", "height")
+    for name, figure in (("min", "min({})"), ("max", "max({})"), ("avg", "int(round(avg({})))"))
+}
 
 
 def schema_differences(actual: StructType, expected: StructType) -> dict[str, list[str]]:
@@ -37,11 +42,16 @@ def preview(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
     return frame.orderBy(*keys).limit(rows).withColumn("row_no", F.row_number().over(Window.orderBy(*keys)))
 
 
+def null_totals(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that count each column's nulls, under its own name."""
+    return [F.expr(f"count_if(`{name}` is null) as `{name}`") for name in columns]
+
+
 def null_counts(frame: DataFrame, required: Sequence[str] = CATALOG_REQUIRED) -> DataFrame:
     """One row per column that holds nulls, saying how many and whether the column is a required one."""
-    totals = frame.selectExpr(*(f"count_if(`{name}` is null) as `{name}`" for name in frame.columns))
     return (
-        totals.unpivot([], frame.columns, "column_name", "null_rows")
+        frame.select(null_totals(frame.columns))
+        .unpivot([], frame.columns, "column_name", "null_rows")
         .where("null_rows > 0")
         .withColumn("required", F.col("column_name").isin(*required))
     )
@@ -74,31 +84,32 @@ def ranked_distributions(catalog: DataFrame) -> DataFrame:
     return ranked.selectExpr("dimension", "label", "row_count", "position + 1 as size_rank")
 
 
-def quality_report(catalog: DataFrame) -> DataFrame:
-    """One row on a catalog's size, repeated hashes, picture sizes and label variety."""
-    sizes = {}
-    for side in ("width", "height"):
-        sizes[f"min_{side}"] = f"min({side})"
-        sizes[f"max_{side}"] = f"max({side})"
-        sizes[f"avg_{side}"] = f"int(round(avg({side})))"
-    # The two halves read different columns, and the distinct values travel without the other aggregates' buffers.
-    totals = catalog.selectExpr(
-        "count(*) as record_count",
-        *(f"{figure} as {name}" for name, figure in sizes.items()),
-        "count_if(genre_count > 1) as multi_genre_entries",
-    )
+def catalog_totals() -> list[Column]:
+    """The aggregates of :func:`quality_report` that need no shuffle, so that a write can observe them on its way."""
+    sizes = (f"{figure} as {name}" for name, figure in _SIZE_FIGURES.items())
+    return list(map(F.expr, ["count(*) as record_count", *sizes, "count_if(genre_count > 1) as multi_genre_entries"]))
+
+
+def catalog_variety(catalog: DataFrame) -> DataFrame:
+    """One row with the distinct counts of :func:`quality_report`."""
     dimensions = {
         "unique_phash_count": F.col("phash"),
         "unique_artists": F.col("artist"),
         "unique_styles": top_folder("filename"),
         "unique_genre_strings": F.col("genre"),
     }
-    halves = totals.unionByName(distinct_counts(catalog, dimensions, ["unique_artists"]), allowMissingColumns=True)
+    return distinct_counts(catalog, dimensions, ["unique_artists"])
+
+
+def quality_report(catalog: DataFrame) -> DataFrame:
+    """One row on a catalog's size, repeated hashes, picture sizes and label variety."""
+    # The two halves read different columns, and the distinct values travel without the other aggregates' buffers.
+    halves = catalog.select(catalog_totals()).unionByName(catalog_variety(catalog), allowMissingColumns=True)
     return halves.selectExpr(*(f"max({name}) as {name}" for name in halves.columns)).selectExpr(
         "record_count",
         "unique_phash_count",
         "record_count - unique_phash_count as duplicate_phash_count",
-        *sizes,
+        *_SIZE_FIGURES,
         "unique_artists",
         "unique_styles",
         "unique_genre_strings",

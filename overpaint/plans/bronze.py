@@ -18,7 +18,7 @@ from overpaint.operators.deliveries import check_headers, current_deliveries, de
 from overpaint.plans import landing
 from overpaint.plans.reports import log
 from overpaint.runtime import cached, run_together
-from overpaint.schemas import BRONZE, CATALOG, CATALOG_INTEGERS, CATALOG_VERSION, DELIVERIES
+from overpaint.schemas import BRONZE, CATALOG, CATALOG_INTEGERS, CATALOG_REQUIRED, CATALOG_VERSION, DELIVERIES
 from overpaint.sources import exports, storage
 from overpaint.sources.tables import read_parquet, write_parquet
 
@@ -88,30 +88,35 @@ def with_lineage(catalog: DataFrame, lineage: dict[str, str]) -> DataFrame:
 def _audit_and_store(catalog: DataFrame, validate: Callable[[], dict[str, Any]], bronze_location: str) -> DataFrame:
     spark = catalog.sparkSession
     audit_folder = audit_location(bronze_location)
-    # Validation goes first and alone, because it also fills the cache that the other passes read.
-    validation = validate()
-    quality, nulls, _ = run_together(
-        spark,
-        lambda: audit.quality_report(catalog).first().asDict(),
-        lambda: audit.null_counts(catalog).collect(),
-        lambda: exports.write_json(audit.distributions(catalog), f"{audit_folder}/distributions"),
-    )
-    violations = {row.column_name: row.null_rows for row in nulls if row.required}
-    if violations or not validation["schema_valid"]:
-        log.warning("The raw catalog has faults. Schema: %s. Nulls in required columns: %s", validation, violations)
-
     lineage = {
         "ingestion_timestamp": datetime.now(UTC).isoformat(),
         "source_dataset": SOURCE_DATASET,
         "schema_version": CATALOG_VERSION,
         "ingestion_id": uuid.uuid4().hex[:8],
     }
-    write_parquet(with_lineage(catalog, lineage), bronze_location)
+    # Totals and nulls are counted below the lineage columns as the rows are written, which also fills the cache.
+    totals, nulls = Observation(), Observation()
+    counted = catalog.observe(totals, *audit.catalog_totals()).observe(nulls, *audit.null_totals(CATALOG.names))
+    write_parquet(with_lineage(counted, lineage), bronze_location)
+    # The other figures read only a few of the stored catalog columns.
+    stored = read_parquet(spark, bronze_location, CATALOG)
+    validation, variety, _ = run_together(
+        spark,
+        validate,
+        lambda: audit.catalog_variety(stored).first().asDict(),
+        lambda: exports.write_json(audit.distributions(stored), f"{audit_folder}/distributions"),
+    )
+
+    size, null_counts = totals.get["record_count"], {name: rows for name, rows in nulls.get.items() if rows}
+    violations = {name: rows for name, rows in null_counts.items() if name in CATALOG_REQUIRED}
+    if violations or not validation["schema_valid"]:
+        log.warning("The raw catalog has faults. Schema: %s. Nulls in required columns: %s", validation, violations)
+    derived = {"duplicate_phash_count": size - variety["unique_phash_count"], "null_counts": null_counts}
     report = lineage | {
-        "record_count": quality["record_count"],
+        "record_count": size,
         "schema_validation": validation,
         "required_column_violations": violations,
-        "data_quality": quality | {"null_counts": {row.column_name: row.null_rows for row in nulls}},
+        "data_quality": totals.get | variety | derived,
     }
     storage.write_document(spark, f"{audit_folder}/report.json", report)
     return read_parquet(spark, bronze_location, BRONZE)

@@ -67,7 +67,7 @@ def catalog_stages(spark: SparkSession, catalog_location: str, lake: Lake, setti
 
     def land() -> None:
         if catalog_location.endswith(".csv"):
-            catalog = exports.read_catalog_text(spark, catalog_location)
+            catalog = exports.read_catalog_text(spark, catalog_location, settings.one_record_per_line)
         else:
             catalog = read_parquet(spark, catalog_location, CATALOG)
         exports.write_csv(spread(catalog), lake.raw)

@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -25,10 +26,30 @@ _SPREAD_BYTES_PER_CORE = 8 << 20
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
+_temporary_locations: ContextVar[list[str]] = ContextVar("temporary_locations")
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new, unused location in the shared folder that ``spark.checkpoint.dir`` names."""
+    location = _unused_location(spark, purpose)
+    _temporary_locations.get([]).append(location)
+    return location
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a block, the scratch folders that it made. No frame that reads them may outlive it."""
+    made: list[str] = []
+    outer = _temporary_locations.set(made)
+    try:
+        yield
+    finally:
+        _temporary_locations.reset(outer)
+        for file_system, path in (storage.resolve(spark, location) for location in made):
+            file_system.delete(path, True)
+
+
+def _unused_location(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/overpaint/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -136,7 +157,7 @@ def spread(frame: DataFrame, *keys: str, like: DataFrame | None = None) -> DataF
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones fill the cores that large ones leave idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
@@ -153,7 +174,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
                 for module in sorted(package.rglob("*.py")):
                     bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            location = scratch_location(spark, "package") + ".zip"
+            location = _unused_location(spark, "package") + ".zip"
             storage.write_bytes(spark, location, archive.getvalue())
             context.addPyFile(storage.qualified_uri(spark, location))
         _shipped_to.add(context.applicationId)

@@ -163,6 +163,8 @@ class TrainingSettings:
 class Settings:
     """Everything that the jobs can be told. Each kind of model has its own training section."""
 
+    # Whether a catalog that comes as one CSV file has no line breaks in its values, so that many tasks can read it.
+    one_record_per_line: bool = False
     cleaning: CleaningRules = CleaningRules()
     gold: GoldSettings = GoldSettings()
     synthesis: SynthesisSettings = SynthesisSettings()

@@ -8,38 +8,39 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """A location as Hadoop's file system and path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The absolute URI of a location, which means the same on every machine."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or a folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether there is a file, as opposed to a folder or nothing."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isFile(path)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, in name order."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def read_bytes(spark: SparkSession, location: str, limit: int) -> bytes:
     """Up to ``limit`` bytes from the start of a file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readNBytes(limit))
@@ -49,7 +50,7 @@ def read_bytes(spark: SparkSession, location: str, limit: int) -> bytes:
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create or replace one file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(content)
@@ -62,7 +63,7 @@ def replace_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     folder, _, name = location.rpartition("/")
     draft = f"{folder or '.'}/.{name}.{uuid.uuid4().hex}"
     write_bytes(spark, draft, content)
-    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, location)
+    (file_system, source), (_, target) = resolve(spark, draft), resolve(spark, location)
     # Some file systems refuse a plain rename onto an existing file.
     if not file_system.rename(source, target):
         hadoop = spark._jvm.org.apache.hadoop.fs
@@ -73,7 +74,7 @@ def replace_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 
 def create_new(spark: SparkSession, location: str) -> bool:
     """Create an empty file unless there is one, and say whether it was created."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.createNewFile(path)
 
 
@@ -84,7 +85,7 @@ def write_document(spark: SparkSession, location: str, document: Any) -> None:
 
 def read_document(spark: SparkSession, location: str) -> Any | None:
     """One JSON document, or None if it is absent or its writer was stopped halfway."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return None
     try:

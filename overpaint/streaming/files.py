@@ -1,6 +1,6 @@
 """What the streaming jobs share: their file source, their start-up and their removal of repeated rows.
 
-None of them has a watermark, because no row may be dropped for coming late.
+None of them has a watermark, because no row may be dropped for coming late. Each micro-batch frees its scratch space.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from overpaint.runtime import cached, session_defaults
+from overpaint.runtime import cached, session_defaults, temporary_scratch
 from overpaint.sources import storage
 from overpaint.sources.tables import write_parquet
 
@@ -57,7 +57,7 @@ class Feed:
         """Start storing what a batch job makes of each batch, in a folder of its own, which a repeat replaces."""
 
         def store(batch: DataFrame, number: int) -> None:
-            with cached(batch):
+            with temporary_scratch(batch.sparkSession), cached(batch):
                 write_parquet(job(batch), f"{location}/batch={number}")
 
         storage.create_new(rows.sparkSession, f"{location}/_started")
@@ -65,8 +65,12 @@ class Feed:
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start applying each batch of new or updated rows. After a stop the last batch may be applied again."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-        return self._start(rows.sparkSession, writer)
+
+        def run(batch: DataFrame, _: int) -> None:
+            with temporary_scratch(batch.sparkSession):
+                apply(batch)
+
+        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(run))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

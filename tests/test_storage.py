@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from overpaint.runtime import cached, materialize, scratch_location
+from overpaint.runtime import cached, materialize, run_together, scratch_location, temporary_scratch
+from overpaint.sources import storage
 from overpaint.sources.keyed_table import KeyedTable
 
 
@@ -58,6 +59,13 @@ def test_a_materialized_frame_no_longer_depends_on_its_lineage(spark):
     assert sorted(stored.collect()) == sorted(stored.select("*").collect())
 
 
+def test_a_block_frees_its_own_scratch_space_and_no_other(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_scratch(spark):
+        own = [materialize(earlier), *run_together(spark, lambda: materialize(earlier))]
+    assert [storage.exists(spark, frame.inputFiles()[0]) for frame in (earlier, *own)] == [True, False, False]
+
+
 def test_a_cache_is_released_unless_the_caller_owns_it(spark):
     with cached(spark.range(3)) as outer:
         with cached(outer):
