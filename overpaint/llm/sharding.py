@@ -64,10 +64,10 @@ def assign_shards(
     """Add, or replace, ``shard`` and ``slot``, a record's place from 0 in its shard.
 
     Shards and slots follow the ``key``, an integer or a string, with null first. Each shard's total ``size`` is within
-    ``tolerance`` of an equal share, give or take one record. It may be off by ``key_tolerance`` where that keeps the
-    records of one key together; a key that would need more is divided by their ``identity``. Records that agree in both
-    are all kept, and share a shard. A size that is null or below 1 counts as 1, and with fewer records than shards some
-    stay empty, as all do for an empty table.
+    ``tolerance`` of an equal share, give or take one record. A key whose records fill at most ``key_tolerance`` of
+    a shard, and fit in one range, counts as one record; a larger one may be divided by their ``identity``. Records that
+    agree in both are all kept, and share a shard. A size that is null or below 1 counts as 1, and with fewer records
+    than shards some stay empty, as all do for an empty table.
 
     With ``scatter``, slots are shuffled within each range, so that repeats of a record are not read in a row.
     """
@@ -82,7 +82,7 @@ def assign_shards(
     splitters: list[dict] = []
     ranges = [_Range(total, totals["records"], totals["divisible"], totals["one_key"])]
     parts = max(_MIN_RANGES, _RANGES_PER_SHARD * shards, math.ceil(2 * total / max_range_size))
-    limit = min(max_range_size, _MAX_RANGE_FACTOR * total / parts)
+    limit = min(max_range_size, total * max(_MAX_RANGE_FACTOR / parts, key_tolerance / shards))
     cuts = {0: parts} if totals["divisible"] else {}
     while cuts:
         splitters = _subdivided(points, splitters, ranges, cuts, seed)
