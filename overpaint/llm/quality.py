@@ -8,6 +8,7 @@ merits of the whole corpus.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,15 +34,17 @@ class Ranker:
     scales: np.ndarray
     weights: np.ndarray
 
-    def standardized(self, features: np.ndarray) -> np.ndarray:
-        """Features as the weights see them."""
-        return ((features - self.centres) / self.scales).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+    def standardize(self, features: np.ndarray) -> np.ndarray:
+        """Turn features, in place, into what the weights see."""
+        features -= self.centres
+        features /= self.scales
+        return features.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS, out=features)
 
     def merit(self, text: Column | str) -> Column:
         """The merit of a whole text of any length, which depends on nothing else. A null text counts as empty."""
 
         def merits(texts: list[bytes]) -> np.ndarray:
-            exact = (self.standardized(text_features(decoded(texts))) * self.weights).sum(axis=1)
+            exact = (self.standardize(text_features(decoded(texts))) * self.weights).sum(axis=1)
             return (np.round(exact / _MERIT_STEP) * _MERIT_STEP).clip(-_MERIT_LIMIT, _MERIT_LIMIT)
 
         return map_texts(merits, "double", text)
@@ -107,9 +110,8 @@ def fit_ranker(
     sample = materialize(preferences.select("winner", "loser").dropna().orderBy(*order).limit(max_pairs))
     named = F.broadcast(sample.select(F.explode(F.array("winner", "loser")).alias("doc_id")))
     texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).join(named, "doc_id", "left_semi")
-    described = map_texts(lambda batch: to_arrow(text_features(decoded(batch))), "array<float>", "text")
-    examples = first_per_group(texts, ["doc_id"], ["text"]).select("doc_id", described.alias("features"))
-    examples = examples.toArrow().sort_by("doc_id")
+    described = map_texts(_half_precision_features, "binary", "text").alias("features")
+    examples = first_per_group(texts, ["doc_id"], ["text"]).select("doc_id", described).toArrow().sort_by("doc_id")
 
     pairs = sample.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")])
     rows = np.array([pc.index_in(side, examples["doc_id"]).fill_null(-1).to_numpy() for side in pairs.columns], int)
@@ -117,10 +119,10 @@ def fit_ranker(
     centres, scales = (np.full(STATISTICS + VOCABULARY_BINS, value, np.float32) for value in (0, 1))
     ranker = Ranker(centres, scales, np.zeros(len(centres)))
     if len(winners):
-        features = to_numpy(examples["features"])
+        features = to_numpy(examples["features"]).view(np.float16).astype(np.float32)
         centres[:STATISTICS] = features[:, :STATISTICS].mean(axis=0)
         scales[:STATISTICS] = np.maximum(features[:, :STATISTICS].std(axis=0), 0.02)
-        ranker.weights[:] = _pairwise_weights(ranker.standardized(features), winners, losers, penalty, steps)
+        ranker.weights[:] = _pairwise_weights(ranker.standardize(features), winners, losers, penalty, steps)
     return ranker
 
 
@@ -149,6 +151,10 @@ def find_pass_mark(ranked: DataFrame, label: Column | None = None, rejected_shar
     return PassMark(float(edges[cut : cut + 2].mean()), float(below[cut]), float(np.clip(slope, 0.1, 2)))
 
 
+def _half_precision_features(texts: list[bytes]) -> pa.Array:
+    return to_arrow(text_features(decoded(texts)).astype(np.float16).view(np.uint8))
+
+
 def _pairwise_weights(
     features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float, steps: int
 ) -> np.ndarray:
