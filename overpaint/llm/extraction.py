@@ -28,7 +28,8 @@ class LineBlocks:
     surge: int = 80
     # A line with a greater share of its characters in links is a menu entry, and counts as blank.
     max_link_share: float = 0.6
-    # How much more a stretch weighs if it has the headline, and again if the page declares it as its content.
+    # How much more a stretch weighs for each sign of being the article: it has the headline, it has that and two
+    # full paragraphs, and the page declares it as its content.
     emphasis: float = 4.0
 
 
@@ -61,12 +62,13 @@ def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
     feet, dives = runs(blocks > 0)
     first, last = np.searchsorted(rows, feet), np.searchsorted(rows, dives - settings.window, "right")
 
-    def holds(marks: np.ndarray) -> np.ndarray:
-        return _sums(marks & (lengths > 0), first, last) > 0
+    def holds(marks: np.ndarray, lines: int = 1) -> np.ndarray:
+        return _sums(marks & (lengths > 0), first, last) >= lines
 
     has_headline = holds(_tagged(page, {"h1"}))
     is_declared = holds(in_article | _covered(page, [element for element in page.elements if element.is_main]))
-    heaviest = np.argmax(_sums(lengths, first, last) * settings.emphasis ** (has_headline.astype(int) + is_declared))
+    signs = np.sum([has_headline, has_headline & holds(lengths >= settings.surge, 2), is_declared], axis=0)
+    heaviest = np.argmax(_sums(lengths, first, last) * settings.emphasis**signs)
     peaks = np.maximum.reduceat(blocks, feet)
     surges = (peaks >= min(settings.surge, peaks[heaviest])) | has_headline
 

@@ -21,7 +21,7 @@ from overpaint.functions.draws import uniform
 from overpaint.llm.texts import packed, unpacked
 from overpaint.runtime import materialize, ship_package, shuffle_partitions
 
-# Weights and quotas are held for each source, in the Spark driver and in every task.
+# Every source's size is collected, and every task holds all their quotas.
 MAX_SOURCES = 200_000
 # NumPy draws from urns of fewer than a billion items.
 _MAX_BLOCKS = 10**9 - 1 - MAX_SOURCES

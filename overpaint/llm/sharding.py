@@ -4,7 +4,7 @@ Keys are sampled with a chance in proportion to their records' sizes, and the sa
 many small ranges. The ranges are then measured on all records. One that is too large for a task, or that lies across
 the ideal end of a shard, is sampled and cut again. A shard is a run of consecutive ranges.
 
-Only the splitters and one row of totals per range reach the Spark driver. Everything else is Spark's own functions.
+Only the splitters and one row of totals per range are collected. Everything else is Spark's own functions.
 """
 
 import math
