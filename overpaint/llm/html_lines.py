@@ -17,8 +17,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class such as "has-comments" names what lies near an element, and not the element.
-_ABOUT_OTHERS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+# A class such as "has-comments" or "tag-social" names what lies near an element or its topic, and not the element.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is not markup and is never shown as part of the text.
