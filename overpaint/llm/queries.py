@@ -110,8 +110,8 @@ def compared_versions(versions: DataFrame) -> DataFrame:
 
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licenses whose notices it contains, joined by commas, and the best containment."""
-    documents = _texts(spark, data_dir)
-    return licenses.document_licenses(documents, licenses.find_notices(documents)).select(
+    matches = licenses.find_notices(_texts(spark, data_dir))
+    return licenses.document_licenses(read_corpus_table(spark, data_dir, "documents"), matches).select(
         "doc_id",
         F.size("licenses").cast("long").alias("n_licenses"),
         F.array_join("licenses", ",").alias("licenses"),
