@@ -3,4 +3,5 @@
 All of them read whole texts of any length, and give an empty result for an empty table. Columns that an operator does
 not use may have any names; one that is named like a column which the operator adds is replaced. Whatever is stored in
 between goes to the session's shared checkpoint folder, and every draw is a hash, so lost tasks repeat their results.
+Some read their input twice, so it must give the same rows each time, as a stored table does.
 """

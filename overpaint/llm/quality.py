@@ -131,8 +131,8 @@ def find_pass_mark(ranked: DataFrame, label: Column | None = None, rejected_shar
 
     Without a ``rejected_share``, it is the share of poor documents that the corpus is expected to hold. The rows whose
     ``label`` is 0 or 1 show how likely each merit is to be poor, and that chance is averaged over all rows; so a corpus
-    that is cleaner than its labelled part loses less. Without labels either, nothing is rejected. Equal merits are kept
-    or rejected together, whichever comes closer to the share.
+    that is cleaner than its labelled part loses less. Unless both labels occur, nothing is rejected. Equal merits are
+    kept or rejected together, whichever comes closer to the share.
     """
     label = F.lit(None) if label is None else label
     counted = ranked.where("merit is not null").groupBy("merit")
@@ -144,7 +144,7 @@ def find_pass_mark(ranked: DataFrame, label: Column | None = None, rejected_shar
         slope, offset = _calibration(merits, poor, good)
         expected = counts @ sigmoid(-slope * merits - offset) / counts.sum()
     else:
-        slope, expected = 1.0, float(poor.any())
+        slope, expected = 1.0, 0.0
     below = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
     cut = np.argmin(np.abs(below - (expected if rejected_share is None else rejected_share)))
     edges = np.concatenate([[merits[0] - 2], merits, [merits[-1] + 2]])

@@ -138,18 +138,20 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_mix(documents: DataFrame, size: Column) -> mixing.Mix:
     """Documents mixed by the standard weights and budget."""
-    return mixing.mix_sources(documents, SOURCE_WEIGHTS, size, budget=MIX_BUDGET, max_epochs=MAX_EPOCHS)
+    return mixing.mix_sources(documents, SOURCE_WEIGHTS, size, budget=MIX_BUDGET, max_epochs=MAX_EPOCHS, shards=SHARDS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, its source's words and target, and how many of its words the standard mix takes."""
+    """Per document: its words, its source's words and target, the words that the standard mix takes, and where to."""
     documents = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
     mix = standard_mix(sized, F.col("size"))
-    drawn = mix.rows.selectExpr(*sized.columns, "size as taken").unionByName(sized.withColumn("taken", F.lit(0)))
-    taken = drawn.groupBy(*sized.columns).agg(F.sum("taken").alias("taken"))
-    targets = mix.targets().withColumnRenamed("source", "name")
-    return taken.join(targets, F.expr("source <=> name")).select("doc_id", "size", "source_size", "target", "taken")
+    drawn = mix.rows.select(*sized.columns, "shard").unionByName(sized, allowMissingColumns=True)
+    taken = drawn.groupBy(*sized.columns).agg(
+        F.expr("size * count(shard) as taken"), F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard")
+    )
+    described = taken.join(mix.targets().withColumnRenamed("source", "name"), F.expr("source <=> name"))
+    return described.select("doc_id", "size", "source_size", "target", "taken", "first_shard", "last_shard")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

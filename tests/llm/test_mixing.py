@@ -69,4 +69,5 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, any_corp
         own = members[source]
         assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(float(target))) for row in own)
         assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in own)
+        assert all((row["first_shard"] in range(8)) == (row["taken"] > 0) for row in own)
         assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own) / 2

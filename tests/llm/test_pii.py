@@ -108,7 +108,7 @@ def test_the_model_adds_what_the_patterns_miss(spark, model):
 def test_clean_texts_are_left_alone(spark, model):
     draw = random.Random(0)
     texts = [None, "", *(prose(draw, 300) for _ in range(200)), *(junk(draw, kind) for kind in range(3))]
-    assert not any(spans_of(spark, model, texts))
+    assert not any(spans_of(spark, model, texts)) and spans_of(spark, model, [None, " ?"]) == [[], []]
 
 
 def test_a_model_without_examples_adds_nothing(spark):
