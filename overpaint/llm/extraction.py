@@ -111,7 +111,8 @@ def _text_lengths(page: Page, in_article: np.ndarray, settings: LineBlocks) -> t
     marked = [element for element in page.elements if element.furniture]
     prose = np.where(in_menu | heading, 0, lengths)
     holds_most = (2 * _held(prose, marked) > prose.sum()) & (_held(prose > 0, marked) > 1)
-    wraps = holds_most & (_held(_tagged(page, {"h1"}), marked) > 0)
+    is_masthead = np.array([is_only_header(element) and element.last < len(lengths) for element in marked], bool)
+    wraps = holds_most & (_held(_tagged(page, {"h1"}), marked) > 0) & ~is_masthead
     furniture = [element for element, is_wrapper in zip(marked, wraps) if not is_wrapper]
     in_header = _covered(page, [element for element in furniture if is_only_header(element)])
     in_other = _covered(page, [element for element in furniture if not is_only_header(element)])
