@@ -117,6 +117,7 @@ def test_hidden_and_empty_files_are_imported_or_reported(spark, tmp_path):
     for path, content in (files | {"A/empty.jpg": b""}).items():
         (tmp_path / "scans" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "scans" / path).write_bytes(content)
+    (tmp_path / "scans" / "nothing here").mkdir()
     assert keyed(import_scans(spark, str(tmp_path / "scans"), str(tmp_path / "store")), "path").keys() == files.keys()
     assert read_report(spark, str(tmp_path / "store")) == {"files": 7, "unreadable_files": 1}
     delivered = folder_as_deliveries(spark, str(tmp_path / "scans")).selectExpr("path", "octet_length(content)")
