@@ -27,8 +27,8 @@ from overpaint.schemas import EMBEDDING_SIZE
 from overpaint.sources.files import file_reader
 
 _QUERIES_PER_TASK = 50_000
-# A block that has been read should serve many queries, so their bounds may take several times a slice's usual memory.
-_BOUNDS_PER_VALUE = 8
+# A block that has been read should serve many queries, so their bounds may take twice a slice's usual memory.
+_BOUNDS_PER_VALUE = 2
 
 
 @dataclass(frozen=True)
