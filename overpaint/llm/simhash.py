@@ -98,12 +98,13 @@ def drop_near_duplicates(
 
     Rows that repeat a key, null included, are told apart by a hash of their texts.
     """
-    # Inside a struct, nulls compare equal, and the join and the window share one shuffle.
+    # Inside a struct, nulls compare equal.
     identity = F.struct(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
     groups = _grouped(documents.select(F.col(key).alias("doc_id"), identity.alias("id"), fingerprint), pivots)
     keepers = first_per_group(groups.where("doc_id <=> component_id").select("root", "id"), ["root"], ["id"])
-    rows = packed(documents, id=identity).join(keepers, "id", "left_semi")
+    # Under the very type that it was stored with, the key needs no cast, and the join and the window share a shuffle.
+    rows = packed(documents, id=identity.cast(keepers.schema["id"].dataType)).join(keepers, "id", "left_semi")
     return unpacked(first_per_group(rows, ["id"], ["id"]))
 
 

@@ -42,8 +42,11 @@ def test_every_document_s_fingerprint_and_group(spark, any_corpus):
     }
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns_after_one_shuffle(spark, nothing_is_small):
     rows = [(2, "a b c"), (1, "A  b\tc"), (1, "A  b\tc"), (None, "a b c"), (None, "alone"), (5, None), (6, "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "7 as fingerprint", "8 as id")
-    kept = simhash.drop_near_duplicates(documents).collect()
+    result = simhash.drop_near_duplicates(documents)
+    above_the_join = result._jdf.queryExecution().executedPlan().toString().split("Join")[0]
+    assert "Exchange" not in above_the_join
+    kept = result.collect()
     assert sorted(map(tuple, kept), key=repr) == [(1, "A  b\tc", 7, 8), (5, None, 7, 8), (None, "alone", 7, 8)]
