@@ -4,15 +4,15 @@ Each paragraph is hashed to a wide vector, and a text's fingerprint is the sum o
 (the lattice hash of Bellare and Micciancio, 1997). Order plays no part, inserting a paragraph is an addition, deleting
 one a subtraction, and the fingerprint of a whole table is the sum of those of its rows.
 
-The first lanes of a vector are uniform, which tells different texts apart. The others are plus or minus the root of
-the paragraph's length, which makes their sum a sketch of how much text two fingerprints share (Alon, Matias and
-Szegedy, 1996). The width guards against accidents and not against an attacker.
+The first lanes of a vector are uniform, which tells different texts apart. The width guards against accidents and not
+against an attacker. The others are a count sketch (Charikar, Chen and Farach-Colton, 2002) of the paragraph's phrases,
+so the sum also shows how much text two fingerprints share, even where an edit falls inside a paragraph.
 
-A paragraph is a line that is not empty, compared byte for byte.
+A paragraph is a line that is not empty, compared byte for byte. A phrase is the 16 bytes from the start of a word, or
+the rest of the paragraph if that is shorter.
 """
 
 import hashlib
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -21,15 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overpaint.functions.arrow import to_arrow, to_numpy
-from overpaint.llm.texts import map_texts
+from overpaint.llm.texts import map_texts, span_keys
 from overpaint.runtime import ship_package
 
 CHECK_LANES, SKETCH_LANES = 64, 192
 LANES = CHECK_LANES + SKETCH_LANES
 EMPTY = bytes(2 * LANES)
 
-_DIGEST_BYTES = 2 * CHECK_LANES + SKETCH_LANES // 8
-_PARAGRAPHS_AT_ONCE = 1 << 14
+_PHRASE_BYTES = 16
+# Scripts that are written without spaces take three bytes a character or more, and each character counts as a word.
+_FIRST_WIDE_LEAD_BYTE = 0xE0
+_PARAGRAPHS_AT_ONCE = 1 << 12
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -56,10 +58,10 @@ def updated(stored: Column | str, inserted: Column | str, deleted: Column | str)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of two texts that lies in common paragraphs, from 0 to 1, estimated from their fingerprints.
+    """The share of two texts that lies in common phrases, from 0 to 1, estimated from their fingerprints.
 
-    It is exactly 1 for equal fingerprints, and otherwise has a standard error of at most 0.07. Null stands for the
-    empty text. A paragraph that is repeated thousands of times overflows the sketch and spoils only this estimate.
+    It is exactly 1 for equal fingerprints, and otherwise has a standard error of up to 0.07. Null stands for the
+    empty text. A phrase that is repeated over 30,000 times overflows the sketch and spoils only this estimate.
     """
     return _map_lanes(_likeness, "double")(first, second)
 
@@ -92,10 +94,23 @@ def _paragraph_batches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[by
 
 
 def _vectors(paragraphs: list[bytes]) -> np.ndarray:
-    digests = b"".join(hashlib.shake_128(paragraph).digest(_DIGEST_BYTES) for paragraph in paragraphs)
-    checks, bits = np.split(np.frombuffer(digests, np.uint8).reshape(len(paragraphs), -1), [2 * CHECK_LANES], axis=1)
-    weights = np.array([math.isqrt(len(paragraph)) for paragraph in paragraphs], np.uint16)[:, None]
-    return np.hstack([checks.view("<u2"), np.unpackbits(bits, axis=1) * (2 * weights) - weights])
+    digests = b"".join(hashlib.shake_128(paragraph).digest(2 * CHECK_LANES) for paragraph in paragraphs)
+    return np.hstack([np.frombuffer(digests, "<u2").reshape(-1, CHECK_LANES), _sketches(paragraphs)])
+
+
+def _sketches(paragraphs: list[bytes]) -> np.ndarray:
+    """One row per paragraph, in which each phrase adds 1 or -1 to one lane, both chosen by its hash."""
+    content = b"\n".join([*paragraphs, b""])
+    codes = np.frombuffer(content, np.uint8)
+    blank = codes <= ord(" ")
+    starts = np.flatnonzero(np.roll(blank, 1) & ~blank | (codes >= _FIRST_WIDE_LEAD_BYTE))
+    ends = np.flatnonzero(codes == ord("\n"))
+    owners = np.searchsorted(ends, starts)
+    keys = span_keys(content, starts, np.minimum(starts + _PHRASE_BYTES, ends[owners]))
+    cells = owners * SKETCH_LANES + (keys % SKETCH_LANES).astype(np.int64)
+    lanes = np.zeros(len(paragraphs) * SKETCH_LANES, np.uint16)
+    np.add.at(lanes, cells, 2 * (keys >> 63).astype(np.uint16) - 1)
+    return lanes.reshape(-1, SKETCH_LANES)
 
 
 def _likeness(first: np.ndarray, second: np.ndarray) -> pa.Array:

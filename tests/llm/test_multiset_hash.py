@@ -1,8 +1,8 @@
 """Fingerprints add up as their paragraphs do."""
 
 import hashlib
-import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from overpaint.llm import multiset_hash, queries
 from overpaint.llm.multiset_hash import EMPTY, fingerprint
 from tests.llm import plain
-from tests.llm.made_up import words
+from tests.llm.made_up import prose, words
 
 
 def frame(spark, *texts):
@@ -21,19 +21,30 @@ def fingerprints(spark, *texts):
     return [bytes(row.fingerprint) for row in multiset_hash.with_fingerprint(frame(spark, *texts)).collect()]
 
 
+def phrase_hash(phrase):
+    def mixed(first, second):
+        value = first * 0x9E3779B97F4A7C15 % 2**64
+        value = ((value ^ value >> 29) + second) * 0xC2B2AE3D27D4EB4F % 2**64
+        return value ^ value >> 32
+
+    head, tail = (int.from_bytes(part, "little") for part in (phrase[:8], phrase[-8:]))
+    return mixed(mixed(head, len(phrase)), tail)
+
+
 def summed_lane_by_lane(text):
     lanes = [0] * 256
     for paragraph in filter(None, text.encode().split(b"\n")):
-        digest = hashlib.shake_128(paragraph).digest(152)
-        signs = [2 * int(bit) - 1 for bit in f"{int.from_bytes(digest[128:]):0192b}"]
-        vector = [int.from_bytes(digest[at : at + 2], "little") for at in range(0, 128, 2)]
-        vector += [sign * math.isqrt(len(paragraph)) for sign in signs]
+        digest = hashlib.shake_128(paragraph).digest(128)
+        vector = [int.from_bytes(digest[at : at + 2], "little") for at in range(0, 128, 2)] + [0] * 192
+        for word in re.finditer(rb"(?<![^\0- ])[^\0- ]|[\xe0-\xff]", paragraph):
+            key = phrase_hash(paragraph[word.start() : word.start() + 16])
+            vector[64 + key % 192] += 1 if key >> 63 else -1
         lanes = [(lane + value) % 2**16 for lane, value in zip(lanes, vector)]
     return b"".join(lane.to_bytes(2) for lane in lanes)
 
 
 def test_a_fingerprint_is_the_plain_sum_even_of_many_paragraphs(spark):
-    texts = ["é 😀\n\nb", "\n".join(map(str, range(17_000))), "x" * 100_000]
+    texts = ["é 😀\n\nb", "\n".join(map(str, range(17_000))), "x" * 100_000, " \t", prose(random.Random(0), 300)]
     assert fingerprints(spark, *texts) == list(map(summed_lane_by_lane, texts))
 
 
@@ -57,6 +68,17 @@ def test_a_table_s_fingerprint_is_that_of_all_its_paragraphs(spark):
     assert bytes(multiset_hash.combined(rows.where("false")).first().fingerprint) == EMPTY
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefgh  ", "山川日月火水木金土人"], ids=["with spaces", "without spaces"])
+def test_likeness_is_graded_within_a_single_paragraph(spark, alphabet):
+    draw = random.Random(0)
+    halves = (["".join(draw.choices(alphabet, k=300)) for _ in range(3)] for _ in range(100))
+    edits = [(0, kept + lost, kept + new, new) for kept, lost, new in halves]
+    versions = spark.createDataFrame(edits, "doc_id long, text string, edited_text string, next_text string")
+    rows = queries.compared_versions(versions).collect()
+    assert sum(row.near_edited for row in rows) / len(rows) == pytest.approx(0.5, abs=0.04)
+    assert all(row.near_next < row.near_edited for row in rows)
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     draw = random.Random(0)
     own, other = ([" ".join(words(draw, 30)) for _ in range(20)] for _ in range(2))
