@@ -72,9 +72,12 @@ def mix_sources(
     within half a document of its target. Which documents those are depends only on the seed; ``shards``, by default
     the session's shuffle partitions, decides only where they go.
 
+    ``position`` counts a shard's documents from 0 in their shuffled order. Many tasks number one shard, so it may be of
+    any size; whoever writes the rows sorts them by it.
+
     A null source is a source, and a document whose size is null or not positive is never taken. Rows with the same
-    source and key, null included, are taken together. The three added columns replace any of the same name. A
-    document of any length is taken whole or not at all, and an empty table gives no sources and no rows.
+    source and key, null included, are one document and share a position. The three added columns replace any of the
+    same name. A document of any length is taken whole or not at all, and an empty table gives no sources and no rows.
     """
     spark = documents.sparkSession
     shards = shards or shuffle_partitions(spark)
@@ -88,11 +91,8 @@ def mix_sources(
     quotas = np.array([math.ceil(each.target / block_size) for each in sources], np.int64)
     taken = _streams(units, sources, seed).withColumn("block", F.floor(F.col("middle") / block_size))
     drawn = taken.join(deal_blocks(spark, quotas, shards, seed), ["source_number", "block"])
-
-    shuffled = Window.partitionBy("shard").orderBy(uniform(seed, "shard order", "unit", "epoch"), "unit", "epoch")
-    mixed = rows.drop("size").join(drawn.select("unit", "epoch", "shard"), "unit")
-    placed = mixed.withColumn("position", F.row_number().over(shuffled).cast("long") - 1)
-    return Mix(sources, unpacked(placed, "epoch", "shard", "position"))
+    placed = _shuffled(materialize(drawn.select("unit", "epoch", "shard")), shards, seed)
+    return Mix(sources, unpacked(rows.join(placed, "unit"), "epoch", "shard", "position"))
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[float]:
@@ -187,21 +187,39 @@ def _source_table(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
 def _streams(units: DataFrame, sources: Sequence[Source], seed: int) -> DataFrame:
     """Each epoch's documents whose ``middle``, in their source's stream, lies before its target.
 
-    A stream is cut into buckets in proportion to its source's documents. Each is added up by its own task and shifted
-    by the sizes of those before it, so a source may be of any size.
+    A stream is cut into buckets in proportion to its source's documents, so a source may be of any size.
     """
     spark = units.sparkSession
     per_document = _BUCKETS_PER_PARTITION * shuffle_partitions(spark) / max(sum(each.documents for each in sources), 1)
     known = units.where("size > 0").join(_source_table(spark, sources), F.expr("unit.source <=> source and target > 0"))
-    bucket = ["source_number", "epoch", "bucket"]
     drawn = (
         known.selectExpr("*", "explode(sequence(0, int(ceil(target / source_size)) - 1)) as epoch")
         .withColumn("draw", uniform(seed, "stream order", "unit", "epoch"))
         .withColumn("bucket", F.expr(f"int(draw * ceil(documents * {per_document!r}D))"))
-        .select(*bucket, "draw", "unit", "size", "target")
+        .select("source_number", "epoch", "bucket", "draw", "unit", "size", "target")
     )
-    so_far = "sum(size) over (partition by source_number order by epoch, bucket) - size as before"
-    offsets = drawn.groupBy(*bucket).agg(F.sum("size").alias("size")).selectExpr(*bucket, so_far)
-    end = F.col("before") + F.sum("size").over(Window.partitionBy(*bucket).orderBy("draw", "unit"))
-    placed = drawn.join(offsets, bucket).withColumn("middle", end - F.col("size") / 2)
+    placed = _end_to_end(drawn, "source_number", ["epoch", "bucket"]).withColumn("middle", F.expr("start + size / 2"))
     return placed.where("middle < target").select("source_number", "unit", "epoch", "middle")
+
+
+def _shuffled(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Add to rows of ``unit, epoch, shard`` their ``position`` in a random order of each shard."""
+    buckets = math.ceil(_BUCKETS_PER_PARTITION * shuffle_partitions(drawn.sparkSession) / shards)
+    ordered = drawn.withColumn("draw", uniform(seed, "shard order", "unit", "epoch"))
+    bucketed = ordered.selectExpr("*", f"int(draw * {buckets}) as bucket", "1 as size")
+    return _end_to_end(bucketed, "shard", ["bucket"]).selectExpr("unit", "epoch", "shard", "start as position")
+
+
+def _end_to_end(drawn: DataFrame, line: str, bucket: Sequence[str]) -> DataFrame:
+    """Add ``start``: the total ``size`` of the rows of the same ``line`` that come first by bucket, draw and unit.
+
+    Each bucket is added up by its own task and shifted by the sizes of those before it.
+    """
+
+    def preceding(partition: Sequence[str], order: Sequence[str]) -> Column:
+        return F.sum("size").over(Window.partitionBy(*partition).orderBy(*order)) - F.col("size")
+
+    cell = [line, *bucket]
+    totals = drawn.groupBy(*cell).agg(F.sum("size").alias("size"))
+    shifted = drawn.join(totals.select(*cell, preceding([line], bucket).alias("before")), cell)
+    return shifted.withColumn("start", F.col("before") + preceding(cell, ["draw", "unit"]))

@@ -146,12 +146,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
     mix = standard_mix(sized, F.col("size"))
-    drawn = mix.rows.select(*sized.columns, "shard").unionByName(sized, allowMissingColumns=True)
+    drawn = mix.rows.select(*sized.columns, "shard", "position").unionByName(sized, allowMissingColumns=True)
     taken = drawn.groupBy(*sized.columns).agg(
-        F.expr("size * count(shard) as taken"), F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard")
+        F.expr("size * count(shard) as taken"),
+        F.min("shard").alias("first_shard"),
+        F.max("shard").alias("last_shard"),
+        F.min("position").alias("earliest_position"),
     )
     described = taken.join(mix.targets().withColumnRenamed("source", "name"), F.expr("source <=> name"))
-    return described.select("doc_id", "size", "source_size", "target", "taken", "first_shard", "last_shard")
+    places = ("first_shard", "last_shard", "earliest_position")
+    return described.select("doc_id", "size", "source_size", "target", "taken", *places)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

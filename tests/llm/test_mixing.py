@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from overpaint.functions.draws import uniform
 from overpaint.llm import mixing, queries
 from tests.llm import plain
-from tests.support import keyed, rows_of, stored_rows
+from tests.support import keyed, rows_of, session_settings, stored_rows
 
 
 def test_targets_are_those_of_capping_and_sharing_again():
@@ -50,12 +51,22 @@ def test_named_weights_shuffled_shards_and_the_same_draw_under_any_layout(spark,
     assert len(drawn) == 4500 and drawn == {(row["doc_id"], row["epoch"]) for row in mixed(documents.repartition(7), 2)}
 
 
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_a_shard_numbered_by_many_tasks_has_the_order_of_one_sort(spark, nothing_is_small, partitions):
+    documents = spark.range(2000).selectExpr("id as doc_id", "'only' as source")
+    draw = uniform(42, "shard order", "struct(source, doc_id)", "epoch")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        rows = rows_of(mixing.mix_sources(documents, [1], F.lit(1), budget=1.5, shards=1).rows.orderBy(draw))
+    assert [row["position"] for row in rows] == list(range(3000))
+
+
 def test_repeated_rows_go_together_and_rows_without_size_never(spark):
     rows = [(None, "a", 5), (None, "a", 5), (1, "a", None), (2, "b", 0)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, size long")
     mix = mixing.mix_sources(documents, [1], F.col("size"), budget=5)
     assert [(source.name, source.size, source.target) for source in mix.sources] == [("a", 10, 20), ("b", 0, 0)]
     assert Counter((row.doc_id, row.epoch) for row in mix.rows.collect()) == {(None, 0): 2, (None, 1): 2}
+    assert mix.rows.select("shard", "position").distinct().count() == 2
 
 
 def test_every_source_comes_within_half_a_document_of_its_target(spark, any_corpus):
@@ -70,4 +81,5 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, any_corp
         assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(float(target))) for row in own)
         assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in own)
         assert all((row["first_shard"] in range(8)) == (row["taken"] > 0) for row in own)
+        assert all((row["earliest_position"] is None) == (row["taken"] == 0) for row in own)
         assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own) / 2
