@@ -3,11 +3,15 @@
 Benchmark and corpus are normalised alike: A to Z are lower-cased, and every other ASCII character but letters and
 digits parts words. The automaton holds every window of consecutive benchmark words. Its hits in the normalised text are
 mapped back to the code points of the original, so that they can be shown or cut out.
+
+The automaton reads one symbol per word, so a window costs it a few states instead of one for each letter. Words share
+a small alphabet, which keeps every step short, and so each hit is confirmed by its words.
 """
 
 import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -24,6 +28,8 @@ OVERLAP = (
 )
 
 _NORMAL_FORM = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+# The symbols of the benchmark's words, and the one of any other word.
+_ALPHABET, _UNKNOWN = bytes(range(64, 128)).decode(), " "
 
 
 def find_benchmark_overlap(
@@ -34,7 +40,7 @@ def find_benchmark_overlap(
     text: str = "text",
     item: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 512 << 10,
+    automaton_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Add, or replace, ``overlap``: a text's ``n_words``, the ``n_hit`` inside a window, ``items`` and ``passages``.
 
@@ -44,7 +50,7 @@ def find_benchmark_overlap(
     none. A null text has no words. Repeated items count once, and an empty benchmark hits nothing. Every document row,
     repeated or not and of any length, gives one row.
 
-    An automaton takes about 500 times its texts' size in each Python worker. A benchmark above ``automaton_bytes`` is
+    An automaton takes about 100 times its texts' size in each Python worker. A benchmark above ``automaton_bytes`` is
     cut into parts of about that size, with one stored pass over the corpus for each and the same result.
     """
     texts = F.explode(F.array(*(F.col(name).cast("string").cast("binary") for name in item_texts)))
@@ -80,45 +86,59 @@ def _scan(items: Broadcast, window_words: int, text: str, earlier: Column) -> Co
     return map_texts(scan, OVERLAP, text, earlier)
 
 
-@functools.lru_cache(maxsize=1)
-def _automaton(items: Broadcast, window_words: int) -> ahocorasick.Automaton:
-    """Each window, between spaces so that only whole words match, with its length and items. Built once a worker."""
-    automaton = ahocorasick.Automaton()
-    for name, content in items.value:
-        words = content.translate(_NORMAL_FORM).split()
+class _Automaton:
+    """Every window of a benchmark, with the items that have it."""
+
+    def __init__(self, items: Iterable[tuple[str, bytes]], window_words: int):
+        self.symbols: dict[bytes, str] = {}
+        self.owners: dict[bytes, list[str]] = {}
+        self.states = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for name, content in items:
+            self._add(name, content.translate(_NORMAL_FORM).split(), window_words)
+        self.states.make_automaton()
+
+    def _add(self, name: str, words: list[bytes], window_words: int) -> None:
+        symbols = self.symbols
+        spelled = "".join(symbols.setdefault(word, _ALPHABET[len(symbols) % len(_ALPHABET)]) for word in words)
         length = min(window_words, len(words))
         for start in range(len(words) - length + 1 if words else 0):
-            window = _spaced(words[start : start + length])
-            if window not in automaton:
-                automaton.add_word(window, (length, set()))
-            automaton.get(window)[1].add(name)
-    automaton.make_automaton()
-    return automaton
+            self.states.add_word(spelled[start : start + length])
+            self.owners.setdefault(b" ".join(words[start : start + length]), []).append(name)
 
+    def hits(self, words: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+        """Each occurrence of a window: its first word, the word after its last, and the window."""
+        if not self.owners:
+            return
+        for last, length in self.states.iter("".join(map(self.symbols.get, words, repeat(_UNKNOWN)))):
+            first = last + 1 - length
+            if (window := b" ".join(words[first : last + 1])) in self.owners:
+                yield first, last + 1, window
 
-def _spaced(words: list[bytes]) -> str:
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+
+@functools.lru_cache(maxsize=1)
+def _automaton(items: Broadcast, window_words: int) -> _Automaton:
+    """The automaton of some items, built once in each worker."""
+    return _Automaton(items.value, window_words)
 
 
-def _overlap(automaton: ahocorasick.Automaton, content: bytes, earlier: dict | None) -> dict:
+def _overlap(automaton: _Automaton, content: bytes, earlier: dict | None) -> dict:
     normal = content.translate(_NORMAL_FORM)
     words = normal.split()
-    hits = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not hits:
+    hit, windows = np.zeros(len(words), bool), set()
+    for first_word, end_word, window in automaton.hits(words):
+        hit[first_word:end_word] = True
+        windows.add(window)
+    if not windows:
         return earlier or {"n_words": len(words), "n_hit": 0, "items": [], "passages": []}
 
-    # A hit ends at the space after its last word. Each word has as many bytes in the original as in the normal form.
-    starts, ends = runs(np.frombuffer(normal, np.uint8) != 32)
-    end_words = 1 + np.searchsorted(np.cumsum(ends - starts + 1), [end for end, _ in hits])
-    first_words = end_words - [length for _, (length, _) in hits]
-    depth = np.bincount(first_words, minlength=len(words) + 1) - np.bincount(end_words, minlength=len(words) + 1)
-    hit = depth.cumsum() > 0
-    names = set().union(*{id(names): names for _, (_, names) in hits}.values())
+    names = {name for window in windows for name in automaton.owners[window]}
     if earlier:
         names.update(earlier["items"])
         for passage in earlier["passages"]:
             hit[passage["first_word"] : passage["end_word"]] = True
 
+    # Each word has as many bytes in the original as in the normal form.
+    starts, ends = runs(np.frombuffer(normal, np.uint8) != 32)
     first_words, end_words = runs(hit)
     code_points = np.concatenate([[0], np.cumsum(np.frombuffer(content, np.uint8) & 0xC0 != 0x80)])
     bounds = (code_points[starts[first_words]], code_points[ends[end_words - 1]], first_words, end_words)

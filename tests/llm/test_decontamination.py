@@ -39,6 +39,15 @@ def test_questions_and_answers_have_windows_of_their_own(spark):
     assert [(row.overlap.n_hit, row.overlap.items) for row in found] == [(4, [""]), (0, []), (0, []), (2, [""])]
 
 
+def test_words_that_share_a_symbol_are_told_apart(spark):
+    vocabulary = [f"w{number}" for number in range(500)]
+    items = [(1, " ".join(vocabulary)), (2, "w7"), (3, "w1 w2")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    documents = spark.createDataFrame([f"w1 {word}" for word in vocabulary], "string")
+    found = find_benchmark_overlap(documents, benchmark, text="value").where("overlap.n_hit > 0").collect()
+    assert {row.value: row.overlap.items for row in found} == {"w1 w7": ["2"], "w1 w2": ["3"]}
+
+
 def test_clean_rows_stay_as_they_came(spark):
     rows = [(None, 1), ("fine", 2), ("fine", 2), ("a leaked answer", 3)]
     documents = spark.createDataFrame(rows, "text string, overlap int")
