@@ -4,7 +4,8 @@ With the markup stripped, a page is a column of lines. Summing their lengths ove
 surges where prose begins and dives to nothing where it ends. The text between those points is the article. This is
 the line-block distribution function of Chen (2010); it needs no template and no second page of the same site.
 
-Comments and side columns surge as well. So the heaviest surge leads, and others count if they are set like it.
+Comments and side columns surge as well. So the heaviest surge leads, and others count if they are set like it. A
+headline is too short to surge, and is taken from the lines just above the text.
 """
 
 from collections import Counter
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from overpaint.llm.html_lines import HEADINGS, Element, Page, is_box, is_only_header, read_page
+from overpaint.llm.html_lines import HEADINGS, Element, Page, is_box, is_only_header, may_wrap_page, read_page
 from overpaint.llm.texts import decoded, map_texts, runs
 
 
@@ -51,7 +52,7 @@ def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
     """The article of one page."""
     page = read_page(html)
     in_article = _covered(page, [element for element in page.elements if element.is_article])
-    lengths, in_menu = _text_lengths(page, in_article, settings)
+    lengths, in_menu, in_furniture = _text_lengths(page, in_article, settings)
     if not lengths.any():
         return ""
     boxes = _boxes(page, lengths)
@@ -74,8 +75,25 @@ def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
 
     longest_line = first[heaviest] + np.argmax(lengths[first[heaviest] : last[heaviest]])
     chosen = np.flatnonzero(surges & holds(_set_alike(page, boxes, in_menu, longest_line)))
-    kept = range(first[chosen[0]], last[chosen[-1]])
-    return " ".join(page.lines[number].text for number in kept if lengths[number])
+    kept = [number for number in range(first[chosen[0]], last[chosen[-1]]) if lengths[number]]
+    headline = _headline_above(page, kept, in_furniture, settings.window)
+    return " ".join(page.lines[number].text for number in (*headline, *kept))
+
+
+def _headline_above(page: Page, kept: list[int], in_furniture: np.ndarray, window: int) -> range:
+    """For a text without a headline, the lines of one just above it, in a header, a link or a box of its own."""
+    start, is_headline = kept[0], _tagged(page, {"h1"}) & ~in_furniture
+    near = [number for number in range(max(start - window, 0), start) if is_headline[number]]
+    if not near or is_headline[kept].any() or page.lines[start].element.tag in HEADINGS:
+        return range(0)
+    line = page.lines[near[-1]]
+    shared = line.element
+    while shared.last <= start:
+        shared = shared.parent
+    # A site's name is set like a headline, but shares only the frame of the page with the text.
+    is_inner = shared.is_main or any(above.linked for above in page.lines[: shared.first])
+    is_bare = line.element.parent is shared and not line.linked
+    return range(line.element.first, near[-1] + 1) if is_inner or is_bare else range(0)
 
 
 def _tagged(page: Page, tags: Container[str]) -> np.ndarray:
@@ -100,23 +118,39 @@ def _held(values: np.ndarray, elements: list[Element]) -> np.ndarray:
     return _sums(values, [element.first for element in elements], [element.last for element in elements])
 
 
-def _text_lengths(page: Page, in_article: np.ndarray, settings: LineBlocks) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's characters without white space, or 0 if it only surrounds the article, and which are menu entries."""
+def _text_lengths(page: Page, in_article: np.ndarray, settings: LineBlocks) -> tuple[np.ndarray, ...]:
+    """Each line's characters without white space, or 0 if it only surrounds the article.
+
+    Then which lines are loose menu entries, and which lie in furniture other than a header.
+    """
     lengths = np.array([len(line.text) - line.text.count(" ") for line in page.lines], int)
     linked = np.array([line.linked for line in page.lines], int)
     heading = _tagged(page, HEADINGS)
     in_menu = (linked > settings.max_link_share * lengths) & ~(in_article & (heading | _tagged(page, {"p"})))
 
-    # A wrapper such as "sidebar-layout", or a form around the whole body, holds the headline and most of the prose.
-    marked = [element for element in page.elements if element.furniture]
-    prose = np.where(in_menu | heading, 0, lengths)
-    holds_most = (2 * _held(prose, marked) > prose.sum()) & (_held(prose > 0, marked) > 1)
-    is_masthead = np.array([is_only_header(element) and element.last < len(lengths) for element in marked], bool)
-    wraps = holds_most & (_held(_tagged(page, {"h1"}), marked) > 0) & ~is_masthead
-    furniture = [element for element, is_wrapper in zip(marked, wraps) if not is_wrapper]
+    furniture = _furniture(page, np.where(in_menu | heading, 0, lengths), heading, settings.surge)
     in_header = _covered(page, [element for element in furniture if is_only_header(element)])
     in_other = _covered(page, [element for element in furniture if not is_only_header(element)])
-    return np.where(in_menu | in_other | (in_header & ~(in_article & heading)), 0, lengths), in_menu & ~in_other
+    blank = in_menu | in_other | (in_header & ~(in_article & heading))
+    return np.where(blank, 0, lengths), in_menu & ~in_other, in_other
+
+
+def _furniture(page: Page, prose: np.ndarray, heading: np.ndarray, surge: int) -> list[Element]:
+    """What is marked as surrounding the article, but for wrappers such as "sidebar-layout" or a form around the body.
+
+    A wrapper holds most of the prose and the headline. Where no prose lies outside the furniture, any heading over two
+    full paragraphs will do for the kinds that wrap whole pages.
+    """
+    marked = [element for element in page.elements if element.furniture]
+    holds_most = (2 * _held(prose, marked) > prose.sum()) & (_held(prose > 0, marked) > 1)
+    wraps = np.zeros(len(marked), bool)
+    if holds_most.any():
+        is_masthead = np.array([is_only_header(element) and element.last < len(prose) for element in marked])
+        wraps = (_held(_tagged(page, {"h1"}), marked) > 0) & ~is_masthead
+        if not (wraps & holds_most).any() and not prose[~_covered(page, marked)].any():
+            has_story = (_held(heading, marked) > 0) & (_held(prose >= surge, marked) > 1)
+            wraps = has_story & np.array(list(map(may_wrap_page, marked)))
+    return [element for element, is_wrapper in zip(marked, wraps & holds_most) if not is_wrapper] + page.threads
 
 
 def _boxes(page: Page, lengths: np.ndarray) -> list[Element]:

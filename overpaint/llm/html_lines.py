@@ -19,6 +19,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as "has-comments" or "tag-social" names what lies near an element or its topic, and not the element.
 _ABOUT_OTHERS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
+_THREAD_TITLE = re.compile(
+    r"(?:\d+ )?(?:reader |user )?comments(?: \(\d+\))?:?|\d+ (?:comment|responses?|reply|replies)"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is not markup and is never shown as part of the text.
@@ -40,9 +45,10 @@ _FURNITURE_NAMES = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner "
     "footer contentinfo copyright sidebar aside complementary widget related recommended share sharing social "
     "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice alert "
-    "popup modal dialog newsletter subscribe signup login comment comments reply replies disqus".split()
+    "popup modal dialog newsletter subscribe signup login comment comments reply replies disqus adsbygoogle".split()
 )
 _HEADER_NAMES = frozenset({"header"})
+_WRAPPER_NAMES = frozenset({"form", "widget"})
 # A start tag ends these elements when they were left open.
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -82,10 +88,11 @@ class Line:
 
 @dataclass
 class Page:
-    """The lines of a page and its elements, outermost first."""
+    """The lines of a page, its elements, outermost first, and the threads of comments that a heading announces."""
 
     lines: list[Line] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
+    threads: list[Element] = field(default_factory=list)
 
 
 def is_box(element: Element) -> bool:
@@ -98,6 +105,11 @@ def is_only_header(element: Element) -> bool:
     return element.furniture == _HEADER_NAMES
 
 
+def may_wrap_page(element: Element) -> bool:
+    """Whether an element is furniture only of a kind that some site builders put around all of their content."""
+    return element.furniture <= _WRAPPER_NAMES
+
+
 def read_page(html: str) -> Page:
     """Strip the markup. Any input is accepted: open elements end with the page, and stray end tags are ignored."""
     reader = _Reader()
@@ -110,6 +122,20 @@ def read_page(html: str) -> Page:
     return reader.finish()
 
 
+def _threads(page: Page) -> Iterator[Element]:
+    """Each heading such as "3 Comments" with the rest of its box, unless sections that are set like it follow."""
+
+    def setting(heading: Element) -> tuple:
+        return heading.tag, heading.parent.tag, heading.parent.classes, heading.parent.parent
+
+    later = set()
+    for heading in reversed([each for each in page.elements if each.tag in HEADINGS and each.last > each.first]):
+        if heading.tag == "h1" or not _THREAD_TITLE.fullmatch(page.lines[heading.first].text):
+            later.add(setting(heading))
+        elif setting(heading) not in later:
+            yield Element("section", heading.parent, heading.first, heading.parent.last)
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
     """Each stretch of text with the tag that follows it, if any."""
     position = 0
@@ -130,7 +156,8 @@ def _described(tag: str, attributes: str, parent: Element, first: int) -> Elemen
     names = {part.lower() for part in _NAME_PARTS.findall(described)}
     # A heading's id repeats its words, and the classes of a whole page describe all that is on it.
     furniture = set() if tag in HEADINGS or tag in ("html", "body", "main") else names & _FURNITURE_NAMES
-    if tag in _FURNITURE:
+    # The last word of a custom element's name, as in "site-footer", says what it is.
+    if tag in _FURNITURE or tag.rpartition("-")[2] in _FURNITURE_NAMES:
         furniture.add(tag)
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         furniture.add("hidden")
@@ -190,11 +217,12 @@ class _Reader:
         self._end_line()
         while self.current:
             self._close()
+        self.page.threads += _threads(self.page)
         return self.page
 
     def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
         # Highlighted code has classes such as "comment" that say nothing about the page.
-        if tag not in _FURNITURE and (not attributes or self.open_tags["pre"]):
+        if tag not in _FURNITURE and "-" not in tag and (not attributes or self.open_tags["pre"]):
             return False
         return bool(_described(tag, attributes, self.current, 0).furniture)
 
