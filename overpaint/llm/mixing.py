@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from overpaint.functions.draws import uniform
 from overpaint.llm.texts import packed, unpacked
+from overpaint.operators.ranking import first_per_group
 from overpaint.runtime import materialize, ship_package, shuffle_partitions
 
 # Every source's size is collected, and every task holds all their quotas.
@@ -26,6 +27,7 @@ MAX_SOURCES = 200_000
 # NumPy draws from urns of fewer than a billion items.
 _MAX_BLOCKS = 10**9 - 1 - MAX_SOURCES
 _BUCKETS_PER_PARTITION = 8
+_QUEUED = ("source_number", "epoch", "bucket", "draw", "unit", "size", "target")
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -69,8 +71,9 @@ def mix_sources(
 
     Sources share ``budget`` times the total ``size`` as in :func:`capped_targets`. ``weights`` names them, and then any
     other weighs nothing, or is a list that repeats over the sources by code point, null last. What a source gives is
-    within half a document of its target. Which documents those are depends only on the seed; ``shards``, by default
-    the session's shuffle partitions, decides only where they go.
+    within half a document of its target, and mostly far nearer: shorter documents stand in for a long one that would
+    reach across it. Which documents are taken depends only on the seed; ``shards``, by default the session's shuffle
+    partitions, decides only where they go.
 
     ``position`` counts a shard's documents from 0 in their shuffled order. Many tasks number one shard, so it may be of
     any size; whoever writes the rows sorts them by it.
@@ -185,7 +188,10 @@ def _source_table(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
 
 
 def _streams(units: DataFrame, sources: Sequence[Source], seed: int) -> DataFrame:
-    """Each epoch's documents whose ``middle``, in their source's stream, lies before its target.
+    """The documents that each source gives in each epoch, with the place of their ``middle`` in its stream.
+
+    A stream breaks off at the first document that does not fit. Shorter ones then fill that gap, and the one that comes
+    closest to the target ends it. So length sways the choice of less than two documents' worth of a source.
 
     A stream is cut into buckets in proportion to its source's documents, so a source may be of any size.
     """
@@ -196,10 +202,29 @@ def _streams(units: DataFrame, sources: Sequence[Source], seed: int) -> DataFram
         known.selectExpr("*", "explode(sequence(0, int(ceil(target / source_size)) - 1)) as epoch")
         .withColumn("draw", uniform(seed, "stream order", "unit", "epoch"))
         .withColumn("bucket", F.expr(f"int(draw * ceil(documents * {per_document!r}D))"))
-        .select("source_number", "epoch", "bucket", "draw", "unit", "size", "target")
+        .selectExpr(*_QUEUED, "0L as filled")
     )
-    placed = _end_to_end(drawn, "source_number", ["epoch", "bucket"]).withColumn("middle", F.expr("start + size / 2"))
-    return placed.where("middle < target").select("source_number", "unit", "epoch", "middle")
+    body, passed_over = _fill(drawn)
+    fillers, unused = _fill(passed_over)
+    nearer = unused.withColumnRenamed("filled", "start").where("start + size / 2 < target")
+    last = first_per_group(nearer, ["source_number"], [F.expr("abs(start + size - target)"), "draw", "unit"])
+    taken = body.unionByName(fillers).unionByName(last)
+    return taken.selectExpr("source_number", "unit", "epoch", "start + size / 2 as middle")
+
+
+def _fill(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Go on from where each stream is ``filled``, with the documents that are not too long for it, while they fit.
+
+    Returns those with their ``start``, and all others with the place that is ``filled`` then.
+    """
+    queued = waiting.withColumn("too_long", F.expr("filled + size > target"))
+    laid = _end_to_end(queued, "source_number", ["too_long", "epoch", "bucket"])
+    placed = materialize(laid.selectExpr(*_QUEUED, "filled + start as start"))
+    fits = F.expr("start + size <= target")
+    rest = placed.where(~fits)
+    # One row per source, so at most MAX_SOURCES.
+    ends = F.broadcast(rest.groupBy("source_number").agg(F.min("start").alias("filled")))
+    return placed.where(fits), rest.drop("start").join(ends, "source_number")
 
 
 def _shuffled(drawn: DataFrame, shards: int, seed: int) -> DataFrame:

@@ -69,6 +69,22 @@ def test_repeated_rows_go_together_and_rows_without_size_never(spark):
     assert mix.rows.select("shard", "position").distinct().count() == 2
 
 
+def test_short_documents_stand_in_for_a_long_one_across_the_target(spark, nothing_is_small):
+    sizes = "if(id % 101 = 0, 1000, 10) as size"
+    documents = spark.range(20 * 101).selectExpr("id as doc_id", "id div 101 as source", sizes)
+    rows = rows_of(mixing.mix_sources(documents, [1], F.col("size"), budget=1.25).rows)
+    assert len({(row["doc_id"], row["epoch"]) for row in rows}) == len(rows)
+    assert [sum(row["size"] for row in rows if row["source"] == source) for source in range(20)] == [2500] * 20
+
+
+def test_a_source_of_only_long_documents_gives_the_nearest_or_none(spark):
+    rows = [(1, "a", 190), (2, "a", 110), (3, "a", 150), (4, "b", 350)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mix = mixing.mix_sources(documents, [1], F.col("size"), budget=0.25)
+    assert [source.target for source in mix.sources] == [100, 100]
+    assert [row.doc_id for row in mix.rows.collect()] == [2]
+
+
 def test_every_source_comes_within_half_a_document_of_its_target(spark, any_corpus):
     rows, members = keyed(queries.source_mix(spark, any_corpus), "doc_id"), defaultdict(list)
     for document in stored_rows(any_corpus, "documents"):
