@@ -96,6 +96,13 @@ def best_matches(queries: Directions, others: Directions, count: int) -> tuple[n
     return positions, cosines
 
 
+def best_per_query(hits: pa.Table, count: int) -> pa.Table:
+    """The ``count`` rows of each ``query`` number with the highest ``score``, ties to the smaller ``chunk_id``."""
+    ranked = hits.sort_by([("query", "ascending"), ("score", "descending"), ("chunk_id", "ascending")])
+    owners = to_numpy(ranked["query"])
+    return ranked.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < count)
+
+
 def _take_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's ``count`` best columns and their scores, ties to the left. This overwrites ``scores``."""
     rows = np.arange(len(scores))

@@ -22,6 +22,7 @@ from overpaint.functions.vectors import Directions, best_matches, is_usable
 from overpaint.operators.batches import map_batches, rows_per_slice
 from overpaint.operators.cells import Cells, as_bytes, read_block, store_cells
 from overpaint.operators.joins import lookup
+from overpaint.operators.recall import RecallTarget, least_reach
 from overpaint.runtime import cached, materialize, materialize_measured, scratch_location
 from overpaint.schemas import EMBEDDING_SIZE
 from overpaint.sources.files import file_reader
@@ -93,34 +94,39 @@ def prepare_index(
     fields: Sequence[str] = (),
     limits: SearchLimits = SearchLimits(),
     location: str | None = None,
-    reach: float = 1.0,
+    target: RecallTarget | None = None,
 ) -> VectorIndex:
     """Measure records that have a unique ``chunk_id`` and a usable ``embedding``, and choose how to search them.
 
     Hits carry the text columns named in ``fields``. A large index is stored at ``location``, or else in scratch space,
-    and one that lies there already is used as it is. Searches are exact, unless ``reach`` is lowered.
+    and one that lies there already is used as it is. Searches are exact, unless a recall ``target`` is given.
     """
     spark, chunks = records.sparkSession, records.select("chunk_id", "embedding", *fields)
+
+    def opened(location: str, cells: Cells) -> CellIndex:
+        return CellIndex(spark, fields, location, cells, least_reach(chunks, cells, target) if target else 1.0)
+
     if location and (cells := Cells.load(spark, location)):
-        return CellIndex(spark, fields, location, cells, reach)
+        return opened(location, cells)
     text_bytes = f"octet_length(concat_ws('', {', '.join(['chunk_id', *fields])}))"
     with cached(chunks):
         size, all_text, longest = chunks.selectExpr("count(*)", f"sum({text_bytes})", f"max({text_bytes})").first()
         if size and all_text + size * 4 * EMBEDDING_SIZE > limits.broadcast_bytes:
             location = location or scratch_location(spark, "cells")
-            cells = store_cells(chunks, location, limits.block_rows, limits.cells)
-            return CellIndex(spark, fields, location, cells, reach)
+            return opened(location, store_cells(chunks, location, limits.block_rows, limits.cells))
         return _BroadcastIndex(fields, spark.sparkContext.broadcast(_Block(chunks.toArrow())), size, longest or 0)
 
 
 def approximate_nearest(
-    queries: DataFrame, records: DataFrame, count: int, reach: float = 0.35, limits: SearchLimits = SearchLimits()
+    queries: DataFrame, records: DataFrame, count: int, recall: float = 0.95, limits: SearchLimits = SearchLimits()
 ) -> DataFrame:
     """Like :meth:`VectorIndex.nearest`, with true scores, but also skipping cells that are unlikely to hold a hit.
 
-    A lower ``reach`` compares fewer chunks and misses more of the best hits; see :meth:`Cells.bounds`.
+    How boldly cells are skipped is measured on the index alone, so that chunks used as queries find the share
+    ``recall`` of their best hits; see :func:`least_reach`.
     """
-    return prepare_index(records, limits=replace(limits, broadcast_bytes=-1), reach=reach).nearest(queries, count)
+    index = prepare_index(records, limits=replace(limits, broadcast_bytes=-1), target=RecallTarget(count, recall))
+    return index.nearest(queries, count)
 
 
 class _BroadcastIndex(VectorIndex):
