@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from overpaint.functions.arrow import to_numpy
@@ -69,6 +69,10 @@ class Directions:
         """:meth:`cosines` in single precision, which is several times faster."""
         return self._unit @ others._unit.T
 
+    def contenders(self, rows: np.ndarray, others: "Directions", bars: np.ndarray) -> np.ndarray:
+        """Those of ``rows`` whose rough cosine with any of ``others`` leaves them a chance to reach their bar."""
+        return rows[(self._unit[rows] @ others._unit.T).max(axis=1) >= bars - 2 * _ROUGH_ERROR]
+
     @cached_property
     def _unit(self) -> np.ndarray:
         return (self.values / self.lengths[:, None]).astype(np.float32)
@@ -87,11 +91,11 @@ def best_matches(queries: Directions, others: Directions, count: int) -> tuple[n
     positions, cosines = np.empty(shape, np.intp), np.empty(shape)
     for start in range(0, len(queries), _SHORTLIST_QUERIES):
         rows = slice(start, start + _SHORTLIST_QUERIES)
-        last_place = _take_best(rough[rows].copy(), count)[1][:, -1:]
+        last_place = take_best(rough[rows].copy(), count)[1][:, -1:]
         close = rough[rows] >= (last_place - 2 * _ROUGH_ERROR).astype(np.float32)
         shortlist = np.flatnonzero(close.any(axis=0))
         exact = np.where(close[:, shortlist], queries[rows].cosines(others[shortlist]), -np.inf)
-        places, cosines[rows] = _take_best(exact, count)
+        places, cosines[rows] = take_best(exact, count)
         positions[rows] = shortlist[places]
     return positions, cosines
 
@@ -103,7 +107,12 @@ def best_per_query(hits: pa.Table, count: int) -> pa.Table:
     return ranked.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < count)
 
 
-def _take_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def hit_place(query: str) -> Column:
+    """A hit's place from 1 among those of its query, in the order of :func:`best_per_query`."""
+    return F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), F.asc_nulls_last("chunk_id")))
+
+
+def take_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's ``count`` best columns and their scores, ties to the left. This overwrites ``scores``."""
     rows = np.arange(len(scores))
     shape = (len(scores), min(count, scores.shape[1]))

@@ -1,4 +1,4 @@
-"""Chunks clustered into cells and stored as blocks, so that a search reads only those that can hold a hit.
+"""Chunks clustered into cells and stored as a Parquet table, so that a search joins only those that can hold a hit.
 
 Every chunk of a cell lies within some angle, the cell's radius, of its centroid. That bounds the cosine which any of
 them can have with a query, from the query's cosine with the centroid alone.
@@ -6,13 +6,14 @@ them can have with a query, from the query's cosine with the centroid alone.
 
 import io
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import feather
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,35 +23,47 @@ from overpaint.operators.batches import map_batches, sliced, sum_partitions
 from overpaint.runtime import materialize, materialize_measured
 from overpaint.schemas import EMBEDDING_SIZE
 from overpaint.sources import storage
-from overpaint.sources.files import write_files
 
 _CLUSTERING_PASSES = 3
 _MIN_CHUNKS_PER_TASK = 5000
 # Far more than rounding can move a bound.
 _BOUND_MARGIN = 1e-5
-_CATALOG = "cells.npz"
+_CATALOG = "cells.parquet"
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Each cell's centroid and radius, and the cell and number of every stored block, in order."""
+    """Each cell's centroid, radius and run of blocks, and the location of the table that holds the chunks."""
 
     centroids: Directions
     radii: np.ndarray
-    blocks: np.ndarray
+    first_blocks: np.ndarray
+    block_counts: np.ndarray
+    table: str
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Cells | None":
         """What :func:`store_cells` left at a location, if it finished."""
         if not storage.exists(spark, f"{location}/{_CATALOG}"):
             return None
-        arrays = np.load(io.BytesIO(storage.read_bytes(spark, f"{location}/{_CATALOG}", 2**31 - 9)))
-        return cls(Directions(arrays["values"], arrays["lengths"]), arrays["radii"], arrays["blocks"])
-
-    def block_paths(self, cell: int) -> list[str]:
-        """The files of a cell's blocks."""
-        first, last = np.searchsorted(self.blocks[0], [cell, cell + 1])
-        return [_block_path(cell, block) for block in self.blocks[1, first:last]]
+        catalog = parquet.read_table(pa.BufferReader(storage.read_bytes(spark, f"{location}/{_CATALOG}", 2**31 - 9)))
+        centroids = Directions(to_numpy(catalog["centroid"]), to_numpy(catalog["length"]))
+        figures = (to_numpy(catalog[name]) for name in ("radius", "first_block", "blocks"))
+        return cls(centroids, *figures, f"{location}/{catalog.schema.metadata[b'table'].decode()}")
+
+    def chunks(self, spark: SparkSession) -> DataFrame:
+        """The stored chunks, with packed embeddings and their ``cell`` and ``block``."""
+        return spark.read.parquet(self.table)
+
+    def visits(self, wanted: np.ndarray) -> pa.RecordBatch:
+        """From a matrix of which query wants which cell: one ``row`` of it per ``block``, with its ``cells`` there."""
+        rows, cells = np.nonzero(wanted)
+        counts = self.block_counts[cells]
+        rows, cells = rows.repeat(counts), cells.repeat(counts)
+        blocks = self.first_blocks[cells] + np.arange(len(cells)) - (np.cumsum(counts) - counts).repeat(counts)
+        starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(blocks, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells.astype(np.int32))
+        return pa.record_batch({"row": rows[starts], "block": blocks[starts], "cells": lists})
 
     def bounds(self, closeness: np.ndarray, reach: float) -> np.ndarray:
         """The highest cosine that each cell can give each query, from the queries' cosines with the centroids.
@@ -66,8 +79,10 @@ class Cells:
 def store_cells(chunks: DataFrame, location: str, block_rows: int, count: int | None = None) -> Cells:
     """Cluster all chunks into ``count`` cells, by default four times the root of their number, and store them.
 
-    A cell of more than ``block_rows`` chunks is stored as several blocks, each written by its own task.
+    A block is what one task searches at once. Small cells share one of up to ``block_rows`` chunks, and a larger cell
+    is dealt over several. Cells that get no chunk are left out.
     """
+    spark = chunks.sparkSession
 
     def pack(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"embedding": as_bytes(batch["embedding"])}
@@ -81,19 +96,23 @@ def store_cells(chunks: DataFrame, location: str, block_rows: int, count: int |
         return {"cell": closeness.argmax(axis=1), "closeness": closeness.max(axis=1)}
 
     assigned = materialize(map_batches(packed, assign, "cell int, closeness double", values_per_row=len(centroids)))
-    per_cell = assigned.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) as blocks"))
-    dealt = assigned.join(F.broadcast(per_cell), "cell").withColumn("block", F.expr("pmod(xxhash64(chunk_id), blocks)"))
-    files = dealt.groupBy("cell", "block").applyInArrow(
-        _as_file, "cell int, block bigint, closeness double, path string, content binary"
+    per_cell = assigned.groupBy("cell").agg(F.expr("count(*) as size"), F.expr("min(closeness) as closeness"))
+    filled = per_cell.toArrow().sort_by("cell")
+    blocks = _block_runs(to_numpy(filled["size"]), block_rows)
+    places = spark.createDataFrame(pa.table({"cell": filled["cell"], "number": np.arange(len(filled)), **blocks}))
+    placed = assigned.join(F.broadcast(places), "cell").selectExpr(
+        "int(number) as cell", "first_block + pmod(xxhash64(chunk_id), blocks) as block", *chunks.columns
     )
-    written = write_files(files, location).toArrow().sort_by([("cell", "ascending"), ("block", "ascending")])
+    # Each attempt has a table of its own, which counts only once the catalog names it.
+    table = f"chunks-{uuid.uuid4().hex}"
+    placed.repartition("block").sortWithinPartitions("block", "cell").write.parquet(f"{location}/{table}")
 
-    radii, blocks = np.zeros(len(centroids)), np.array([to_numpy(written[name]) for name in ("cell", "block")], int)
-    np.maximum.at(radii, blocks[0], np.arccos(to_numpy(written["closeness"]).clip(-1, 1)))
+    kept, radii = centroids[to_numpy(filled["cell"])], np.arccos(to_numpy(filled["closeness"]).clip(-1, 1))
+    columns = {"centroid": to_arrow(kept.values), "length": kept.lengths, "radius": radii, **blocks}
     catalog = io.BytesIO()
-    np.savez(catalog, values=centroids.values, lengths=centroids.lengths, radii=radii, blocks=blocks)
-    storage.replace_bytes(chunks.sparkSession, f"{location}/{_CATALOG}", catalog.getvalue())
-    return Cells(centroids, radii, blocks)
+    parquet.write_table(pa.table(columns, metadata={"table": table}), catalog)
+    storage.replace_bytes(spark, f"{location}/{_CATALOG}", catalog.getvalue())
+    return Cells(kept, radii, blocks["first_block"], blocks["blocks"], f"{location}/{table}")
 
 
 def as_bytes(embeddings: pa.Array) -> pa.Array:
@@ -101,21 +120,16 @@ def as_bytes(embeddings: pa.Array) -> pa.Array:
     return to_arrow(to_numpy(embeddings).view(np.uint8))
 
 
-def read_block(content: bytes) -> pa.Table:
-    """The chunks in a block's file."""
-    return feather.read_table(pa.BufferReader(content), use_threads=False)
-
-
-def _block_path(cell: int, block: int) -> str:
-    return f"{cell}-{block}.arrow"
-
-
-def _as_file(rows: pa.Table) -> pa.Table:
-    content = io.BytesIO()
-    feather.write_feather(rows.drop_columns(["cell", "block", "blocks", "closeness"]), content, "uncompressed")
-    farthest = rows.select(["cell", "block", "closeness"]).sort_by("closeness")[:1]
-    path = _block_path(farthest["cell"][0].as_py(), farthest["block"][0].as_py())
-    return farthest.append_column("path", [[path]]).append_column("content", [[content.getvalue()]])
+def _block_runs(sizes: np.ndarray, block_rows: int) -> dict[str, np.ndarray]:
+    """Each cell's ``first_block`` and number of ``blocks``, when blocks are filled in the order of the cells."""
+    counts, firsts = -(-sizes // block_rows), np.empty_like(sizes)
+    opened = room = 0
+    for cell, size in enumerate(sizes):
+        if size <= room:
+            firsts[cell], room = opened - 1, room - size
+        else:
+            firsts[cell], opened, room = opened, opened + counts[cell], block_rows - size
+    return {"first_block": firsts, "blocks": counts}
 
 
 def _cluster(chunks: DataFrame, size: int, count: int) -> Directions:

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overpaint.functions.arrow import to_numpy
-from overpaint.functions.vectors import Directions, best_matches, best_per_query
+from overpaint.functions.vectors import Directions, best_matches, best_per_query, hit_place
 from overpaint.operators.batches import sliced
 from overpaint.operators.cells import Cells
 from overpaint.runtime import ship_package
@@ -34,17 +34,18 @@ class RecallTarget:
             raise ValueError(f"A recall lies above 0 and at most at 1, not at {self.share}")
 
 
-def least_reach(chunks: DataFrame, cells: Cells, target: RecallTarget) -> float:
+def least_reach(spark: SparkSession, cells: Cells, target: RecallTarget) -> float:
     """The smallest reach at which probes, drawn from the chunks, find enough of their exact neighbours.
 
     A probe has pulled its own cell's centroid towards itself, which a query has not, so only its neighbours in other
     cells count. Where those are too few to tell, the reach is 1 and the search is exact.
     """
+    chunks = cells.chunks(spark)
     in_draw_order = chunks.select("chunk_id", "embedding").orderBy(F.xxhash64(F.lit("probe"), "chunk_id"), "chunk_id")
     drawn = in_draw_order.limit(_PROBES).toArrow()
     probes = Directions.from_arrow(drawn["embedding"])
     # One more than the count, because a probe also finds itself.
-    neighbours = _neighbours(chunks, cells, probes, target.count + 1)
+    neighbours = _neighbours(chunks, probes, target.count + 1)
     owners, their_cells, scores = (to_numpy(neighbours[name]) for name in ("query", "cell", "score"))
     bars = np.full(len(probes), np.inf)
     np.minimum.at(bars, owners, scores)
@@ -61,27 +62,26 @@ def least_reach(chunks: DataFrame, cells: Cells, target: RecallTarget) -> float:
     return float(_REACHES[bisect_left(_REACHES[:-1], True, key=suffices)])
 
 
-def _neighbours(chunks: DataFrame, cells: Cells, probes: Directions, count: int) -> pa.Table:
+def _neighbours(chunks: DataFrame, probes: Directions, count: int) -> pa.Table:
     """The ``cell`` and ``score`` of each probe's best chunks, from one scan of them all."""
     ship_package(chunks.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = []
-        for batch in sliced(batches, max(len(probes), len(cells.centroids))):
+        for batch in sliced(batches, len(probes)):
             batch = batch.sort_by("chunk_id")
             vectors = Directions.from_arrow(batch["embedding"])
             places, scores = best_matches(probes, vectors, count)
             hits = {
                 "query": np.arange(len(probes)).repeat(places.shape[1]),
                 "chunk_id": batch["chunk_id"].take(places.ravel()),
-                "cell": vectors.cosines(cells.centroids).argmax(axis=1)[places.ravel()],
+                "cell": batch["cell"].take(places.ravel()),
                 "score": scores.ravel(),
             }
             best = [best_per_query(pa.concat_tables([*best, pa.table(hits)]), count)]
         for table in best:
             yield from table.to_batches()
 
-    schema = "query bigint, chunk_id string, cell bigint, score double"
-    found = chunks.select("chunk_id", "embedding").mapInArrow(search, schema)
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("chunk_id")))
-    return found.withColumn("place", place).where(F.col("place") <= count).select("query", "cell", "score").toArrow()
+    schema = "query bigint, chunk_id string, cell int, score double"
+    found = chunks.select("chunk_id", "embedding", "cell").mapInArrow(search, schema)
+    return found.withColumn("place", hit_place("query")).where(f"place <= {count}").drop("chunk_id").toArrow()

@@ -1,11 +1,10 @@
 """Nearest chunks by cosine.
 
 An index that is measured to be small is broadcast, and the queries never move. A larger one is stored once, in cells.
-Queries are then sorted by their nearest cell, and each task reads only the cells that can still improve on its queries'
-hits. So a search shuffles each query once, and never the index.
+Spark then brings each query together with the blocks of its nearest cells, whose hits set a bar, and after that with
+those of all other cells that can reach the bar. Only cells that some query needs are shuffled.
 """
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -16,29 +15,35 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from overpaint.functions.arrow import to_numpy, with_gaps
-from overpaint.functions.vectors import Directions, best_matches, is_usable
-from overpaint.operators.batches import map_batches, rows_per_slice
-from overpaint.operators.cells import Cells, as_bytes, read_block, store_cells
+from overpaint.functions.vectors import Directions, best_matches, best_per_query, hit_place, is_usable, take_best
+from overpaint.operators.batches import map_batches, rows_per_slice, sliced
+from overpaint.operators.cells import Cells, as_bytes, store_cells
 from overpaint.operators.joins import lookup
 from overpaint.operators.recall import RecallTarget, least_reach
-from overpaint.runtime import cached, materialize, materialize_measured, scratch_location
+from overpaint.runtime import cached, materialize, scratch_location, shuffle_partitions
 from overpaint.schemas import EMBEDDING_SIZE
-from overpaint.sources.files import file_reader
 
-_QUERIES_PER_TASK = 50_000
-# A block that has been read should serve many queries, so their bounds may take twice a slice's usual memory.
-_BOUNDS_PER_VALUE = 2
+# A task thins out the hits that it has gathered whenever they have grown by this much.
+_PENDING_HIT_BYTES = 32 << 20
+# Fewer queries are not worth another copy of a block, even if cores are idle.
+_MIN_QUERIES_PER_SHARE = 1024
 
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """The largest index that is broadcast; beyond it, the most chunks per block and the cells, if not the default."""
+    """The largest index that is broadcast; beyond it, the most chunks per block and the cells, if not the default.
+
+    A block that more than ``block_queries`` queries need is searched by several tasks.
+    """
 
     broadcast_bytes: int = 64 << 20
     block_rows: int = 16_384
     cells: int | None = None
+    block_queries: int = 16_384
 
 
 class _Block:
@@ -64,6 +69,11 @@ class _Block:
         return np.where(np.arange(len(self.chunks)) < smaller_ids, scores >= own, scores > own).sum(axis=1)
 
 
+# Within one block: the rows of some queries, and the chunks of a cell that they all need.
+_Meetings = Iterator[tuple[np.ndarray, _Block]]
+_BlockRoutine = Callable[[pa.Table, _Meetings], pa.Table | None]
+
+
 class VectorIndex(ABC):
     """Chunks that :func:`prepare_index` has made ready for any number of searches."""
 
@@ -103,17 +113,18 @@ def prepare_index(
     """
     spark, chunks = records.sparkSession, records.select("chunk_id", "embedding", *fields)
 
-    def opened(location: str, cells: Cells) -> CellIndex:
-        return CellIndex(spark, fields, location, cells, least_reach(chunks, cells, target) if target else 1.0)
+    def opened(cells: Cells) -> CellIndex:
+        reach = least_reach(spark, cells, target) if target else 1.0
+        return CellIndex(spark, fields, cells, reach, limits.block_queries)
 
     if location and (cells := Cells.load(spark, location)):
-        return opened(location, cells)
+        return opened(cells)
     text_bytes = f"octet_length(concat_ws('', {', '.join(['chunk_id', *fields])}))"
     with cached(chunks):
         size, all_text, longest = chunks.selectExpr("count(*)", f"sum({text_bytes})", f"max({text_bytes})").first()
         if size and all_text + size * 4 * EMBEDDING_SIZE > limits.broadcast_bytes:
             location = location or scratch_location(spark, "cells")
-            return opened(location, store_cells(chunks, location, limits.block_rows, limits.cells))
+            return opened(store_cells(chunks, location, limits.block_rows, limits.cells))
         return _BroadcastIndex(fields, spark.sparkContext.broadcast(_Block(chunks.toArrow())), size, longest or 0)
 
 
@@ -160,91 +171,142 @@ class _BroadcastIndex(VectorIndex):
 class CellIndex(VectorIndex):
     """A stored index. ``comparisons`` counts the pairs of a query and a chunk that its searches have scored."""
 
-    def __init__(self, spark: SparkSession, fields: Sequence[str], location: str, cells: Cells, reach: float) -> None:
+    def __init__(
+        self, spark: SparkSession, fields: Sequence[str], cells: Cells, reach: float, block_queries: int
+    ) -> None:
         super().__init__(fields)
         self._reach, self.comparisons = reach, spark.sparkContext.accumulator(0)
-        self._cells, self._read = spark.sparkContext.broadcast(cells), file_reader(spark, location)
-        self._cell_count = len(cells.centroids)
+        self._cells, self._chunks = spark.sparkContext.broadcast(cells), cells.chunks(spark)
+        self._fields, self._block_queries = fields, block_queries
 
     def own_ranks(self, queries: DataFrame) -> DataFrame:
-        visits = self._visits()
-
-        def rank(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-            (asked, own_scores, own_ids), ranks = _with_own_scores(batch), np.ones(len(batch), int)
-            for rows, block in visits(asked, own_scores):
-                ranks[rows] += block.ahead_of(asked[rows], own_scores[rows], own_ids[rows])
-            return {"own_rank": ranks}
-
-        dealt = self._by_home(self._routed(queries), "own_id")
-        vectors, values = ["embedding", "own_embedding"], self._cell_count // _BOUNDS_PER_VALUE
-        return map_batches(dealt, rank, "own_rank int", drops=vectors, values_per_row=values)
+        def prepare(batch: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
+            return {"embedding": as_bytes(batch["embedding"]), "_bar": _with_own_scores(batch)[1]}
+
+        def outranking(asked: pa.Table, meetings: _Meetings) -> pa.Table:
+            own_scores, own_ids = to_numpy(asked["_bar"]), to_numpy(asked["own_id"])
+            vectors, ahead = Directions.from_arrow(asked["embedding"]), np.zeros(len(asked), np.int64)
+            for rows, cell in meetings:
+                ahead[rows] += cell.ahead_of(vectors[rows], own_scores[rows], own_ids[rows])
+            return pa.table({"_query": asked["_query"], "ahead": ahead})
+
+        packed = map_batches(queries, prepare, "embedding binary, _bar double", drops=["embedding", "own_embedding"])
+        numbered = materialize(packed.withColumn("_query", F.monotonically_increasing_id()))
+        visits = self._visits(numbered.select("_query", "own_id", "embedding", "_bar"))
+        counts = self._searched(visits, (), outranking, "_query bigint, ahead bigint")
+        ranks = counts.groupBy("_query").agg(F.expr("int(sum(ahead) + 1) as own_rank"))
+        return numbered.join(ranks, "_query", "left").drop("_query", "embedding", "_bar").fillna({"own_rank": 1})
 
     def _nearest(self, queries: DataFrame, count: int) -> DataFrame:
-        visits, names = self._visits(), self._hit_names
+        def pack(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+            present, embeddings = to_numpy(batch["embedding"].is_valid()), batch["embedding"].drop_null()
+            return {"embedding": with_gaps(as_bytes(embeddings), present) if present.any() else pa.nulls(len(batch))}
 
-        def search(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            asked, found = Directions.from_arrow(batch["embedding"]), []
-            best = np.full((len(asked), count), -np.inf)
-            for rows, block in visits(asked, best[:, 0]):
-                hits, each = block.best(asked[rows], count)
+        # A popular query is searched once, under the digest of its embedding.
+        packed = map_batches(queries, pack, "embedding binary", drops=["embedding"])
+        named = materialize(packed.selectExpr("*", "sha2(embedding, 256) as _query"))
+        distinct = named.where("_query is not null").select("_query", "embedding").distinct()
+
+        # No cell is empty, so as many homes as hits always set a bar, which most other cells cannot reach.
+        home_visits = self._visits(distinct.withColumn("_bar", F.lit(-np.inf)), count, at_home=True)
+        at_home = materialize(_best(self._candidates(home_visits, count), count))
+        bars = at_home.where(f"place = {count}").selectExpr("_query", "score as _bar")
+        away = self._candidates(self._visits(distinct.join(bars, "_query"), count), count)
+
+        in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*self._hit_names).alias("hit"))))
+        best = _best(at_home.drop("place").unionByName(away), count)
+        lists = materialize(best.groupBy("_query").agg(in_order["hit"].alias("hits")))
+        answered = lookup(named.drop("embedding"), lists, ["_query"])
+        return answered.drop("_query").withColumn("hits", F.expr("coalesce(hits, array())"))
+
+    def _candidates(self, visits: DataFrame, count: int) -> DataFrame:
+        """The best ``count`` chunks of each visit, as far as they reach its bar."""
+        names = self._hit_names
+
+        def search(asked: pa.Table, meetings: _Meetings) -> pa.Table | None:
+            best = to_numpy(asked["_bar"])[:, None].repeat(count, axis=1)
+            vectors, found, pending = Directions.from_arrow(asked["embedding"]), [], 0
+            for visitors, cell in meetings:
+                if not len(rows := vectors.contenders(visitors, cell.vectors, best[visitors, 0])):
+                    continue
+                hits, each = cell.best(vectors[rows], count)
                 scores = to_numpy(hits["score"]).reshape(-1, each)
                 best[rows] = np.sort(np.hstack([best[rows], scores]))[:, -count:]
                 in_the_running = (scores >= best[rows, :1]).ravel()
                 found.append(hits.append_column("query", [rows.repeat(each)]).filter(in_the_running))
-            order = [("query", "ascending"), ("score", "descending"), ("chunk_id", "ascending")]
-            ranked = pa.concat_tables(found).sort_by(order)
-            owners = to_numpy(ranked["query"])
-            kept = np.arange(len(owners)) - np.searchsorted(owners, owners) < count
-            return {"hits": _hit_lists(ranked.filter(kept), names, np.bincount(owners[kept], minlength=len(asked)))}
+                if (pending := pending + found[-1].nbytes) > _PENDING_HIT_BYTES:
+                    found, pending = [best_per_query(pa.concat_tables(found), count)], 0
+            if not found:
+                return None
+            kept = best_per_query(pa.concat_tables(found), count)
+            return kept.select(names).add_column(0, "_query", asked["_query"].take(kept["query"]))
 
-        # A popular query is searched once, under the digest of its embedding.
-        routed = materialize(self._routed(queries).selectExpr("*", "sha2(embedding, 256) as digest"))
-        distinct = routed.where("digest is not null").select("digest", "embedding", "home").distinct()
-        dealt, values = self._by_home(distinct, "digest"), self._cell_count // _BOUNDS_PER_VALUE
-        lists = materialize(map_batches(dealt, search, self._hits, drops=["embedding"], values_per_row=values))
-        answered = lookup(routed.drop("embedding", "home"), lists, ["digest"])
-        return answered.drop("digest").withColumn("hits", F.expr("coalesce(hits, array())"))
-
-    def _routed(self, queries: DataFrame) -> DataFrame:
-        """Queries with packed embeddings and the cell that is nearest to each, its ``home``."""
-        cells = self._cells
-
-        def route(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            present, embeddings = to_numpy(batch["embedding"].is_valid()), batch["embedding"].drop_null()
-            if not present.any():
-                return dict.fromkeys(("embedding", "home"), pa.nulls(len(batch)))
-            homes = Directions.from_arrow(embeddings).cosines(cells.value.centroids).argmax(axis=1)
-            return {"embedding": with_gaps(as_bytes(embeddings), present), "home": with_gaps(homes, present)}
-
-        adds = "embedding binary, home int"
-        return map_batches(queries, route, adds, drops=["embedding"], values_per_row=self._cell_count)
-
-    @staticmethod
-    def _by_home(routed: DataFrame, key: str) -> DataFrame:
-        """Neighbouring queries side by side, so that they share the blocks they read. A busy cell spans many tasks."""
-        stored, seen = materialize_measured(routed, "count(*) as queries")
-        cores = routed.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(seen["queries"] / _QUERIES_PER_TASK))
-        return stored.repartitionByRange(tasks, "home", key).sortWithinPartitions("home").drop("home")
-
-    def _visits(self) -> Callable[[Directions, np.ndarray], Iterator[tuple[np.ndarray, _Block]]]:
-        """A task's walk: the blocks, each with the queries whose bar it may reach. The caller may raise the bars."""
-        shared, read, reach, comparisons = self._cells, self._read, self._reach, self.comparisons
-
-        def visits(queries: Directions, bars: np.ndarray) -> Iterator[tuple[np.ndarray, _Block]]:
-            closeness = queries.cosines(shared.value.centroids)
-            bounds, homes = shared.value.bounds(closeness, reach), closeness.argmax(axis=1)
-            # A query's home comes first, because it sets a bar that most other cells cannot reach.
-            for at_home in (True, False):
-                for cell in np.unique(homes) if at_home else np.flatnonzero((bounds >= bars[:, None]).any(axis=0)):
-                    rows = np.flatnonzero(((homes == cell) == at_home) & (bounds[:, cell] >= bars))
-                    for path in shared.value.block_paths(cell) if len(rows) else ():
-                        block = _Block(read_block(read(path)))
-                        comparisons.add(len(rows) * len(block.chunks))
-                        step = max(1, rows_per_slice(len(block.chunks)))
-                        yield from ((rows[start : start + step], block) for start in range(0, len(rows), step))
-
-        return visits
+        texts = "".join(f", {name} string" for name in self._fields)
+        return self._searched(visits, self._fields, search, f"_query string, chunk_id string, score double{texts}")
+
+    def _visits(self, queries: DataFrame, homes: int = 0, at_home: bool = False) -> DataFrame:
+        """A row per query and ``block``, with the ``cells`` there that may reach the query's ``_bar``.
+
+        They are taken from its ``homes`` nearest cells if ``at_home``, and otherwise from all the rest.
+        """
+        shared, reach = self._cells, self._reach
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = shared.value
+            for batch in sliced(batches, int(cells.block_counts.sum())):
+                closeness = Directions.from_arrow(batch["embedding"]).cosines(cells.centroids)
+                is_home = np.zeros(closeness.shape, bool)
+                np.put_along_axis(is_home, take_best(closeness.copy(), homes)[0], True, axis=1)
+                bars = to_numpy(batch["_bar"])[:, None]
+                visits = cells.visits(is_home if at_home else ~is_home & (cells.bounds(closeness, reach) >= bars))
+                for part in sliced(iter([visits]), batch.nbytes // len(batch)):
+                    asked = batch.take(part["row"])
+                    yield asked.append_column("block", part["block"]).append_column("cells", part["cells"])
+
+        return materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, block bigint, cells array<int>"))
+
+    def _searched(self, visits: DataFrame, fields: Sequence[str], routine: _BlockRoutine, schema: str) -> DataFrame:
+        """What a routine makes of each block's visits. Those of a busy block are shared among several tasks."""
+        comparisons, keys = self.comparisons, ("block", "share")
+
+        def meetings(asked: pa.Table, chunks: pa.Table) -> _Meetings:
+            lists = asked["cells"].combine_chunks()
+            owners, members = to_numpy(lists.value_parent_indices()), _places_by_value(to_numpy(chunks["cell"]))
+            chunks = chunks.drop_columns([*keys, "cell"]).combine_chunks()
+            for number, places in _places_by_value(to_numpy(lists.flatten())).items():
+                cell = _Block(chunks.take(members[number]))
+                comparisons.add(len(places) * len(cell.chunks))
+                step = max(1, rows_per_slice(max(len(cell.chunks), EMBEDDING_SIZE)))
+                yield from ((owners[places[start : start + step]], cell) for start in range(0, len(places), step))
+
+        def search(asked: pa.Table, chunks: pa.Table) -> pa.Table:
+            # Both sides are dealt by a hash, which can leave a group without queries or without chunks.
+            result = routine(asked, meetings(asked, chunks)) if len(asked) and len(chunks) else None
+            return layout.empty_table() if result is None else result.cast(layout)
+
+        spark = visits.sparkSession
+        large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+        layout = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large_types)
+        per_core = visits.count() // spark.sparkContext.defaultParallelism
+        per_share = min(self._block_queries, max(per_core, _MIN_QUERIES_PER_SHARE))
+        shares = F.broadcast(visits.groupBy("block").agg(F.expr(f"ceil(count(*) / {per_share}) as shares")))
+        dealt = visits.join(shares, "block").withColumn("share", F.expr("pmod(xxhash64(_query), shares)"))
+        wanted = F.broadcast(visits.selectExpr("explode(cells) as cell").distinct())
+        needed = self._chunks.select("cell", "block", "chunk_id", "embedding", *fields).join(wanted, "cell", "semi")
+        copies = needed.join(shares, "block").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+        # The work is far greater than the bytes suggest, so Spark must not merge these partitions by their size.
+        left, right = (side.drop("shares").repartition(shuffle_partitions(spark), *keys) for side in (dealt, copies))
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, schema)
+
+
+def _best(hits: DataFrame, count: int) -> DataFrame:
+    return hits.withColumn("place", hit_place("_query")).where(f"place <= {count}")
+
+
+def _places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    starts = np.flatnonzero(np.diff(values[order], prepend=-1))
+    return dict(zip(values[order[starts]].tolist(), np.split(order, starts[1:])))
 
 
 def _with_own_scores(batch: pa.RecordBatch) -> tuple[Directions, np.ndarray, np.ndarray]:
