@@ -44,8 +44,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format canonical turns, read the result back, and digest its turns and the text under its loss mask."""
-    # A digest covers a whole conversation, so all of its parts go to one task at once instead of by a second shuffle.
-    formatted = chat.format_conversations(turns.repartition("conv_id"))
+    formatted = chat.format_conversations(turns)
     read_back = formatted.withColumn("turns", chat.read_turns("text")).select(
         "conv_id",
         F.struct(F.col("part").isNull(), "part").alias("order"),
@@ -58,6 +57,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     def digest(name: str) -> Column:
         return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("order", name)))[name], ""), 256)
 
+    # SHA-256 cannot be put together from parts, so only here do the parts of a conversation meet in one task.
     return read_back.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         digest("said").alias("turns_sha256"),

@@ -75,6 +75,16 @@ def test_markers_that_could_overlap_are_refused():
         chat.Template(end="###")
 
 
+def test_a_long_conversation_is_formatted_in_parts_and_only_digested_whole(spark):
+    said = [(("user", "assistant")[turn % 2], f"made-up turn {turn}") for turn in range(3000)]
+    rows = [(1, turn, *each) for turn, each in enumerate(said)]
+    digests = queries.conversation_digests(spark.createDataFrame(rows, ["conv_id", "turn", "role", "text"]))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["conv_id"], ["conv_id", "part"]]
+    assert plain.conversation_digest(said).items() <= keyed(digests, "conv_id")[1].items()
+
+
 def test_digests_of_every_conversation_without_python(spark, any_corpus):
     conversations = defaultdict(list)
     for row in stored_rows(any_corpus, "conversations"):
