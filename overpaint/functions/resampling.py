@@ -47,13 +47,16 @@ _remembered_axis_weights = lru_cache(maxsize=2048)(_new_axis_weights)
 def _across(planes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     height = planes.shape[2]
     band = max(1, _BAND_VALUES * height // planes.size)
+    if band >= height:
+        return planes.astype(np.float64, order="C") @ weights.mT
     bands = (planes[:, :, top : top + band].astype(np.float64, order="C") for top in range(0, height, band))
     return np.concatenate([values @ weights.mT for values in bands], axis=2)
 
 
 def to_bytes(values: np.ndarray) -> np.ndarray:
     """Values as the nearest bytes."""
-    return np.rint(values).clip(0, 255).astype(np.uint8)
+    rounded = np.rint(values)
+    return rounded.clip(0, 255, out=rounded).astype(np.uint8)
 
 
 def stretch(planes: np.ndarray, side: int) -> np.ndarray:
@@ -66,12 +69,18 @@ def stretch(planes: np.ndarray, side: int) -> np.ndarray:
 
 def stretch_boxes(planes: np.ndarray, boxes: np.ndarray, side: int) -> np.ndarray:
     """:func:`stretch` of one box per picture, given as rows of top, left, height and width."""
-    top, left, height, width = boxes.T[:, :, None, None, None]
-    down = _weights(_triangle, np.arange(planes.shape[2]) + 0.5 - top, height, side, np.arange(side))
-    across = _weights(_triangle, np.arange(planes.shape[3]) + 0.5 - left, width, side, np.arange(side))
+    top, left, height, width = boxes.T
+    down, across = _span_weights(top, height, planes.shape[2], side), _span_weights(left, width, planes.shape[3], side)
     return down @ _across(planes, across)
 
 
+def _span_weights(starts: np.ndarray, lengths: np.ndarray, old: int, new: int) -> np.ndarray:
+    """Weights for resizing one span of an axis per picture. Small pictures have few spans, each worked out once."""
+    _, firsts, places = np.unique(starts.astype(np.int64) * (old + 1) + lengths, return_index=True, return_inverse=True)
+    starts, lengths = starts[firsts, None, None, None], lengths[firsts, None, None, None]
+    return _weights(_triangle, np.arange(old) + 0.5 - starts, lengths, new, np.arange(new))[places]
+
+
 def center_crop(planes: np.ndarray, side: int) -> np.ndarray:
     """The central square, as bytes, after a Lanczos resize that brings the short side to ``side``."""
     short = min(planes.shape[2:])
