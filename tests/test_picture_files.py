@@ -10,6 +10,7 @@ from overpaint.operators.scoring import upload_reports
 from overpaint.plans.pictures import export_training_set, import_scans
 from overpaint.plans.reports import read_report
 from overpaint.queries import datasets
+from overpaint.sources import picture_files
 from overpaint.sources.files import folder_as_deliveries
 from overpaint.sources.models import load_model
 from overpaint.sources.picture_files import scan_picture_files, write_picture_files
@@ -124,6 +125,25 @@ def test_hidden_and_empty_files_are_imported_or_reported(spark, tmp_path):
     assert dict(delivered.collect()) == {path: len(content) for path, content in files.items()} | {"A/empty.jpg": 0}
 
 
+def test_a_large_tree_is_read_in_portions_that_hold_every_file_once(spark, tmp_path, monkeypatch):
+    jpeg = java_jpeg(spark, np.full((8, 8, 3), 90, np.uint8), False)
+    paths = ["loose[1].jpg", "A/a.jpg", "A/_b.jpg", "A/{x,y} %41/c.jpg", "A/{x,y} %41/d.jpg", "A/É/e.jpg", "A*/f.jpg"]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(jpeg)
+    load, listed = type(spark.read).load, []
+
+    def counted(*arguments, **options):
+        listed.append(len((scans := load(*arguments, **options)).inputFiles()))
+        return scans
+
+    monkeypatch.setattr(type(spark.read), "load", counted)
+    monkeypatch.setattr(picture_files, "_FILES_PER_PORTION", 3, raising=False)
+    found = scan_picture_files(spark, str(tmp_path)).where("image is not null").collect()
+    assert sorted(row.path for row in found) == sorted(paths)
+    assert max(listed) <= 3 and sum(listed) == len(paths)
+
+
 def test_export_gives_every_whole_pair_its_own_two_files(spark, odd_dir, tmp_path):
     pairs = {pair["id"]: pair for pair in stored_rows(odd_dir, "training_pairs")}
     whole = {
