@@ -1,5 +1,6 @@
 """Embedding vectors: which of them count, and cosines that do not depend on how the work was divided."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,8 @@ _COSINE_DECIMALS = 13
 # No rough cosine is further than this from the exact one.
 _ROUGH_ERROR = (EMBEDDING_SIZE + 4) * 2.0**-24
 _SHORTLIST_QUERIES = 32
+# Vectors converted to double precision at once, so that a whole index never is.
+_BAND_VECTORS = 1024
 
 
 def is_usable(vector: str) -> Column:
@@ -35,6 +38,8 @@ class Directions:
     Their dot products are whole numbers below 2**53, which floating point adds without error in any order. So equal
     vectors get equal cosines in every batch and on every machine, and ties can be broken by id. The rounding moves
     a cosine by about 1e-8, less than the precision of the stored floats.
+
+    Single-precision vectors stay exact in single precision, and are kept in it. All arithmetic is in double precision.
     """
 
     values: np.ndarray
@@ -43,10 +48,13 @@ class Directions:
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Directions":
         """From a matrix with one vector per row."""
-        vectors = vectors.astype(np.float64)
-        _, exponents = np.frexp(np.sqrt(np.vecdot(vectors, vectors)))
-        values = np.rint(vectors * np.ldexp(1.0, _GRID_BITS - exponents)[:, None])
-        return cls(values, np.maximum(np.sqrt(np.vecdot(values, values)), 1))
+        values = np.empty(vectors.shape, np.float32 if vectors.dtype == np.float32 else np.float64)
+        lengths = np.empty(len(vectors))
+        for rows, band in _bands(vectors):
+            _, exponents = np.frexp(np.sqrt(np.vecdot(band, band)))
+            whole = np.rint(band * np.ldexp(1.0, _GRID_BITS - exponents)[:, None])
+            values[rows], lengths[rows] = whole, np.maximum(np.sqrt(np.vecdot(whole, whole)), 1)
+        return cls(values, lengths)
 
     @classmethod
     def from_arrow(cls, embeddings: pa.Array | pa.ChunkedArray) -> "Directions":
@@ -61,8 +69,9 @@ class Directions:
 
     def cosines(self, others: "Directions") -> np.ndarray:
         """The matrix of every vector's cosine with each of ``others``. A zero vector has cosine 0 with all."""
-        products = self.values @ others.values.T
-        products /= self.lengths[:, None] * others.lengths
+        own, products = self.values.astype(np.float64, copy=False), np.empty((len(self), len(others)))
+        for columns, band in _bands(others.values):
+            np.divide(own @ band.T, self.lengths[:, None] * others.lengths[columns], out=products[:, columns])
         return products.round(_COSINE_DECIMALS, out=products)
 
     def rough_cosines(self, others: "Directions") -> np.ndarray:
@@ -75,11 +84,18 @@ class Directions:
 
     @cached_property
     def _unit(self) -> np.ndarray:
-        return (self.values / self.lengths[:, None]).astype(np.float32)
+        return np.divide(self.values, self.lengths[:, None], out=np.empty(self.values.shape, np.float32))
 
     def paired_cosines(self, others: "Directions") -> np.ndarray:
         """The diagonal of :meth:`cosines`."""
-        return (np.vecdot(self.values, others.values) / (self.lengths * others.lengths)).round(_COSINE_DECIMALS)
+        products = np.vecdot(self.values, others.values, dtype=np.float64)
+        return (products / (self.lengths * others.lengths)).round(_COSINE_DECIMALS)
+
+
+def _bands(vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    for start in range(0, len(vectors), _BAND_VECTORS):
+        rows = slice(start, start + _BAND_VECTORS)
+        yield rows, vectors[rows].astype(np.float64, copy=False)
 
 
 def best_matches(queries: Directions, others: Directions, count: int) -> tuple[np.ndarray, np.ndarray]:

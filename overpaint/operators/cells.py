@@ -108,7 +108,7 @@ def store_cells(chunks: DataFrame, location: str, block_rows: int, count: int |
     placed.repartition("block").sortWithinPartitions("block", "cell").write.parquet(f"{location}/{table}")
 
     kept, radii = centroids[to_numpy(filled["cell"])], np.arccos(to_numpy(filled["closeness"]).clip(-1, 1))
-    columns = {"centroid": to_arrow(kept.values), "length": kept.lengths, "radius": radii, **blocks}
+    columns = {"centroid": to_arrow(kept.values.astype(np.float64)), "length": kept.lengths, "radius": radii, **blocks}
     catalog = io.BytesIO()
     parquet.write_table(pa.table(columns, metadata={"table": table}), catalog)
     storage.replace_bytes(spark, f"{location}/{_CATALOG}", catalog.getvalue())
@@ -147,7 +147,7 @@ def _cluster(chunks: DataFrame, size: int, count: int) -> Directions:
 
 
 def _member_sums(centroids: Directions, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    sums = np.zeros_like(centroids.values)
+    sums = np.zeros(centroids.values.shape)
     for batch in sliced(batches, len(centroids)):
         vectors = Directions.from_arrow(batch["embedding"])
         # Whole numbers add up to the same sum in any order.
